@@ -29,7 +29,7 @@ def download_files(
         store.create_dir(folder)
         for batch in batches:
             errors = [
-                _fetch(f"{base_url.rstrip('/')}/{name}", store, f"{folder}/{name}")
+                fetch_file(f"{base_url.rstrip('/')}/{name}", store, f"{folder}/{name}")
                 for name in batch["file_name"]
             ]
             yield batch.assign(error=errors)
@@ -38,7 +38,7 @@ def download_files(
     return names.mapInPandas(fetch_all, "file_name string, error string")
 
 
-def _fetch(url: str, store: FileSystem, target: str) -> str | None:
+def fetch_file(url: str, store: FileSystem, target: str) -> str | None:
     """Copy one file and return why that failed, if it did. Only a whole file gets its name."""
     if store.get_file_info(target).is_file:
         return None
