@@ -3,27 +3,26 @@
 from __future__ import annotations
 
 import argparse
-import importlib
-import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
-from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from forgepulse.catalog import QUERIES
 from forgepulse.dashboard.panels import DEFAULT_TOP_N
-from forgepulse.dashboard.report import TOP_N_CHOICES, build_report, render
+from forgepulse.dashboard.report import TOP_N_CHOICES, Report
 from forgepulse.jobs.daily_rollup import run_daily_rollup
 from forgepulse.jobs.fetch import download_month
-from forgepulse.jobs.late_files import IncrementalRollup, refresh_rollups
+from forgepulse.jobs.late_files import FullRefresh, LateFileUpdate, new_events
 from forgepulse.jobs.publish import RollupUnavailable
-from forgepulse.periods import DEFAULT_MONTH
-from forgepulse.plans.rollups import REPO_DAILY, USER_DAILY
+from forgepulse.periods import DEFAULT_MONTH, Period
+from forgepulse.plans.rollups import REPO_DAILY, ROLLUPS, USER_DAILY
 from forgepulse.quality.lines import quarantine
 from forgepulse.session import session_scope
+from forgepulse.sources.dataset import write_dataset
 from forgepulse.sources.raw_folder import RawFolder
 from forgepulse.streaming.events import IngestEvents, UniqueEvents
 from forgepulse.streaming.rollups import DayClose, LiveRollup, LiveStarRanking
@@ -57,17 +56,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def dataset_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every subpackage's `queries` module, by name."""
-    found = {}
-    for path in sorted(Path(__file__).parent.glob("*/queries.py")):
-        module = importlib.import_module(f"{__package__}.{path.parent.name}.queries")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = function
-    return found
-
-
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Download the hourly files of a month that the raw folder lacks."""
     download_month(spark, args.base_url, args.raw_dir, args.month, args.connections, args.runs)
@@ -79,23 +67,30 @@ def _rollup(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the totals, rankings and trend of the published rollups."""
-    print(render(build_report(spark, args.output_dir, args.start, args.end, args.top)))
+    """Print the totals, rankings and trend of the published rollups, or save them as Parquet."""
+    report = Report(spark, args.output_dir, args.start, args.end, args.top)
+    if args.save:
+        report.cells().write.parquet(args.save)
+    else:
+        print(report.render())
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the raw folder's new files, then rebuild both rollups from all that has landed."""
     folder = RawFolder(spark, args.raw_dir, args.salvage)
     if folder.has_input():
-        refresh_rollups(folder.events(), args.output_dir)
+        job = FullRefresh(spark, args.output_dir)
+        job.refresh(new_events(folder, job.deliveries))
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the raw folder's new files into both rollups, stored by date."""
     folder = RawFolder(spark, args.raw_dir, args.salvage)
     if folder.has_input():
-        IncrementalRollup(spark, args.output_dir, REPO_DAILY).merge(folder.events())
-        IncrementalRollup(spark, args.output_dir, USER_DAILY).backfill(folder.events())
+        repos, users = (LateFileUpdate(spark, args.output_dir, rollup) for rollup in ROLLUPS)
+        raw = new_events(folder, repos.deliveries, users.deliveries)
+        repos.merge(raw)
+        users.backfill(raw)
 
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,27 +102,45 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over the raw folder, resuming where it last stopped."""
-    job = STREAMS[args.job](spark, f"{args.output_dir}/streams/{args.job}")
-    events = RawFolder(spark, args.raw_dir, args.salvage).event_stream(args.files_per_batch)
-    job.run(events, args.every)
+    folder = RawFolder(spark, args.raw_dir, args.salvage)
+    if folder.has_input() or args.every:
+        job = STREAMS[args.job](spark, f"{args.output_dir}/streams/{args.job}")
+        job.run(folder.event_stream(args.files_per_batch), args.every)
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Parse the raw folder once into a new dataset folder, for the queries to read."""
+    folder = RawFolder(spark, args.raw_dir, args.salvage)
+    if folder.has_input():
+        write_dataset(folder, args.data_dir, args.with_lines)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query on a dataset folder; print its first rows, or save all as Parquet."""
-    rows = dataset_queries()[args.name](spark, args.data_dir)
+    rows = QUERIES[args.name](spark, args.data_dir)
     if args.save:
         rows.write.parquet(args.save)
     else:
         rows.show(truncate=False)
 
 
+def _month(text: str) -> str:
+    try:
+        Period.month(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a month like {DEFAULT_MONTH}") from None
+    return text
+
+
 def _parser() -> argparse.ArgumentParser:
-    raw, read, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    raw, read, output, data, save = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     raw.add_argument("--raw-dir", default="data/raw", help="folder of hourly .json.gz files")
     read.add_argument(
         "--salvage", action="store_true", help="keep what can be read of a broken gzip file"
     )
     output.add_argument("--output-dir", default="data/output", help="root of the stored tables")
+    data.add_argument("--data-dir", default="data/tables", help="dataset folder of Parquet tables")
+    save.add_argument("--save", metavar="PATH", help="new folder to write the result to")
 
     parser = argparse.ArgumentParser(prog=__package__, description=sys.modules[__package__].__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -139,13 +152,13 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("fetch", _fetch, raw)
     option("--base-url", required=True, help="address under which the hourly files are served")
-    option("--month", default=DEFAULT_MONTH, help="yyyy-MM (default: %(default)s)")
+    option("--month", type=_month, default=DEFAULT_MONTH, help="yyyy-MM (default: %(default)s)")
     option("--connections", type=int, default=8, help="downloads at a time (default: %(default)s)")
     option("--runs", type=int, default=1, help="how often to try a file (default: %(default)s)")
 
     command("rollup", _rollup, raw, read, output)
 
-    option = command("dashboard", _dashboard, output)
+    option = command("dashboard", _dashboard, output, save)
     option("--start", type=date.fromisoformat, help="first day; needs --end")
     option("--end", type=date.fromisoformat, help="last day; needs --start")
     option("--top", type=int, choices=TOP_N_CHOICES, default=DEFAULT_TOP_N, help="ranking length")
@@ -159,8 +172,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--every", help="keep running, and look for files this often, e.g. '5 minutes'")
     option("--files-per-batch", type=int, help="most files in one batch (default: all new ones)")
 
-    option = command("query", _query)
-    option("name", choices=sorted(dataset_queries()), metavar="NAME", help="one of: %(choices)s")
-    option("--data-dir", required=True, help="folder of Parquet tables")
-    option("--save", metavar="PATH", help="new folder to write the result to")
+    option = command("load", _load, raw, read, data)
+    option("--with-lines", action="store_true", help="keep the text too, for the line audits")
+
+    option = command("query", _query, data, save)
+    option("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
     return parser

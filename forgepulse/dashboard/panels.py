@@ -7,7 +7,7 @@ name count in the totals and the trend, but can't be ranked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.aggregates import sums
@@ -29,6 +29,12 @@ def date_bounds(rows: DataFrame) -> DataFrame:
     return rows.agg(F.min("date").alias("date_min"), F.max("date").alias("date_max"))
 
 
+def first_and_last_date(rows: DataFrame) -> list[Column]:
+    """The `date_bounds` as two constants, which a scan can use to skip files."""
+    bounds = rows.agg(F.min("date").cast("string"), F.max("date").cast("string")).first()
+    return [F.lit(day).cast("date") for day in bounds]
+
+
 def totals(repo_daily: DataFrame) -> DataFrame:
     """One row with the four site-wide totals; zeros if there are no rows."""
     return repo_daily.agg(*sums(TOTAL_NAMES)).withColumnsRenamed(TOTAL_NAMES)
@@ -42,13 +48,13 @@ def day_totals(repo_daily: DataFrame) -> DataFrame:
 def top_repos(repo_daily: DataFrame, metric: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     """The `n` repositories with the highest sum of `metric`; ties go to the lower id, then name."""
     summed = _per_entity(repo_daily, REPO_DAILY.only(metric))
-    return top_n(summed, [F.desc(metric), *REPO_DAILY.entity], n)
+    return top_n(summed, metric, REPO_DAILY.entity, n)
 
 
 def top_users(user_daily: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
     """The `n` users with the most stars given, issues opened and pull requests opened together."""
     summed = _per_entity(user_daily, USER_DAILY).withColumn("total_activity", USER_DAILY.activity())
-    return top_n(summed, [F.desc("total_activity"), *USER_DAILY.entity], n)
+    return top_n(summed, "total_activity", USER_DAILY.entity, n)
 
 
 def top_repos_by_every_metric(repo_daily: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:

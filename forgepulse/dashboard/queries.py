@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgepulse.dashboard import panels, requests
+from forgepulse.dashboard import display, panels, requests
 from forgepulse.dashboard.panels import DEFAULT_TOP_N
-from forgepulse.dashboard.report import build_report
-from forgepulse.jobs.publish import publish_rollups
+from forgepulse.dashboard.report import Report
+from forgepulse.jobs.publish import publish
 from forgepulse.periods import DEFAULT_PERIOD, Period
-from forgepulse.plans.rollups import REPO_DAILY, USER_DAILY
+from forgepulse.plans.rollups import REPO_DAILY, USER_DAILY, compute_each
 from forgepulse.sources.dataset import read_clean_events, read_table
 from forgepulse.sources.formats import PARQUET
 from forgepulse.sources.scratch import scratch_folder
@@ -18,8 +18,8 @@ from forgepulse.sources.scratch import scratch_folder
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both rollups as Parquet and compute every panel from the stored files."""
     root = scratch_folder(spark, "dashboard")
-    publish_rollups(read_clean_events(spark, data_dir), root, [PARQUET])
-    return build_report(spark, root)
+    publish(compute_each(read_clean_events(spark, data_dir)), root, [PARQUET])
+    return Report(spark, root).cells()
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +90,23 @@ def top_repos_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star ranking for every stored filter setting, each with its own range and length."""
     events, stars = read_clean_events(spark, data_dir), REPO_DAILY.only("num_stars")
     settings = read_table(spark, data_dir, "dashboard_requests")
-    return requests.ranking_per_request(
-        stars.partials(events), stars, settings, panels.date_bounds(events)
-    )
+    bounds = panels.first_and_last_date(events)
+    return requests.ranking_per_request(stars.compute(events), stars, settings, *bounds)
+
+
+def kpi_totals_display(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary panel as shown: captioned totals with thousands commas."""
+    return display.summary(kpi_totals(spark, data_dir))
+
+
+def top_users_display(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user ranking as shown: captioned, in order, by login."""
+    return display.user_ranking(top_users_by_activity(spark, data_dir))
+
+
+def daily_trend_display(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend as shown: captioned, in date order."""
+    return display.trend(daily_trend(spark, data_dir))
 
 
 def _events(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:

@@ -5,104 +5,83 @@ from __future__ import annotations
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.dashboard import panels
+from forgepulse.dashboard import display, panels
+from forgepulse.dashboard.display import REPO_CAPTIONS, SUMMARY_CAPTIONS, USER_CAPTIONS
 from forgepulse.jobs.publish import require_published
-from forgepulse.periods import Period
-from forgepulse.plans.rollups import REPO_DAILY, USER_DAILY
+from forgepulse.operators.ranking import numbered
+from forgepulse.plans.rollups import ROLLUPS
+from forgepulse.session import concurrently
 
 TOP_N_CHOICES = range(5, 51, 5)
 
-# The captions under which the dashboard shows each column.
-SUMMARY_CAPTIONS = {
-    "total_stars": "Total Stars",
-    "total_forks": "Total Forks",
-    "issues_created": "Issues Created",
-    "prs_created": "PRs Created",
-}
-REPO_CAPTIONS = {
-    "num_stars": "Stars",
-    "num_forks": "Forks",
-    "num_issues_created": "Issues Created",
-    "num_prs_created": "PRs Created",
-}
-USER_CAPTIONS = {
-    "num_starred_projects": "Stars Given",
-    "num_issues_created": "Issues Opened",
-    "num_prs_created": "PRs Opened",
-    "total_activity": "Total",
-}
-
-
-def build_report(
-    spark: SparkSession,
-    output_root: str,
-    start: date | None = None,
-    end: date | None = None,
-    top_n: int = panels.DEFAULT_TOP_N,
-) -> DataFrame:
-    """One row per displayed number: `panel`, `metric`, `row_no`, `label`, `amount`, `shown`.
+
+class Report:
+    """The summary, five rankings and the trend for one range of dates and one ranking length.
 
     Unless both dates are given, the repository rollup's first and last date apply to both
     rollups. Raises `RollupUnavailable` if the rollup job has not run.
     """
-    if top_n not in TOP_N_CHOICES:
-        raise ValueError(f"top_n must be 5 to 50 in steps of 5, not {top_n}")
-    repos = require_published(spark, output_root, REPO_DAILY)
-    users = require_published(spark, output_root, USER_DAILY)
-    if start is None or end is None:
-        start, end = panels.date_bounds(repos).first()
-    chosen = F.lit(False) if start is None else Period(start, end).holds()
-    repos, users = repos.where(chosen), users.where(chosen)
-    parts = _summary(repos), _top_repos(repos, top_n), _top_users(users, top_n), _trend(repos)
-    shown = F.when(F.col("panel") == "summary", F.format_number("amount", 0))
-    return reduce(DataFrame.unionByName, parts).withColumn("shown", shown)
-
-
-def render(report: DataFrame) -> str:
-    """The report as text tables. It has a few hundred rows, plus four for each day."""
-    cells = report.toPandas().sort_values("row_no")
-    summary, repos = (cells[cells["panel"] == panel] for panel in ("summary", "top_repos"))
-    tables = {"Summary": summary.pivot(index="row_no", columns="metric", values="shown")}
-    tables["Summary"] = tables["Summary"][list(SUMMARY_CAPTIONS.values())]
-    for caption in REPO_CAPTIONS.values():
-        ranking = repos.loc[repos["metric"] == caption, ["label", "amount"]]
-        tables[f"Top repositories: {caption}"] = ranking.set_axis(["Repository", caption], axis=1)
-    for title, panel, label, captions in (
-        ("Top users", "top_users", "User", USER_CAPTIONS),
-        ("Daily trend", "trend", "Date", REPO_CAPTIONS),
-    ):
-        rows = cells[cells["panel"] == panel].rename(columns={"label": label})
-        wide = rows.pivot(index=["row_no", label], columns="metric", values="amount")
-        tables[title] = wide.reindex(columns=list(captions.values())).reset_index(label)
-    return "\n\n".join(
-        f"{title}\n{'(no rows)' if table.empty else table.to_string(index=False)}"
-        for title, table in tables.items()
-    )
-
-
-def _summary(repos: DataFrame) -> DataFrame:
-    amounts = panels.totals(repos).unpivot([], list(SUMMARY_CAPTIONS), "metric", "amount")
-    return _panel("summary", amounts, SUMMARY_CAPTIONS, F.lit(1), F.lit(None))
-
-
-def _top_repos(repos: DataFrame, n: int) -> DataFrame:
-    amounts = panels.top_repos_by_every_metric(repos, n)
-    return _panel("top_repos", amounts, REPO_CAPTIONS, F.col("rank_no"), F.col("repo_name"))
-
-
-def _top_users(users: DataFrame, n: int) -> DataFrame:
-    ranked = panels.top_users(users, n)
-    amounts = ranked.unpivot(["rank_no", "user_login"], list(USER_CAPTIONS), "metric", "amount")
-    return _panel("top_users", amounts, USER_CAPTIONS, F.col("rank_no"), F.col("user_login"))
-
 
-def _trend(repos: DataFrame) -> DataFrame:
-    days = panels.day_totals(repos).withColumn("place", F.row_number().over(Window.orderBy("date")))
-    amounts = days.unpivot(["place", "date"], list(REPO_CAPTIONS), "metric", "amount")
-    return _panel("trend", amounts, REPO_CAPTIONS, F.col("place"), F.col("date"))
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_root: str,
+        start: date | None = None,
+        end: date | None = None,
+        top_n: int = panels.DEFAULT_TOP_N,
+    ) -> None:
+        if top_n not in TOP_N_CHOICES:
+            raise ValueError(f"top_n must be 5 to 50 in steps of 5, not {top_n}")
+        repos, users = (require_published(spark, output_root, rollup) for rollup in ROLLUPS)
+        bounds = (start, end) if start and end else panels.first_and_last_date(repos)
+        chosen = F.col("date").between(*bounds)
+        self.repos, self.users, self.top_n = repos.where(chosen), users.where(chosen), top_n
+
+    def cells(self) -> DataFrame:
+        """One row per displayed number: `panel`, `metric`, `row_no`, `label`, `amount`, `shown`."""
+        parts = self._summary(), self._top_repos(), self._top_users(), self._trend()
+        shown = F.when(F.col("panel") == "summary", F.format_number("amount", 0))
+        return reduce(DataFrame.unionByName, parts).withColumn("shown", shown)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """Each panel as a table of its own, by title."""
+        tables = {"Summary": display.summary(panels.totals(self.repos))}
+        for metric, caption in REPO_CAPTIONS.items():
+            ranking = panels.top_repos(self.repos, metric, self.top_n)
+            tables[f"Top repositories: {caption}"] = display.repo_ranking(ranking, metric)
+        tables["Top users"] = display.user_ranking(panels.top_users(self.users, self.top_n))
+        tables["Daily trend"] = display.trend(panels.day_totals(self.repos))
+        return tables
+
+    def render(self) -> str:
+        """The tables as text. None has more rows than a ranking has places or the range days."""
+
+        def as_text(titled: tuple[str, DataFrame]) -> str:
+            title, table = titled[0], titled[1].toPandas()
+            return f"{title}\n{'(no rows)' if table.empty else table.to_string(index=False)}"
+
+        return "\n\n".join(concurrently(self.repos.sparkSession, as_text, self.tables().items()))
+
+    def _summary(self) -> DataFrame:
+        amounts = panels.totals(self.repos).unpivot([], list(SUMMARY_CAPTIONS), "metric", "amount")
+        return _panel("summary", amounts, SUMMARY_CAPTIONS, F.lit(1), F.lit(None))
+
+    def _top_repos(self) -> DataFrame:
+        amounts = panels.top_repos_by_every_metric(self.repos, self.top_n)
+        return _panel("top_repos", amounts, REPO_CAPTIONS, F.col("rank_no"), F.col("repo_name"))
+
+    def _top_users(self) -> DataFrame:
+        ranked = panels.top_users(self.users, self.top_n)
+        amounts = ranked.unpivot(["rank_no", "user_login"], list(USER_CAPTIONS), "metric", "amount")
+        return _panel("top_users", amounts, USER_CAPTIONS, F.col("rank_no"), F.col("user_login"))
+
+    def _trend(self) -> DataFrame:
+        days = numbered(panels.day_totals(self.repos), ["date"], "place")
+        amounts = days.unpivot(["place", "date"], list(REPO_CAPTIONS), "metric", "amount")
+        return _panel("trend", amounts, REPO_CAPTIONS, F.col("place"), F.col("date"))
 
 
 def _panel(

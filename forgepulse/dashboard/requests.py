@@ -11,13 +11,10 @@ from pyspark.sql import functions as F
 
 from forgepulse.dashboard import panels
 from forgepulse.functions.aggregates import sums
-from forgepulse.operators.joins import SALTS
+from forgepulse.operators.joins import lookup_join
 from forgepulse.operators.ranking import top_n_per_group
 from forgepulse.plans.rollups import Rollup
 
-# Up to this many (range, day) rows, of 12 bytes each, are broadcast.
-BROADCAST_RANGE_DAYS = 500_000
-
 _RANGE = ["range_start", "range_end"]
 
 
@@ -48,14 +45,13 @@ def totals_per_request(repo_daily: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def ranking_per_request(
-    rows: DataFrame, rollup: Rollup, requests: DataFrame, bounds: DataFrame
+    daily: DataFrame, rollup: Rollup, requests: DataFrame, first: Column, last: Column
 ) -> DataFrame:
     """Each request's first `top_n` entities by the sum of the rollup's metrics in its range.
 
-    `bounds` is the rollup's `date_bounds`. Ranges are cut to them, and requests that then agree
-    share one ranking, so the work is limited by the calendar however many requests there are.
+    Ranges are cut to the rollup's `first` and `last` date, and requests that then agree share one
+    ranking, so the work is limited by the calendar however many requests there are.
     """
-    first, last = (F.lit(day).cast("date") for day in bounds.first())
     wanted = (
         requests.withColumns(_range_or(first, last))
         .select(
@@ -68,36 +64,34 @@ def ranking_per_request(
     )
     ranges = wanted.groupBy(*_RANGE).agg(F.max("top_n").alias("top_n"))
     range_days = ranges.select("*", F.explode(F.sequence(*_RANGE)).alias("date"))
-    longest, day_count = range_days.agg(F.max("top_n"), F.count("*")).first()
+    longest, day_count = range_days.agg(F.zeroifnull(F.max("top_n")), F.count("*")).first()
 
-    daily = rollup.finish(rows.where(rollup.is_identified()))
+    # With an entity's days in one task, its sums for all ranges need no further shuffle.
+    contenders = _contenders(daily, rollup, longest).repartition(*rollup.entity)
     summed = (
-        _match_days(daily, rollup, range_days.drop("top_n"), day_count)
+        lookup_join(contenders, range_days.drop("top_n"), "date", day_count)
         .groupBy(*_RANGE, *rollup.entity)
         .agg(*sums(rollup.metric_names))
     )
     order = [rollup.activity().desc(), *rollup.entity]
     return (
-        top_n_per_group(summed, _RANGE, order, longest or 0)
+        top_n_per_group(summed, _RANGE, order, longest)
         .join(wanted, _RANGE)
         .where(F.col("rank_no") <= F.col("top_n"))
         .select("request_id", "rank_no", *rollup.entity, *rollup.metric_names)
     )
 
 
+def _contenders(daily: DataFrame, rollup: Rollup, n: int) -> DataFrame:
+    """The rows that can matter to a top `n`. Of a day's rows of zeros, only the first `n` can."""
+    rows, idle = daily.where(rollup.is_identified()), rollup.activity() == 0
+    first_idle = top_n_per_group(rows.where(idle), ["date"], rollup.entity, n).drop("rank_no")
+    return rows.where(~idle).unionByName(first_idle)
+
+
 def _range_or(first: Column, last: Column) -> dict[str, Column]:
     chosen = F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
     return {
         "range_start": F.when(chosen, F.col("start_date")).otherwise(first),
         "range_end": F.when(chosen, F.col("end_date")).otherwise(last),
     }
-
-
-def _match_days(daily: DataFrame, rollup: Rollup, range_days: DataFrame, size: int) -> DataFrame:
-    """Pair each rollup row with the ranges that hold its date, never sending a date to one task."""
-    if size <= BROADCAST_RANGE_DAYS:
-        # With an entity's days in one task, its sums for all ranges need no further shuffle.
-        return daily.repartition(*rollup.entity).join(F.broadcast(range_days), "date")
-    scattered = daily.withColumn("salt", F.pmod(F.hash(*rollup.entity), F.lit(SALTS)))
-    copied = range_days.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return scattered.join(copied.hint("merge"), ["date", "salt"])

@@ -10,4 +10,4 @@ from pyspark.sql import functions as F
 
 def sums(names: Iterable[str]) -> list[Column]:
     """The sum of each named column under its own name; 0 where there is nothing to add."""
-    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]

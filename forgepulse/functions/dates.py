@@ -21,7 +21,7 @@ def written_date(text: Column) -> Column:
     A lone year or year-month means its first day. The shape test keeps out the signed and
     over-long years that Spark's cast accepts; ordinary timestamps pass without the pattern.
     """
-    ordinary = (F.substring(text, 5, 1) == "-") & (F.substring(text, 11, 1) == "T")
+    ordinary = (F.instr(text, "-") == 5) & text.endswith("Z")
     return F.when(ordinary | text.rlike(_DATE_SHAPE), text).try_cast("date")
 
 

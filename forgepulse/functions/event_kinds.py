@@ -10,22 +10,28 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class EventKind:
-    """Events of one type and, where `action` is given, only those with that action."""
+    """The flat events that meet a SQL `condition`."""
 
-    event_type: str
-    action: str | None = None
+    condition: str
 
     def matches(self) -> Column:
-        """True for flat events of this kind; false or null for the others."""
-        same_type = F.col("event_type") == self.event_type
-        return same_type if self.action is None else same_type & (F.col("action") == self.action)
+        """True for events of this kind; false or null for the others."""
+        return F.expr(self.condition)
+
+    def __and__(self, other: EventKind) -> EventKind:
+        return EventKind(f"({self.condition}) AND ({other.condition})")
+
+    def __or__(self, other: EventKind) -> EventKind:
+        return EventKind(f"({self.condition}) OR ({other.condition})")
 
 
 # The feed's names for the four things that the rollups count.
-STAR = EventKind("WatchEvent")
-FORK = EventKind("ForkEvent")
-ISSUE_OPENED = EventKind("IssuesEvent", "opened")
-PR_OPENED = EventKind("PullRequestEvent", "opened")
+STAR = EventKind("event_type = 'WatchEvent'")
+FORK = EventKind("event_type = 'ForkEvent'")
+ISSUE_OPENED = EventKind("event_type = 'IssuesEvent' AND action = 'opened'")
+PR_OPENED = EventKind("event_type = 'PullRequestEvent' AND action = 'opened'")
+
+NO_EVENT = EventKind("false")
 
 BOT_SUFFIX = "[bot]"
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 INPUT_SUFFIX = ".json.gz"
 
+_LEADING_DATE = r"^\d{4}-\d\d-\d\d"
 _HOURLY_NAME = r"^(\d{4}-\d\d-\d\d)-(1?\d|2[0-3])\.json\.gz\z"
 
 
@@ -27,7 +28,7 @@ def hourly_name_date(name: Column) -> Column:
 
 def leading_date(name: Column) -> Column:
     """The real `yyyy-MM-dd` date that a name starts with, whatever follows; else null."""
-    return F.regexp_extract(name, r"^\d{4}-\d\d-\d\d", 0).try_cast("date")
+    return F.regexp_extract(name, _LEADING_DATE, 0).try_cast("date")
 
 
 def name_in_url(url: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.graph.network import REPO, USER, Network
-from forgepulse.operators.joins import common_keys, hot_keys, salted_join
+from forgepulse.operators.joins import Salts, common_keys, fan_out_join, hot_keys, salted_join
 from forgepulse.operators.ranking import top_n_per_group
 from forgepulse.sources.scratch import materialize
 
@@ -36,9 +36,9 @@ def co_starred(
     Should there be more of them than a mask has bits, the rest are each split over many tasks.
     """
     heavy = common_keys(network.links, USER, heavy_stars)
-    masked, split = heavy[:MASK_BITS], heavy[MASK_BITS:]
+    masked = list(heavy)[:MASK_BITS]
     if not masked:
-        pairs = _through_ordinary_users(network.links.withColumn("mask", F.lit(0)), [], min_shared)
+        pairs = _through_ordinary_users(network.links.withColumn("mask", F.lit(0)), {}, min_shared)
         return _best(pairs, REPO, n)
 
     is_masked = F.col(USER).isin(masked)
@@ -46,20 +46,20 @@ def co_starred(
     masks = network.links.where(is_masked).groupBy(REPO).agg(F.bit_or(_bit(place)).alias("mask"))
     masks = materialize(masks, "heavy-user-masks")
     ordinary = network.attach(masks, REPO, "left", to=network.links.where(~is_masked))
-    exact = _best(_through_ordinary_users(ordinary.fillna({"mask": 0}), split, min_shared), REPO, n)
+    exact = _best(_through_ordinary_users(ordinary.fillna({"mask": 0}), heavy, min_shared), REPO, n)
     # A pair found by masks is undercounted if it has ordinary users in common too. Then it is
     # either among the exact leaders as well, or behind all of them even when counted in full.
-    by_masks = _through_heavy_users(masks, len(masked), n, min_shared, network.size)
+    by_masks = _through_heavy_users(masks, n, min_shared, network.size)
     either = exact.drop("rank_no").unionByName(by_masks)
     return _best(either.groupBy(REPO, OTHER).agg(F.max(SHARED).alias(SHARED)), REPO, n)
 
 
-def _through_ordinary_users(stars: DataFrame, split: list[int], min_shared: int) -> DataFrame:
+def _through_ordinary_users(stars: DataFrame, heavy: Salts, min_shared: int) -> DataFrame:
     """Full counts for pairs with an ordinary user in common; counted once, returned both ways."""
     others = stars.select(USER, F.col(REPO).alias(OTHER), F.col("mask").alias("other_mask"))
     directions = F.struct(REPO, OTHER), F.struct(F.col(OTHER).alias(REPO), F.col(REPO).alias(OTHER))
     return (
-        salted_join(stars, others, USER, split)
+        fan_out_join(stars, others, USER, heavy)
         .where(F.col(REPO) < F.col(OTHER))
         .groupBy(REPO, OTHER)
         .agg((F.count("*") + F.max(F.bit_count(_common_bits()))).alias(SHARED))
@@ -68,24 +68,22 @@ def _through_ordinary_users(stars: DataFrame, split: list[int], min_shared: int)
     )
 
 
-def _through_heavy_users(
-    masks: DataFrame, heavy_users: int, n: int, min_shared: int, row_count: int
-) -> DataFrame:
+def _through_heavy_users(masks: DataFrame, n: int, min_shared: int, row_count: int) -> DataFrame:
     """Each repository's best others when only heavy users count; one extra covers itself."""
-    bits = [1 << place for place in range(heavy_users)]
+    bits = F.transform(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)), _bit)
     eligible = masks.where(F.bit_count("mask") >= min_shared)
     by_bit = (
         top_n_per_group(eligible, ["mask"], [REPO], n + 1)
         .groupBy("mask")
         .agg(F.collect_list(REPO).alias("lowest_ids"))
-        .withColumn("bit", F.explode(F.lit(bits)))
+        .withColumn("bit", F.explode(bits))
         .where(F.col("mask").bitwiseAND(F.col("bit")) != 0)
     )
+    others = by_bit.withColumnRenamed("mask", "other_mask")
+    crowded = common_keys(by_bit, "bit", HEAVY_USER_STARS)
     common = _common_bits()
     mask_pairs = (
-        salted_join(
-            by_bit.select("mask", "bit"), by_bit.withColumnRenamed("mask", "other_mask"), "bit", bits
-        )
+        fan_out_join(by_bit.select("mask", "bit"), others, "bit", crowded)
         # Two masks meet once per common bit; the meeting at the lowest stands for them all.
         .where(common.bitwiseAND(-common) == F.col("bit"))
         .where(F.bit_count(common) >= min_shared)

@@ -1,12 +1,17 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each step every node joins the neighbour, itself included, with the least hash. That shrinks
-any graph by a constant factor, so even a long chain takes a logarithmic number of steps, each
-cheaper than the last.
+In each step every node joins the node with the least hash among those that some task can see it
+is connected to, which always includes its neighbours. That shrinks any graph by a constant
+factor, so even a long chain takes a logarithmic number of steps, each cheaper than the last.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +19,11 @@ from forgepulse.graph.network import REPO, USER, Network
 from forgepulse.operators.joins import hot_keys, salted_join
 from forgepulse.sources.scratch import ScratchTable, materialize
 
+# How many Arrow batches of edges a task looks at together: a million edges by default.
+BATCHES_AT_ONCE = 100
+
+_ENDS = ("a", "b")
+
 
 def repo_components(network: Network) -> DataFrame:
     """Each repository's component, named by its least id, with its repositories and users."""
@@ -42,39 +52,49 @@ def component_labels(pairs: DataFrame) -> DataFrame:
 
     `pairs` has two id columns. A label is the id of some node of its component.
     """
-    edges = _both_ways(pairs)
-    steps = []
-    while edges.size or not steps:
-        hubs = hot_keys(edges.rows, "node", edges.size)
-        leaders = materialize(_leaders(edges.rows, seed=len(steps)), "leaders")
-        steps.append((leaders, hubs))
-        previous, edges = edges, _both_ways(_contract(edges.rows, leaders, hubs))
+    edges, steps = _edges(pairs), []
+    while not steps or edges.size:
+        steps.append(ScratchTable(_leaders(edges.rows, seed=len(steps)), "leaders"))
+        previous, edges = edges, _edges(_contract(edges, steps[-1].rows))
         previous.discard()
 
-    labels, _ = steps.pop()
-    for leaders, hubs in reversed(steps):
-        onward = labels.toDF("label", "final")
-        labels = salted_join(leaders, onward, "label", hubs, "left").select(
-            "node", F.coalesce("final", "label").alias("label")
-        )
+    labels = steps.pop().rows
+    for leaders in reversed(steps):
+        crowded = hot_keys(leaders.rows, "label", leaders.size)
+        followed = salted_join(leaders.rows, labels.toDF("label", "last"), "label", crowded, "left")
+        labels = followed.select("node", F.coalesce("last", "label").alias("label"))
     return labels
 
 
-def _both_ways(pairs: DataFrame) -> ScratchTable:
-    a, b = map(F.col, pairs.columns)
-    directions = (F.struct(x.alias("node"), y.alias("neighbour")) for x, y in ((a, b), (b, a)))
-    edges = pairs.where(a != b).select(F.inline(F.array(*directions))).distinct()
-    return ScratchTable(edges, "edges")
+def _edges(pairs: DataFrame) -> ScratchTable:
+    in_order = pairs.select(F.least(*pairs.columns), F.greatest(*pairs.columns)).toDF(*_ENDS)
+    return ScratchTable(in_order.where("a != b").distinct(), "edges")
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    own, other = (F.xxhash64(F.lit(seed), name) for name in ("node", "neighbour"))
-    leader = F.when(F.min(other) < own, F.min_by("neighbour", other)).otherwise(F.col("node"))
-    return edges.groupBy("node").agg(leader.alias("label"))
+def _contract(edges: ScratchTable, leaders: DataFrame) -> DataFrame:
+    pairs = edges.rows
+    for end in _ENDS:
+        hubs = hot_keys(edges.rows, end, edges.size)
+        pairs = salted_join(pairs, leaders.toDF(end, f"{end}_leader"), end, hubs)
+    return pairs.drop(*_ENDS)
 
 
-def _contract(edges: DataFrame, leaders: DataFrame, hubs: list[int]) -> DataFrame:
-    pairs = edges.where(F.col("node") < F.col("neighbour"))
-    for end in ("node", "neighbour"):
-        pairs = salted_join(pairs, leaders.toDF(end, f"{end}_leader"), end, hubs)
-    return pairs.select("node_leader", "neighbour_leader")
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, BATCHES_AT_ONCE)):
+            a, b, a_hash, b_hash = (part.to_numpy() for part in pa.Table.from_batches(some).columns)
+            hashes, first, ends = np.unique(
+                np.concatenate([a_hash, b_hash]), return_index=True, return_inverse=True
+            )
+            nodes, ends = np.concatenate([a, b])[first], ends.reshape(2, -1)
+            leader = np.arange(len(nodes))
+            while (leader[ends[0]] != leader[ends[1]]).any():
+                np.minimum.at(leader, leader[ends].max(axis=0), leader[ends].min(axis=0))
+                while (leader[leader] != leader).any():
+                    leader = leader[leader]
+            yield pa.record_batch([nodes, nodes[leader], hashes[leader]], ["node", "label", "hash"])
+
+    # For one seed, this hash never gives two 64-bit ids the same value.
+    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in _ENDS})
+    proposals = hashed.mapInArrow(propose, "node bigint, label bigint, hash bigint")
+    return proposals.groupBy("node").agg(F.min_by("label", "hash").alias("label"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.operators.joins import hot_keys, salted_join
+from forgepulse.operators.joins import Salts, hot_keys, salted_join
 from forgepulse.operators.links import star_events
 from forgepulse.sources.scratch import ScratchTable
 
@@ -21,7 +21,7 @@ class Network:
 
     def __init__(self, links: DataFrame) -> None:
         self._table = ScratchTable(links, "links")
-        self._hubs: dict[str, list[int]] = {}
+        self._hubs: dict[str, Salts] = {}
         self.links = self._table.rows
 
     @classmethod
@@ -38,6 +38,12 @@ class Network:
         """Each user's or repository's number of links, in the column `name`."""
         return self.links.groupBy(side).agg(F.count("*").alias(name))
 
+    def hubs(self, side: str) -> Salts:
+        """The users or repositories that have too many links for one task."""
+        if side not in self._hubs:
+            self._hubs[side] = hot_keys(self.links, side, self.size)
+        return self._hubs[side]
+
     def attach(
         self, values: DataFrame, side: str, how: str = "inner", to: DataFrame | None = None
     ) -> DataFrame:
@@ -45,9 +51,7 @@ class Network:
 
         The links of a hub are spread over many tasks.
         """
-        if side not in self._hubs:
-            self._hubs[side] = hot_keys(self.links, side, self.size)
-        return salted_join(self.links if to is None else to, values, side, self._hubs[side], how)
+        return salted_join(self.links if to is None else to, values, side, self.hubs(side), how)
 
     def discard(self) -> None:
         """Free the storage early."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.graph.co_stars import HEAVY_USER_STARS
 from forgepulse.graph.network import REPO, USER, Network
-from forgepulse.operators.joins import common_keys, salted_join
+from forgepulse.operators.joins import common_keys, fan_out_join
 from forgepulse.sources.scratch import materialize
 
 # Users are ordered by the logarithm of their stars, which gives at most a few hundred levels.
@@ -29,7 +29,7 @@ _SLACK = 1e-6
 
 
 def similar_repos(network: Network, threshold: float = 0.5, min_stargazers: int = 5) -> DataFrame:
-    """Pairs of repositories whose stargazers have a Jaccard `similarity` of at least `threshold`."""
+    """Pairs of repositories whose stargazers' Jaccard `similarity` is at least `threshold`."""
     sizes = network.degrees(REPO, "size").where(F.col("size") >= min_stargazers)
     level = F.floor(F.log2("stars") * LEVELS_PER_DOUBLING).alias("level")
     levels = network.degrees(USER, "stars").select(USER, level)
@@ -82,7 +82,7 @@ def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
     )
     needed = _overlap_share(threshold) * F.col("both_sizes") - _SLACK
     return (
-        salted_join(prefixes, others, USER, common_keys(prefixes, USER, HEAVY_USER_STARS))
+        fan_out_join(prefixes, others, USER, common_keys(prefixes, USER, HEAVY_USER_STARS))
         .where(smaller & (F.col("size") >= threshold * F.col("other_size") - _SLACK))
         .groupBy(REPO, "other", (F.col("size") + F.col("other_size")).alias("both_sizes"))
         .agg((F.count("*") + F.max(F.greatest("aside", "other_aside"))).alias("at_most"))

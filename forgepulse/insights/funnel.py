@@ -2,54 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgepulse.functions.dates import utc_date
-from forgepulse.functions.event_kinds import FORK, PR_OPENED, STAR
+from forgepulse.functions.event_kinds import FORK, PR_OPENED, STAR, EventKind
 from forgepulse.operators.links import linking_events
 
 
 def star_fork_pr(timed: DataFrame) -> DataFrame:
     """Per starred repository: users who starred, then forked, then opened a pull request.
 
-    Each step must come at or after the first time the user took the one before. Of a user's
-    forks on one day only two can matter: the first, and the first since that day's first star.
-    Days are reduced to those before they are compared, so that a user who floods one repository
-    leaves one row per day.
+    Each step must come at or after the first time the user took the one before. Only the first
+    star and the last pull request can matter, so before a user's steps on a repository meet in
+    one task, they are reduced to one row, and one more for each second that has a fork.
     """
-    time = F.col("event_time")
-    star_at = F.col("star_at")
-    days = (
+    journey = ["repo_id", "user_id"]
+    star_at, fork_at, pr_at = map(F.col, ("star_at", "fork_at", "pr_at"))
+    return (
         linking_events(timed)
-        .where(STAR.matches() | FORK.matches() | PR_OPENED.matches())
-        .groupBy("repo_id", "user_id", utc_date(time))
+        .where((STAR | FORK | PR_OPENED).matches())
+        .groupBy(*journey, _time_of(FORK).alias("fork_at"))
+        .agg(F.min(_time_of(STAR)).alias("star_at"), F.max(_time_of(PR_OPENED)).alias("pr_at"))
+        .withColumn("star_at", F.min(star_at).over(Window.partitionBy(*journey)))
+        .where(star_at.isNotNull())
+        .groupBy(*journey)
         .agg(
-            F.min(F.when(STAR.matches(), time)).alias("star_at"),
-            F.max(F.when(PR_OPENED.matches(), time)).alias("pr_at"),
-            # Times are whole seconds, so a day has at most 86,400 of them.
-            F.collect_set(F.when(FORK.matches(), time)).alias("forks"),
-        )
-        .withColumns(
-            {
-                "first_fork": F.array_min("forks"),
-                "fork_since_star": F.array_min(F.filter("forks", lambda fork: fork >= star_at)),
-            }
+            F.min(F.when(fork_at >= star_at, fork_at)).alias("fork_at"),
+            F.max(pr_at).alias("pr_at"),
         )
-        .drop("forks")
-    )
-    follows_star = F.when(F.col("first_fork") >= star_at, F.col("first_fork"))
-    journeys = (
-        days.withColumn("star_at", F.min(star_at).over(Window.partitionBy("repo_id", "user_id")))
-        .where(star_at.isNotNull())
-        .groupBy("repo_id", "user_id")
+        .groupBy("repo_id")
         .agg(
-            F.min(follows_star.otherwise(F.col("fork_since_star"))).alias("fork_at"),
-            F.max("pr_at").alias("pr_at"),
+            F.count("*").alias("starred"),
+            F.count(fork_at).alias("then_forked"),
+            F.count_if(pr_at >= fork_at).alias("then_opened_pr"),
         )
     )
-    return journeys.groupBy("repo_id").agg(
-        F.count("*").alias("starred"),
-        F.count("fork_at").alias("then_forked"),
-        F.count_if(F.col("pr_at") >= F.col("fork_at")).alias("then_opened_pr"),
-    )
+
+
+def _time_of(kind: EventKind) -> Column:
+    return F.when(kind.matches(), F.col("event_time"))

@@ -6,10 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgepulse.insights import funnel, names, stars, users
+from forgepulse.insights import funnel, names, stars, upkeep, users
+from forgepulse.operators.cleaning import clean_events, collapse_repeats
 from forgepulse.periods import DEFAULT_MONTH, DEFAULT_WEEK, Period
-from forgepulse.plans.rollups import REPO_DAILY
-from forgepulse.sources.dataset import read_clean_events, read_timed_events
+from forgepulse.plans.rollups import REPO_DAILY, USER_DAILY
+from forgepulse.sources.dataset import read_clean_events, read_table, read_timed_events
 
 
 def trending_repos(
@@ -41,6 +42,26 @@ def repo_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.name_history(read_timed_events(spark, data_dir), *REPO_DAILY.entity)
 
 
+def user_login_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's logins over time, which explain user rollup rows split by renames."""
+    return names.name_history(read_timed_events(spark, data_dir), *USER_DAILY.entity)
+
+
+def repo_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each repository closes issues and pull requests as fast as they are opened."""
+    return upkeep.backlog(_events_once(spark, data_dir))
+
+
+def repo_bus_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On how few people most of each repository's pull requests depend."""
+    return upkeep.bus_factor(_events_once(spark, data_dir))
+
+
+def user_activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's longest run of consecutive active days."""
+    return users.streaks(read_clean_events(spark, data_dir))
+
+
 def active_users_rolling(
     spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH
 ) -> DataFrame:
@@ -61,3 +82,7 @@ def bot_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_mix_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and users by day, type and action, including what the four metrics leave out."""
     return users.event_mix(read_clean_events(spark, data_dir))
+
+
+def _events_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collapse_repeats(clean_events(read_table(spark, data_dir, "raw_events"), "event_id"))

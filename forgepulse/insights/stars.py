@@ -60,7 +60,7 @@ def trending(repo_daily: DataFrame, recent: Period, n: int) -> DataFrame:
         .agg(stars_in(recent).alias("recent_stars"), stars_in(previous).alias("previous_stars"))
         .withColumn("gain", F.col("recent_stars") - F.col("previous_stars"))
     )
-    return top_n(gains.where(F.col("gain") > 0), [F.desc("gain"), "repo_id"], n)
+    return top_n(gains.where(F.col("gain") > 0), "gain", ["repo_id"], n)
 
 
 def _sum_over_days(column: str, first: int, last: int) -> Column:

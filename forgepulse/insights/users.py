@@ -62,6 +62,27 @@ def retention_cohorts(events: DataFrame) -> DataFrame:
     )
 
 
+def streaks(events: DataFrame) -> DataFrame:
+    """Each user's `active_days`, and the length and start of their first longest unbroken run."""
+    # Along an unbroken run, the date and its place among the user's dates rise together.
+    run = F.unix_date("date") - F.row_number().over(Window.partitionBy("user_id").orderBy("date"))
+    longest = F.min(F.struct(-F.col("streak_days"), "streak_start"))
+    return (
+        events.where(F.col("user_id").isNotNull())
+        .select("user_id", "date")
+        .distinct()
+        .withColumn("run", run)
+        .groupBy("user_id", "run")
+        .agg(F.min("date").alias("streak_start"), F.count("*").alias("streak_days"))
+        .groupBy("user_id")
+        .agg(
+            F.sum("streak_days").alias("active_days"),
+            F.max("streak_days").alias("streak_days"),
+            longest["streak_start"].alias("streak_start"),
+        )
+    )
+
+
 def bot_share(events: DataFrame) -> DataFrame:
     """Each day's events, users, issues and pull requests by 'bot', 'person' or 'unknown' login."""
     kind = F.when(F.col("user_login").isNull(), "unknown").when(has_bot_login(), "bot")

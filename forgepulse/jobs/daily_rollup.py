@@ -8,8 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from forgepulse.jobs.publish import publish_rollups
+from forgepulse.jobs.publish import publish
 from forgepulse.operators.cleaning import clean_events
+from forgepulse.plans.rollups import compute_together
 from forgepulse.session import session_scope
 from forgepulse.sources.formats import ALL_FORMATS, OutputFormat
 from forgepulse.sources.raw_folder import RawFolder
@@ -39,14 +40,15 @@ def run_daily_rollup(
 ) -> RunReport:
     """Rebuild both rollups from the input files in `raw_dir`.
 
-    Every output is replaced in full, so a run that stopped is repaired by starting it again.
-    Without input files nothing is written, which keeps a scheduled run from wiping good output.
-    A session passed in is left running; one started here is stopped.
+    The files are read once, and nothing is replaced until all have been read. Every output is
+    then replaced in full, so a run that stopped is repaired by starting it again. Without input
+    files nothing is written, which keeps a scheduled run from wiping good output. A session
+    passed in is left running; one started here is stopped.
     """
     with session_scope(spark) as session:
         folder = RawFolder(session, raw_dir, salvage_broken_files)
         if not folder.has_input():
             return RunReport(input_files=0)
         log.info("rolling up %d files from %s", len(folder.input_files), raw_dir)
-        written = publish_rollups(clean_events(folder.events()), output_root, formats)
+        written = publish(compute_together(clean_events(folder.events())), output_root, formats)
         return RunReport(len(folder.input_files), tuple(form.name for form in written))

@@ -5,127 +5,67 @@ Each skips files that it has applied before, and can be rerun after a stop at an
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Sequence
-from datetime import date
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.functions.aggregates import sums
-from forgepulse.jobs.publish import publish_rollups, read_published
+from forgepulse.jobs.publish import publish
 from forgepulse.operators.cleaning import CLEAN_SCHEMA, clean_events
-from forgepulse.operators.joins import null_safe_join
-from forgepulse.plans.rollups import COUNTERPART, REPO_DAILY, USER_DAILY, Rollup
+from forgepulse.plans.incremental import IncrementalRollup
+from forgepulse.plans.rollups import Rollup, compute_each
 from forgepulse.sources.delivery_log import DeliveryLog
 from forgepulse.sources.formats import ALL_FORMATS, OutputFormat
-from forgepulse.sources.stored_table import StoredTable, dates_in
+from forgepulse.sources.raw_folder import RawFolder
+from forgepulse.sources.scratch import materialize
+from forgepulse.sources.stored_table import read_or_empty
 
 
-def refresh_rollups(
-    raw: DataFrame, root: str, formats: Sequence[OutputFormat] = ALL_FORMATS
-) -> None:
-    """Land the new files of `raw` under `root`, then rebuild both rollups from all landed rows."""
-    landed = DeliveryLog(raw.sparkSession, f"{root}/landed", CLEAN_SCHEMA, clean_events)
-    landed.record(raw)
-    latest = landed.recorded
-    if latest == 0 or latest > landed.published:
-        publish_rollups(landed.rows(), root, formats)
-        landed.mark_published(latest)
+class FullRefresh:
+    """Lands the clean events of new files below `root`, and republishes both rollups in full."""
 
+    def __init__(
+        self, spark: SparkSession, root: str, formats: Sequence[OutputFormat] = ALL_FORMATS
+    ) -> None:
+        self.spark = spark
+        self.root = root
+        self.formats = formats
+        self.deliveries = DeliveryLog(spark, f"{root}/landed")
+        self._events = f"{root}/landed/events"
 
-def published_day_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Per date, the row counts and sums of the two published rollups."""
-    repos = read_published(spark, root, REPO_DAILY).groupBy("date")
-    users = read_published(spark, root, USER_DAILY).groupBy("date")
-    starred = "num_starred_projects"
-    return (
-        repos.agg(F.count("*").alias("repo_rows"), *sums(REPO_DAILY.metric_names))
-        .join(users.agg(F.count("*").alias("user_rows"), *sums([starred])), "date")
-        .select("date", "repo_rows", "user_rows", *REPO_DAILY.metric_names, starred)
-    )
+    def refresh(self, raw: DataFrame) -> range:
+        """Rebuild from all landed rows if `raw` has new files; return the deliveries taken in."""
+        return self.deliveries.apply(raw, self._land, self._publish)
 
+    def _land(self, raw: DataFrame, number: int) -> None:
+        clean_events(raw).write.mode("overwrite").parquet(f"{self._events}/delivery={number}")
 
-class IncrementalRollup:
-    """A rollup stored by date in `ROOT/NAME` that takes in one delivery of files after another.
+    def _publish(self, owed: range) -> None:
+        landed = read_or_empty(self.spark, self._events, f"{CLEAN_SCHEMA}, delivery int")
+        publish(compute_each(landed.where(F.col("delivery") < owed.stop)), self.root, self.formats)
 
-    Daily distinct counts can't be added across deliveries, so the rollup's partials are kept
-    beside it. Any row can be recomputed from them without going back to the raw events.
-    """
+
+class LateFileUpdate:
+    """Updates one rollup, stored by date below `root`, only where new files affect it."""
 
     def __init__(self, spark: SparkSession, root: str, rollup: Rollup) -> None:
-        self.rollup = rollup
-        self.table = StoredTable(spark, f"{root}/{rollup.name}", rollup.schema)
-        self._deliveries = DeliveryLog(
-            spark,
-            f"{root}/{rollup.name}_deliveries",
-            f"{rollup.schema}, {COUNTERPART} bigint",
-            lambda raw: rollup.partials(clean_events(raw)),
-        )
-
-    def merge(self, raw: DataFrame) -> int:
-        """Insert and update only the keys that new files change; return the table's version."""
-
-        def upsert(since: int) -> None:
-            self.table.upsert(self.changes(since).drop("change_kind"), self.rollup.keys)
-
-        return self._apply(raw, upsert)
-
-    def backfill(self, raw: DataFrame) -> int:
-        """Rebuild only the dates on which new files have events; return the table's version."""
-
-        def rebuild(since: int) -> None:
-            partials = self._deliveries.rows().where(F.col("date").isin(self.touched_dates(since)))
-            self.table.overwrite_dates(self.rollup.finish(self.rollup.merge(partials)))
-
-        return self._apply(raw, rebuild)
-
-    def touched_dates(self, since: int) -> list[date]:
-        """The dates of the events taken in after version `since`."""
-        return dates_in(self._deliveries.rows(after=since))
-
-    def changes(self, since: int) -> DataFrame:
-        """The rows that differ from version `since`, as `change_kind` 'inserted' or 'updated'."""
-        keys, metrics = self.rollup.keys, self.rollup.metrics
-        touched = self._deliveries.rows(after=since).select(*keys)
-        earlier = F.col("delivery") <= since
-        earlier_activity = reduce(operator.add, (metric.merged(earlier) for metric in metrics))
-        # Metrics never fall, so a row has changed exactly if their sum has.
-        change_kind = F.when(~F.col("existed"), "inserted").when(
-            self.rollup.activity() > F.col("earlier_activity"), "updated"
-        )
-        return (
-            null_safe_join(self._deliveries.rows(), touched.distinct(), keys, "left_semi")
-            .groupBy(*keys, COUNTERPART)
-            .agg(
-                *(metric.merged() for metric in metrics),
-                earlier_activity.alias("earlier_activity"),
-                F.bool_or(earlier).alias("existed"),
-            )
-            .groupBy(*keys)
-            .agg(
-                *sums([*self.rollup.metric_names, "earlier_activity"]),
-                F.bool_or("existed").alias("existed"),
-            )
-            .select(*keys, *self.rollup.metric_names, change_kind.alias("change_kind"))
-            .where(F.col("change_kind").isNotNull())
-        )
-
-    def read_with_change_kind(self, since: int) -> DataFrame:
-        """The stored table, each row 'inserted', 'updated' or 'unchanged' since that version."""
-        kinds = self.changes(since).select(*self.rollup.keys, "change_kind")
-        labelled = null_safe_join(self.table.read(), kinds, self.rollup.keys, "left")
-        return labelled.fillna({"change_kind": "unchanged"})
-
-    def _apply(self, raw: DataFrame, update: Callable[[int], None]) -> int:
-        self._deliveries.record(raw)
-        published, recorded = self._deliveries.published, self._deliveries.recorded
-        if recorded == published:
-            return recorded
-        if recorded == 1:
-            self.table.overwrite(self.rollup.finish(self._deliveries.rows()))
-        else:
-            update(published)
-        self._deliveries.mark_published(recorded)
-        return recorded
+        self.stored = IncrementalRollup(spark, root, rollup)
+        self.deliveries = DeliveryLog(spark, f"{root}/{rollup.name}_deliveries")
+
+    def merge(self, raw: DataFrame) -> range:
+        """Insert and update the keys that new files change; return the deliveries taken in."""
+        return self.deliveries.apply(raw, self._remember, self.stored.upsert)
+
+    def backfill(self, raw: DataFrame) -> range:
+        """Rebuild the dates on which new files have events; return the deliveries taken in."""
+        return self.deliveries.apply(raw, self._remember, self.stored.rebuild)
+
+    def _remember(self, raw: DataFrame, number: int) -> None:
+        self.stored.remember(self.stored.rollup.shares(clean_events(raw)), number)
+
+
+def new_events(folder: RawFolder, *logs: DeliveryLog) -> DataFrame:
+    """The raw events of the files that some log lacks, parsed once. No other file is opened."""
+    listing = folder.listing()
+    names = {row.file_name for log in logs for row in log.unseen(listing).collect()}
+    return materialize(folder.events().where(F.col("file_name").isin(names)), "new-events")

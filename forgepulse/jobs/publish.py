@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import product
 
@@ -12,8 +12,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.functions.aggregates import sums
 from forgepulse.functions.event_kinds import ISSUE_OPENED, PR_OPENED, STAR
-from forgepulse.plans.rollups import ROLLUPS, Rollup, computed_together
+from forgepulse.plans.rollups import REPO_DAILY, ROLLUPS, Rollup
 from forgepulse.session import concurrently
 from forgepulse.sources.formats import ALL_FORMATS, PARQUET, OutputFormat
 from forgepulse.sources.stored_table import read_or_empty
@@ -27,28 +28,29 @@ class RollupUnavailable(RuntimeError):
     """A published rollup is missing or can't be read."""
 
 
-def publish_rollups(
-    events: DataFrame, root: str, formats: Sequence[OutputFormat] = ALL_FORMATS
+def publish(
+    tables: Mapping[Rollup, DataFrame], root: str, formats: Sequence[OutputFormat] = ALL_FORMATS
 ) -> list[OutputFormat]:
-    """Replace every copy of both rollups from one pass over `events`; return the formats written.
+    """Replace every copy of the rollups and return the formats written.
 
-    Nothing is replaced until both rollups are computed, so a failing read leaves the old output.
+    Each table is evaluated once, for the first format; the other formats are copied from that.
     A format that the session lacks is reported and skipped.
     """
-    spark = events.sparkSession
+    spark = next(iter(tables.values())).sparkSession
     available = [form for form in formats if form.is_available(spark)]
     for form in formats:
         if form not in available:
             log.warning("%s is unavailable in this session; its copies are skipped", form.name)
 
-    with computed_together(events) as tables:
-
-        def write(copy: tuple[Rollup, OutputFormat]) -> None:
-            rollup, form = copy
-            form.write(tables[rollup], root, rollup.name)
+    def write_copies(rollup: Rollup) -> None:
+        # In this order, readers of one period or one id can skip most of each file.
+        rows = tables[rollup].sortWithinPartitions("date", rollup.id_column)
+        for form in available:
+            form.write(rows, root, rollup.name)
             log.info("wrote %s", form.path(root, rollup.name))
+            rows = available[0].read(spark, root, rollup.name, rollup.schema)
 
-        concurrently(spark, write, product(ROLLUPS, available))
+    concurrently(spark, write_copies, tables)
     return available
 
 
@@ -67,7 +69,7 @@ def require_published(spark: SparkSession, root: str, rollup: Rollup) -> DataFra
 
 
 def read_both_published(spark: SparkSession, root: str) -> DataFrame:
-    """Both rollups in one table. For a user, `num_stars` are those given and `num_forks` is null."""
+    """Both rollups in one table. A user's `num_stars` are those given, and `num_forks` is null."""
     repos, users = (
         read_published(spark, root, rollup)
         .select(F.lit(rollup.name).alias("rollup_name"), "*")
@@ -80,8 +82,18 @@ def read_both_published(spark: SparkSession, root: str) -> DataFrame:
 
 def published_row_counts(spark: SparkSession, root: str) -> tuple[int, ...]:
     """The number of stored rows in the repository rollup and in the user rollup."""
-    counts = (F.count_if(F.col("rollup_name") == rollup.name) for rollup in ROLLUPS)
-    return tuple(read_both_published(spark, root).agg(*counts).first())
+    return tuple(concurrently(spark, lambda r: read_published(spark, root, r).count(), ROLLUPS))
+
+
+def published_day_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per date, the row counts and sums of the two published rollups."""
+    repos, users = (read_published(spark, root, rollup).groupBy("date") for rollup in ROLLUPS)
+    starred = "num_starred_projects"
+    return (
+        repos.agg(F.count("*").alias("repo_rows"), *sums(REPO_DAILY.metric_names))
+        .join(users.agg(F.count("*").alias("user_rows"), *sums([starred])), "date")
+        .select("date", "repo_rows", "user_rows", *REPO_DAILY.metric_names, starred)
+    )
 
 
 def audit_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forgepulse.jobs.fetch import recorded_run, resume_fetch
-from forgepulse.jobs.late_files import IncrementalRollup, published_day_totals, refresh_rollups
-from forgepulse.jobs.publish import audit_copies, publish_rollups
+from forgepulse.jobs.late_files import FullRefresh, LateFileUpdate
+from forgepulse.jobs.publish import audit_copies, publish, published_day_totals
 from forgepulse.periods import DEFAULT_MONTH, DEFAULT_PERIOD, Period
-from forgepulse.plans.rollups import REPO_DAILY, USER_DAILY, Rollup
+from forgepulse.plans.rollups import REPO_DAILY, USER_DAILY, Rollup, compute_each
 from forgepulse.sources.dataset import read_clean_events, read_table
 from forgepulse.sources.formats import CSV, PARQUET
 from forgepulse.sources.scratch import scratch_folder
@@ -27,33 +26,32 @@ def month_fetch_resume(
 
 def month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both rollups, rebuild them once the late files land, and total them per day."""
-    root = scratch_folder(spark, "month-refresh")
-    for delivery in ("raw_events", "backfill_events"):
-        refresh_rollups(read_table(spark, data_dir, delivery), root, [PARQUET])
-    return published_day_totals(spark, root)
+    job = FullRefresh(spark, scratch_folder(spark, "month-refresh"), [PARQUET])
+    job.refresh(read_table(spark, data_dir, "raw_events"))
+    job.refresh(read_table(spark, data_dir, "backfill_events"))
+    return published_day_totals(spark, job.root)
 
 
 def repo_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the late files into the stored repository rollup and show what became of each row."""
-    stored = IncrementalRollup(spark, scratch_folder(spark, "repo-upsert"), REPO_DAILY)
-    first_version = stored.merge(read_table(spark, data_dir, "raw_events"))
-    stored.merge(read_table(spark, data_dir, "backfill_events"))
-    return stored.read_with_change_kind(since=first_version)
+    job = LateFileUpdate(spark, scratch_folder(spark, "repo-upsert"), REPO_DAILY)
+    job.merge(read_table(spark, data_dir, "raw_events"))
+    late = job.merge(read_table(spark, data_dir, "backfill_events"))
+    return job.stored.read_with_change_kind(late)
 
 
 def user_rollup_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the days of the stored user rollup that the late files touch, and mark them."""
-    stored = IncrementalRollup(spark, scratch_folder(spark, "user-backfill"), USER_DAILY)
-    first_version = stored.backfill(read_table(spark, data_dir, "raw_events"))
-    stored.backfill(read_table(spark, data_dir, "backfill_events"))
-    rebuilt = F.col("date").isin(stored.touched_dates(since=first_version))
-    return stored.table.read().withColumn("rebuilt", rebuilt)
+    job = LateFileUpdate(spark, scratch_folder(spark, "user-backfill"), USER_DAILY)
+    job.backfill(read_table(spark, data_dir, "raw_events"))
+    late = job.backfill(read_table(spark, data_dir, "backfill_events"))
+    return job.stored.read_with_rebuilt(late)
 
 
 def rollup_format_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both rollups in every format and return each copy's control totals."""
     root = scratch_folder(spark, "format-fanout")
-    publish_rollups(read_clean_events(spark, data_dir), root)
+    publish(compute_each(read_clean_events(spark, data_dir)), root)
     return audit_copies(spark, root)
 
 

@@ -34,14 +34,14 @@ KINDS = (
     FORK,
     ISSUE_OPENED,
     PR_OPENED,
-    EventKind("PullRequestEvent", "closed"),
-    EventKind("PushEvent"),
-    EventKind("IssueCommentEvent"),
-    EventKind("CreateEvent"),
-    EventKind("DeleteEvent"),
+    EventKind("event_type = 'PullRequestEvent' AND action = 'closed'"),
+    EventKind("event_type = 'PushEvent'"),
+    EventKind("event_type = 'IssueCommentEvent'"),
+    EventKind("event_type = 'CreateEvent'"),
+    EventKind("event_type = 'DeleteEvent'"),
 )
 RIDGE = 0.002
-MAX_ITERATIONS = 30
+TOLERANCE = 1e-4
 # Clock-face positions are added as whole numbers of this many parts, so order can't change a sum.
 _PARTS = 1_000
 
@@ -59,7 +59,7 @@ def score_bots(raw: DataFrame, folds: int = 3) -> DataFrame:
             array_to_vector(F.col("features")).alias("features"),
             F.col("marked_bot").cast("double").alias("label"),
         )
-        model = LogisticRegression(regParam=RIDGE, maxIter=MAX_ITERATIONS).fit(training)
+        model = LogisticRegression(regParam=RIDGE, tol=TOLERANCE).fit(training)
         return 1 / (1 + F.exp(-linear_score(model, F.col("features"))))
 
     scores = F.array(*concurrently(raw.sparkSession, fold_score, range(folds)))
@@ -69,7 +69,7 @@ def score_bots(raw: DataFrame, folds: int = 3) -> DataFrame:
 
 
 def _behaviour(raw: DataFrame, folds: int) -> DataFrame:
-    """One row per user. The fold follows from the behaviour, so renumbering users changes nothing."""
+    """One row per user. The fold follows from the behaviour, so the user's id decides nothing."""
     hour = F.pmod(time_slot(instant(F.col("created_at")), SECONDS_PER_HOUR), F.lit(24)).cast("int")
     angle = F.col("hour") * (2 * math.pi / 24)
     events = F.count("*")
@@ -79,13 +79,14 @@ def _behaviour(raw: DataFrame, folds: int) -> DataFrame:
     hours_used = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("hour"))))
     counts = (
         events,
-        F.count_distinct("repo_id"),
+        F.approx_count_distinct("repo_id", rsd=0.1),
         F.datediff(F.max("date"), F.min("date")),
         F.zeroifnull(hours_used),
         F.count_if(STAR.matches() | FORK.matches()),
     )
     traits = F.weekday("date") >= 5, *(kind.matches() for kind in KINDS)
     shares = (F.count_if(trait) / events for trait in traits)
+    features = F.array(*map(F.log1p, counts), *shares, F.nvl(daily_rhythm, F.lit(1)))
     return (
         clean_events(raw, hour.alias("hour"))
         .where(F.col("user_id").isNotNull())
@@ -93,7 +94,7 @@ def _behaviour(raw: DataFrame, folds: int) -> DataFrame:
         .agg(
             events.alias("event_count"),
             F.bool_or(has_bot_login()).alias("marked_bot"),
-            F.array(*map(F.log1p, counts), *shares, F.nvl(daily_rhythm, F.lit(1))).alias("features"),
+            features.alias("features"),
             F.sum(F.unix_date("date")).alias("timing"),
         )
         .withColumn("fold", F.pmod(F.hash("features", "timing"), F.lit(folds)))

@@ -7,8 +7,9 @@ Each star is checked for three signs:
 - herd: several other accounts starred much the same set of repositories.
 
 Any one sign has innocent causes: lurkers, a mention in the news, a class of students. How common
-each is, and how much that varies, is learned from all repositories as a function of their size.
-A repository's score is the second highest of its three deviations from that norm, so it is only
+each is, and how much that varies, is learned as a function of a repository's size: first from all
+repositories, then again without those that stood out, so that fakes don't pass for the norm. A
+repository's score is the second highest of its three deviations from that norm, so it is only
 high where two signs agree.
 """
 
@@ -24,12 +25,14 @@ from forgepulse.operators.joins import hot_keys, salted_join
 from forgepulse.operators.links import first_stars
 from forgepulse.sources.scratch import materialize
 
-SIGNS = ("hollow_share", "burst_share", "herd_share")
+SIGNS = ("hollow", "burst", "herd")
 
 # A herd is this many accounts, each with at least as many stars, that share a fingerprint.
 HERD_SIZE = 3
 # The least spread assumed for a share, so that a sign nobody else shows can't score without end.
 MIN_DEVIATION = 0.05
+# Repositories that score this much at first take no part in the final norm.
+OUTLIER_SCORE = 1.5
 
 
 def score_fake_stars(events: DataFrame, min_stargazers: int = 5) -> DataFrame:
@@ -40,15 +43,21 @@ def score_fake_stars(events: DataFrame, min_stargazers: int = 5) -> DataFrame:
     """
     repos = materialize(_signs(events), "star-signs")
     judged = F.col("stargazers") >= min_stargazers
-    usual = _fit(repos.where(judged), [F.col(sign) for sign in SIGNS], F.col("stargazers") ** -0.5)
-    excess = [F.col(sign) - mean for sign, mean in zip(SIGNS, usual)]
-    variances = _fit(repos.where(judged), [e**2 for e in excess], 1 / F.col("stargazers"))
+    normal = repos.where(judged & (_score_against(repos.where(judged)) < OUTLIER_SCORE))
+    score = F.greatest(F.when(judged, _score_against(normal)), F.lit(0.0))
+    return repos.withColumn("fake_score", score)
+
+
+def _score_against(normal: DataFrame) -> Column:
+    shares = [F.col(f"{sign}_share") for sign in SIGNS]
+    usual = _fit(normal, shares, F.col("stargazers") ** -0.5)
+    excess = [share - mean for share, mean in zip(shares, usual)]
+    variances = _fit(normal, [e**2 for e in excess], 1 / F.col("stargazers"))
     deviations = (
         e / F.sqrt(F.greatest(variance, F.lit(MIN_DEVIATION**2)))
         for e, variance in zip(excess, variances)
     )
-    second_highest = F.sort_array(F.array(*deviations), asc=False)[1]
-    return repos.withColumn("fake_score", F.greatest(F.when(judged, second_highest), F.lit(0.0)))
+    return F.sort_array(F.array(*deviations), asc=False)[1]
 
 
 def _signs(events: DataFrame) -> DataFrame:
@@ -59,13 +68,13 @@ def _signs(events: DataFrame) -> DataFrame:
         .groupBy(REPO, "date")
         .agg(
             F.count("*").alias("stargazers"),
-            F.count_if("hollow").alias("hollow_share"),
-            F.count_if("in_herd").alias("herd_share"),
+            F.count_if("hollow").alias("hollow"),
+            F.count_if("in_herd").alias("herd"),
         )
         .withColumn("burst", F.sum("stargazers").over(three_days))
         .groupBy(REPO)
-        .agg(*sums(["stargazers", "hollow_share", "herd_share"]), F.max("burst").alias("burst_share"))
-        .select(REPO, "stargazers", *((F.col(s) / F.col("stargazers")).alias(s) for s in SIGNS))
+        .agg(*sums(["stargazers", "hollow", "herd"]), F.max("burst").alias("burst"))
+        .selectExpr(REPO, "stargazers", *(f"{sign} / stargazers AS {sign}_share" for sign in SIGNS))
     )
 
 

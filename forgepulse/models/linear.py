@@ -7,8 +7,10 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LinearModel = LinearRegressionModel | LogisticRegressionModel
 
-def linear_score(model: LinearRegressionModel | LogisticRegressionModel, features: Column) -> Column:
+
+def linear_score(model: LinearModel, features: Column) -> Column:
     """The model's intercept plus its weighted sum of an array of features."""
     terms = (weight * features[i] for i, weight in enumerate(model.coefficients.toArray().tolist()))
     return sum(terms, F.lit(model.intercept))

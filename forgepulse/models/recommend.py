@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.graph.co_stars import OTHER, SHARED, co_starred
 from forgepulse.graph.network import REPO, USER, Network
-from forgepulse.operators.joins import hot_keys, salted_join
+from forgepulse.operators.joins import fan_out_join, hot_keys
 from forgepulse.operators.ranking import places, top_n_per_group
 from forgepulse.sources.scratch import materialize
 
@@ -39,7 +39,7 @@ def recommend(stars: Network, n: int = 10, neighbours: int = 20) -> DataFrame:
 def _from_neighbours(stars: Network, popularity: DataFrame, neighbours: int) -> DataFrame:
     chance = _in_parts(F.col(SHARED) / (F.col("stargazers") + SHRINKAGE))
     model = co_starred(stars, neighbours).join(popularity, REPO).select(REPO, OTHER, chance)
-    suggested = stars.attach(materialize(model, "neighbours"), REPO)
+    suggested = fan_out_join(stars.links, materialize(model, "neighbours"), REPO, stars.hubs(REPO))
     return suggested.select(USER, F.col(OTHER).alias(REPO), "chance")
 
 
@@ -62,7 +62,7 @@ def _from_popularity(stars: Network, popularity: DataFrame, n: int) -> DataFrame
         .select(USER, "page")
     )
     front_pages = hot_keys(reads, "page", stars.size)
-    return salted_join(reads, pages, "page", front_pages).drop("page")
+    return fan_out_join(reads, pages, "page", front_pages).drop("page")
 
 
 def _in_parts(chance: Column) -> Column:

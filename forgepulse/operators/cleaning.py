@@ -12,19 +12,20 @@ CLEAN_SCHEMA = (
     "date date, action string"
 )
 
+_FLAT_FIELDS = (
+    "type AS event_type",
+    "try_cast(actor.id AS bigint) AS user_id",
+    "actor.login AS user_login",
+    "try_cast(repo.id AS bigint) AS repo_id",
+    "repo.name AS repo_name",
+    "payload.action AS action",
+    "created_at",
+)
+
 
 def flatten(raw: DataFrame, *carried: str | Column) -> DataFrame:
     """Every raw event as the `carried` columns and its seven fields; a null struct gives nulls."""
-    return raw.select(
-        *carried,
-        F.col("type").alias("event_type"),
-        F.col("actor.id").try_cast("long").alias("user_id"),
-        F.col("actor.login").alias("user_login"),
-        F.col("repo.id").try_cast("long").alias("repo_id"),
-        F.col("repo.name").alias("repo_name"),
-        "payload.action",
-        "created_at",
-    )
+    return raw.select(*carried, *map(F.expr, _FLAT_FIELDS))
 
 
 def clean_events(raw: DataFrame, *carried: str | Column) -> DataFrame:
@@ -58,5 +59,6 @@ def drop_repeats(rows: DataFrame, among: Column) -> DataFrame:
 
 def _typed_and_placed(flat: DataFrame, time_name: str, time: Column) -> DataFrame:
     leading = [name for name in flat.columns if name not in ("action", "created_at")]
-    events = flat.select(*leading, time.alias(time_name), "action")
-    return events.where(F.col("event_type").isNotNull() & F.col(time_name).isNotNull())
+    # Behind a generator the text is parsed once; otherwise every filter on it would parse it again.
+    events = flat.select(*leading, F.explode(F.array(time)).alias(time_name), "action")
+    return events.where(f"event_type IS NOT NULL AND {time_name} IS NOT NULL")

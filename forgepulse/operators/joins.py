@@ -1,55 +1,120 @@
-"""Joins for keys that are null or far more common than the rest."""
+"""Joins for keys that are null or far more common than the rest.
+
+A hot key is spread over many tasks by a salt. The salt is a hash of the row, so a task that is
+retried after losing its executor sends every row where its first attempt did.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Session settings, with their defaults: the most rows of one key that a single task should join,
+# and the most rows, each a few ids, dates or a file name, that may be broadcast.
 HOT_KEY_SETTING = "spark.forgepulse.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+BROADCAST_SETTING = "spark.forgepulse.broadcastRows"
+DEFAULTS = {HOT_KEY_SETTING: 100_000, BROADCAST_SETTING: 500_000}
+
 MAX_HOT_KEYS = 1_000
-SALTS = 256
+MAX_SALTS = 10_000
+LOOKUP_SALTS = 256
+
+# The number of salts for each hot id.
+Salts = Mapping[int, int]
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on `keys` with null matching null; the result has the left side's key columns."""
     aliases = {key: f"right_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def common_keys(rows: DataFrame, key: str, more_than: int) -> list:
-    """The values of `key` with `more_than` that many rows, the most common first.
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose `keys` occur in `wanted` if that is small enough to broadcast, else all.
 
-    At most `MAX_HOT_KEYS` are returned; a value left out for that reason holds less than
+    This saves later steps work without ever costing a shuffle. They must not depend on it.
+    """
+    if wanted.count() > _limit(rows, BROADCAST_SETTING):
+        return rows
+    return null_safe_join(rows, F.broadcast(wanted.select(*keys)), keys, "left_semi")
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, lookup_size: int, how: str = "inner"
+) -> DataFrame:
+    """Join on a `key`, such as a date or a file name, of which every value may be hot.
+
+    A lookup of few rows is broadcast. With a larger one, every value is salted.
+    """
+    if lookup_size <= _limit(rows, BROADCAST_SETTING):
+        return rows.join(F.broadcast(lookup), key, how)
+    salts = F.lit(LOOKUP_SALTS)
+    return _scattered(rows, salts).join(_copied(lookup, salts), [key, "salt"], how).drop("salt")
+
+
+def common_keys(rows: DataFrame, key: str, more_than: int) -> Salts:
+    """The ids with `more_than` that many rows, the most common first, and a salt per that many.
+
+    At most `MAX_HOT_KEYS` are returned; an id left out for that reason holds less than
     1 / `MAX_HOT_KEYS` of the rows.
     """
-    crowded = rows.groupBy(key).count().where(F.col("count") > more_than)
-    return [row[key] for row in crowded.orderBy(F.desc("count"), key).take(MAX_HOT_KEYS)]
+    crowded = rows.groupBy(key).count().where(f"{key} IS NOT NULL AND count > {more_than}")
+    counts = crowded.orderBy(F.desc("count"), key).take(MAX_HOT_KEYS)
+    per_salt = max(more_than, 1)
+    return {value: min(math.ceil(count / per_salt), MAX_SALTS) for value, count in counts}
 
 
-def hot_keys(rows: DataFrame, key: str, row_count: int) -> list:
-    """The values of `key` with too many rows for one task, for use in `salted_join`.
+def hot_keys(rows: DataFrame, key: str, row_count: int) -> Salts:
+    """The ids with too many rows for one task, for use in `salted_join`.
 
     `row_count` is an upper bound on the rows, which saves the search in a small table.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    return common_keys(rows, key, threshold) if row_count > threshold else []
+    threshold = _limit(rows, HOT_KEY_SETTING)
+    return common_keys(rows, key, threshold) if row_count > threshold else {}
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, key: str, hot: Salts, how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to `lookup` on `key`, spreading each `hot` value over `SALTS` partitions.
+    """Join `rows` to `lookup` on `key`, spreading the rows of each `hot` id.
 
-    Only the lookup rows of hot values are copied. The salt is a hash of the row, so a retried
-    task sends every row where its first attempt did. `how` is an inner or left join of any kind.
+    Only the lookup rows of hot ids are copied. `how` is an inner or left join of any kind.
     """
     if not hot:
         return rows.join(lookup, key, how)
-    salts = F.when(F.col(key).isin(list(hot)), SALTS).otherwise(1).cast("long")
-    scattered = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return scattered.join(copied, [key, "salt"], how).drop("salt")
+    salts = _salts_of(key, hot)
+    return _scattered(rows, salts).join(_copied(lookup, salts), [key, "salt"], how).drop("salt")
+
+
+def fan_out_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Salts) -> DataFrame:
+    """An inner `salted_join` in which each row finds many partners, run on every core.
+
+    Spark sizes tasks by what they read, and so would leave such a join to too few of them.
+    """
+    salts, cores = _salts_of(key, hot), rows.sparkSession.sparkContext.defaultParallelism
+    spread = _scattered(rows, salts).repartition(cores, key, "salt")
+    return spread.join(_copied(lookup, salts), [key, "salt"]).drop("salt")
+
+
+def _salts_of(key: str, hot: Salts) -> Column:
+    if not hot:
+        return F.lit(1)
+    ids = ", ".join(f"{value}L" for value in hot)
+    entries = ", ".join(f"{value}L, {salts}" for value, salts in hot.items())
+    return F.expr(f"IF({key} IN ({ids}), map({entries})[{key}], 1)")
+
+
+def _scattered(rows: DataFrame, salts: Column) -> DataFrame:
+    return rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
+
+
+def _copied(lookup: DataFrame, salts: Column) -> DataFrame:
+    return lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
+def _limit(rows: DataFrame, setting: str) -> int:
+    return int(rows.sparkSession.conf.get(setting, str(DEFAULTS[setting])))

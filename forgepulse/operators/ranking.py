@@ -1,4 +1,4 @@
-"""Top-N lists. The order must leave no ties, so that a ranking is the same on every run."""
+"""Top-N lists. Ties are always broken, so that a ranking is the same on every run."""
 
 from __future__ import annotations
 
@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 TIE_BUCKETS = 256
 
 
-def top_n(rows: DataFrame, order: Sequence[str | Column], n: int) -> DataFrame:
-    """The first `n` rows, led by their `rank_no`. Each task passes on at most `n` rows."""
-    rank_no = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(n).select(rank_no.alias("rank_no"), "*")
+def top_n(rows: DataFrame, by: str, ties: Sequence[str], n: int) -> DataFrame:
+    """The `n` rows with the highest `by`, then the lowest `ties`, led by their `rank_no`.
+
+    Each task passes on at most `n` rows.
+    """
+    leaders = rows.orderBy(F.desc(by), *ties).limit(n)
+    return numbered(leaders, [-F.col(by), *ties], "rank_no")
 
 
 def top_n_per_group(
@@ -29,6 +32,13 @@ def top_n_per_group(
     return rows.select(*groups, rank_no.alias("rank_no"), *others).where(F.col("rank_no") <= n)
 
 
+def numbered(few_rows: DataFrame, ascending: Sequence[str | Column], name: str) -> DataFrame:
+    """Lead a table of bounded size, such as a top list or a calendar, by row numbers from 1."""
+    in_order = F.sort_array(F.collect_list(F.struct(*ascending, F.struct("*").alias("row"))))
+    placed = few_rows.select(F.posexplode(in_order["row"]))
+    return placed.select((F.col("pos") + 1).alias(name), "col.*")
+
+
 def places(rows: DataFrame, count: str, id_column: str) -> DataFrame:
     """Add each row's `place`, from 0, by descending `count`, without sorting all in one task.
 

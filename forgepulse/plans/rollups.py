@@ -9,8 +9,7 @@ distinct and spreads a busy repository over its users. The second only adds. Unl
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -18,7 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.aggregates import sums
-from forgepulse.functions.event_kinds import FORK, ISSUE_OPENED, PR_OPENED, STAR, EventKind
+from forgepulse.functions.event_kinds import (
+    FORK,
+    ISSUE_OPENED,
+    NO_EVENT,
+    PR_OPENED,
+    STAR,
+    EventKind,
+)
+from forgepulse.sources.scratch import materialize
 
 COUNTERPART = "counterpart_id"
 
@@ -33,7 +40,7 @@ class Metric:
 
     def merged(self, among: Column | None = None) -> Column:
         """Combine the rows that share a key and a counterpart, or only those `among` them."""
-        value = F.col(self.name) if among is None else F.when(among, F.col(self.name)).otherwise(0)
+        value = self.name if among is None else F.when(among, F.col(self.name)).otherwise(0)
         return (F.max if self.distinct else F.sum)(value).alias(self.name)
 
 
@@ -72,17 +79,22 @@ class Rollup:
         keys = f"date date, {self.id_column} bigint, {self.name_column} string"
         return ", ".join([keys, *(f"{name} bigint" for name in self.metric_names)])
 
+    @property
+    def partials_schema(self) -> str:
+        """The columns and types of the rollup's partials."""
+        return f"{self.schema}, {COUNTERPART} bigint"
+
     def activity(self) -> Column:
         """The sum of a row's metrics."""
-        return reduce(operator.add, map(F.col, self.metric_names))
+        return F.expr(" + ".join(self.metric_names))
 
     def is_identified(self) -> Column:
         """True for rows that have both an id and a name."""
-        return F.col(self.id_column).isNotNull() & F.col(self.name_column).isNotNull()
+        return F.isnotnull(self.id_column) & F.isnotnull(self.name_column)
 
     def counts_event(self) -> Column:
         """True for events of a kind that some metric counts; the rest only cause rows of zeros."""
-        return reduce(operator.or_, (metric.kind.matches() for metric in self.metrics))
+        return reduce(operator.or_, (metric.kind for metric in self.metrics)).matches()
 
     def only(self, *metric_names: str) -> Rollup:
         """The same rows with fewer metrics, which shuffles less."""
@@ -125,14 +137,15 @@ class Rollup:
         return partials.groupBy(*self.keys).agg(*sums(self.metric_names))
 
     def _counterpart(self) -> Column:
-        kinds = (metric.kind.matches() for metric in self.metrics if metric.distinct)
-        return F.when(reduce(operator.or_, kinds, F.lit(False)), F.col(self.counterpart_column))
+        kinds = (metric.kind for metric in self.metrics if metric.distinct)
+        feeds_distinct_count = reduce(operator.or_, kinds, NO_EVENT)
+        return F.when(feeds_distinct_count.matches(), F.col(self.counterpart_column))
 
     def _share(self, metric: Metric) -> Column:
-        counts = metric.kind.matches() if metric in self.metrics else F.lit(False)
+        counted = metric.kind if metric in self.metrics else NO_EVENT
         if metric.distinct:
-            counts &= F.col(self.counterpart_column).isNotNull()
-        return F.when(counts, 1).otherwise(0).cast("long").alias(metric.name)
+            counted &= EventKind(f"{self.counterpart_column} IS NOT NULL")
+        return F.expr(f"IF({counted.condition}, 1L, 0L) AS {metric.name}")
 
     def _tagged_share(self, tag: int, metrics: Sequence[Metric]) -> Column:
         return F.struct(
@@ -169,35 +182,34 @@ USER_DAILY = Rollup(
 ROLLUPS = (REPO_DAILY, USER_DAILY)
 
 
-@contextmanager
-def computed_together(
+def compute_each(events: DataFrame, rollups: Sequence[Rollup] = ROLLUPS) -> dict[Rollup, DataFrame]:
+    """A plan per rollup. This suits columnar input, of which each reads only its own columns."""
+    return {rollup: rollup.compute(events) for rollup in rollups}
+
+
+def compute_together(
     events: DataFrame, rollups: Sequence[Rollup] = ROLLUPS
-) -> Iterator[dict[Rollup, DataFrame]]:
-    """Compute several rollups in one pass over `events`, and hold them for the block.
+) -> dict[Rollup, DataFrame]:
+    """Compute several rollups now, in one pass over input that is costly to read.
 
     Each event is tagged once per rollup and all go through the same two shuffles. Only the
-    finished rollups are cached, never the events, so a costly source is read once however many
-    copies are written.
+    finished rollups are stored, never the events, and no lost executor sends a later reader back
+    to the input.
     """
     metrics = list(dict.fromkeys(metric for rollup in rollups for metric in rollup.metrics))
     keys = ["tag", "date", "entity_id", "entity_name"]
     shares = F.array(*(rollup._tagged_share(tag, metrics) for tag, rollup in enumerate(rollups)))
-    together = (
+    together = materialize(
         events.select("date", F.inline(shares))
         .groupBy(*keys, COUNTERPART)
         .agg(*(metric.merged() for metric in metrics))
         .groupBy(*keys)
-        .agg(*sums(metric.name for metric in metrics))
-        .sortWithinPartitions("tag", "date", "entity_id")
-        .persist()
+        .agg(*sums(metric.name for metric in metrics)),
+        "rollups",
     )
-    try:
-        together.count()
-        yield {
-            rollup: together.where(F.col("tag") == tag)
-            .select(*keys[1:], *rollup.metric_names)
-            .toDF(*rollup.keys, *rollup.metric_names)
-            for tag, rollup in enumerate(rollups)
-        }
-    finally:
-        together.unpersist()
+    return {
+        rollup: together.where(F.col("tag") == tag)
+        .select(*keys[1:], *rollup.metric_names)
+        .toDF(*rollup.keys, *rollup.metric_names)
+        for tag, rollup in enumerate(rollups)
+    }

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.aggregates import sums
 from forgepulse.functions.file_names import hourly_name, hourly_name_date
+from forgepulse.operators.ranking import numbered
 from forgepulse.periods import Period
 
 HOURS_PER_DAY = 24
@@ -36,16 +37,17 @@ def gaps(landed: DataFrame, raw: DataFrame, period: Period) -> DataFrame:
         .when(F.col("size_bytes") == 0, "empty_file")
         .when(F.col("raw_rows").isNull(), "no_rows")
     )
-    hour_no = F.unix_date("date") * HOURS_PER_DAY + F.col("hour_of_day")
-    # Along an unbroken run, the hour and its place among the missing hours rise together.
-    run = hour_no - F.row_number().over(Window.orderBy(hour_no))
-    return (
+    missing = (
         _hour_facts(landed, raw, period)
         .select("date", "hour_of_day", "file_name", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
-        .withColumn("run", run)
-        .withColumn("gap_hours", F.count("*").over(Window.partitionBy("run")).cast("int"))
-        .drop("run")
+    )
+    # Along an unbroken run, the hour and its place among the missing hours rise together.
+    run = F.unix_date("date") * HOURS_PER_DAY + F.col("hour_of_day") - F.col("place")
+    return (
+        numbered(missing, ["date", "hour_of_day"], "place")
+        .withColumn("gap_hours", F.count("*").over(Window.partitionBy(run)).cast("int"))
+        .drop("place")
     )
 
 
@@ -54,9 +56,8 @@ def summary(landed: DataFrame, raw: DataFrame, period: Period) -> DataFrame:
     available = F.col("size_bytes").isNotNull()
     return (
         _hour_facts(landed, raw, period)
-        .withColumns(
-            {"available_bytes": F.col("size_bytes"), "raw_rows": F.when(available, F.col("raw_rows"))}
-        )
+        .withColumn("available_bytes", F.col("size_bytes"))
+        .withColumn("raw_rows", F.when(available, F.col("raw_rows")))
         .rollup("date")
         .agg(
             F.count("*").alias("expected_files"),

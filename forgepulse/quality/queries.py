@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forgepulse.functions.file_names import is_input_file
 from forgepulse.periods import DEFAULT_MONTH, Period
 from forgepulse.plans.rollups import ROLLUPS
-from forgepulse.quality import arrivals, coverage, lines, reconciliation
+from forgepulse.quality import arrivals, coverage, lines, reconciliation, repeats
 from forgepulse.sources.dataset import read_clean_events, read_table
 from forgepulse.sources.scratch import materialize, scratch_folder
 
@@ -25,6 +25,17 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.lateness(read_table(spark, data_dir, "raw_events"))
 
 
+def repeat_inflation_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much repeated events inflate each day's issue and pull request counts."""
+    return repeats.inflation(read_table(spark, data_dir, "raw_events"))
+
+
+def resent_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the files that came again, and were skipped by name, differ from the first copy."""
+    first = read_table(spark, data_dir, "raw_events")
+    return repeats.resent_files(first, read_table(spark, data_dir, "backfill_events"))
+
+
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every line that the rollup job drops, and list each with its reason."""
     path = f"{scratch_folder(spark, 'quarantine')}/lines"

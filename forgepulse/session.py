@@ -12,6 +12,13 @@ from pyspark.sql import SparkSession
 
 APP_NAME = "forgepulse"
 
+# For sessions that a job starts itself. Jobs run unattended, so they serve no web page, and they
+# skip the call-site tracking that slows the building of every plan.
+JOB_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # The session settings that the Delta Lake connector requires.
 DELTA_SETTINGS = {
     "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
@@ -76,7 +83,7 @@ def _running_session() -> SparkSession | None:
 
 
 def _new_session() -> SparkSession:
-    builder = SparkSession.builder.appName(APP_NAME)
+    builder = SparkSession.builder.appName(APP_NAME).config(map=JOB_SETTINGS)
     try:
         from delta import configure_spark_with_delta_pip
     except ImportError:

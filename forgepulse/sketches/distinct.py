@@ -45,7 +45,7 @@ class StargazerSummaries:
 
     def store(self, events: DataFrame) -> None:
         """Replace the summaries of every date on which `events` has stars."""
-        self.table.overwrite_dates(
+        self.table.overwrite_folders(
             star_events(events)
             .select("date", "repo_id", "user_id")
             .distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PER_MILLES = (500, 900, 990, 999)
@@ -50,17 +50,18 @@ def heavy_hitters(events: DataFrame, share: float = 0.005, tolerance: float = 0.
         raise ValueError("tolerance must lie between 0.001 and share")
     cutoff = share - tolerance / 2
 
-    def summary(kind: str, column: str) -> DataFrame:
-        sizes = F.lit(math.ceil(1 / cutoff)), F.lit(TRACKED_IDS)
-        return events.where(F.col(column).isNotNull()).agg(
+    def summary(kind: str, column: str) -> Column:
+        sketch = f"approx_top_k({column}, {math.ceil(1 / cutoff)}, {TRACKED_IDS})"
+        return F.struct(
             F.lit(kind).alias("entity_kind"),
-            F.call_function("approx_top_k", F.col(column), *sizes).alias("leaders"),
-            F.count("*").alias("total_events"),
+            F.expr(f"{sketch} FILTER (WHERE {column} IS NOT NULL)").alias("leaders"),
+            F.count(column).alias("total_events"),
         )
 
-    repos, users = (summary(kind, column) for kind, column in ENTITY_IDS.items())
+    summaries = F.array(*(summary(kind, column) for kind, column in ENTITY_IDS.items()))
+    leader = F.inline("leaders").alias("entity_id", "event_estimate")
     return (
-        repos.unionByName(users)
-        .select("entity_kind", F.inline("leaders").alias("entity_id", "event_estimate"), "total_events")
+        events.select(F.inline(summaries))
+        .select("entity_kind", leader, "total_events")
         .where(F.col("event_estimate") >= cutoff * F.col("total_events"))
     )

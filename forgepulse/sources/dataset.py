@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forgepulse.operators.cleaning import clean_events, timed_events
+from forgepulse.sources.raw_folder import RawFolder
 from forgepulse.sources.schemas import TABLES
 
 
@@ -27,3 +29,13 @@ def read_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset's events that have a type and an exact time, flattened."""
     return timed_events(read_table(spark, data_dir, "raw_events"))
+
+
+def write_dataset(folder: RawFolder, data_dir: str, with_lines: bool = False) -> None:
+    """Store a raw folder's events, its listing and optionally its text, as new tables."""
+    tables = {"raw_events": folder.events(), "landed_files": folder.listing()}
+    if with_lines:
+        line_id = F.monotonically_increasing_id()
+        tables["archive_lines"] = folder.lines().withColumn("line_id", line_id)
+    for name, rows in tables.items():
+        rows.write.parquet(f"{data_dir}/{name}.parquet")

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.operators.joins import lookup_join
 from forgepulse.sources.filesystem import Location
 from forgepulse.sources.stored_table import read_or_empty
 
@@ -15,59 +16,60 @@ log = logging.getLogger(__name__)
 
 
 class DeliveryLog:
-    """Numbered deliveries of raw events, each stored as its file names and `digest(events)`.
+    """Deliveries of raw events, numbered from 0, each stored as the names of its files.
 
-    A delivery counts only once its mark is written, which happens last; the next attempt
-    overwrites whatever an unmarked one left. A second mark says up to which delivery the job's
-    output is current, so a job that stopped in between knows what it still owes.
+    A delivery counts only once its mark is written, which happens last; the next attempt takes
+    over the number of an unmarked one. A second mark says up to which delivery the job's output
+    is current, so a job that stopped in between knows what it still owes.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, digest: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._schema = schema
-        self._digest = digest
-
-    @property
-    def recorded(self) -> int:
-        """The number of the last complete delivery; 0 before the first."""
-        return self._last_mark("recorded")
-
-    @property
-    def published(self) -> int:
-        """The number of the last delivery that the job's output reflects."""
-        return self._last_mark("published")
-
-    def record(self, raw: DataFrame) -> None:
-        """Take in the rows of `raw` whose `file_name` is in no earlier delivery."""
-        number = self.recorded + 1
-        fresh = raw.join(self._files().where(F.col("delivery") < number), "file_name", "left_anti")
-        self._write("files", number, fresh.select("file_name").distinct())
+
+    def apply(
+        self,
+        raw: DataFrame,
+        store: Callable[[DataFrame, int], None],
+        publish: Callable[[range], None],
+    ) -> range:
+        """Take in the new files of `raw` and return the deliveries that this call published.
+
+        `store` keeps a delivery's rows under its number, and `publish` brings the job's output up
+        to date with stored deliveries. Either may be called again after a stop.
+        """
+        self._record(self.unseen(raw), store)
+        owed = range(self._marked("published"), self._marked("recorded"))
+        if owed:
+            publish(owed)
+            self._mark("published", owed[-1])
+        return owed
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `file_name` is in no recorded delivery."""
+        recorded = self._marked("recorded")
+        if not recorded:
+            return rows
+        seen = self._files().where(F.col("delivery") < recorded).select("file_name")
+        return lookup_join(rows, seen, "file_name", seen.count(), "left_anti")
+
+    def _record(self, fresh: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
+        number = self._marked("recorded")
+        names = fresh.select("file_name").distinct()
+        names.write.mode("overwrite").parquet(f"{self.path}/files/delivery={number}")
         if self._files().where(F.col("delivery") == number).isEmpty():
             log.info("every file was applied before; nothing to record")
             return
-        self._write("rows", number, self._digest(fresh).sortWithinPartitions("date"))
+        store(fresh, number)
         self._mark("recorded", number)
 
-    def mark_published(self, number: int) -> None:
-        """Note that the job's output reflects all deliveries up to `number`."""
-        self._mark("published", number)
-
-    def rows(self, after: int = 0) -> DataFrame:
-        """The digests of the complete deliveries later than `after`, with their `delivery`."""
-        stored = read_or_empty(self.spark, f"{self.path}/rows", f"{self._schema}, delivery int")
-        return stored.where(F.col("delivery").between(after + 1, self.recorded))
-
     def _files(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.path}/files", "file_name string, delivery int")
 
-    def _write(self, part: str, number: int, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/{part}/delivery={number}")
-
     def _mark(self, kind: str, number: int) -> None:
         Location(self.spark, f"{self.path}/{kind}/{number}").write_text("")
 
-    def _last_mark(self, kind: str) -> int:
-        return max(map(int, Location(self.spark, f"{self.path}/{kind}").children()), default=0)
+    def _marked(self, kind: str) -> int:
+        """How many deliveries have reached that stage."""
+        marks = Location(self.spark, f"{self.path}/{kind}").children()
+        return max(map(int, marks), default=-1) + 1

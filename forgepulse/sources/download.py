@@ -44,7 +44,10 @@ def fetch_file(url: str, store: FileSystem, target: str) -> str | None:
         return None
     partial = f"{target}.{uuid.uuid4().hex}.part"
     try:
-        with urlopen(url, timeout=TIMEOUT_SECONDS) as body, store.open_output_stream(partial) as out:
+        with (
+            urlopen(url, timeout=TIMEOUT_SECONDS) as body,
+            store.open_output_stream(partial) as out,
+        ):
             shutil.copyfileobj(body, out)
             announced = body.headers.get("Content-Length", "")
             if announced.isdigit() and out.tell() != int(announced):

@@ -68,4 +68,5 @@ class _Delta(OutputFormat):
 CSV = _Csv("csv")
 PARQUET = OutputFormat("parquet")
 DELTA = _Delta("delta")
-ALL_FORMATS = (CSV, PARQUET, DELTA)
+# Parquet comes first because the other copies are made from the first, and it is fastest to read.
+ALL_FORMATS = (PARQUET, CSV, DELTA)

@@ -17,7 +17,7 @@ from forgepulse.sources.schemas import EVENT, RAW_EVENTS, TABLES
 log = logging.getLogger(__name__)
 
 # Compressed sizes: files below the first are never spread over tasks, those above the second are.
-SPREAD_NEVER_BYTES = 8 << 20
+SPREAD_NEVER_BYTES = 1 << 20
 SPREAD_ALWAYS_BYTES = 2 << 30
 
 
@@ -63,22 +63,8 @@ class RawFolder:
         return self.spark.createDataFrame(sizes, TABLES["landed_files"])
 
     def lines(self) -> DataFrame:
-        """One row per line of the input files: `file_name`, `line`.
-
-        A gzip file can only be unpacked by one task, but parsing costs several times as much as
-        unpacking. The lines of a file far above a fair share are therefore dealt out first.
-        """
-        text = self.spark.read.options(**self._options).text(self._location.path)
-        sizes = self.input_files.values()
-        cores = self.spark.sparkContext.defaultParallelism
-        limit = min(max(2 * sum(sizes) // cores, SPREAD_NEVER_BYTES), SPREAD_ALWAYS_BYTES)
-        oversized_bytes = sum(size for size in sizes if size > limit)
-        if not oversized_bytes:
-            return self._top_level(text)
-        oversized = F.col("_metadata.file_size") > limit
-        tasks = max(cores, 8 * oversized_bytes // limit)
-        spread = self._top_level(text.where(oversized)).repartition(tasks)
-        return self._top_level(text.where(~oversized)).unionByName(spread)
+        """One row per line of the input files: `file_name`, `line`."""
+        return self._balanced(self.spark.read.options(**self._options).text(self._location.path))
 
     def events(self) -> DataFrame:
         """One raw event per line that isn't blank; all null but `file_name` if unreadable."""
@@ -89,7 +75,23 @@ class RawFolder:
         reader = self.spark.readStream.options(**self._options, maxFileAge="36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return _raw_events(self._top_level(reader.text(self._location.path)))
+        return _raw_events(self._balanced(reader.text(self._location.path)))
+
+    def _balanced(self, text: DataFrame) -> DataFrame:
+        """The lines, with those of any file above one core's fair share dealt out to many tasks.
+
+        A gzip file can only be unpacked by one task, but parsing costs several times as much.
+        """
+        sizes = self.input_files.values()
+        cores = self.spark.sparkContext.defaultParallelism
+        limit = min(max(sum(sizes) // cores, SPREAD_NEVER_BYTES), SPREAD_ALWAYS_BYTES)
+        oversized_bytes = sum(size for size in sizes if size > limit)
+        if not oversized_bytes:
+            return self._top_level(text)
+        oversized = F.col("_metadata.file_size") > limit
+        tasks = max(cores, 4 * oversized_bytes // limit)
+        spread = self._top_level(text.where(oversized)).repartition(tasks)
+        return self._top_level(text.where(~oversized)).unionByName(spread)
 
     def _top_level(self, text: DataFrame) -> DataFrame:
         name = F.col("_metadata.file_name")

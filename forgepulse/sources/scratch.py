@@ -6,7 +6,6 @@ size. They are removed when the application ends.
 
 from __future__ import annotations
 
-import re
 import tempfile
 from functools import cached_property
 
@@ -18,7 +17,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 class ScratchTable:
-    """The rows of a DataFrame, computed once and written to shared storage."""
+    """The rows of a DataFrame, computed once and written to shared storage.
+
+    A `with` block receives the rows, and discards them when it ends.
+    """
 
     def __init__(self, rows: DataFrame, purpose: str) -> None:
         spark = rows.sparkSession
@@ -26,6 +28,12 @@ class ScratchTable:
         rows.write.mode("append").parquet(self._folder.path)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
 
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *_: object) -> None:
+        self.discard()
+
     @cached_property
     def size(self) -> int:
         """The number of rows."""
@@ -52,7 +60,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="forgepulse-"))
     return context.getCheckpointDir()

@@ -1,12 +1,14 @@
-"""Plain Parquet tables that one job at a time updates in place."""
+"""Plain Parquet tables that one job at a time updates in place.
+
+Dates are handled as the `yyyy-MM-dd` text that names their folders.
+"""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,42 +22,62 @@ DELETED = "deleted"
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet folder's rows with the columns of `schema`; none if it doesn't exist yet."""
     fields = StructType.fromDDL(schema)
-    if Location(spark, path).exists():
-        return spark.read.schema(fields).parquet(path).select(*fields.names)
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
+    if not Location(spark, path).exists():
+        return _no_rows(spark, fields)
+    return spark.read.schema(fields).parquet(path).select(*fields.names)
 
 
 class StoredTable:
-    """A Parquet table with one folder per `date`, or a single folder if not `by_date`.
+    """A Parquet table split into `folders` by date and any further columns, or not at all.
 
     An update rewrites only the dates it touches. Since it reads the very files it replaces, the
     new rows are first set aside in `PATH_journal`; if the job stops while moving them in, the
     next update finishes the move before doing anything else.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, by_date: bool = True) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, folders: Sequence[str] = ("date",)
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.by_date = by_date
+        self.folders = folders
         self._journal = f"{path}_journal"
-        self._pending = Location(spark, f"{self._journal}/pending.json")
 
     def exists(self) -> bool:
         """Whether a write to the table has ever begun."""
         return Location(self.spark, self.path).exists()
 
+    def dates(self) -> list[str]:
+        """The dates that have a folder, in order."""
+        names = Location(self.spark, self.path).children()
+        return sorted(name.removeprefix("date=") for name in names if name.startswith("date="))
+
     def read(self) -> DataFrame:
         """The stored rows. A filter on `date` skips the folders of other dates."""
         return read_or_empty(self.spark, self.path, self.schema)
 
+    def read_dates(self, dates: Iterable[str]) -> DataFrame:
+        """The stored rows of those dates; the files of other dates are not even listed."""
+        fields = StructType.fromDDL(self.schema)
+        paths = [f"{self.path}/date={day}" for day in sorted(set(dates) & set(self.dates()))]
+        if not paths:
+            return _no_rows(self.spark, fields)
+        reader = self.spark.read.schema(fields).option("basePath", self.path)
+        return reader.parquet(*paths).select(*fields.names)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by `rows`, which must not be read from it."""
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path)
+        self._write(rows, "static")
 
-    def overwrite_dates(self, rows: DataFrame) -> None:
-        """Replace the dates that occur in `rows`, which must not be read from the table."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+    def overwrite_folders(self, rows: DataFrame) -> None:
+        """Replace the folders that `rows` belong in, which they must not be read from."""
+        self._write(rows, "dynamic")
+
+    def empty_folder(self, folder: str) -> None:
+        """Replace the rows of one folder, such as `date=2024-01-05`, by none."""
+        no_rows = _no_rows(self.spark, StructType.fromDDL(self.schema)).drop(*self.folders)
+        no_rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Let `changes` replace the stored rows with the same `keys`, null matching null.
@@ -67,49 +89,57 @@ class StoredTable:
         if not self.exists():
             self.overwrite(_without_deletions(changes))
             return
-        changed = ScratchTable(changes, "changes")
-        stored, dates = self.read(), []
-        if self.by_date:
-            dates = dates_in(changed.rows)
-            stored = stored.where(F.col("date").isin(dates))
-        kept = null_safe_join(stored, changed.rows.select(*keys), keys, "left_anti")
-        self.rewrite(kept.unionByName(_without_deletions(changed.rows)), dates)
-        changed.discard()
-
-    def rewrite(self, rows: DataFrame, dates: Sequence[date] = ()) -> None:
-        """Replace `dates`, or all of a table that isn't by date, by rows derived from the table."""
+        with ScratchTable(changes, "changes") as changed:
+            dates = dates_in(changed) if self.folders else []
+            stored = self.read_dates(dates) if self.folders else self.read()
+            kept = null_safe_join(stored, changed.select(*keys), keys, "left_anti")
+            may_empty = dates if DELETED in changed.columns else []
+            self.rewrite(kept.unionByName(_without_deletions(changed)), may_empty)
+
+    def rewrite(self, rows: DataFrame, may_empty: Sequence[str] = ()) -> None:
+        """Like `overwrite_folders`, for rows that are derived from the table itself.
+
+        The dates in `may_empty` are replaced even if no row is left for them.
+        """
         aside = OwnFolder(self.spark, self._journal, "rows")
         rows.write.mode("append").parquet(aside.path)
-        self._pending.write_text(json.dumps({"rows": aside.path, "dates": list(map(str, dates))}))
+        self._pending().write_text(json.dumps({"rows": aside.path, "may_empty": list(may_empty)}))
         self.recover()
         aside.remove()
 
     def recover(self) -> None:
         """Finish a rewrite that was interrupted, if there is one."""
-        entry = self._pending.read_text()
+        entry = self._pending().read_text()
         if not entry.endswith("}"):
             return
         pending = json.loads(entry)
         rows = self.spark.read.schema(self.schema).parquet(pending["rows"])
-        if self.by_date:
-            self.overwrite_dates(rows)
-            for emptied in set(pending["dates"]) - set(map(str, dates_in(rows))):
-                no_rows = rows.drop("date").limit(0)
-                no_rows.write.mode("overwrite").parquet(f"{self.path}/date={emptied}")
+        self.overwrite_folders(rows)
+        if pending["may_empty"]:
+            for day in set(pending["may_empty"]) - set(dates_in(rows)):
+                self.empty_folder(f"date={day}")
+        self._pending().write_text("")
+
+    def _pending(self) -> Location:
+        return Location(self.spark, f"{self._journal}/pending.json")
+
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        if self.folders:
+            # Rebalancing gives a small date one file and splits a large one over many tasks.
+            writer = rows.hint("rebalance", "date").write.partitionBy(*self.folders)
         else:
-            self.overwrite(rows)
-        self._pending.write_text("")
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if not self.by_date:
-            return rows.write.mode("overwrite")
-        # Rebalancing gives a small date one file and splits a large one over many tasks.
-        return rows.hint("rebalance", "date").write.mode("overwrite").partitionBy("date")
+            writer = rows.write
+        writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
 
 
-def dates_in(rows: DataFrame) -> list[date]:
+def dates_in(rows: DataFrame) -> list[str]:
     """The distinct dates of `rows`, a list bounded by the calendar."""
-    return [row.date for row in rows.select("date").distinct().collect()]
+    distinct = rows.select("date").distinct()
+    return [day for (day,) in distinct.select(F.col("date").cast("string")).collect()]
+
+
+def _no_rows(spark: SparkSession, fields: StructType) -> DataFrame:
+    return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
 
 
 def _without_deletions(changes: DataFrame) -> DataFrame:

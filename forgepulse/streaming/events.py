@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from forgepulse.operators.cleaning import CLEAN_SCHEMA, clean_events, drop_repeats
-from forgepulse.sources.stored_table import read_or_empty
-from forgepulse.streaming.job import StreamJob, append_to
+from forgepulse.operators.joins import narrow_to, null_safe_join
+from forgepulse.sources.batch_log import BatchLog
+from forgepulse.sources.scratch import ScratchTable
+from forgepulse.sources.stored_table import dates_in, read_or_empty
+from forgepulse.streaming.job import StreamJob, append_to, for_each_batch
 
 
 class IngestEvents(StreamJob):
@@ -25,13 +28,28 @@ class IngestEvents(StreamJob):
 class UniqueEvents(StreamJob):
     """Append each clean event to `events` once, however long after the first a repeat arrives.
 
-    A repeat has the same `event_id` and agrees in every clean column. Rows without an id all pass.
+    A repeat has the same `event_id` and agrees in every clean column; rows without an id all
+    pass. As that includes the date, the table itself is all the memory that the job needs: a
+    batch is compared with the events stored for its dates.
     """
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._passed = BatchLog(spark, f"{folder}/events", f"event_id bigint, {CLEAN_SCHEMA}")
+
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        passed = drop_repeats(clean_events(raw, "event_id"), among=F.col("event_id").isNotNull())
-        return {"events": append_to(passed, f"{self.folder}/events")}
+        return {"events": for_each_batch(clean_events(raw, "event_id"), self._append)}
 
     def result(self) -> DataFrame:
-        schema = f"event_id bigint, {CLEAN_SCHEMA}"
-        return read_or_empty(self.spark, f"{self.folder}/events", schema)
+        return self._passed.table.read().drop("batch")
+
+    def _append(self, events: DataFrame, number: int) -> None:
+        identified = F.col("event_id").isNotNull()
+        unique = drop_repeats(events, among=identified)
+        if number == 0:
+            self._passed.write(unique, number)
+            return
+        with ScratchTable(unique, "arrived-events") as arrived:
+            earlier = self._passed.read(dates_in(arrived), before=number).where(identified)
+            seen = narrow_to(earlier, arrived, ["event_id"])
+            self._passed.write(null_safe_join(arrived, seen, arrived.columns, "left_anti"), number)

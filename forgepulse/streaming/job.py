@@ -1,19 +1,20 @@
 """What the streaming jobs share: starting, catching up and resuming.
 
-The jobs set no watermark. Files of the archive can arrive weeks late and every event must still
-count, so state is never expired; it is kept in RocksDB, where it can outgrow memory.
+Files of the archive can arrive weeks late and every event must still count, so no job sets a
+watermark and nothing that a job remembers ever expires. What concerns a single date is therefore
+kept in Parquet by date, where a batch reads only the dates it touches. Running totals are kept in
+Spark's state store, in RocksDB, where they can outgrow memory.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from forgepulse.session import temporary_settings
-from forgepulse.sources.stored_table import StoredTable
 
 # Applied to the jobs' own queries, unless the session has chosen otherwise.
 STATE_SETTINGS = {
@@ -78,17 +79,15 @@ def append_to(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", path)
 
 
-def upsert_into(updates: DataFrame, table: StoredTable, keys: Sequence[str]) -> DataStreamWriter:
-    """Upsert an aggregate's changed rows. They hold totals, so a replayed batch does no harm."""
-    return for_each_update(updates, lambda batch, _: table.upsert(batch, keys))
+def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Call `apply` with each batch's new or changed rows and the batch's number.
 
-
-def for_each_update(updates: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Call `apply` with each batch's new or changed rows and the batch's number."""
+    After a stop the last batch may be applied again, which must do no harm.
+    """
 
     def adaptively(batch: DataFrame, number: int) -> None:
-        # A stateful query turns adaptive execution off, which the batch work here depends on.
+        # A streaming query turns adaptive execution off, which the batch work here depends on.
         with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             apply(batch, number)
 
-    return updates.writeStream.outputMode("update").foreachBatch(adaptively)
+    return rows.writeStream.outputMode("update").foreachBatch(adaptively)

@@ -1,23 +1,33 @@
-"""Streams that keep the rollups, and figures derived from them, current.
-
-Distinct counts stay exact: a star or fork passes the first time its key and counterpart are
-seen, and everything after that is a sum. State is one small entry per key, so a busy repository
-is spread over all partitions.
-"""
+"""Streams that keep the rollups, and figures derived from them, current and exact."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from forgepulse.dashboard.panels import DEFAULT_TOP_N, top_repos
 from forgepulse.functions.aggregates import sums
+from forgepulse.functions.event_kinds import EventKind
 from forgepulse.functions.file_names import leading_date
 from forgepulse.operators.cleaning import CLEAN_SCHEMA, clean_events, drop_repeats
-from forgepulse.plans.rollups import COUNTERPART, REPO_DAILY, Rollup
+from forgepulse.plans.incremental import IncrementalRollup
+from forgepulse.plans.rollups import COUNTERPART, REPO_DAILY, Metric, Rollup
+from forgepulse.sources.batch_log import BatchLog, just
 from forgepulse.sources.stored_table import StoredTable, read_or_empty
-from forgepulse.streaming.job import StreamJob, append_to, for_each_update, upsert_into
+from forgepulse.streaming.job import StreamJob, append_to, for_each_batch
+
+_ON_TIME = EventKind("NOT late")
+_ON_TIME_DAILY = replace(
+    REPO_DAILY,
+    metrics=(
+        Metric("on_time_events", _ON_TIME),
+        Metric("late_events", EventKind("late")),
+        *(replace(metric, kind=metric.kind & _ON_TIME) for metric in REPO_DAILY.metrics),
+    ),
+)
 
 
 class LiveRollup(StreamJob):
@@ -25,22 +35,26 @@ class LiveRollup(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, rollup: Rollup) -> None:
         super().__init__(spark, folder)
-        self.rollup = rollup
-        self.table = StoredTable(spark, f"{folder}/{rollup.name}", rollup.schema)
+        self._stored = IncrementalRollup(spark, folder, rollup)
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        updates = self.rollup.finish(_counted_once(self.rollup.shares(clean_events(raw))))
-        return {self.rollup.name: upsert_into(updates, self.table, self.rollup.keys)}
+        rollup = self._stored.rollup
+        return {rollup.name: for_each_batch(rollup.shares(clean_events(raw)), self._upsert)}
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self._stored.table.read()
+
+    def _upsert(self, shares: DataFrame, number: int) -> None:
+        self._stored.remember(shares, number)
+        self._stored.upsert(just(number))
 
 
 class LiveStarRanking(StreamJob):
     """Keep the all-time ranking of repositories by summed daily stars current.
 
-    Totals never fall, so the new leaders are always among the old leaders and the repositories
-    that the batch changed. No batch has to look at any other.
+    A star passes the first time its day, repository and user are seen, and is added to a running
+    total. Totals never fall, so the new leaders are always among the old leaders and the
+    repositories that the batch changed. No batch has to look at any other.
     """
 
     SCHEMA = "rank_no int, repo_id bigint, repo_name string, num_stars bigint"
@@ -48,13 +62,14 @@ class LiveStarRanking(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N) -> None:
         super().__init__(spark, folder)
         self.n = n
-        self.table = StoredTable(spark, f"{folder}/ranking", self.SCHEMA, by_date=False)
+        self.table = StoredTable(spark, f"{folder}/ranking", self.SCHEMA, folders=())
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
         stars = REPO_DAILY.only("num_stars")
-        shares = _counted_once(stars.shares(clean_events(raw).where(stars.is_identified())))
-        totals = shares.groupBy(*stars.entity).agg(*sums(stars.metric_names))
-        return {"ranking": for_each_update(totals, self._publish)}
+        shares = stars.shares(clean_events(raw).where(stars.is_identified()))
+        counted_once = drop_repeats(shares, among=F.col(COUNTERPART).isNotNull())
+        totals = counted_once.groupBy(*stars.entity).agg(*sums(stars.metric_names))
+        return {"ranking": for_each_batch(totals, self._publish)}
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -73,31 +88,20 @@ class DayClose(StreamJob):
     event's own. Unlike a watermark, that gives the same answer when the archive is replayed.
     """
 
-    COUNTS = ("on_time_events", "late_events", *REPO_DAILY.metric_names)
-
     def __init__(self, spark: SparkSession, folder: str, grace_days: int = 1) -> None:
         super().__init__(spark, folder)
         self.grace_days = grace_days
-        schema = ", ".join(["date date", *(f"{name} bigint" for name in self.COUNTS)])
-        self.table = StoredTable(spark, f"{folder}/day_totals", schema, by_date=False)
+        counts = (f"{name} bigint" for name in _ON_TIME_DAILY.metric_names)
+        schema = ", ".join(["date date", *counts])
+        self.table = StoredTable(spark, f"{folder}/day_totals", schema, folders=())
+        self._partials = BatchLog(spark, f"{folder}/partials", _ON_TIME_DAILY.partials_schema)
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
         events = clean_events(raw, "file_name")
-        delay = F.datediff(leading_date(F.col("file_name")), "date")
-        late = F.coalesce(delay, F.lit(0)) > self.grace_days
-        arrivals = events.select(
-            "date",
-            (~late).cast("long").alias("on_time_events"),
-            late.cast("long").alias("late_events"),
-        )
-        totals = (
-            _counted_once(REPO_DAILY.shares(events.where(REPO_DAILY.counts_event() & ~late)))
-            .unionByName(arrivals, allowMissingColumns=True)
-            .groupBy("date")
-            .agg(*sums(self.COUNTS))
-        )
+        late = F.zeroifnull(F.datediff(leading_date(F.col("file_name")), "date")) > self.grace_days
+        shares = _ON_TIME_DAILY.shares(events.withColumn("late", late), grouped_by=["date"])
         return {
-            "day_totals": upsert_into(totals, self.table, ["date"]),
+            "day_totals": for_each_batch(shares, self._total),
             "late_events": append_to(events.where(late), f"{self.folder}/late_events"),
         }
 
@@ -109,6 +113,7 @@ class DayClose(StreamJob):
         schema = f"file_name string, {CLEAN_SCHEMA}"
         return read_or_empty(self.spark, f"{self.folder}/late_events", schema)
 
-
-def _counted_once(shares: DataFrame) -> DataFrame:
-    return drop_repeats(shares, among=F.col(COUNTERPART).isNotNull())
+    def _total(self, shares: DataFrame, number: int) -> None:
+        self._partials.write(_ON_TIME_DAILY.merge(shares), number)
+        days = _ON_TIME_DAILY.merge(self._partials.history(just(number))).groupBy("date")
+        self.table.upsert(days.agg(*sums(_ON_TIME_DAILY.metric_names)), ["date"])

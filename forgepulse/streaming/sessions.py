@@ -8,22 +8,24 @@ which even the busiest bot has 48 a day.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from forgepulse.functions.aggregates import sums
 from forgepulse.functions.dates import time_slot, utc_date
 from forgepulse.operators.cleaning import timed_events
+from forgepulse.operators.joins import narrow_to
+from forgepulse.sources.batch_log import BatchLog, just
 from forgepulse.sources.scratch import ScratchTable
-from forgepulse.sources.stored_table import DELETED, StoredTable, read_or_empty
-from forgepulse.streaming.job import StreamJob, for_each_update
+from forgepulse.sources.stored_table import DELETED, StoredTable
+from forgepulse.streaming.job import StreamJob, for_each_batch
 
 GAP_SECONDS = 30 * 60
 
 _VISIT_SCHEMA = (
     "user_id bigint, slot bigint, repo_id bigint, first_seen timestamp_ltz, "
-    "last_seen timestamp_ltz, event_count bigint, batch bigint"
+    "last_seen timestamp_ltz, event_count bigint, date date"
 )
 _SESSION_SCHEMA = (
     "user_id bigint, session_start timestamp_ltz, session_end timestamp_ltz, "
@@ -41,44 +43,39 @@ class UserSessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.table = StoredTable(spark, f"{folder}/sessions", _SESSION_SCHEMA)
+        self._visits = BatchLog(spark, f"{folder}/visits", _VISIT_SCHEMA)
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
         timed = timed_events(raw).select("user_id", "repo_id", "event_time")
-        return {"sessions": for_each_update(timed.where(F.col("user_id").isNotNull()), self._apply)}
+        return {"sessions": for_each_batch(timed.where(F.col("user_id").isNotNull()), self._apply)}
 
     def result(self) -> DataFrame:
         return self.table.read().drop("date")
 
-    def _apply(self, timed: DataFrame, batch: int) -> None:
-        path = f"{self.folder}/visits"
-        in_time_order = _visits(timed).sortWithinPartitions("slot")
-        in_time_order.write.mode("overwrite").parquet(f"{path}/batch={batch}")
-        visits = read_or_empty(self.spark, path, _VISIT_SCHEMA)
-        self.table.recover()
-        if self.table.exists():
-            self._revise(visits, visits.where(F.col("batch") == batch))
+    def _apply(self, timed: DataFrame, number: int) -> None:
+        self._visits.write(_visits(timed), number)
+        arrived = self._visits.history(just(number)).where(F.col("batch") == number)
+        if number == 0:
+            self.table.overwrite(_sessions(arrived, _slots(arrived)))
         else:
-            self.table.overwrite(_sessions(visits, _slots(visits)))
-
-    def _revise(self, visits: DataFrame, arrived: DataFrame) -> None:
-        earliest = arrived.groupBy("user_id").agg(F.min("first_seen").alias("since"))
-        reach = F.timestamp_seconds(F.unix_seconds("since") - GAP_SECONDS)
-        reopened = ScratchTable(
-            self.table.read()
-            .where(F.col("date") >= _least(earliest, utc_date(reach)))
-            .join(earliest, "user_id")
-            .where(F.col("session_end") >= reach)
-            .drop("since"),
-            "reopened-sessions",
+            self._revise(arrived.select("user_id", F.col("first_seen").alias("since")))
+
+    def _revise(self, arrivals: DataFrame) -> None:
+        self.table.recover()
+        gap_earlier = F.timestamp_seconds(F.unix_seconds("since") - GAP_SECONDS)
+        reach = _earliest(arrivals).withColumn("since", gap_earlier)
+        reachable = (
+            _read_since(self.table, reach)
+            .join(reach, "user_id")
+            .where(F.col("session_end") >= F.col("since"))
         )
-        starts = reopened.rows.select("user_id", F.col("session_start").alias("since"))
-        resume = earliest.unionByName(starts).groupBy("user_id").agg(F.min("since").alias("since"))
-        first_slot = _least(resume, time_slot(F.col("since"), GAP_SECONDS))
-        recent = visits.where(F.col("slot") >= first_slot)
-        slots = _slots(recent).join(resume, "user_id").where(F.col("first_seen") >= F.col("since"))
-        changes = _difference(reopened.rows, _sessions(recent, slots))
-        self.table.upsert(changes, ["user_id", "session_start"])
-        reopened.discard()
+        with ScratchTable(reachable.drop("since"), "reopened-sessions") as reopened:
+            starts = reopened.select("user_id", F.col("session_start").alias("since"))
+            resume = _earliest(arrivals.unionByName(starts))
+            visits = narrow_to(_read_since(self._visits.table, resume), resume, ["user_id"])
+            slots = _slots(visits).join(resume, "user_id").where("first_seen >= since")
+            changes = _difference(reopened, _sessions(visits, slots))
+            self.table.upsert(changes, ["user_id", "session_start"])
 
 
 def _visits(timed: DataFrame) -> DataFrame:
@@ -87,6 +84,7 @@ def _visits(timed: DataFrame) -> DataFrame:
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"),
         F.count("*").alias("event_count"),
+        utc_date(F.min("event_time")).alias("date"),
     )
 
 
@@ -116,13 +114,18 @@ def _sessions(visits: DataFrame, slots: DataFrame) -> DataFrame:
     )
 
 
+def _earliest(moments: DataFrame) -> DataFrame:
+    return moments.groupBy("user_id").agg(F.min("since").alias("since"))
+
+
+def _read_since(table: StoredTable, moments: DataFrame) -> DataFrame:
+    """The table's rows from the date of the earliest `since` on."""
+    (first,) = moments.agg(utc_date(F.min("since")).cast("string")).first()
+    return table.read_dates(day for day in table.dates() if first and day >= first)
+
+
 def _difference(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows in only one of two duplicate-free tables; those only in `old` are `deleted`."""
     both = old.withColumn("side", F.lit(-1)).unionByName(new.withColumn("side", F.lit(1)))
     balance = both.groupBy(*old.columns).agg(*sums(["side"])).where(F.col("side") != 0)
     return balance.select(*old.columns, (F.col("side") < 0).alias(DELETED))
-
-
-def _least(rows: DataFrame, value: Column) -> Column:
-    """The least value as a literal, which a scan can use to skip files."""
-    return F.lit(rows.agg(F.min(value)).first()[0])

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from forgepulse.functions.dates import utc_date
+from forgepulse.functions.dates import SECONDS_PER_HOUR, time_slot, utc_date
 from forgepulse.functions.event_kinds import FORK, ISSUE_OPENED, PR_OPENED, STAR
 from forgepulse.operators.cleaning import timed_events
 from forgepulse.operators.links import star_events
+from forgepulse.sources.batch_log import BatchLog, just
 from forgepulse.sources.stored_table import StoredTable
-from forgepulse.streaming.job import StreamJob, upsert_into
+from forgepulse.streaming.job import StreamJob, for_each_batch
+
+BURST_SECONDS = SECONDS_PER_HOUR
+BURST_STEP_SECONDS = SECONDS_PER_HOUR // 4
 
 
 class HourlyTrend(StreamJob):
@@ -28,7 +32,7 @@ class HourlyTrend(StreamJob):
         super().__init__(spark, folder)
         counts = (f"{name} bigint" for name in ["event_count", *self.KINDS])
         schema = ", ".join(["hour_start timestamp_ltz", *counts])
-        self.table = StoredTable(spark, f"{folder}/hourly_trend", schema, by_date=False)
+        self.table = StoredTable(spark, f"{folder}/hourly_trend", schema, folders=())
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
         counts = (F.count_if(kind.matches()).alias(name) for name, kind in self.KINDS.items())
@@ -37,16 +41,21 @@ class HourlyTrend(StreamJob):
             .groupBy(F.window("event_time", "1 hour")["start"].alias("hour_start"))
             .agg(F.count("*").alias("event_count"), *counts)
         )
-        return {"hourly_trend": upsert_into(hours, self.table, ["hour_start"])}
+        return {"hourly_trend": for_each_batch(hours, self._upsert)}
 
     def result(self) -> DataFrame:
         return self.table.read()
 
+    def _upsert(self, changed: DataFrame, _: int) -> None:
+        self.table.upsert(changed, ["hour_start"])
+
 
 class StarBursts(StreamJob):
     """Keep one alert per repository and sliding hour in which `min_stargazers` users star it.
 
-    Windows start at every UTC quarter hour. An alert's count rises as further stars arrive.
+    Windows start at every UTC quarter hour, and an alert's count rises as further stars arrive.
+    A star is remembered under each date on which one of its windows starts, so that a date's
+    alerts can be worked out from that date alone.
     """
 
     SCHEMA = "repo_id bigint, window_start timestamp_ltz, stargazers bigint, date date"
@@ -55,20 +64,34 @@ class StarBursts(StreamJob):
         super().__init__(spark, folder)
         self.min_stargazers = min_stargazers
         self.table = StoredTable(spark, f"{folder}/alerts", self.SCHEMA)
+        star_schema = "repo_id bigint, user_id bigint, step_start bigint, date date"
+        self._stars = BatchLog(spark, f"{folder}/stars", star_schema)
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        keys = ["repo_id", "window_start"]
-        window = F.window("event_time", "60 minutes", "15 minutes")
-        alerts = (
-            star_events(timed_events(raw))
-            .select("repo_id", window["start"].alias("window_start"), "user_id")
-            .dropDuplicates()
-            .groupBy(*keys)
-            .agg(F.count("*").alias("stargazers"))
-            .where(F.col("stargazers") >= self.min_stargazers)
-            .withColumn("date", utc_date(F.col("window_start")))
+        last_start = time_slot(F.col("event_time"), BURST_STEP_SECONDS) * BURST_STEP_SECONDS
+        first_start = last_start - (BURST_SECONDS - BURST_STEP_SECONDS)
+        dates = (utc_date(F.timestamp_seconds(start)) for start in (first_start, last_start))
+        stars = star_events(timed_events(raw)).select(
+            "repo_id",
+            "user_id",
+            last_start.alias("step_start"),
+            F.explode(F.array_distinct(F.array(*dates))).alias("date"),
         )
-        return {"alerts": upsert_into(alerts, self.table, keys)}
+        return {"alerts": for_each_batch(stars, self._alert)}
 
     def result(self) -> DataFrame:
         return self.table.read().drop("date")
+
+    def _alert(self, stars: DataFrame, number: int) -> None:
+        self._stars.write(stars.distinct(), number)
+        length, step = f"{BURST_SECONDS} seconds", f"{BURST_STEP_SECONDS} seconds"
+        window = F.window(F.timestamp_seconds("step_start"), length, step)
+        alerts = (
+            self._stars.history(just(number), "repo_id")
+            .withColumn("window_start", window["start"])
+            .where(utc_date(F.col("window_start")) == F.col("date"))
+            .groupBy("date", "repo_id", "window_start")
+            .agg(F.count_distinct("user_id").alias("stargazers"))
+            .where(F.col("stargazers") >= self.min_stargazers)
+        )
+        self.table.upsert(alerts, ["repo_id", "window_start"])

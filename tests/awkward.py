@@ -96,7 +96,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     }
 
 
-def _events(rng: random.Random, count: int, hours: list[int], days: list[date] = DAYS) -> list[dict]:
+def _events(rng: random.Random, count: int, hours: list[int], days: list = DAYS) -> list[dict]:
     def rarely(usual, others, chance=0.08):
         return rng.choice(others) if rng.random() < chance else usual
 
@@ -104,7 +104,8 @@ def _events(rng: random.Random, count: int, hours: list[int], days: list[date] =
     for _ in range(count):
         user, repo = rarely(rng.choice(USERS), [9], 0.33), rarely(rng.choice(REPOS), [70001], 0.33)
         day, hour = rng.choice(days), rng.choice(hours)
-        time = datetime(day.year, day.month, day.day, hour, rng.randrange(0, 60, 15), rarely(0, [1]))
+        minute, second = rng.randrange(0, 60, 15), rarely(0, [1])
+        time = datetime(day.year, day.month, day.day, hour, minute, second)
         arrival = day + timedelta(days=rarely(0, [-1, 1, 2, 20], 0.15))
         row = event(
             rarely(rng.choice(list(KINDS)), ["star"], 0.3),

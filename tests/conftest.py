@@ -9,8 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from forgepulse.operators.joins import HOT_KEY_SETTING
-from forgepulse.session import temporary_settings
+from forgepulse.operators.joins import BROADCAST_SETTING, HOT_KEY_SETTING
+from forgepulse.session import JOB_SETTINGS, temporary_settings
 from tests.awkward import awkward_tables
 from tests.support import write_dataset
 
@@ -24,7 +24,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.executorEnv.PYTHONPATH", str(Path(__file__).parents[1]))
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        .config(map=JOB_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -35,11 +35,19 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture
 def hot_keys_everywhere(spark: SparkSession) -> Iterator[None]:
-    """Treat any key with more than three rows as hot, so that small inputs take the salted path."""
+    """Treat any key with more than three rows as hot, so that small inputs are salted too."""
     with temporary_settings(spark, {HOT_KEY_SETTING: "3"}):
         yield
 
 
+@pytest.fixture
+def nothing_broadcast(spark: SparkSession) -> Iterator[None]:
+    """Treat every table as too large to broadcast, so that small inputs are shuffled too."""
+    settings = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def small() -> str:
     """A dataset of 3,000 events."""

@@ -27,6 +27,7 @@ DATES = {
         ["", "unknown", "2023-02-29T00:00:00Z", "2024-01-32", "2024-01-05x", "2024-01T10:00"]
     ),
     **dict.fromkeys(["17/01/2024", "1705312800", "20240", "+2024-01-05", "2024-001-05", None]),
+    **dict.fromkeys(["+024-01-05T00:00:00Z", "2024-01T00:00:00Z", "2024-01-05Z", "2024-01-05\t"]),
 }
 INSTANTS = {
     "2024-01-05T00:30:00Z": datetime(2024, 1, 5, 0, 30),

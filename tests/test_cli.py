@@ -14,7 +14,8 @@ FILES = {"2024-01-05-10.json.gz": [event("star", 1, 10), event("pr", 2, 10), "no
 
 @pytest.fixture
 def folders(tmp_path) -> list[str]:
-    return ["--raw-dir", write_raw_files(tmp_path / "raw", FILES), "--output-dir", f"{tmp_path}/out"]
+    raw_dir = write_raw_files(tmp_path / "raw", FILES)
+    return ["--raw-dir", raw_dir, "--output-dir", f"{tmp_path}/out"]
 
 
 def test_fetch_then_rollup_then_dashboard(tmp_path, capsys):
@@ -54,6 +55,22 @@ def test_quarantine_counts_the_reasons(folders, capsys):
     assert "not_object" in capsys.readouterr().out
 
 
+def test_a_loaded_raw_folder_can_be_queried(tmp_path, capsys):
+    data = ["--data-dir", f"{tmp_path}/tables"]
+    raw_dir = write_raw_files(tmp_path / "raw", FILES)
+    assert main(["load", "--raw-dir", raw_dir, "--with-lines", *data]) == 0
+    shown = {"repo_daily": "org/repo10", "rejected_lines": "not_object", "missing_hours": "no_file"}
+    for name, text in shown.items():
+        assert main(["query", name, *data]) == 0
+        assert text in capsys.readouterr().out
+
+
+def test_an_impossible_month_is_refused_before_any_work(capsys):
+    with pytest.raises(SystemExit):
+        main(["fetch", "--base-url", "https://archive.example", "--month", "2024-13"])
+    assert "'2024-13' is not a month" in capsys.readouterr().err
+
+
 def test_a_query_can_be_saved(spark, small, tmp_path):
     assert main(["query", "daily_trend", "--data-dir", small, "--save", f"{tmp_path}/trend"]) == 0
     assert spark.read.parquet(f"{tmp_path}/trend").count() == 16

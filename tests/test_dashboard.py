@@ -6,10 +6,10 @@ from datetime import date
 
 import pytest
 
-from forgepulse.dashboard import panels, queries, requests
-from forgepulse.dashboard.report import build_report, render
-from forgepulse.jobs.publish import RollupUnavailable, publish_rollups
-from forgepulse.plans.rollups import REPO_DAILY
+from forgepulse.dashboard import panels, queries
+from forgepulse.dashboard.report import Report
+from forgepulse.jobs.publish import RollupUnavailable, publish
+from forgepulse.plans.rollups import REPO_DAILY, compute_each
 from forgepulse.quality.reconciliation import reconcile, report_disagreements
 from forgepulse.sources.formats import PARQUET
 from tests.support import clean_frame, defined_rows, event, rows
@@ -22,7 +22,7 @@ def published(spark, tmp_path_factory) -> str:
     events = [event("star", user, 10) for user in range(1_200)]
     events += [event("star", 1, 10, "2024-01-06"), event("issue", 1, None, "2024-01-06")]
     root = str(tmp_path_factory.mktemp("published"))
-    publish_rollups(clean_frame(spark, events), root, [PARQUET])
+    publish(compute_each(clean_frame(spark, events)), root, [PARQUET])
     return root
 
 
@@ -31,7 +31,7 @@ def cells(report, panel: str, *columns: str) -> list[tuple]:
 
 
 def test_one_date_alone_means_the_whole_range_and_days_add_up(spark, published):
-    report = build_report(spark, published, start=NEXT_DAY, top_n=5)
+    report = Report(spark, published, start=NEXT_DAY, top_n=5).cells()
     assert dict(cells(report, "summary", "metric", "shown")) == {
         "Total Stars": "1,201",
         "Total Forks": "0",
@@ -48,27 +48,27 @@ def test_one_date_alone_means_the_whole_range_and_days_add_up(spark, published):
 
 
 def test_a_null_repository_counts_in_the_trend_but_is_not_ranked(spark, published):
-    issues = build_report(spark, published, NEXT_DAY, NEXT_DAY).where("metric = 'Issues Created'")
+    issues = Report(spark, published, NEXT_DAY, NEXT_DAY).cells().where("metric = 'Issues Created'")
     assert cells(issues, "trend", "label", "amount") == [("2024-01-06", 1)]
     assert cells(issues, "top_repos", "label", "amount") == [("org/repo10", 0)]
 
 
 def test_a_reversed_range_shows_zeros_and_empty_panels(spark, published):
-    report = build_report(spark, published, NEXT_DAY, DAY)
-    assert rows(report.select("panel", "amount")) == [("summary", 0)] * 4
-    assert render(report).count("(no rows)") == 6
+    report = Report(spark, published, NEXT_DAY, DAY)
+    assert rows(report.cells().select("panel", "amount")) == [("summary", 0)] * 4
+    assert report.render().count("(no rows)") == 6
 
 
 def test_the_report_refuses_bad_lengths_and_unreadable_rollups(spark, published, tmp_path):
     with pytest.raises(ValueError, match="steps of 5"):
-        build_report(spark, published, top_n=7)
+        Report(spark, published, top_n=7)
     with pytest.raises(RollupUnavailable, match="run the rollup job first"):
-        build_report(spark, str(tmp_path))
+        Report(spark, str(tmp_path))
     # A deliberately corrupted file.
     (tmp_path / "parquet/repo_aggregates").mkdir(parents=True)
     (tmp_path / "parquet/repo_aggregates/part-0.parquet").write_text("not Parquet at all")
     with pytest.raises(RollupUnavailable):
-        build_report(spark, str(tmp_path))
+        Report(spark, str(tmp_path))
 
 
 def test_ties_go_to_the_lower_id_and_then_the_lower_code_point(spark):
@@ -78,8 +78,22 @@ def test_ties_go_to_the_lower_id_and_then_the_lower_code_point(spark):
     assert [row[1:3] for row in rows(ranking)] == names[::-1]
 
 
-def test_too_many_ranges_to_broadcast_give_the_same_rankings(spark, awkward, monkeypatch):
-    monkeypatch.setattr(requests, "BROADCAST_RANGE_DAYS", 0)
+def test_a_stray_ancient_date_only_widens_the_default_range(spark, tmp_path):
+    events = [event("star", 1, 10), event("star", 1, 10, "0001-01-01T00:00:00Z")]
+    publish(compute_each(clean_frame(spark, events)), str(tmp_path), [PARQUET])
+    stars = Report(spark, str(tmp_path)).cells().where("metric = 'Stars'")
+    assert cells(stars, "trend", "row_no", "label") == [(1, "0001-01-01"), (2, "2024-01-05")]
+
+
+def test_displayed_tables_come_in_the_order_of_their_ranking(spark, small):
+    shown = queries.top_users_display(spark, small).collect()
+    assert [tuple(row) for row in shown] == [
+        row[2:] for row in defined_rows(small, "top_users_by_activity")
+    ]
+
+
+@pytest.mark.usefixtures("nothing_broadcast")
+def test_too_many_ranges_to_broadcast_give_the_same_rankings(spark, awkward):
     expected = defined_rows(awkward, "top_repos_per_request")
     assert rows(queries.top_repos_per_request(spark, awkward)) == expected
 

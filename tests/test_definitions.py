@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from forgepulse.cli import dataset_queries
+from forgepulse.catalog import QUERIES
 from forgepulse.definitions import definition
 from tests.support import rows, run_sql
 
-QUERIES = dataset_queries()
-
 # Queries whose definition has another name.
 DEFINED_AS = {
     "approx_activity_quantiles": "activity_quantiles",

@@ -8,12 +8,12 @@ from itertools import combinations, permutations, product
 
 import pytest
 
-from forgepulse.graph import co_stars, queries, similarity
+from forgepulse.graph import co_stars, components, queries, similarity
 from forgepulse.graph.communities import communities
-from forgepulse.graph.components import repo_components
 from forgepulse.graph.core import dense_core
 from forgepulse.graph.influence import influence
 from forgepulse.graph.network import Network
+from forgepulse.session import temporary_settings
 from tests.support import defined_rows, in_order, rows
 
 
@@ -40,7 +40,9 @@ def stargazers(links) -> dict[int, set[int]]:
 @pytest.mark.parametrize(
     "heavy_stars, mask_bits, min_shared", [(1_000, 63, 2), (10, 63, 2), (10, 3, 1), (0, 63, 3)]
 )
-def test_co_stars_are_exact_whoever_is_heavy(spark, monkeypatch, heavy_stars, mask_bits, min_shared):
+def test_co_stars_are_exact_whoever_is_heavy(
+    spark, monkeypatch, heavy_stars, mask_bits, min_shared
+):
     monkeypatch.setattr(co_stars, "MASK_BITS", mask_bits)
     links = with_heavy_users(seed=heavy_stars)
     users, others = stargazers(links), defaultdict(list)
@@ -85,9 +87,18 @@ def test_three_users_who_star_everything_make_no_candidates(spark):
     assert rows(similarity.similar_repos(Network(links))) == []
 
 
+@pytest.fixture
+def few_edges_at_once(spark, monkeypatch):
+    """Let a task see little of the graph, as in a huge one, so that it takes many steps."""
+    monkeypatch.setattr(components, "BATCHES_AT_ONCE", 1)
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        yield
+
+
+@pytest.mark.usefixtures("few_edges_at_once")
 def test_a_long_chain_is_one_component(spark):
     chain = [(user, repo) for user in range(300) for repo in (user + 5, user + 6)]
-    found = repo_components(network(spark, [*chain, (1_000, 1), (1_001, 1)]))
+    found = components.repo_components(network(spark, [*chain, (1_000, 1), (1_001, 1)]))
     assert rows(found) == [(1, 1, 1, 2), *((repo, 5, 301, 300) for repo in range(5, 306))]
 
 
@@ -107,8 +118,10 @@ def test_a_choosy_users_star_weighs_more(spark):
     assert rows(scores) == [(1, 1, 1.0), (2, 1, 0.575), (3, 1, 0.575)]
 
 
-@pytest.mark.usefixtures("hot_keys_everywhere")
-@pytest.mark.parametrize("name", ["repo_influence_rank", "star_dense_core", "contribution_components"])
+@pytest.mark.usefixtures("hot_keys_everywhere", "few_edges_at_once")
+@pytest.mark.parametrize(
+    "name", ["repo_influence_rank", "star_dense_core", "contribution_components"]
+)
 def test_salting_the_hubs_changes_no_result(spark, awkward, name):
     assert rows(getattr(queries, name)(spark, awkward)) == defined_rows(awkward, name)
 
@@ -122,9 +135,9 @@ def test_planted_communities_are_recovered_despite_a_hub(spark):
         if rng.random() < (0.5 if user % 4 == repo % 4 else 0.01)
     ]
     hub, island = [(user, 100) for user in range(160)], [(500, 200)]
-    found = rows(communities(network(spark, links + hub + island)).select("repo_id", "community_id"))
+    found = communities(network(spark, links + hub + island))
     groups = defaultdict(set)
-    for repo, community in found:
+    for repo, community in rows(found.select("repo_id", "community_id")):
         groups[community] |= {repo} - {100}
     planted = [set(range(start, 40, 4)) for start in range(4)]
     assert sorted(filter(None, groups.values()), key=min) == [*planted, {200}]

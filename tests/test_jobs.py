@@ -1,4 +1,4 @@
-"""The rollup job and the jobs for late files, including stops and reruns."""
+"""The rollup job, including stops, reruns and runs without input."""
 
 from __future__ import annotations
 
@@ -6,35 +6,20 @@ from datetime import date
 from unittest.mock import Mock
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from forgepulse import session
 from forgepulse.jobs.daily_rollup import run_daily_rollup
-from forgepulse.jobs.late_files import IncrementalRollup, published_day_totals, refresh_rollups
 from forgepulse.jobs.publish import published_row_counts, read_both_published
-from forgepulse.plans.rollups import REPO_DAILY, ROLLUPS, USER_DAILY
-from forgepulse.sources.delivery_log import DeliveryLog
+from forgepulse.plans.rollups import ROLLUPS
 from forgepulse.sources.formats import CSV, DELTA, PARQUET
-from forgepulse.sources.stored_table import StoredTable
-from tests.support import clean_frame, data_files, event, raw_frame, rows, write_raw_files
+from tests.support import data_files, event, rows, write_raw_files
 
-DAY, NEXT_DAY = date(2024, 1, 5), date(2024, 1, 6)
+DAY = date(2024, 1, 5)
 FILES = {
     "2024-01-05-0.json.gz": [event("star", 1, 10), event("fork", 2, 10), "not json"],
     "2024-01-05-1.json.gz": [event("star", 1, 10), event("issue", 1, 10)],
 }
-FIRST = [
-    event("star", 1, 10, file_name="a"),
-    event("issue", 1, 10, file_name="a"),
-    event("star", 1, 20, file_name="a"),
-    event("pr", 2, None, "2024-01-06", name=None, file_name="b"),
-]
-LATE = [
-    event("star", 1, 10, file_name="c"),
-    event("issue", 1, 10, file_name="c"),
-    event("star", 1, 20, file_name="c"),
-    event("push", 3, 30, file_name="c"),
-]
-LATER = [event("pr", 2, None, "2024-01-06", name=None, file_name="d")]
 
 
 @pytest.fixture
@@ -57,8 +42,8 @@ def test_the_job_publishes_both_rollups_over_what_a_stopped_run_left(spark, raw_
         ("user_aggregates", DAY, 2, "user2", 0, None, 0, 0),
     ]
     for rollup in ROLLUPS:
-        copies = (form.read(spark, str(root), rollup.name, rollup.schema) for form in (CSV, PARQUET))
-        assert rows(next(copies)) == rows(next(copies))
+        copy = spark, str(root), rollup.name, rollup.schema
+        assert rows(CSV.read(*copy)) == rows(PARQUET.read(*copy))
     assert not list(root.rglob("_temporary"))
 
 
@@ -76,6 +61,24 @@ def test_a_run_without_input_warns_and_touches_nothing(spark, raw_dir, tmp_path,
     assert data_files(root) == published
 
 
+def test_a_run_that_cannot_read_its_input_leaves_the_old_output(spark, raw_dir, tmp_path):
+    root = str(tmp_path / "out")
+    run_daily_rollup(raw_dir, root, spark)
+    published = data_files(root)
+    # A deliberately corrupted file.
+    (tmp_path / "raw/2024-01-05-2.json.gz").write_text("not gzip at all")
+    with pytest.raises(Py4JJavaError, match="2024-01-05-2.json.gz"):
+        run_daily_rollup(raw_dir, root, spark)
+    assert data_files(root) == published
+
+
+def test_a_small_rollup_is_not_split_over_every_shuffle_partition(spark, tmp_path):
+    raw_dir = write_raw_files(tmp_path, {"a.json.gz": [event("star", n, n) for n in range(500)]})
+    with session.temporary_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        run_daily_rollup(raw_dir, str(tmp_path / "out"), spark, [PARQUET, CSV])
+    assert len(data_files(tmp_path / "out")) == 4
+
+
 def test_only_a_session_that_the_job_started_is_stopped(spark, monkeypatch):
     with session.session_scope() as borrowed:
         assert borrowed.sparkContext is spark.sparkContext
@@ -87,59 +90,3 @@ def test_only_a_session_that_the_job_started_is_stopped(spark, monkeypatch):
     with pytest.raises(InterruptedError), session.session_scope():
         raise InterruptedError
     own.stop.assert_called_once()
-
-
-def test_refreshing_skips_landed_files_and_changes_nothing_the_second_time(spark, tmp_path):
-    root = str(tmp_path)
-    refresh_rollups(raw_frame(spark, FIRST), root, [PARQUET])
-    refresh_rollups(raw_frame(spark, FIRST + LATE), root, [PARQUET])
-    published = data_files(tmp_path / "parquet")
-    refresh_rollups(raw_frame(spark, LATE), root, [PARQUET])
-    assert data_files(tmp_path / "parquet") == published
-    assert rows(published_day_totals(spark, root)) == [
-        (DAY, 3, 2, 2, 0, 2, 0, 2),
-        (NEXT_DAY, 1, 1, 0, 0, 0, 1, 0),
-    ]
-
-
-def test_a_merge_counts_a_repeated_star_once_and_labels_the_rows(spark, tmp_path):
-    stored = IncrementalRollup(spark, str(tmp_path), REPO_DAILY)
-    version = stored.merge(raw_frame(spark, FIRST))
-    assert stored.merge(raw_frame(spark, FIRST + LATE)) == version + 1
-    merged = data_files(stored.table.path)
-    assert stored.merge(raw_frame(spark, LATE)) == version + 1
-    assert data_files(stored.table.path) == merged
-    assert rows(stored.read_with_change_kind(since=version).drop("repo_name")) == [
-        (DAY, 10, 1, 0, 2, 0, "updated"),
-        (DAY, 20, 1, 0, 0, 0, "unchanged"),
-        (DAY, 30, 0, 0, 0, 0, "inserted"),
-        (NEXT_DAY, None, 0, 0, 0, 1, "unchanged"),
-    ]
-
-
-def test_a_backfill_leaves_the_files_of_other_dates(spark, tmp_path):
-    stored = IncrementalRollup(spark, str(tmp_path), USER_DAILY)
-    version = stored.backfill(raw_frame(spark, FIRST))
-    untouched = data_files(f"{stored.table.path}/date={NEXT_DAY}")
-    stored.backfill(raw_frame(spark, FIRST + LATE))
-    assert stored.touched_dates(since=version) == [DAY]
-    assert data_files(f"{stored.table.path}/date={NEXT_DAY}") == untouched
-    assert rows(stored.table.read()) == rows(USER_DAILY.compute(clean_frame(spark, FIRST + LATE)))
-
-
-@pytest.mark.parametrize("update", [IncrementalRollup.merge, IncrementalRollup.backfill])
-@pytest.mark.parametrize(
-    "owner, step",
-    [(DeliveryLog, "_mark"), (StoredTable, "overwrite_dates"), (DeliveryLog, "mark_published")],
-)
-def test_an_update_that_stopped_counts_nothing_twice(spark, tmp_path, monkeypatch, update, owner, step):
-    def stored() -> IncrementalRollup:
-        return IncrementalRollup(spark, str(tmp_path), REPO_DAILY)
-
-    update(stored(), raw_frame(spark, FIRST))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(owner, step, Mock(side_effect=InterruptedError))
-        update(stored(), raw_frame(spark, LATE))
-    update(stored(), raw_frame(spark, LATE + LATER))
-    everything = clean_frame(spark, FIRST + LATE + LATER)
-    assert rows(stored().table.read()) == rows(REPO_DAILY.compute(everything))

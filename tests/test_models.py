@@ -62,7 +62,8 @@ def test_a_user_who_starred_nearly_everything_is_offered_the_rest(spark):
 
 @pytest.mark.parametrize("query", [queries.repo_recommendations, queries.repo_activity_forecast])
 def test_events_after_the_cutoff_affect_no_prediction(spark, awkward, other_future, query):
-    assert rows(query(spark, awkward).drop("actual")) == rows(query(spark, other_future).drop("actual"))
+    before, after = (query(spark, data_dir).drop("actual") for data_dir in (awkward, other_future))
+    assert rows(before) == rows(after)
 
 
 def test_the_forecast_beats_repeating_last_week(spark, medium):
@@ -77,7 +78,9 @@ def test_the_forecast_beats_repeating_last_week(spark, medium):
     assert np.mean((predicted - actual) ** 2) < 0.8 * np.mean((last_week - actual) ** 2)
 
 
-@pytest.mark.parametrize("day, expected", [("2024-01-24", (1, 0, 1.0)), ("2023-06-01", (0, 0, 0.0))])
+@pytest.mark.parametrize(
+    "day, expected", [("2024-01-24", (1, 0, 1.0)), ("2023-06-01", (0, 0, 0.0))]
+)
 def test_the_forecast_copes_with_a_single_event(spark, tmp_path, day, expected):
     data_dir = write_dataset(tmp_path, raw_events=[event("star", 1, 10, day)])
     assert rows(queries.repo_activity_forecast(spark, data_dir)) == [(10, *expected)]
@@ -149,7 +152,8 @@ def test_without_marked_bots_every_score_is_zero(spark):
 
 
 @pytest.mark.usefixtures("hot_keys_everywhere")
-def test_a_ring_scores_high_and_a_genuine_wave_does_not(spark):
+@pytest.mark.parametrize("ring_count", [1, 8])
+def test_rings_score_high_however_common_and_a_genuine_wave_does_not(spark, ring_count):
     rng = random.Random(3)
     ordinary = [
         event("star", user, repo, f"2024-01-{rng.randint(1, 31)}")
@@ -158,8 +162,10 @@ def test_a_ring_scores_high_and_a_genuine_wave_does_not(spark):
     ]
     work = [event("push", user, 0) for user in range(470)]
     wave = [event("star", user, 500) for user in range(200)]
-    ring = [event("star", user, repo) for user in range(900, 912) for repo in range(600, 604)]
-    found = score_fake_stars(clean_frame(spark, ordinary + work + wave + ring))
+    bought = range(600, 600 + 4 * ring_count)
+    rings = [event("star", repo // 4 * 100 + n, repo) for repo in bought for n in range(12)]
+    found = score_fake_stars(clean_frame(spark, ordinary + work + wave + rings))
     scores = dict(rows(found.select("repo_id", "fake_score")))
-    assert len(scores) == 155 and all(math.isfinite(s) and s >= 0 for s in scores.values())
-    assert {repo for repo, score in scores.items() if score >= 3} == {600, 601, 602, 603}
+    assert len(scores) == 151 + len(bought)
+    assert all(math.isfinite(score) and score >= 0 for score in scores.values())
+    assert {repo for repo, score in scores.items() if score >= 3} == set(bought)

@@ -5,15 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
-from forgepulse.cli import dataset_queries
-from forgepulse.operators.joins import hot_keys, salted_join
-from forgepulse.operators.ranking import places
+from forgepulse.catalog import QUERIES
 from forgepulse.session import temporary_settings
-from tests.support import rows
-
-QUERIES = dataset_queries()
 
 
 @pytest.fixture
@@ -38,6 +32,14 @@ def test_the_repository_rollup_reads_no_logins_or_file_names(plan):
     assert "login" not in read and "file_name" not in read
 
 
+def test_a_date_is_parsed_once_however_many_filters_read_it(plan):
+    assert plan("kpi_totals").count("RLIKE") == 1
+
+
+def test_a_filter_on_the_event_type_is_pushed_to_the_scan(plan):
+    assert "EqualTo(type,WatchEvent)" in plan("repo_star_growth")
+
+
 def test_a_point_lookup_is_pushed_to_the_scan(plan):
     assert "EqualTo(repo.id,70001)" in plan("rollup_point_lookup")
 
@@ -59,28 +61,3 @@ def test_rankings_per_group_are_cut_before_the_shuffle(plan, name):
 @pytest.mark.parametrize("name", ["kpis_per_request", "top_repos_per_request", "star_spikes"])
 def test_date_ranges_need_no_cross_join_and_no_python(plan, name):
     assert not re.search("Cartesian|NestedLoop|Python", plan(name))
-
-
-@pytest.mark.usefixtures("hot_keys_everywhere")
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, how):
-    facts = spark.range(300).withColumn("key", F.greatest(F.col("id") - 200, F.col("id") % 2))
-    lookup = spark.range(0, 100, 2).select(F.col("id").alias("key"), F.lit("found").alias("value"))
-    hot = hot_keys(facts, "key", 300)
-    assert sorted(hot) == [0, 1]
-    assert rows(salted_join(facts, lookup, "key", hot, how)) == rows(facts.join(lookup, "key", how))
-
-
-def test_a_salted_join_spreads_a_hot_key_over_all_partitions(spark):
-    facts, lookup = spark.range(4_000).withColumn("key", F.lit(0)), spark.range(1).toDF("key")
-    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = salted_join(facts, lookup.hint("merge"), "key", [0])
-        sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
-    assert sum(sizes) == 4_000 and max(sizes) < 1_600
-
-
-def test_places_number_all_rows_by_falling_count(spark):
-    counted = spark.range(2_000).withColumn("stars", F.col("id") % 3)
-    placed = rows(places(counted, "stars", "id").select("place", "stars"))
-    assert [place for place, _ in placed] == list(range(2_000))
-    assert [stars for _, stars in placed] == sorted((i % 3 for i in range(2_000)), reverse=True)

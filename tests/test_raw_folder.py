@@ -39,7 +39,8 @@ def parsed(spark, tmp_path, lines: list) -> list[tuple]:
 
 def test_only_gzip_json_directly_in_the_folder_is_read(spark, tmp_path):
     inputs = ["2024-01-05-0.json.gz", "odd name+%41é.json.gz"]
-    strays = ["a.JSON.GZ", "a.json.gz.tmp", "old/a.json.gz", "day=1/a.json.gz", "b.json.gz/a.json.gz"]
+    strays = ["a.JSON.GZ", "a.json.gz.tmp"]
+    strays += [f"{subfolder}/a.json.gz" for subfolder in ("old", "day=1", "b.json.gz")]
     files = {name: [event("star", 1, 10)] for name in inputs + strays}
     folder = RawFolder(spark, write_raw_files(tmp_path / "raw files", files))
     assert sorted(folder.input_files) == inputs
@@ -52,7 +53,8 @@ def test_a_hidden_input_file_is_reported(spark, tmp_path, caplog):
 
 
 def test_a_line_that_is_not_one_object_gives_nulls_and_a_blank_one_nothing(spark, tmp_path):
-    assert parsed(spark, tmp_path, [*NOT_ONE_OBJECT, "", " \t"]) == [(None,) * 7] * len(NOT_ONE_OBJECT)
+    found = parsed(spark, tmp_path, [*NOT_ONE_OBJECT, "", " \t"])
+    assert found == [(None,) * 7] * len(NOT_ONE_OBJECT)
 
 
 def test_a_field_of_the_wrong_kind_costs_only_itself(spark, tmp_path):

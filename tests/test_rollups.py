@@ -1,4 +1,4 @@
-"""The rules of the two daily rollups, and the shape of their plans."""
+"""The rules of the two daily rollups."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forgepulse.functions.aggregates import sums
-from forgepulse.plans.rollups import REPO_DAILY, ROLLUPS, USER_DAILY, computed_together
+from forgepulse.plans.rollups import REPO_DAILY, ROLLUPS, USER_DAILY, compute_together
 from tests.support import KINDS, clean_frame, event, in_order, rows
 
 DAY, NEXT_DAY = date(2024, 1, 5), date(2024, 1, 6)
@@ -83,10 +83,10 @@ ANY_EVENT = st.builds(
 @settings(max_examples=6, deadline=None, database=None)
 @given(events=st.lists(ANY_EVENT, min_size=30, max_size=80))
 def test_one_pass_for_both_rollups_equals_counting_by_hand(spark, events):
-    with computed_together(clean_frame(spark, events)) as tables:
-        repo_kinds, user_kinds = ["star", "fork", "issue", "pr"], ["star", "issue", "pr"]
-        assert rows(tables[REPO_DAILY]) == count_by_hand(events, "repo", "actor", repo_kinds)
-        assert rows(tables[USER_DAILY]) == count_by_hand(events, "actor", "repo", user_kinds)
+    tables = compute_together(clean_frame(spark, events))
+    repo_kinds, user_kinds = ["star", "fork", "issue", "pr"], ["star", "issue", "pr"]
+    assert rows(tables[REPO_DAILY]) == count_by_hand(events, "repo", "actor", repo_kinds)
+    assert rows(tables[USER_DAILY]) == count_by_hand(events, "actor", "repo", user_kinds)
 
 
 @pytest.mark.parametrize("rollup", ROLLUPS, ids=lambda rollup: rollup.name)

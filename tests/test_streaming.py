@@ -18,6 +18,7 @@ from forgepulse.streaming.events import IngestEvents
 from forgepulse.streaming.job import STATE_SETTINGS
 from forgepulse.streaming.rollups import DayClose, LiveStarRanking
 from forgepulse.streaming.sessions import UserSessions
+from forgepulse.streaming.windows import StarBursts
 from tests.awkward import awkward_tables
 from tests.support import RAW_SCHEMA, defined_rows, event, rows, write_raw_files
 
@@ -55,7 +56,7 @@ def forget_last_commit(folder: Path) -> None:
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_shuffled_batches_restarts_and_replays_change_nothing(spark, awkward, deliver, tmp_path, name):
+def test_batches_restarts_and_replays_change_nothing(spark, awkward, deliver, tmp_path, name):
     tables, folder = awkward_tables(), tmp_path / "job"
     events = tables["raw_events"] + (tables["backfill_events"] if name == "dedup" else [])
     random.Random(name).shuffle(events)
@@ -67,6 +68,26 @@ def test_shuffled_batches_restarts_and_replays_change_nothing(spark, awkward, de
     assert expected and rows(result) == expected
 
 
+@pytest.mark.usefixtures("nothing_broadcast")
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_a_job_can_begin_with_no_events_and_go_on_with_large_batches(
+    spark, awkward, deliver, tmp_path, name
+):
+    tables = awkward_tables()
+    events = tables["raw_events"] + (tables["backfill_events"] if name == "dedup" else [])
+    job = STREAMS[name](spark, str(tmp_path / "job"))
+    assert rows(job.catch_up(deliver([event("star", 1, 10, type=None)]))) == []
+    job.run(deliver(events[::2]))
+    assert rows(job.catch_up(deliver(events[1::2]))) == defined_rows(awkward, DEFINITIONS[name])
+
+
+def test_a_burst_across_midnight_is_completed_by_the_next_days_stars(spark, deliver, tmp_path):
+    job = StarBursts(spark, str(tmp_path / "job"), min_stargazers=2)
+    assert rows(job.catch_up(deliver([event("star", 1, 10, "2024-01-05T23:45:00Z")]))) == []
+    later = [event("star", user, 10, "2024-01-06T00:44:59Z") for user in (2, 2)]
+    assert rows(job.catch_up(deliver(later))) == [(10, datetime(2024, 1, 5, 23, 45), 2)]
+
+
 def test_ingest_takes_each_input_file_once(spark, tmp_path):
     def ingest(files: dict) -> list[tuple]:
         folder = RawFolder(spark, write_raw_files(tmp_path / "raw", files))
