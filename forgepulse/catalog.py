@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,7 @@ from forgepulse.insights import queries as insights
 from forgepulse.jobs import queries as jobs
 from forgepulse.models import queries as models
 from forgepulse.operators import queries as operators
+from forgepulse.periods import Period
 from forgepulse.plans import queries as plans
 from forgepulse.quality import queries as quality
 from forgepulse.sketches import queries as sketches
@@ -28,3 +31,18 @@ QUERIES: dict[str, Query] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+_PARSERS = {Period: Period.parse, date: date.fromisoformat, int: int, str: str}
+
+
+def configured(name: str, assignments: Iterable[str] = ()) -> Query:
+    """The query with optional arguments set from texts like `n=5`; `ValueError` if one is bad."""
+    parameters = inspect.signature(QUERIES[name]).parameters.values()
+    parsers = {p.name: _PARSERS[type(p.default)] for p in parameters if p.default is not p.empty}
+    chosen = {}
+    for assignment in assignments:
+        argument, _, text = assignment.partition("=")
+        if argument not in parsers:
+            raise ValueError(f"{name} has no argument {argument!r}; it has {list(parsers)}")
+        chosen[argument] = parsers[argument](text)
+    return partial(QUERIES[name], **chosen)

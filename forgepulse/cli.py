@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from forgepulse.catalog import QUERIES
+from forgepulse.catalog import QUERIES, configured
 from forgepulse.dashboard.panels import DEFAULT_TOP_N
 from forgepulse.dashboard.report import TOP_N_CHOICES, Report
 from forgepulse.jobs.daily_rollup import run_daily_rollup
@@ -44,7 +44,7 @@ STREAMS = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    args = _parser().parse_args(argv)
+    args = _parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
@@ -117,19 +117,25 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query on a dataset folder; print its first rows, or save all as Parquet."""
-    rows = QUERIES[args.name](spark, args.data_dir)
+    rows = configured(args.name, args.set)(spark, args.data_dir)
     if args.save:
         rows.write.parquet(args.save)
     else:
         rows.show(truncate=False)
 
 
-def _month(text: str) -> str:
+def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
+    """The arguments, checked before any session is started."""
+    parser = _parser()
+    args = parser.parse_args(argv)
     try:
-        Period.month(text)
-    except ValueError:
-        raise argparse.ArgumentTypeError(f"{text!r} is not a month like {DEFAULT_MONTH}") from None
-    return text
+        if args.run is _fetch:
+            Period.month(args.month)
+        if args.run is _query:
+            configured(args.name, args.set)
+    except ValueError as error:
+        parser.error(str(error))
+    return args
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -152,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("fetch", _fetch, raw)
     option("--base-url", required=True, help="address under which the hourly files are served")
-    option("--month", type=_month, default=DEFAULT_MONTH, help="yyyy-MM (default: %(default)s)")
+    option("--month", default=DEFAULT_MONTH, help="yyyy-MM (default: %(default)s)")
     option("--connections", type=int, default=8, help="downloads at a time (default: %(default)s)")
     option("--runs", type=int, default=1, help="how often to try a file (default: %(default)s)")
 
@@ -177,4 +183,11 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("query", _query, data, save)
     option("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
+    option(
+        "--set",
+        action="append",
+        default=[],
+        metavar="ARGUMENT=VALUE",
+        help="an optional argument of the query, e.g. n=5 or period=2024-01-01..2024-01-07",
+    )
     return parser

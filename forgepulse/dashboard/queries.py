@@ -94,19 +94,25 @@ def top_repos_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.ranking_per_request(stars.compute(events), stars, settings, *bounds)
 
 
-def kpi_totals_display(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_totals_display(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The summary panel as shown: captioned totals with thousands commas."""
-    return display.summary(kpi_totals(spark, data_dir))
+    return display.summary(kpi_totals(spark, data_dir, period))
 
 
-def top_users_display(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_users_display(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, n: int = DEFAULT_TOP_N
+) -> DataFrame:
     """The user ranking as shown: captioned, in order, by login."""
-    return display.user_ranking(top_users_by_activity(spark, data_dir))
+    return display.user_ranking(top_users_by_activity(spark, data_dir, period, n))
 
 
-def daily_trend_display(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_trend_display(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The trend as shown: captioned, in date order."""
-    return display.trend(daily_trend(spark, data_dir))
+    return display.trend(daily_trend(spark, data_dir, period))
 
 
 def _events(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:

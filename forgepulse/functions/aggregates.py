@@ -11,3 +11,8 @@ from pyspark.sql import functions as F
 def sums(names: Iterable[str]) -> list[Column]:
     """The sum of each named column under its own name; 0 where there is nothing to add."""
     return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
+
+
+def bit(place: Column) -> Column:
+    """The 64-bit number with only that bit set; `bit_or` gathers such bits into a small set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)

@@ -3,26 +3,22 @@
 A user with n stars links n**2 pairs, so one account that stars everything would swamp a plain
 self-join. The heaviest users therefore never produce pairs of repositories. Each gets a bit,
 each repository the mask of the heavy users who star it, and what they add to a pair is the
-number of bits that two masks share.
-
-A pair without an ordinary user in common depends on its masks alone. Of all repositories with
-one mask, only the few with the lowest ids can win such a tie, so masks are compared in place of
-repositories.
+number of bits that two masks share. A pair without an ordinary user in common depends on its
+masks alone, so the best of those pairs are searched for once per distinct mask.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.graph.network import REPO, USER, Network
+from forgepulse.functions.aggregates import bit
+from forgepulse.graph.masks import best_matches
+from forgepulse.graph.network import OTHER, REPO, SHARED, USER, Network
 from forgepulse.operators.joins import Salts, common_keys, fan_out_join, hot_keys, salted_join
 from forgepulse.operators.ranking import top_n_per_group
 from forgepulse.sources.scratch import materialize
 
-OTHER = "other_repo_id"
-SHARED = "shared_users"
-
 HEAVY_USER_STARS = 1_000
 MASK_BITS = 63
 
@@ -36,33 +32,36 @@ def co_starred(
     Should there be more of them than a mask has bits, the rest are each split over many tasks.
     """
     heavy = common_keys(network.links, USER, heavy_stars)
-    masked = list(heavy)[:MASK_BITS]
-    if not masked:
-        pairs = _through_ordinary_users(network.links.withColumn("mask", F.lit(0)), {}, min_shared)
-        return _best(pairs, REPO, n)
+    if not heavy:
+        unmasked = network.links.withColumn("mask", F.lit(0))
+        return _best(_through_ordinary_users(unmasked, heavy, min_shared), n)
 
+    masked = list(heavy)[:MASK_BITS]
     is_masked = F.col(USER).isin(masked)
     place = (F.array_position(F.lit(masked), F.col(USER)) - 1).cast("int")
-    masks = network.links.where(is_masked).groupBy(REPO).agg(F.bit_or(_bit(place)).alias("mask"))
+    masks = network.links.where(is_masked).groupBy(REPO).agg(F.bit_or(bit(place)).alias("mask"))
     masks = materialize(masks, "heavy-user-masks")
     ordinary = network.attach(masks, REPO, "left", to=network.links.where(~is_masked))
-    exact = _best(_through_ordinary_users(ordinary.fillna({"mask": 0}), heavy, min_shared), REPO, n)
+    exact = _best(_through_ordinary_users(ordinary.fillna({"mask": 0}), heavy, min_shared), n)
+    if len(masked) < min_shared:
+        return exact
     # A pair found by masks is undercounted if it has ordinary users in common too. Then it is
     # either among the exact leaders as well, or behind all of them even when counted in full.
     by_masks = _through_heavy_users(masks, n, min_shared, network.size)
     either = exact.drop("rank_no").unionByName(by_masks)
-    return _best(either.groupBy(REPO, OTHER).agg(F.max(SHARED).alias(SHARED)), REPO, n)
+    return _best(either.groupBy(REPO, OTHER).agg(F.max(SHARED).alias(SHARED)), n)
 
 
 def _through_ordinary_users(stars: DataFrame, heavy: Salts, min_shared: int) -> DataFrame:
     """Full counts for pairs with an ordinary user in common; counted once, returned both ways."""
     others = stars.select(USER, F.col(REPO).alias(OTHER), F.col("mask").alias("other_mask"))
+    heavy_users = F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
     directions = F.struct(REPO, OTHER), F.struct(F.col(OTHER).alias(REPO), F.col(REPO).alias(OTHER))
     return (
         fan_out_join(stars, others, USER, heavy)
         .where(F.col(REPO) < F.col(OTHER))
         .groupBy(REPO, OTHER)
-        .agg((F.count("*") + F.max(F.bit_count(_common_bits()))).alias(SHARED))
+        .agg((F.count("*") + F.max(heavy_users)).alias(SHARED))
         .where(F.col(SHARED) >= min_shared)
         .select(F.inline(F.array(*directions)), SHARED)
     )
@@ -70,26 +69,8 @@ def _through_ordinary_users(stars: DataFrame, heavy: Salts, min_shared: int) ->
 
 def _through_heavy_users(masks: DataFrame, n: int, min_shared: int, row_count: int) -> DataFrame:
     """Each repository's best others when only heavy users count; one extra covers itself."""
-    bits = F.transform(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)), _bit)
     eligible = masks.where(F.bit_count("mask") >= min_shared)
-    by_bit = (
-        top_n_per_group(eligible, ["mask"], [REPO], n + 1)
-        .groupBy("mask")
-        .agg(F.collect_list(REPO).alias("lowest_ids"))
-        .withColumn("bit", F.explode(bits))
-        .where(F.col("mask").bitwiseAND(F.col("bit")) != 0)
-    )
-    others = by_bit.withColumnRenamed("mask", "other_mask")
-    crowded = common_keys(by_bit, "bit", HEAVY_USER_STARS)
-    common = _common_bits()
-    mask_pairs = (
-        fan_out_join(by_bit.select("mask", "bit"), others, "bit", crowded)
-        # Two masks meet once per common bit; the meeting at the lowest stands for them all.
-        .where(common.bitwiseAND(-common) == F.col("bit"))
-        .where(F.bit_count(common) >= min_shared)
-        .select("mask", F.explode("lowest_ids").alias(OTHER), F.bit_count(common).alias(SHARED))
-    )
-    leaders = _best(mask_pairs, "mask", n + 1)
+    leaders = best_matches(eligible, n + 1).where(F.col(SHARED) >= min_shared)
     return (
         salted_join(eligible, leaders, "mask", hot_keys(eligible, "mask", row_count))
         .where(F.col(REPO) != F.col(OTHER))
@@ -97,13 +78,5 @@ def _through_heavy_users(masks: DataFrame, n: int, min_shared: int, row_count: i
     )
 
 
-def _best(pairs: DataFrame, group: str, n: int) -> DataFrame:
-    return top_n_per_group(pairs, [group], [F.desc(SHARED), OTHER], n)
-
-
-def _common_bits() -> Column:
-    return F.col("mask").bitwiseAND(F.col("other_mask"))
-
-
-def _bit(place: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+def _best(pairs: DataFrame, n: int) -> DataFrame:
+    return top_n_per_group(pairs, [REPO], [F.desc(SHARED), OTHER], n)

@@ -10,7 +10,7 @@ from forgepulse.sources.scratch import materialize
 
 # Iterations between stored scores: all share one shuffle of the links per side, and all are
 # repeated if an executor is lost.
-ITERATIONS_PER_SAVE = 5
+ITERATIONS_PER_SAVE = 10
 
 
 def influence(network: Network, iterations: int = 20, damping: float = 0.85) -> DataFrame:

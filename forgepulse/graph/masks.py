@@ -1,0 +1,62 @@
+"""For each bit mask, the repositories whose own masks have the most bits in common with it."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from forgepulse.graph.network import OTHER, REPO, SHARED
+from forgepulse.operators.ranking import top_n_per_group
+from forgepulse.sources.scratch import ScratchTable
+
+# One task searches for about this many masks, among about this many repositories.
+MASKS_PER_TASK = 20_000
+REPOS_PER_TASK = 1_000_000
+# A search looks at this many repositories first, and at eight times as many while it must.
+FIRST_LOOK = 1_024
+
+
+def best_matches(masks: DataFrame, n: int) -> DataFrame:
+    """Per distinct `mask`, its first `n` repositories by shared bits, ties going to the lower id.
+
+    Of the repositories with one mask only the `n` lowest ids can win. Those are searched in order
+    of id, and a search ends as soon as `n` of them hold the whole mask, since no later one can
+    then do better. Only the winners leave a task.
+    """
+    contenders = ScratchTable(top_n_per_group(masks, ["mask"], [REPO], n), "mask-contenders")
+    mask_parts, repo_parts = (
+        max(math.ceil(contenders.size / size), 1) for size in (MASKS_PER_TASK, REPOS_PER_TASK)
+    )
+    sought = contenders.rows.where(F.col("rank_no") == 1).select("mask")
+    offered = contenders.rows.select(REPO, "mask")
+
+    def search(sought: pa.Table, offered: pa.Table) -> pa.Table:
+        ids, their_masks = (column.to_numpy() for column in offered.sort_by(REPO).columns[:2])
+        found = []
+        for mask in sought["mask"].to_pylist():
+            look = max(FIRST_LOOK, n)
+            while look < len(ids) and np.count_nonzero((their_masks[:look] & mask) == mask) < n:
+                look *= 8
+            shared = np.bitwise_count(their_masks[:look] & mask).astype(np.int8)
+            found += [(mask, ids[i], shared[i]) for i in np.argsort(-shared, kind="stable")[:n]]
+        return pa.table(list(np.array(found, np.int64).reshape(-1, 3).T), ["mask", OTHER, SHARED])
+
+    winners = (
+        _dealt(sought, ("mask_part", mask_parts), ("repo_part", repo_parts))
+        .cogroup(_dealt(offered, ("repo_part", repo_parts), ("mask_part", mask_parts)))
+        .applyInArrow(search, f"mask bigint, {OTHER} bigint, {SHARED} bigint")
+    )
+    return top_n_per_group(winners, ["mask"], [F.desc(SHARED), OTHER], n).drop("rank_no")
+
+
+def _dealt(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> GroupedData:
+    """Each row in one of its `own` side's parts, copied for every part of the `other` side."""
+    return (
+        rows.withColumn(own[0], F.pmod(F.hash(*rows.columns), F.lit(own[1])))
+        .withColumn(other[0], F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))))
+        .groupBy("mask_part", "repo_part")
+    )

@@ -12,6 +12,9 @@ from forgepulse.sources.scratch import ScratchTable
 USER, REPO = "user_id", "repo_id"
 OTHER_SIDE = {USER: REPO, REPO: USER}
 
+# The further columns of a pair of repositories.
+OTHER, SHARED = "other_repo_id", "shared_users"
+
 
 class Network:
     """Distinct `user_id`, `repo_id` links, which may carry further columns.
@@ -22,7 +25,8 @@ class Network:
     def __init__(self, links: DataFrame) -> None:
         self._table = ScratchTable(links, "links")
         self._hubs: dict[str, Salts] = {}
-        self.links = self._table.rows
+        # Saying up front that no id is null makes all scans alike, so Spark reuses their shuffles.
+        self.links = self._table.rows.where(f"{USER} IS NOT NULL AND {REPO} IS NOT NULL")
 
     @classmethod
     def of_stars(cls, events: DataFrame) -> Network:

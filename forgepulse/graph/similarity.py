@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.graph.co_stars import HEAVY_USER_STARS
-from forgepulse.graph.network import REPO, USER, Network
+from forgepulse.graph.network import OTHER, REPO, SHARED, USER, Network
 from forgepulse.operators.joins import common_keys, fan_out_join
 from forgepulse.sources.scratch import materialize
 
@@ -40,15 +40,15 @@ def similar_repos(network: Network, threshold: float = 0.5, min_stargazers: int
     prefixes = materialize(prefixes.select(USER, REPO, "size", "aside"), "prefixes")
     candidates = _candidates(prefixes, threshold)
 
-    shared = F.col("shared_users")
+    shared = F.col(SHARED)
     return (
         network.attach(candidates, REPO, to=stars.select(USER, REPO))
-        .join(stars.select(USER, F.col(REPO).alias("other")), [USER, "other"], "left_semi")
-        .groupBy(REPO, "other", "both_sizes")
-        .agg(F.count("*").alias("shared_users"))
+        .join(stars.select(USER, F.col(REPO).alias(OTHER)), [USER, OTHER], "left_semi")
+        .groupBy(REPO, OTHER, "both_sizes")
+        .agg(F.count("*").alias(SHARED))
         .select(
-            F.least(REPO, "other").alias("repo_id_a"),
-            F.greatest(REPO, "other").alias("repo_id_b"),
+            F.least(REPO, OTHER).alias("repo_id_a"),
+            F.greatest(REPO, OTHER).alias("repo_id_b"),
             shared,
             (shared / (F.col("both_sizes") - shared)).alias("similarity"),
         )
@@ -76,15 +76,15 @@ def _cuts(stars: DataFrame, threshold: float, min_stargazers: int) -> DataFrame:
 
 def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
     """Pairs, the smaller repository first, that the users set aside could lift to the threshold."""
-    others = prefixes.toDF(USER, "other", "other_size", "other_aside")
+    others = prefixes.toDF(USER, OTHER, "other_size", "other_aside")
     smaller = (F.col("size") < F.col("other_size")) | (
-        (F.col("size") == F.col("other_size")) & (F.col(REPO) < F.col("other"))
+        (F.col("size") == F.col("other_size")) & (F.col(REPO) < F.col(OTHER))
     )
     needed = _overlap_share(threshold) * F.col("both_sizes") - _SLACK
     return (
         fan_out_join(prefixes, others, USER, common_keys(prefixes, USER, HEAVY_USER_STARS))
         .where(smaller & (F.col("size") >= threshold * F.col("other_size") - _SLACK))
-        .groupBy(REPO, "other", (F.col("size") + F.col("other_size")).alias("both_sizes"))
+        .groupBy(REPO, OTHER, (F.col("size") + F.col("other_size")).alias("both_sizes"))
         .agg((F.count("*") + F.max(F.greatest("aside", "other_aside"))).alias("at_most"))
         .where(F.col("at_most") >= needed)
         .drop("at_most")

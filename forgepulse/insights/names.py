@@ -5,38 +5,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgepulse.functions.aggregates import sums
 from forgepulse.functions.dates import utc_date
+from forgepulse.operators.joins import salted_join, salts_for
+from forgepulse.sources.scratch import materialize
 
 
 def name_history(timed: DataFrame, id_column: str, name_column: str) -> DataFrame:
     """One row per unbroken run of a name: `version_no`, `valid_from`, `valid_to` (null if last).
 
-    Of several names at one instant the greatest counts. Runs are found within each day, and the
-    days are then stitched together through one summary row each, so even an id whose name flips
-    with every event is never sorted in one task.
+    Of several names at one instant the greatest counts. Most ids only ever have one name, which
+    an aggregate settles; only the events of the others are put in order.
     """
-    runs = _runs_within_days(timed, id_column, name_column)
+    sightings = (
+        timed.select(id_column, name_column, "event_time")
+        .toDF("entity_id", "name", "since")
+        .where("entity_id IS NOT NULL AND name IS NOT NULL")
+    )
+    ids = materialize(_per_id(sightings), "names")
+    steady = ids.where("names = 1").select("entity_id", F.lit(1), "name", "since", F.lit(None))
+    renamed = ids.where("names > 1")
+    busy = salts_for(renamed, "entity_id")
+    changing = salted_join(sightings, renamed.select("entity_id"), "entity_id", busy, "left_semi")
+    history = _runs(changing).union(steady)
+    return history.toDF(id_column, "version_no", name_column, "valid_from", "valid_to")
+
+
+def _per_id(sightings: DataFrame) -> DataFrame:
+    """Each id's number of `names`, one `name`, its first sighting and its `count` of them."""
+    since = F.min("since").alias("since")
+    return (
+        sightings.groupBy("entity_id", "name")
+        .agg(since, F.count("*").alias("count"))
+        .groupBy("entity_id")
+        .agg(F.count("*").alias("names"), F.max("name").alias("name"), since, *sums(["count"]))
+    )
+
+
+def _runs(sightings: DataFrame) -> DataFrame:
+    """Runs are found within each day, and the days then stitched together by one row each.
+
+    So even an id whose name flips with every event is never sorted in one task.
+    """
+    runs = materialize(_runs_within_days(sightings), "name-runs")
     place = F.col("place")
     return (
         runs.join(_day_seams(runs), ["entity_id", "day"])
         .where(place > F.col("continued"))
         .select(
-            F.col("entity_id").alias(id_column),
+            "entity_id",
             (F.col("earlier_runs") + place - F.col("continued")).cast("int").alias("version_no"),
-            F.col("name").alias(name_column),
+            "name",
             F.col("since").alias("valid_from"),
             F.coalesce("until", "next_change").alias("valid_to"),
         )
     )
 
 
-def _runs_within_days(timed: DataFrame, id_column: str, name_column: str) -> DataFrame:
+def _runs_within_days(sightings: DataFrame) -> DataFrame:
     """Each day's runs, numbered by `place`; the day's last one has no `until`."""
     in_day = Window.partitionBy("entity_id", "day").orderBy("since")
     return (
-        timed.where(F.col(id_column).isNotNull() & F.col(name_column).isNotNull())
-        .groupBy(F.col(id_column).alias("entity_id"), F.col("event_time").alias("since"))
-        .agg(F.max(name_column).alias("name"))
+        sightings.groupBy("entity_id", "since")
+        .agg(F.max("name").alias("name"))
         .withColumn("day", utc_date(F.col("since")))
         .withColumn("previous", F.lag("name").over(in_day))
         .where(~F.col("name").eqNullSafe(F.col("previous")))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.insights import funnel, names, stars, upkeep, users
-from forgepulse.operators.cleaning import clean_events, collapse_repeats
+from forgepulse.operators.cleaning import clean_events, drop_repeats
 from forgepulse.periods import DEFAULT_MONTH, DEFAULT_WEEK, Period
 from forgepulse.plans.rollups import REPO_DAILY, USER_DAILY
 from forgepulse.sources.dataset import read_clean_events, read_table, read_timed_events
@@ -85,4 +85,4 @@ def event_mix_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    return collapse_repeats(clean_events(read_table(spark, data_dir, "raw_events"), "event_id"))
+    return drop_repeats(clean_events(read_table(spark, data_dir, "raw_events"), "event_id"))

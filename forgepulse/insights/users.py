@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgepulse.functions.aggregates import bit
 from forgepulse.functions.event_kinds import ISSUE_OPENED, PR_OPENED, has_bot_login
 from forgepulse.periods import Period
 
@@ -21,8 +22,7 @@ def rolling_activity(events: DataFrame, month: str) -> DataFrame:
     """
     period = Period.month(month)
     watched = Period(period.start - timedelta(days=WEEK - 1), period.end)
-    one = F.lit(1).cast("long")
-    day_bit = F.call_function("shiftleft", one, F.datediff("date", F.lit(watched.start)))
+    day_bit = bit(F.datediff("date", F.lit(watched.start)))
     users = (
         events.where(F.col("user_id").isNotNull() & (F.col("date") <= period.end))
         .groupBy("user_id")

@@ -66,17 +66,17 @@ def repo_daily_in_range(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Store the repository rollup by date and read one period of it."""
-    return _stored(spark, data_dir, REPO_DAILY).where(period.holds())
+    return _stored(spark, data_dir, REPO_DAILY).read_dates(period.day_names())
 
 
 def user_daily_in_range(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Store the user rollup by date and read one period of it."""
-    return _stored(spark, data_dir, USER_DAILY).where(period.holds())
+    return _stored(spark, data_dir, USER_DAILY).read_dates(period.day_names())
 
 
-def _stored(spark: SparkSession, data_dir: str, rollup: Rollup) -> DataFrame:
+def _stored(spark: SparkSession, data_dir: str, rollup: Rollup) -> StoredTable:
     table = StoredTable(spark, f"{scratch_folder(spark, 'by-date')}/{rollup.name}", rollup.schema)
     table.overwrite(rollup.compute(read_clean_events(spark, data_dir)))
-    return table.read()
+    return table

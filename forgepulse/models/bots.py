@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.functions.aggregates import bit
 from forgepulse.functions.dates import SECONDS_PER_HOUR, instant, time_slot
 from forgepulse.functions.event_kinds import (
     FORK,
@@ -76,12 +77,11 @@ def _behaviour(raw: DataFrame, folds: int) -> DataFrame:
     # 1 for someone who always acts at the same hour, near 0 for one who never sleeps.
     clock_face = (F.sum(F.floor(part(angle) * _PARTS)) for part in (F.sin, F.cos))
     daily_rhythm = F.hypot(*clock_face) / _PARTS / events
-    hours_used = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("hour"))))
     counts = (
         events,
-        F.approx_count_distinct("repo_id", rsd=0.1),
+        _variety(F.pmod(F.hash("repo_id"), F.lit(64))),
         F.datediff(F.max("date"), F.min("date")),
-        F.zeroifnull(hours_used),
+        _variety(F.col("hour")),
         F.count_if(STAR.matches() | FORK.matches()),
     )
     traits = F.weekday("date") >= 5, *(kind.matches() for kind in KINDS)
@@ -100,3 +100,8 @@ def _behaviour(raw: DataFrame, folds: int) -> DataFrame:
         .withColumn("fold", F.pmod(F.hash("features", "timing"), F.lit(folds)))
         .drop("timing")
     )
+
+
+def _variety(number: Column) -> Column:
+    """How many different numbers from 0 to 63 a group has, without a second shuffle."""
+    return F.zeroifnull(F.bit_count(F.bit_or(bit(number))))

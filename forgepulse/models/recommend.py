@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.graph.co_stars import OTHER, SHARED, co_starred
-from forgepulse.graph.network import REPO, USER, Network
+from forgepulse.graph.co_stars import co_starred
+from forgepulse.graph.network import OTHER, REPO, SHARED, USER, Network
 from forgepulse.operators.joins import fan_out_join, hot_keys
 from forgepulse.operators.ranking import places, top_n_per_group
 from forgepulse.sources.scratch import materialize

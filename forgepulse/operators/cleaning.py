@@ -1,4 +1,4 @@
-"""From nested raw events to flat, typed ones. Works on batch and streaming DataFrames alike."""
+"""From nested raw events to flat, typed ones, in batch and streaming DataFrames alike."""
 
 from __future__ import annotations
 
@@ -52,9 +52,9 @@ def collapse_repeats(events: DataFrame) -> DataFrame:
     return merged.unionByName(events.where(~identified).withColumn("copies", F.lit(1)))
 
 
-def drop_repeats(rows: DataFrame, among: Column) -> DataFrame:
-    """Keep one of each set of equal rows where `among`, never null, holds; pass all the others."""
-    return rows.where(among).dropDuplicates().unionByName(rows.where(~among))
+def drop_repeats(events: DataFrame) -> DataFrame:
+    """Each event once, by the rule of `collapse_repeats`."""
+    return collapse_repeats(events).drop("copies")
 
 
 def _typed_and_placed(flat: DataFrame, time_name: str, time: Column) -> DataFrame:

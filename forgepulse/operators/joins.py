@@ -56,16 +56,21 @@ def lookup_join(
     return _scattered(rows, salts).join(_copied(lookup, salts), [key, "salt"], how).drop("salt")
 
 
-def common_keys(rows: DataFrame, key: str, more_than: int) -> Salts:
-    """The ids with `more_than` that many rows, the most common first, and a salt per that many.
+def salts_for(counts: DataFrame, key: str, more_than: int | None = None) -> Salts:
+    """The ids whose `count` is `more_than` a task should take, highest first, with enough salts.
 
     At most `MAX_HOT_KEYS` are returned; an id left out for that reason holds less than
-    1 / `MAX_HOT_KEYS` of the rows.
+    1 / `MAX_HOT_KEYS` of the rows, and is joined in full like any other.
     """
-    crowded = rows.groupBy(key).count().where(f"{key} IS NOT NULL AND count > {more_than}")
-    counts = crowded.orderBy(F.desc("count"), key).take(MAX_HOT_KEYS)
-    per_salt = max(more_than, 1)
-    return {value: min(math.ceil(count / per_salt), MAX_SALTS) for value, count in counts}
+    limit = _limit(counts, HOT_KEY_SETTING) if more_than is None else more_than
+    crowded = counts.select(key, "count").where(f"{key} IS NOT NULL AND count > {limit}")
+    hottest = crowded.orderBy(F.desc("count"), key).take(MAX_HOT_KEYS)
+    return {value: min(math.ceil(count / max(limit, 1)), MAX_SALTS) for value, count in hottest}
+
+
+def common_keys(rows: DataFrame, key: str, more_than: int) -> Salts:
+    """The `salts_for` the ids with `more_than` that many rows."""
+    return salts_for(rows.groupBy(key).count(), key, more_than)
 
 
 def hot_keys(rows: DataFrame, key: str, row_count: int) -> Salts:

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# How `places` buckets its rows.
+LOW_COUNTS = 64
 TIE_BUCKETS = 256
+BUCKETS_PER_DOUBLING = 64
 
 
 def top_n(rows: DataFrame, by: str, ties: Sequence[str], n: int) -> DataFrame:
@@ -40,20 +44,22 @@ def numbered(few_rows: DataFrame, ascending: Sequence[str | Column], name: str)
 
 
 def places(rows: DataFrame, count: str, id_column: str) -> DataFrame:
-    """Add each row's `place`, from 0, by descending `count`, without sorting all in one task.
+    """Add each row's `place`, from 0, by descending `count`, without one large sort.
 
-    Rows are numbered within buckets of equal count, and a histogram of the buckets gives each
-    its offset. The histogram is small, as counts that add up to N take at most sqrt(2N) values.
-    Ties fall in an order that is arbitrary but the same on every run.
+    Rows are numbered within buckets, and a histogram of the buckets gives each its offset. A low
+    count, which many rows share, is split into `TIE_BUCKETS` by id; the rare high counts share a
+    bucket with all of their magnitude. So the histogram has a fixed greatest size, and ties fall
+    in an order that is arbitrary but the same on every run.
     """
-    keys = [count, "bucket"]
-    bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(id_column), F.lit(TIE_BUCKETS)))
-    up_to_here = F.sum("members").over(Window.orderBy(F.desc(count), "bucket"))
-    offsets = (
-        bucketed.groupBy(*keys)
-        .agg(F.count("*").alias("members"))
-        .select(*keys, (up_to_here - F.col("members")).alias("offset"))
-    )
-    within = F.row_number().over(Window.partitionBy(*keys).orderBy(id_column))
+    is_low = F.col(count) < LOW_COUNTS
+    tie = F.col(count) * TIE_BUCKETS + F.pmod(F.xxhash64(id_column), F.lit(TIE_BUCKETS))
+    magnitude = LOW_COUNTS * TIE_BUCKETS + F.floor(F.log2(count) * BUCKETS_PER_DOUBLING)
+    bucketed = rows.withColumn("bucket", F.when(is_low, tie).otherwise(magnitude))
+
+    sizes = bucketed.groupBy("bucket").agg(F.count("*").alias("size")).toPandas()
+    sizes = sizes.sort_values("bucket", ascending=False)
+    starts = pa.table({"bucket": sizes["bucket"], "offset": sizes["size"].cumsum() - sizes["size"]})
+    offsets = F.broadcast(rows.sparkSession.createDataFrame(starts, "bucket bigint, offset bigint"))
+    within = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc(count), id_column))
     place = F.col("offset") + within - 1
-    return bucketed.join(offsets, keys).select(*rows.columns, place.alias("place"))
+    return bucketed.join(offsets, "bucket").select(*rows.columns, place.alias("place"))

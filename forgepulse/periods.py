@@ -22,9 +22,18 @@ class Period:
     @classmethod
     def month(cls, text: str) -> Period:
         """The calendar month written as `yyyy-MM`."""
-        first = datetime.strptime(text, "%Y-%m").date()
+        try:
+            first = datetime.strptime(text, "%Y-%m").date()
+        except ValueError:
+            raise ValueError(f"{text!r} is not a month like {DEFAULT_MONTH}") from None
         return cls(first, first.replace(day=calendar.monthrange(first.year, first.month)[1]))
 
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """The period written as `yyyy-MM-dd..yyyy-MM-dd`."""
+        start, _, end = text.partition("..")
+        return cls(date.fromisoformat(start), date.fromisoformat(end))
+
     @classmethod
     def week_from(cls, start: date) -> Period:
         """The seven days that begin with `start`."""
@@ -44,6 +53,10 @@ class Period:
         """True for rows whose date lies in the period."""
         return F.col(column).between(self.start, self.end)
 
+    def day_names(self) -> list[str]:
+        """The period's days as `yyyy-MM-dd`."""
+        return [str(self.start + timedelta(days=offset)) for offset in range(self.days)]
+
     def dates(self) -> Column:
         """The period's days as an array."""
         return F.slice(F.sequence(F.lit(self.start), F.lit(self.end)), 1, self.days)

@@ -43,7 +43,7 @@ class IncrementalRollup:
         """Replace the dates on which remembered batches have events."""
         partials = self._partials.history(batches)
         merged = self.rollup.merge(partials) if batches.stop > 1 else partials
-        self.table.overwrite_folders(self.rollup.finish(merged))
+        self.table.overwrite_dates(self.rollup.finish(merged))
 
     def changes(self, batches: range) -> DataFrame:
         """The rows that those batches changed, as `change_kind` 'inserted' or 'updated'."""
@@ -79,5 +79,4 @@ class IncrementalRollup:
 
     def read_with_rebuilt(self, batches: range) -> DataFrame:
         """The stored table, with `rebuilt` true on the dates that those batches touched."""
-        touched = F.col("date").cast("string").isin(self._partials.dates(batches))
-        return self.table.read().withColumn("rebuilt", touched)
+        return self.table.read().withColumn("rebuilt", self._partials.touched_by(batches))

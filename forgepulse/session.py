@@ -12,11 +12,12 @@ from pyspark.sql import SparkSession
 
 APP_NAME = "forgepulse"
 
-# For sessions that a job starts itself. Jobs run unattended, so they serve no web page, and they
-# skip the call-site tracking that slows the building of every plan.
+# For sessions that a job starts itself. A job runs alone and unattended, so it serves no web page,
+# and does without the call-site tracking and class isolation that slow down every plan.
 JOB_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # The session settings that the Delta Lake connector requires.

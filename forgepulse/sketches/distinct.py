@@ -45,7 +45,7 @@ class StargazerSummaries:
 
     def store(self, events: DataFrame) -> None:
         """Replace the summaries of every date on which `events` has stars."""
-        self.table.overwrite_folders(
+        self.table.overwrite_dates(
             star_events(events)
             .select("date", "repo_id", "user_id")
             .distinct()
@@ -59,8 +59,7 @@ class StargazerSummaries:
     def in_period(self, period: Period) -> DataFrame:
         """Per repository, the exact sum of daily stargazers and an estimate of distinct ones."""
         return (
-            self.table.read()
-            .where(period.holds())
+            self.table.read_dates(period.day_names())
             .groupBy("repo_id")
             .agg(
                 F.sum("stargazers").alias("daily_sum"),

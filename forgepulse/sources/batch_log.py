@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.functions.dates import on_dates
 from forgepulse.operators.joins import narrow_to
-from forgepulse.sources.filesystem import Location
-from forgepulse.sources.stored_table import StoredTable
+from forgepulse.sources.stored_table import dates_in, read_folders, read_or_empty
 
 
 def just(number: int) -> range:
@@ -19,37 +18,50 @@ def just(number: int) -> range:
 
 
 class BatchLog:
-    """Rows stored as `date=D/batch=N`, with batches numbered from 0.
+    """Dated rows, stored in one folder per batch. Batches are numbered from 0.
 
-    Writing a batch again replaces it, so a replay counts nothing twice. Looking back reads only
-    the dates in question, so the cost of a batch doesn't grow with the age of the job.
+    Writing a batch again replaces it, so a replay counts nothing twice. Looking back costs only
+    as much as the dates in question hold: an index in `PATH_dates` says which batches have them,
+    and within a batch the rows lie in date order, which lets Parquet skip the others.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self.table = StoredTable(spark, path, f"{schema}, batch bigint", ("date", "batch"))
+        self.spark = spark
+        self.path = path
+        self._schema = f"{schema}, batch bigint"
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Store a batch in the place of whatever an earlier attempt at it left."""
-        for day in self.dates(just(number)):
-            self.table.empty_folder(f"date={day}/batch={number}")
-        self.table.overwrite_folders(rows.withColumn("batch", F.lit(number)))
+        in_order = rows.sortWithinPartitions("date")
+        in_order.write.mode("overwrite").parquet(f"{self.path}/batch={number}")
+        dates = self.read([number]).select("date").distinct()
+        dates.write.mode("overwrite").parquet(f"{self.path}_dates/batch={number}")
 
-    def dates(self, batches: range) -> list[str]:
-        """The dates that those batches touched, in order."""
-        numbers = ",".join(map(str, batches))
-        folders = Location(self.table.spark, f"{self.table.path}/date=*/batch={{{numbers}}}")
-        return sorted({re.search(r"([\d-]+)/batch=\d+$", path)[1] for path in folders.matches()})
+    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
+        """The rows of those batches, or of all, with their `batch`."""
+        if batches is None:
+            return read_or_empty(self.spark, self.path, self._schema)
+        return read_folders(self.spark, self.path, self._schema, [f"batch={n}" for n in batches])
 
-    def read(self, dates: Iterable[str], before: int) -> DataFrame:
-        """The rows of those dates in the batches `before` that number, with their `batch`."""
-        return self.table.read_dates(dates).where(F.col("batch") < before)
+    def touched_by(self, batches: range) -> Column:
+        """True for the dates on which those batches have rows."""
+        entries = self._index().where(F.col("batch").between(batches.start, batches.stop - 1))
+        return on_dates(dates_in(entries))
+
+    def look_back(self, dates: Column, before: int) -> DataFrame:
+        """The rows whose date meets a condition, in the batches `before` that number."""
+        holders = self._index().where(dates & (F.col("batch") < before)).select("batch").distinct()
+        return self.read(number for (number,) in holders.collect()).where(dates)
 
     def history(self, batches: range, id_column: str | None = None) -> DataFrame:
         """The rows of those batches, and the earlier rows of the same dates.
 
         With an `id_column`, ids that the batches didn't touch on a date may be left out of it.
         """
-        rows = self.read(self.dates(batches), before=batches.stop)
-        if id_column is None or batches.start == 0:
-            return rows
-        return narrow_to(rows, rows.where(F.col("batch") >= batches.start), ["date", id_column])
+        if batches.start == 0:
+            return self.read(batches)
+        rows = self.look_back(self.touched_by(batches), before=batches.stop)
+        return narrow_to(rows, self.read(batches), ["date", id_column]) if id_column else rows
+
+    def _index(self) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.path}_dates", "date date, batch bigint")

@@ -30,10 +30,6 @@ class Location:
         """The names of the files and folders directly in this folder; none if it is missing."""
         return [entry.getPath().getName() for entry in self._entries()]
 
-    def matches(self) -> list[str]:
-        """The paths that this one matches as a glob pattern."""
-        return [entry.getPath().toString() for entry in self._store.globStatus(self._path) or ()]
-
     def file_sizes(self) -> dict[str, int]:
         """The size in bytes of each file directly in this folder; none if it is missing."""
         files = (entry for entry in self._entries() if entry.isFile())

@@ -62,7 +62,9 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="forgepulse-"))
+    local = OwnFolder(spark, f"file:{tempfile.gettempdir()}", "forgepulse")
+    local.remove_at_exit()
+    context.setCheckpointDir(local.path)
     return context.getCheckpointDir()
 
 

@@ -20,29 +20,43 @@ DELETED = "deleted"
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet folder's rows with the columns of `schema`; none if it doesn't exist yet."""
-    fields = StructType.fromDDL(schema)
+    """A Parquet table's rows with the columns of `schema`; none if it doesn't exist yet."""
     if not Location(spark, path).exists():
-        return _no_rows(spark, fields)
+        return _no_rows(spark, schema)
+    fields = StructType.fromDDL(schema)
     return spark.read.schema(fields).parquet(path).select(*fields.names)
 
 
+def read_folders(spark: SparkSession, path: str, schema: str, folders: Sequence[str]) -> DataFrame:
+    """The rows in some `column=value` folders of a Parquet table, without listing the others."""
+    if not folders:
+        return _no_rows(spark, schema)
+    fields = StructType.fromDDL(schema)
+    reader = spark.read.schema(fields).option("basePath", path)
+    return reader.parquet(*(f"{path}/{folder}" for folder in folders)).select(*fields.names)
+
+
+def dates_in(rows: DataFrame) -> list[str]:
+    """The distinct dates of `rows`, a list bounded by the calendar."""
+    distinct = rows.select("date").distinct()
+    return [day for (day,) in distinct.select(F.col("date").cast("string")).collect()]
+
+
 class StoredTable:
-    """A Parquet table split into `folders` by date and any further columns, or not at all.
+    """A Parquet table with one folder per `date`, or a single folder if not `by_date`.
 
     An update rewrites only the dates it touches. Since it reads the very files it replaces, the
     new rows are first set aside in `PATH_journal`; if the job stops while moving them in, the
     next update finishes the move before doing anything else.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, folders: Sequence[str] = ("date",)
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, by_date: bool = True) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.folders = folders
+        self.by_date = by_date
         self._journal = f"{path}_journal"
+        self._pending = Location(spark, f"{self._journal}/pending.json")
 
     def exists(self) -> bool:
         """Whether a write to the table has ever begun."""
@@ -59,26 +73,17 @@ class StoredTable:
 
     def read_dates(self, dates: Iterable[str]) -> DataFrame:
         """The stored rows of those dates; the files of other dates are not even listed."""
-        fields = StructType.fromDDL(self.schema)
-        paths = [f"{self.path}/date={day}" for day in sorted(set(dates) & set(self.dates()))]
-        if not paths:
-            return _no_rows(self.spark, fields)
-        reader = self.spark.read.schema(fields).option("basePath", self.path)
-        return reader.parquet(*paths).select(*fields.names)
+        folders = [f"date={day}" for day in sorted(set(dates) & set(self.dates()))]
+        return read_folders(self.spark, self.path, self.schema, folders)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by `rows`, which must not be read from it."""
         self._write(rows, "static")
 
-    def overwrite_folders(self, rows: DataFrame) -> None:
-        """Replace the folders that `rows` belong in, which they must not be read from."""
+    def overwrite_dates(self, rows: DataFrame) -> None:
+        """Replace the dates that occur in `rows`, which must not be read from the table."""
         self._write(rows, "dynamic")
 
-    def empty_folder(self, folder: str) -> None:
-        """Replace the rows of one folder, such as `date=2024-01-05`, by none."""
-        no_rows = _no_rows(self.spark, StructType.fromDDL(self.schema)).drop(*self.folders)
-        no_rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")
-
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Let `changes` replace the stored rows with the same `keys`, null matching null.
 
@@ -90,56 +95,48 @@ class StoredTable:
             self.overwrite(_without_deletions(changes))
             return
         with ScratchTable(changes, "changes") as changed:
-            dates = dates_in(changed) if self.folders else []
-            stored = self.read_dates(dates) if self.folders else self.read()
+            dates = dates_in(changed) if self.by_date else []
+            stored = self.read_dates(dates) if self.by_date else self.read()
             kept = null_safe_join(stored, changed.select(*keys), keys, "left_anti")
             may_empty = dates if DELETED in changed.columns else []
             self.rewrite(kept.unionByName(_without_deletions(changed)), may_empty)
 
     def rewrite(self, rows: DataFrame, may_empty: Sequence[str] = ()) -> None:
-        """Like `overwrite_folders`, for rows that are derived from the table itself.
+        """Replace dates, or all of a table that isn't by date, by rows derived from the table.
 
-        The dates in `may_empty` are replaced even if no row is left for them.
+        The dates replaced are those of `rows`, and those in `may_empty`.
         """
         aside = OwnFolder(self.spark, self._journal, "rows")
         rows.write.mode("append").parquet(aside.path)
-        self._pending().write_text(json.dumps({"rows": aside.path, "may_empty": list(may_empty)}))
+        self._pending.write_text(json.dumps({"rows": aside.path, "may_empty": list(may_empty)}))
         self.recover()
         aside.remove()
 
     def recover(self) -> None:
         """Finish a rewrite that was interrupted, if there is one."""
-        entry = self._pending().read_text()
+        entry = self._pending.read_text()
         if not entry.endswith("}"):
             return
         pending = json.loads(entry)
         rows = self.spark.read.schema(self.schema).parquet(pending["rows"])
-        self.overwrite_folders(rows)
+        self.overwrite_dates(rows)
         if pending["may_empty"]:
-            for day in set(pending["may_empty"]) - set(dates_in(rows)):
-                self.empty_folder(f"date={day}")
-        self._pending().write_text("")
-
-    def _pending(self) -> Location:
-        return Location(self.spark, f"{self._journal}/pending.json")
+            for emptied in set(pending["may_empty"]) - set(dates_in(rows)):
+                no_rows = rows.drop("date").limit(0)
+                no_rows.write.mode("overwrite").parquet(f"{self.path}/date={emptied}")
+        self._pending.write_text("")
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        if self.folders:
+        writer = rows.write
+        if self.by_date:
             # Rebalancing gives a small date one file and splits a large one over many tasks.
-            writer = rows.hint("rebalance", "date").write.partitionBy(*self.folders)
-        else:
-            writer = rows.write
+            writer = rows.hint("rebalance", "date").write.partitionBy("date")
         writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
 
 
-def dates_in(rows: DataFrame) -> list[str]:
-    """The distinct dates of `rows`, a list bounded by the calendar."""
-    distinct = rows.select("date").distinct()
-    return [day for (day,) in distinct.select(F.col("date").cast("string")).collect()]
-
-
-def _no_rows(spark: SparkSession, fields: StructType) -> DataFrame:
-    return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
+def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    no_row = F.lit(None).cast(StructType.fromDDL(schema))
+    return spark.range(0).select(no_row.alias("row")).select("row.*")
 
 
 def _without_deletions(changes: DataFrame) -> DataFrame:

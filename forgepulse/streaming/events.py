@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from forgepulse.functions.dates import on_dates
 from forgepulse.operators.cleaning import CLEAN_SCHEMA, clean_events, drop_repeats
 from forgepulse.operators.joins import narrow_to, null_safe_join
 from forgepulse.sources.batch_log import BatchLog
@@ -41,15 +42,14 @@ class UniqueEvents(StreamJob):
         return {"events": for_each_batch(clean_events(raw, "event_id"), self._append)}
 
     def result(self) -> DataFrame:
-        return self._passed.table.read().drop("batch")
+        return self._passed.read().drop("batch")
 
     def _append(self, events: DataFrame, number: int) -> None:
-        identified = F.col("event_id").isNotNull()
-        unique = drop_repeats(events, among=identified)
         if number == 0:
-            self._passed.write(unique, number)
+            self._passed.write(drop_repeats(events), number)
             return
-        with ScratchTable(unique, "arrived-events") as arrived:
-            earlier = self._passed.read(dates_in(arrived), before=number).where(identified)
-            seen = narrow_to(earlier, arrived, ["event_id"])
-            self._passed.write(null_safe_join(arrived, seen, arrived.columns, "left_anti"), number)
+        with ScratchTable(events, "arrived-events") as arrived:
+            earlier = self._passed.look_back(on_dates(dates_in(arrived)), before=number)
+            seen = narrow_to(earlier.where(F.col("event_id").isNotNull()), arrived, ["event_id"])
+            fresh = null_safe_join(drop_repeats(arrived), seen, arrived.columns, "left_anti")
+            self._passed.write(fresh, number)

@@ -1,29 +1,21 @@
 """What the streaming jobs share: starting, catching up and resuming.
 
 Files of the archive can arrive weeks late and every event must still count, so no job sets a
-watermark and nothing that a job remembers ever expires. What concerns a single date is therefore
-kept in Parquet by date, where a batch reads only the dates it touches. Running totals are kept in
-Spark's state store, in RocksDB, where they can outgrow memory.
+watermark and nothing that a job remembers ever expires. Spark's state store therefore holds only
+what the calendar bounds. Whatever grows with the events is kept in a `BatchLog` on shared
+storage, of which a batch reads only the dates it touches.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from forgepulse.session import temporary_settings
-
-# Applied to the jobs' own queries, unless the session has chosen otherwise.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from forgepulse.sources.stored_table import StoredTable
 
 
 class StreamJob(ABC):
@@ -31,9 +23,11 @@ class StreamJob(ABC):
 
     Tables and checkpoints lie below `folder`. Started again on the same folder, a job resumes
     without losing or recounting events; batch boundaries and arrival order never change its
-    result.
+    result. `settings` apply to the job's own queries only.
     """
 
+    settings: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -46,11 +40,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it is stored now."""
 
+    def single_folder_table(self, name: str, schema: str) -> StoredTable:
+        """One of the job's tables that isn't split by date."""
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, by_date=False)
+
     def start(self, raw: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Look for new events every `interval`, or take those that have arrived and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        settings = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
-        with temporary_settings(self.spark, settings):
+        with temporary_settings(self.spark, self.settings):
             return [
                 writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
                 .trigger(**trigger)

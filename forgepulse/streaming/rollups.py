@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from forgepulse.dashboard.panels import DEFAULT_TOP_N, top_repos
+from forgepulse.dashboard.panels import DEFAULT_TOP_N
 from forgepulse.functions.aggregates import sums
 from forgepulse.functions.event_kinds import EventKind
 from forgepulse.functions.file_names import leading_date
-from forgepulse.operators.cleaning import CLEAN_SCHEMA, clean_events, drop_repeats
+from forgepulse.operators.cleaning import CLEAN_SCHEMA, clean_events
+from forgepulse.operators.ranking import top_n
 from forgepulse.plans.incremental import IncrementalRollup
 from forgepulse.plans.rollups import COUNTERPART, REPO_DAILY, Metric, Rollup
 from forgepulse.sources.batch_log import BatchLog, just
-from forgepulse.sources.stored_table import StoredTable, read_or_empty
+from forgepulse.sources.stored_table import read_or_empty
 from forgepulse.streaming.job import StreamJob, append_to, for_each_batch
 
+_DAILY_STARS = REPO_DAILY.only("num_stars")
 _ON_TIME = EventKind("NOT late")
 _ON_TIME_DAILY = replace(
     REPO_DAILY,
@@ -52,33 +54,34 @@ class LiveRollup(StreamJob):
 class LiveStarRanking(StreamJob):
     """Keep the all-time ranking of repositories by summed daily stars current.
 
-    A star passes the first time its day, repository and user are seen, and is added to a running
-    total. Totals never fall, so the new leaders are always among the old leaders and the
-    repositories that the batch changed. No batch has to look at any other.
+    A batch adds the stars that are new for their day to each repository's running total. It reads
+    the totals from one of two tables and writes them to the other, so that a replay starts from
+    the same totals as the first attempt.
     """
 
-    SCHEMA = "rank_no int, repo_id bigint, repo_name string, num_stars bigint"
-
     def __init__(self, spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N) -> None:
         super().__init__(spark, folder)
         self.n = n
-        self.table = StoredTable(spark, f"{folder}/ranking", self.SCHEMA, folders=())
+        totals = "repo_id bigint, repo_name string, num_stars bigint"
+        self.table = self.single_folder_table("ranking", f"rank_no int, {totals}")
+        self._totals = [self.single_folder_table(f"totals_{turn}", totals) for turn in range(2)]
+        self._partials = BatchLog(spark, f"{folder}/partials", _DAILY_STARS.partials_schema)
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        stars = REPO_DAILY.only("num_stars")
-        shares = stars.shares(clean_events(raw).where(stars.is_identified()))
-        counted_once = drop_repeats(shares, among=F.col(COUNTERPART).isNotNull())
-        totals = counted_once.groupBy(*stars.entity).agg(*sums(stars.metric_names))
-        return {"ranking": for_each_batch(totals, self._publish)}
+        shares = _DAILY_STARS.shares(clean_events(raw).where(_DAILY_STARS.is_identified()))
+        return {"ranking": for_each_batch(shares, self._rank)}
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _publish(self, changed: DataFrame, _: int) -> None:
-        self.table.recover()
-        contenders = changed.unionByName(self.table.read().drop("rank_no"))
-        latest = contenders.groupBy(*REPO_DAILY.entity).agg(F.max("num_stars").alias("num_stars"))
-        self.table.rewrite(top_repos(latest, "num_stars", self.n))
+    def _rank(self, shares: DataFrame, number: int) -> None:
+        self._partials.write(_DAILY_STARS.merge(shares), number)
+        stars = self._partials.history(just(number), "repo_id")
+        before, after = self._totals[(number - 1) % 2], self._totals[number % 2]
+        if number:
+            stars = _new_in(stars, number).unionByName(before.read())
+        after.overwrite(stars.groupBy(*REPO_DAILY.entity).agg(*sums(["num_stars"])))
+        self.table.overwrite(top_n(after.read(), "num_stars", REPO_DAILY.entity, self.n))
 
 
 class DayClose(StreamJob):
@@ -92,8 +95,7 @@ class DayClose(StreamJob):
         super().__init__(spark, folder)
         self.grace_days = grace_days
         counts = (f"{name} bigint" for name in _ON_TIME_DAILY.metric_names)
-        schema = ", ".join(["date date", *counts])
-        self.table = StoredTable(spark, f"{folder}/day_totals", schema, folders=())
+        self.table = self.single_folder_table("day_totals", ", ".join(["date date", *counts]))
         self._partials = BatchLog(spark, f"{folder}/partials", _ON_TIME_DAILY.partials_schema)
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
@@ -115,5 +117,16 @@ class DayClose(StreamJob):
 
     def _total(self, shares: DataFrame, number: int) -> None:
         self._partials.write(_ON_TIME_DAILY.merge(shares), number)
-        days = _ON_TIME_DAILY.merge(self._partials.history(just(number))).groupBy("date")
-        self.table.upsert(days.agg(*sums(_ON_TIME_DAILY.metric_names)), ["date"])
+        partials = self._partials.history(just(number))
+        merged = _ON_TIME_DAILY.merge(partials) if number else partials
+        self.table.upsert(merged.groupBy("date").agg(*sums(_ON_TIME_DAILY.metric_names)), ["date"])
+
+
+def _new_in(partials: DataFrame, batch: int) -> DataFrame:
+    """The star partials that no earlier batch had, without their date and user."""
+    return (
+        partials.groupBy(*_DAILY_STARS.keys, COUNTERPART, "num_stars")
+        .agg(F.min("batch").alias("first_batch"))
+        .where(F.col("first_batch") == batch)
+        .select(*_DAILY_STARS.entity, "num_stars")
+    )

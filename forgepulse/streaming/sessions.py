@@ -16,7 +16,7 @@ from forgepulse.functions.aggregates import sums
 from forgepulse.functions.dates import time_slot, utc_date
 from forgepulse.operators.cleaning import timed_events
 from forgepulse.operators.joins import narrow_to
-from forgepulse.sources.batch_log import BatchLog, just
+from forgepulse.sources.batch_log import BatchLog
 from forgepulse.sources.scratch import ScratchTable
 from forgepulse.sources.stored_table import DELETED, StoredTable
 from forgepulse.streaming.job import StreamJob, for_each_batch
@@ -54,25 +54,27 @@ class UserSessions(StreamJob):
 
     def _apply(self, timed: DataFrame, number: int) -> None:
         self._visits.write(_visits(timed), number)
-        arrived = self._visits.history(just(number)).where(F.col("batch") == number)
+        arrived = self._visits.read([number])
         if number == 0:
             self.table.overwrite(_sessions(arrived, _slots(arrived)))
-        else:
-            self._revise(arrived.select("user_id", F.col("first_seen").alias("since")))
+        elif not arrived.isEmpty():
+            self._revise(arrived.select("user_id", F.col("first_seen").alias("since")), number)
 
-    def _revise(self, arrivals: DataFrame) -> None:
+    def _revise(self, arrivals: DataFrame, number: int) -> None:
         self.table.recover()
         gap_earlier = F.timestamp_seconds(F.unix_seconds("since") - GAP_SECONDS)
         reach = _earliest(arrivals).withColumn("since", gap_earlier)
+        first_reached = _first_date(reach)
         reachable = (
-            _read_since(self.table, reach)
+            self.table.read_dates(day for day in self.table.dates() if day >= first_reached)
             .join(reach, "user_id")
             .where(F.col("session_end") >= F.col("since"))
         )
         with ScratchTable(reachable.drop("since"), "reopened-sessions") as reopened:
             starts = reopened.select("user_id", F.col("session_start").alias("since"))
             resume = _earliest(arrivals.unionByName(starts))
-            visits = narrow_to(_read_since(self._visits.table, resume), resume, ["user_id"])
+            recent = self._visits.look_back(F.col("date") >= _first_date(resume), number + 1)
+            visits = narrow_to(recent, resume, ["user_id"])
             slots = _slots(visits).join(resume, "user_id").where("first_seen >= since")
             changes = _difference(reopened, _sessions(visits, slots))
             self.table.upsert(changes, ["user_id", "session_start"])
@@ -118,10 +120,8 @@ def _earliest(moments: DataFrame) -> DataFrame:
     return moments.groupBy("user_id").agg(F.min("since").alias("since"))
 
 
-def _read_since(table: StoredTable, moments: DataFrame) -> DataFrame:
-    """The table's rows from the date of the earliest `since` on."""
-    (first,) = moments.agg(utc_date(F.min("since")).cast("string")).first()
-    return table.read_dates(day for day in table.dates() if first and day >= first)
+def _first_date(moments: DataFrame) -> str:
+    return moments.agg(utc_date(F.min("since")).cast("string")).first()[0]
 
 
 def _difference(old: DataFrame, new: DataFrame) -> DataFrame:

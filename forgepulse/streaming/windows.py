@@ -21,6 +21,9 @@ BURST_STEP_SECONDS = SECONDS_PER_HOUR // 4
 class HourlyTrend(StreamJob):
     """Keep site-wide counts of events, stars, forks, issues and pull requests per UTC hour."""
 
+    # The state is one row per hour, far too little for as many stores as a cluster has partitions.
+    settings = {"spark.sql.shuffle.partitions": "2"}
+
     KINDS = {
         "star_events": STAR,
         "fork_events": FORK,
@@ -32,7 +35,7 @@ class HourlyTrend(StreamJob):
         super().__init__(spark, folder)
         counts = (f"{name} bigint" for name in ["event_count", *self.KINDS])
         schema = ", ".join(["hour_start timestamp_ltz", *counts])
-        self.table = StoredTable(spark, f"{folder}/hourly_trend", schema, folders=())
+        self.table = self.single_folder_table("hourly_trend", schema)
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
         counts = (F.count_if(kind.matches()).alias(name) for name, kind in self.KINDS.items())

@@ -14,17 +14,23 @@ from forgepulse.session import JOB_SETTINGS, temporary_settings
 from tests.awkward import awkward_tables
 from tests.support import write_dataset
 
+# The tests spend their time planning and compiling, not on rows.
+MANY_TINY_QUERIES = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A local session in a zone with daylight saving, since no result may depend on the zone."""
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.executorEnv.PYTHONPATH", str(Path(__file__).parents[1]))
         .config("spark.driver.memory", "4g")
-        .config(map=JOB_SETTINGS)
+        .config(map=JOB_SETTINGS | MANY_TINY_QUERIES)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from forgepulse.catalog import QUERIES, configured
 from forgepulse.cli import main
 from tests.support import event, rows, write_raw_files
 
@@ -65,12 +66,26 @@ def test_a_loaded_raw_folder_can_be_queried(tmp_path, capsys):
         assert text in capsys.readouterr().out
 
 
-def test_an_impossible_month_is_refused_before_any_work(capsys):
+@pytest.mark.parametrize(
+    "command, complaint",
+    [
+        ("fetch --base-url https://archive.example --month 2024-13", "'2024-13' is not a month"),
+        ("query daily_trend --set n=5", "no argument 'n'; it has ['period']"),
+        ("query daily_trend --set period=2024-01-05", "Invalid isoformat"),
+    ],
+)
+def test_bad_arguments_are_refused_before_any_work(capsys, command, complaint):
     with pytest.raises(SystemExit):
-        main(["fetch", "--base-url", "https://archive.example", "--month", "2024-13"])
-    assert "'2024-13' is not a month" in capsys.readouterr().err
+        main(command.split())
+    assert complaint in capsys.readouterr().err
+
+
+def test_every_optional_argument_of_a_query_can_be_given_as_text():
+    assert all(configured(name) for name in QUERIES)
 
 
-def test_a_query_can_be_saved(spark, small, tmp_path):
-    assert main(["query", "daily_trend", "--data-dir", small, "--save", f"{tmp_path}/trend"]) == 0
-    assert spark.read.parquet(f"{tmp_path}/trend").count() == 16
+@pytest.mark.parametrize("chosen, days", [([], 16), (["--set=period=2024-01-01..2024-01-03"], 3)])
+def test_a_query_can_be_saved(spark, small, tmp_path, chosen, days):
+    command = ["query", "daily_trend", "--data-dir", small, "--save", f"{tmp_path}/trend", *chosen]
+    assert main(command) == 0
+    assert spark.read.parquet(f"{tmp_path}/trend").count() == days

@@ -6,9 +6,11 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, permutations, product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from forgepulse.graph import co_stars, components, queries, similarity
+from forgepulse.graph import co_stars, components, masks, queries, similarity
 from forgepulse.graph.communities import communities
 from forgepulse.graph.core import dense_core
 from forgepulse.graph.influence import influence
@@ -44,6 +46,8 @@ def test_co_stars_are_exact_whoever_is_heavy(
     spark, monkeypatch, heavy_stars, mask_bits, min_shared
 ):
     monkeypatch.setattr(co_stars, "MASK_BITS", mask_bits)
+    for name, few in {"MASKS_PER_TASK": 7, "REPOS_PER_TASK": 40, "FIRST_LOOK": 1}.items():
+        monkeypatch.setattr(masks, name, few)
     links = with_heavy_users(seed=heavy_stars)
     users, others = stargazers(links), defaultdict(list)
     for a, b in permutations(users, 2):
@@ -64,6 +68,19 @@ def test_two_users_who_star_everything_cause_no_quadratic_work(spark):
     assert rows(found.count()) == [(0, 2, 99_999), (1, 2, 99_999), (2, 2, 2)]
 
 
+def test_twenty_users_who_each_star_a_quarter_cause_no_quadratic_work(spark):
+    starred = np.random.default_rng(1).random((40_000, 20)) < 0.25
+    repos, users = np.nonzero(starred)
+    links = spark.createDataFrame(pa.table({"user_id": users, "repo_id": repos}))
+    found = set(rows(co_stars.co_starred(Network(links))))
+    assert len(found) == 5 * (starred.sum(axis=1) >= 2).sum()
+    for repo in np.flatnonzero(starred.sum(axis=1) >= 2)[::400]:
+        shared = starred[:, starred[repo]].sum(axis=1)
+        shared[repo] = 0
+        best = enumerate(np.argsort(-shared, kind="stable")[:5], start=1)
+        assert {(repo, place, other, shared[other]) for place, other in best} <= found
+
+
 @pytest.mark.usefixtures("hot_keys_everywhere")
 @pytest.mark.parametrize("threshold, min_stargazers", [(0.5, 5), (0.3, 2), (0.7, 3)])
 def test_every_similar_pair_is_found(spark, monkeypatch, threshold, min_stargazers):

@@ -69,8 +69,9 @@ def test_a_top_list_is_numbered_in_order_across_tasks(spark):
     assert rows(top_n(scored, "stars", ["id"], 3)) == [(1, 399, 399), (2, 799, 399), (3, 398, 398)]
 
 
-def test_places_number_all_rows_by_falling_count(spark):
-    counted = spark.range(2_000).withColumn("stars", F.col("id") % 3)
+@pytest.mark.parametrize("count", ["id % 3", "9000 DIV (id + 50)"])
+def test_places_number_all_rows_by_falling_count(spark, count):
+    counted = spark.range(2_000).withColumn("stars", F.expr(count))
     placed = rows(places(counted, "stars", "id").select("place", "stars"))
     assert [place for place, _ in placed] == list(range(2_000))
-    assert [stars for _, stars in placed] == sorted((i % 3 for i in range(2_000)), reverse=True)
+    assert [(stars,) for _, stars in placed] == rows(counted.select("stars"))[::-1]

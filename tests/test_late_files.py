@@ -98,7 +98,7 @@ def test_an_update_that_stopped_counts_nothing_twice(spark, tmp_path, update, st
     job, stopping = (LateFileUpdate(spark, str(tmp_path), REPO_DAILY) for _ in range(2))
     stopping.deliveries._mark = mark
     if stop == "writing":
-        stopping.stored.table.overwrite_folders = Mock(side_effect=InterruptedError)
+        stopping.stored.table.overwrite_dates = Mock(side_effect=InterruptedError)
 
     update(job, raw_frame(spark, FIRST))
     with pytest.raises(InterruptedError):

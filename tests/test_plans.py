@@ -44,8 +44,10 @@ def test_a_point_lookup_is_pushed_to_the_scan(plan):
     assert "EqualTo(repo.id,70001)" in plan("rollup_point_lookup")
 
 
-def test_a_date_range_skips_the_folders_of_other_dates(plan):
-    assert re.search(r"PartitionFilters: \[[^\]]*>= 2024-01-05", plan("repo_daily_in_range"))
+def test_a_date_range_skips_the_folders_of_other_dates(spark, small):
+    files = QUERIES["repo_daily_in_range"](spark, small).inputFiles()
+    folders = {path.split("/")[-2] for path in files}
+    assert folders == {f"date=2024-01-{day:02}" for day in range(5, 21)}
 
 
 @pytest.mark.parametrize("name", ["top_repos_by_stars", "top_users_by_activity", "trending_repos"])

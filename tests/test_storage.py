@@ -80,7 +80,7 @@ def test_an_upsert_that_lost_a_date_midway_is_finished_by_the_next(spark, table,
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(table, "overwrite_folders", lose_the_date_and_stop)
+        patch.setattr(table, "overwrite_dates", lose_the_date_and_stop)
         table.upsert(spark.createDataFrame([(D1, 5, 2)], KEYED), ["date", "key"])
     restarted = StoredTable(spark, table.path, KEYED)
     restarted.upsert(spark.createDataFrame([(D2, 5, 3)], KEYED), ["date", "key"])
@@ -90,14 +90,14 @@ def test_an_upsert_that_lost_a_date_midway_is_finished_by_the_next(spark, table,
 def test_a_batch_written_again_replaces_itself_and_history_stops_at_its_dates(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path / "log"), KEYED)
     log.write(spark.createDataFrame([(D1, 5, 0), (D1, 6, 0), (D2, 5, 0)], KEYED), 0)
-    for value in (1, 2):
-        log.write(spark.createDataFrame([(D1, 5, value)], KEYED), 1)
-    log.write(spark.createDataFrame([(D1, 5, 3), (D3, 5, 3)], KEYED), 10)
-    assert log.dates(just(1)) == [str(D1)]
-    assert log.dates(range(1, 11)) == [str(D1), str(D3)]
-    assert rows(log.history(just(1))) == [(D1, 5, 0, 0), (D1, 5, 2, 1), (D1, 6, 0, 0)]
-    assert rows(log.history(just(1), "key")) == [(D1, 5, 0, 0), (D1, 5, 2, 1)]
-    assert all(f"date={D1}" in path for path in log.history(just(1)).inputFiles())
+    log.write(spark.createDataFrame([(D3, 5, 1)], KEYED), 1)
+    log.write(spark.createDataFrame([(D3, 5, -1)], KEYED), 2)
+    log.write(spark.createDataFrame([(D1, 5, 2)], KEYED), 2)
+    log.write(spark.createDataFrame([(D1, 5, 3)], KEYED), 3)
+    history = log.history(just(2))
+    assert rows(history) == [(D1, 5, 0, 0), (D1, 5, 2, 2), (D1, 6, 0, 0)]
+    assert {path.split("/")[-2] for path in history.inputFiles()} == {"batch=0", "batch=2"}
+    assert rows(log.history(just(2), "key")) == [(D1, 5, 0, 0), (D1, 5, 2, 2)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_discarded(spark):

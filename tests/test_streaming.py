@@ -15,7 +15,6 @@ from pyspark.errors import StreamingQueryException
 from forgepulse.cli import STREAMS
 from forgepulse.sources.raw_folder import RawFolder
 from forgepulse.streaming.events import IngestEvents
-from forgepulse.streaming.job import STATE_SETTINGS
 from forgepulse.streaming.rollups import DayClose, LiveStarRanking
 from forgepulse.streaming.sessions import UserSessions
 from forgepulse.streaming.windows import StarBursts
@@ -132,13 +131,14 @@ def test_events_past_the_grace_day_go_to_the_side_table(spark, deliver, tmp_path
     assert rows(job.late_events().select("file_name", "user_id")) == [(names[1], 1)]
 
 
-def test_a_failure_stops_the_whole_job_and_leaves_the_session_as_it_was(spark, deliver, tmp_path):
+@pytest.mark.parametrize("name", ["day-close", "top-repos", "hourly-trend"])
+def test_a_failure_stops_the_job_and_leaves_the_session_as_it_was(spark, deliver, tmp_path, name):
     def fail(*_):
         raise InterruptedError
 
-    job = DayClose(spark, str(tmp_path / "job"))
-    job.table.upsert = fail
+    job, settings = STREAMS[name](spark, str(tmp_path / "job")), spark.conf.getAll
+    job.table.overwrite = fail
     with pytest.raises(StreamingQueryException):
         job.run(deliver([event("star", 1, 10)]), interval="1 second")
     assert not spark.streams.active
-    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
+    assert spark.conf.getAll == settings
