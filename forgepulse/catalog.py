@@ -45,4 +45,8 @@ def configured(name: str, assignments: Iterable[str] = ()) -> Query:
         if argument not in parsers:
             raise ValueError(f"{name} has no argument {argument!r}; it has {list(parsers)}")
         chosen[argument] = parsers[argument](text)
+    if "month" in chosen:
+        Period.month(chosen["month"])
+    if chosen.get("n", 0) < 0:
+        raise ValueError("n must not be negative")
     return partial(QUERIES[name], **chosen)

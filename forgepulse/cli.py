@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from forgepulse.catalog import QUERIES, configured
@@ -41,6 +42,8 @@ STREAMS = {
     "sessions": UserSessions,
 }
 
+_PATH_MISTAKES = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -53,6 +56,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     except RollupUnavailable as error:
         print(error, file=sys.stderr)
         return 1
+    except AnalysisException as error:
+        if error.getCondition() not in _PATH_MISTAKES:
+            raise
+        print(error, file=sys.stderr)
+        return 1
     return 0
 
 

@@ -8,7 +8,7 @@ from forgepulse.dashboard import display, panels, requests
 from forgepulse.dashboard.panels import DEFAULT_TOP_N
 from forgepulse.dashboard.report import Report
 from forgepulse.jobs.publish import publish
-from forgepulse.periods import DEFAULT_PERIOD, Period
+from forgepulse.periods import DEFAULT_PERIOD, Period, dates_in
 from forgepulse.plans.rollups import REPO_DAILY, USER_DAILY, compute_each
 from forgepulse.sources.dataset import read_clean_events, read_table
 from forgepulse.sources.formats import PARQUET
@@ -90,8 +90,7 @@ def top_repos_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star ranking for every stored filter setting, each with its own range and length."""
     events, stars = read_clean_events(spark, data_dir), REPO_DAILY.only("num_stars")
     settings = read_table(spark, data_dir, "dashboard_requests")
-    bounds = panels.first_and_last_date(events)
-    return requests.ranking_per_request(stars.compute(events), stars, settings, *bounds)
+    return requests.ranking_per_request(stars.compute(events), stars, settings, dates_in(events))
 
 
 def kpi_totals_display(

@@ -45,25 +45,27 @@ def totals_per_request(repo_daily: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def ranking_per_request(
-    daily: DataFrame, rollup: Rollup, requests: DataFrame, first: Column, last: Column
+    daily: DataFrame, rollup: Rollup, requests: DataFrame, dates: list[str]
 ) -> DataFrame:
     """Each request's first `top_n` entities by the sum of the rollup's metrics in its range.
 
-    Ranges are cut to the rollup's `first` and `last` date, and requests that then agree share one
-    ranking, so the work is limited by the calendar however many requests there are.
+    Ranges are cut down to the rollup's `dates`, and requests that then agree share one ranking.
+    So the work is limited however many requests there are, and however far out a stray date lies.
     """
+    calendar = F.lit(dates).cast("array<date>")
+    days = F.filter(calendar, lambda day: day.between(*map(F.col, _RANGE)))
     wanted = (
-        requests.withColumns(_range_or(first, last))
+        requests.withColumns(_range_or(F.array_min(calendar), F.array_max(calendar)))
         .select(
             "request_id",
-            F.greatest("range_start", first).alias("range_start"),
-            F.least("range_end", last).alias("range_end"),
+            F.array_min(days).alias("range_start"),
+            F.array_max(days).alias("range_end"),
             F.coalesce("top_n", F.lit(panels.DEFAULT_TOP_N)).alias("top_n"),
         )
-        .where(first.isNotNull() & (F.col("range_start") <= F.col("range_end")))
+        .where(F.col("range_start").isNotNull())
     )
     ranges = wanted.groupBy(*_RANGE).agg(F.max("top_n").alias("top_n"))
-    range_days = ranges.select("*", F.explode(F.sequence(*_RANGE)).alias("date"))
+    range_days = ranges.select("*", F.explode(days).alias("date"))
     longest, day_count = range_days.agg(F.zeroifnull(F.max("top_n")), F.count("*")).first()
 
     # With an entity's days in one task, its sums for all ranges need no further shuffle.

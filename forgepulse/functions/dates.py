@@ -5,8 +5,6 @@ Nothing here depends on the session's time zone, or fails on bad text.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,8 +38,3 @@ def time_slot(moment: Column, seconds: int) -> Column:
 def utc_date(moment: Column) -> Column:
     """The UTC day that holds the moment."""
     return F.date_from_unix_date(time_slot(moment, SECONDS_PER_DAY).cast("int"))
-
-
-def on_dates(days: Iterable[str]) -> Column:
-    """True for rows whose `date` is one of the days, given as `yyyy-MM-dd`."""
-    return F.col("date").isin([F.expr(f"DATE '{day}'") for day in days])

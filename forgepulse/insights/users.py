@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.aggregates import bit
@@ -12,6 +12,12 @@ from forgepulse.functions.event_kinds import ISSUE_OPENED, PR_OPENED, has_bot_lo
 from forgepulse.periods import Period
 
 WEEK = 7
+GRAINS = {
+    "action": ("date", "event_type", "action"),
+    "type": ("date", "event_type"),
+    "day": ("date",),
+    "all": (),
+}
 
 
 def rolling_activity(events: DataFrame, month: str) -> DataFrame:
@@ -100,17 +106,22 @@ def bot_share(events: DataFrame) -> DataFrame:
 
 
 def event_mix(events: DataFrame) -> DataFrame:
-    """Events and exact distinct users per day, type and action, with subtotals at each `grain`."""
-    levels = ["date", "event_type", "action"]
-    grains = F.lit(["action", "type", "day", "all"])
+    """Events and exact distinct users per day, type and action, with subtotals at each `grain`.
+
+    Each user's few rows are brought together first, so that the rows copied for the coarser
+    grains can be made distinct where they are, without being shuffled.
+    """
+    levels = GRAINS["action"]
+
+    def group_at(grain: str) -> Column:
+        keys = (F.when(F.lit(name in GRAINS[grain]), F.col(name)).alias(name) for name in levels)
+        return F.struct(F.lit(grain).alias("grain"), *keys)
+
     return (
         events.groupBy(*levels, "user_id")
         .count()
-        .rollup(*levels)
-        .agg(
-            F.get(grains, F.bit_count(F.grouping_id())).alias("grain"),
-            F.sum("count").alias("event_count"),
-            F.count_distinct("user_id").alias("user_count"),
-        )
-        .select("grain", *levels, "event_count", "user_count")
+        .repartition("user_id")
+        .select(F.inline(F.array(*map(group_at, GRAINS))), "user_id", "count")
+        .groupBy("grain", *levels)
+        .agg(F.sum("count").alias("event_count"), F.count_distinct("user_id").alias("user_count"))
     )

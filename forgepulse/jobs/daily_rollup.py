@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from forgepulse.jobs.publish import publish
 from forgepulse.operators.cleaning import clean_events
-from forgepulse.plans.rollups import compute_together
+from forgepulse.plans.rollups import computed_together
 from forgepulse.session import session_scope
 from forgepulse.sources.formats import ALL_FORMATS, OutputFormat
 from forgepulse.sources.raw_folder import RawFolder
@@ -50,5 +50,6 @@ def run_daily_rollup(
         if not folder.has_input():
             return RunReport(input_files=0)
         log.info("rolling up %d files from %s", len(folder.input_files), raw_dir)
-        written = publish(compute_together(clean_events(folder.events())), output_root, formats)
+        with computed_together(clean_events(folder.events())) as tables:
+            written = publish(tables, output_root, formats)
         return RunReport(len(folder.input_files), tuple(form.name for form in written))

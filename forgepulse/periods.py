@@ -1,12 +1,13 @@
-"""Ranges of calendar days."""
+"""Ranges and lists of calendar days."""
 
 from __future__ import annotations
 
 import calendar
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MONTH = "2024-01"
@@ -64,3 +65,14 @@ class Period:
 
 DEFAULT_PERIOD = Period(date(2024, 1, 5), date(2024, 1, 20))
 DEFAULT_WEEK = Period.week_from(date(2024, 1, 25))
+
+
+def dates_in(rows: DataFrame) -> list[str]:
+    """The distinct dates of `rows` in order, as `yyyy-MM-dd`: a list bounded by the calendar."""
+    distinct = rows.select("date").distinct()
+    return sorted(day for (day,) in distinct.select(F.col("date").cast("string")).collect())
+
+
+def on_dates(days: Iterable[str]) -> Column:
+    """True for rows whose `date` is one of the days, given as `yyyy-MM-dd`."""
+    return F.col("date").isin([F.expr(f"DATE '{day}'") for day in days])

@@ -9,7 +9,8 @@ distinct and spreads a busy repository over its users. The second only adds. Unl
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -25,7 +26,7 @@ from forgepulse.functions.event_kinds import (
     STAR,
     EventKind,
 )
-from forgepulse.sources.scratch import materialize
+from forgepulse.sources.scratch import ScratchTable
 
 COUNTERPART = "counterpart_id"
 
@@ -187,10 +188,11 @@ def compute_each(events: DataFrame, rollups: Sequence[Rollup] = ROLLUPS) -> dict
     return {rollup: rollup.compute(events) for rollup in rollups}
 
 
-def compute_together(
+@contextmanager
+def computed_together(
     events: DataFrame, rollups: Sequence[Rollup] = ROLLUPS
-) -> dict[Rollup, DataFrame]:
-    """Compute several rollups now, in one pass over input that is costly to read.
+) -> Iterator[dict[Rollup, DataFrame]]:
+    """Compute several rollups in one pass over costly input, and keep them for the block.
 
     Each event is tagged once per rollup and all go through the same two shuffles. Only the
     finished rollups are stored, never the events, and no lost executor sends a later reader back
@@ -199,17 +201,17 @@ def compute_together(
     metrics = list(dict.fromkeys(metric for rollup in rollups for metric in rollup.metrics))
     keys = ["tag", "date", "entity_id", "entity_name"]
     shares = F.array(*(rollup._tagged_share(tag, metrics) for tag, rollup in enumerate(rollups)))
-    together = materialize(
+    both_steps = (
         events.select("date", F.inline(shares))
         .groupBy(*keys, COUNTERPART)
         .agg(*(metric.merged() for metric in metrics))
         .groupBy(*keys)
-        .agg(*sums(metric.name for metric in metrics)),
-        "rollups",
+        .agg(*sums(metric.name for metric in metrics))
     )
-    return {
-        rollup: together.where(F.col("tag") == tag)
-        .select(*keys[1:], *rollup.metric_names)
-        .toDF(*rollup.keys, *rollup.metric_names)
-        for tag, rollup in enumerate(rollups)
-    }
+    with ScratchTable(both_steps, "rollups") as together:
+        yield {
+            rollup: together.where(F.col("tag") == tag)
+            .select(*keys[1:], *rollup.metric_names)
+            .toDF(*rollup.keys, *rollup.metric_names)
+            for tag, rollup in enumerate(rollups)
+        }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -84,6 +85,8 @@ def _running_session() -> SparkSession | None:
 
 
 def _new_session() -> SparkSession:
+    # Has no effect under spark-submit. On one machine, Spark's default of 1g is too little.
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", "4g")
     builder = SparkSession.builder.appName(APP_NAME).config(map=JOB_SETTINGS)
     try:
         from delta import configure_spark_with_delta_pip

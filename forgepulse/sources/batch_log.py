@@ -7,9 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.functions.dates import on_dates
 from forgepulse.operators.joins import narrow_to
-from forgepulse.sources.stored_table import dates_in, read_folders, read_or_empty
+from forgepulse.periods import dates_in, on_dates
+from forgepulse.sources.stored_table import read_folders, read_or_empty
 
 
 def just(number: int) -> range:

@@ -9,6 +9,9 @@ from forgepulse.operators.cleaning import clean_events, timed_events
 from forgepulse.sources.raw_folder import RawFolder
 from forgepulse.sources.schemas import TABLES
 
+# A stream takes at most this much in one batch, which limits the work that a stop can cost.
+BATCH_BYTES = 1 << 40
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the dataset, with its declared schema."""
@@ -18,7 +21,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_tables(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     """The files of one or more tables with the same schema, as one stream."""
     pattern = "{" + ",".join(names) + "}.parquet"
-    return spark.readStream.schema(TABLES[names[0]]).parquet(f"{data_dir}/{pattern}")
+    reader = spark.readStream.schema(TABLES[names[0]]).option("maxBytesPerTrigger", BATCH_BYTES)
+    return reader.parquet(f"{data_dir}/{pattern}")
 
 
 def read_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,7 @@ class OwnFolder(Location):
     def remove(self) -> None:
         """Remove the folder and what was written into it."""
         self._store.delete(self._path, True)
+        self._store.cancelDeleteOnExit(self._path)
 
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends."""

@@ -63,8 +63,18 @@ class RawFolder:
         return self.spark.createDataFrame(sizes, TABLES["landed_files"])
 
     def lines(self) -> DataFrame:
-        """One row per line of the input files: `file_name`, `line`."""
-        return self._balanced(self.spark.read.options(**self._options).text(self._location.path))
+        """One row per line of the input files: `file_name`, `line`.
+
+        A gzip file can only be unpacked by one task, but parsing costs several times as much. The
+        lines of a file above one core's fair share are therefore dealt out to many tasks.
+        """
+        text = self.spark.read.options(**self._options).text(self._location.path)
+        limit, tasks = self._spread()
+        if not tasks:
+            return self._top_level(text)
+        oversized = F.col("_metadata.file_size") > limit
+        spread = self._top_level(text.where(oversized)).repartition(tasks)
+        return self._top_level(text.where(~oversized)).unionByName(spread)
 
     def events(self) -> DataFrame:
         """One raw event per line that isn't blank; all null but `file_name` if unreadable."""
@@ -75,23 +85,18 @@ class RawFolder:
         reader = self.spark.readStream.options(**self._options, maxFileAge="36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return _raw_events(self._balanced(reader.text(self._location.path)))
+        lines = self._top_level(reader.text(self._location.path))
+        # A checkpoint fixes the number of scans, so either all lines are dealt out or none.
+        _, tasks = self._spread()
+        return _raw_events(lines.repartition(tasks) if tasks else lines)
 
-    def _balanced(self, text: DataFrame) -> DataFrame:
-        """The lines, with those of any file above one core's fair share dealt out to many tasks.
-
-        A gzip file can only be unpacked by one task, but parsing costs several times as much.
-        """
+    def _spread(self) -> tuple[int, int]:
+        """The size above which a file is oversized, and how many tasks such files call for."""
         sizes = self.input_files.values()
         cores = self.spark.sparkContext.defaultParallelism
         limit = min(max(sum(sizes) // cores, SPREAD_NEVER_BYTES), SPREAD_ALWAYS_BYTES)
         oversized_bytes = sum(size for size in sizes if size > limit)
-        if not oversized_bytes:
-            return self._top_level(text)
-        oversized = F.col("_metadata.file_size") > limit
-        tasks = max(cores, 4 * oversized_bytes // limit)
-        spread = self._top_level(text.where(oversized)).repartition(tasks)
-        return self._top_level(text.where(~oversized)).unionByName(spread)
+        return limit, max(cores, 4 * oversized_bytes // limit) if oversized_bytes else 0
 
     def _top_level(self, text: DataFrame) -> DataFrame:
         name = F.col("_metadata.file_name")

@@ -6,8 +6,10 @@ size. They are removed when the application ends.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,9 +64,9 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    local = OwnFolder(spark, f"file:{tempfile.gettempdir()}", "forgepulse")
-    local.remove_at_exit()
-    context.setCheckpointDir(local.path)
+    local = tempfile.TemporaryDirectory(prefix="forgepulse-", ignore_cleanup_errors=True)
+    atexit.register(local.cleanup)
+    context.setCheckpointDir(Path(local.name).as_uri())
     return context.getCheckpointDir()
 
 

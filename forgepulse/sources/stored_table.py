@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forgepulse.operators.joins import null_safe_join
+from forgepulse.periods import dates_in
 from forgepulse.sources.filesystem import Location, OwnFolder
 from forgepulse.sources.scratch import ScratchTable
 
@@ -36,12 +37,6 @@ def read_folders(spark: SparkSession, path: str, schema: str, folders: Sequence[
     return reader.parquet(*(f"{path}/{folder}" for folder in folders)).select(*fields.names)
 
 
-def dates_in(rows: DataFrame) -> list[str]:
-    """The distinct dates of `rows`, a list bounded by the calendar."""
-    distinct = rows.select("date").distinct()
-    return [day for (day,) in distinct.select(F.col("date").cast("string")).collect()]
-
-
 class StoredTable:
     """A Parquet table with one folder per `date`, or a single folder if not `by_date`.
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from forgepulse.functions.dates import on_dates
 from forgepulse.operators.cleaning import CLEAN_SCHEMA, clean_events, drop_repeats
 from forgepulse.operators.joins import narrow_to, null_safe_join
+from forgepulse.periods import dates_in, on_dates
 from forgepulse.sources.batch_log import BatchLog
 from forgepulse.sources.scratch import ScratchTable
-from forgepulse.sources.stored_table import dates_in, read_or_empty
+from forgepulse.sources.stored_table import read_or_empty
 from forgepulse.streaming.job import StreamJob, append_to, for_each_batch
 
 

@@ -34,6 +34,10 @@ ODD_TIMES = [
     "2024-01-05T24:00:00Z",
     "2024-01-05T10:00:00",
     "2024-01-05 10:00:00Z",
+    "0001-01-01T12:00:00Z",
+    "1582-10-10T12:00:00Z",
+    "1969-12-31T23:59:59Z",
+    "9999-12-31T12:00:00Z",
 ]
 ODD_FILES = [
     "2024-01-05-03.json.gz",

@@ -70,6 +70,8 @@ def test_a_loaded_raw_folder_can_be_queried(tmp_path, capsys):
     "command, complaint",
     [
         ("fetch --base-url https://archive.example --month 2024-13", "'2024-13' is not a month"),
+        ("query missing_hours --set month=2024-13", "'2024-13' is not a month"),
+        ("query trending_repos --set n=-1", "must not be negative"),
         ("query daily_trend --set n=5", "no argument 'n'; it has ['period']"),
         ("query daily_trend --set period=2024-01-05", "Invalid isoformat"),
     ],
@@ -80,6 +82,11 @@ def test_bad_arguments_are_refused_before_any_work(capsys, command, complaint):
     assert complaint in capsys.readouterr().err
 
 
+def test_a_missing_folder_is_reported_without_a_traceback(tmp_path, capsys):
+    assert main(["query", "daily_trend", "--data-dir", f"{tmp_path}/nowhere"]) == 1
+    assert "Path does not exist" in capsys.readouterr().err
+
+
 def test_every_optional_argument_of_a_query_can_be_given_as_text():
     assert all(configured(name) for name in QUERIES)
 

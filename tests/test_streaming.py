@@ -13,6 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from forgepulse.cli import STREAMS
+from forgepulse.sources import raw_folder
 from forgepulse.sources.raw_folder import RawFolder
 from forgepulse.streaming.events import IngestEvents
 from forgepulse.streaming.rollups import DayClose, LiveStarRanking
@@ -104,6 +105,20 @@ def test_ingest_takes_each_input_file_once(spark, tmp_path):
     ]
 
 
+def test_ingest_resumes_although_its_files_no_longer_count_as_oversized(
+    spark, tmp_path, monkeypatch
+):
+    def ingest(name: str, spread_above_bytes: int) -> list[tuple]:
+        monkeypatch.setattr(raw_folder, "SPREAD_ALWAYS_BYTES", spread_above_bytes)
+        path = write_raw_files(tmp_path / "raw", {name: [event("star", n, 1) for n in range(50)]})
+        job = IngestEvents(spark, str(tmp_path / "job"))
+        stored = job.catch_up(RawFolder(spark, path).event_stream())
+        return rows(stored.groupBy("file_name").count())
+
+    assert ingest("a.json.gz", 10) == [("a.json.gz", 50)]
+    assert ingest("b.json.gz", 10**6) == [("a.json.gz", 50), ("b.json.gz", 50)]
+
+
 def test_a_late_event_joins_two_sessions_across_midnight(spark, deliver, tmp_path):
     job = UserSessions(spark, str(tmp_path / "job"))
     start, end = datetime(2024, 1, 5, 23, 20), datetime(2024, 1, 6, 0, 20)
