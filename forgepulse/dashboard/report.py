@@ -58,12 +58,12 @@ class Report:
 
     def render(self) -> str:
         """The tables as text. None has more rows than a ranking has places or the range days."""
-
-        def as_text(titled: tuple[str, DataFrame]) -> str:
-            title, table = titled[0], titled[1].toPandas()
-            return f"{title}\n{'(no rows)' if table.empty else table.to_string(index=False)}"
-
-        return "\n\n".join(concurrently(self.repos.sparkSession, as_text, self.tables().items()))
+        tables = self.tables()
+        fetched = concurrently(self.repos.sparkSession, lambda t: t.toPandas(), tables.values())
+        return "\n\n".join(
+            f"{title}\n{'(no rows)' if table.empty else table.to_string(index=False)}"
+            for title, table in zip(tables, fetched)
+        )
 
     def _summary(self) -> DataFrame:
         amounts = panels.totals(self.repos).unpivot([], list(SUMMARY_CAPTIONS), "metric", "amount")

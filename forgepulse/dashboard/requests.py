@@ -14,6 +14,7 @@ from forgepulse.functions.aggregates import sums
 from forgepulse.operators.joins import lookup_join
 from forgepulse.operators.ranking import top_n_per_group
 from forgepulse.plans.rollups import Rollup
+from forgepulse.session import full_width
 
 _RANGE = ["range_start", "range_end"]
 
@@ -69,7 +70,8 @@ def ranking_per_request(
     longest, day_count = range_days.agg(F.zeroifnull(F.max("top_n")), F.count("*")).first()
 
     # With an entity's days in one task, its sums for all ranges need no further shuffle.
-    contenders = _contenders(daily, rollup, longest).repartition(*rollup.entity)
+    tasks = full_width(daily.sparkSession)
+    contenders = _contenders(daily, rollup, longest).repartition(tasks, *rollup.entity)
     summed = (
         lookup_join(contenders, range_days.drop("top_n"), "date", day_count)
         .groupBy(*_RANGE, *rollup.entity)

@@ -34,7 +34,7 @@ def _peel(network: Network, min_links: int) -> Network:
     links, side = network.links, USER
     for _ in range(PEELS_PER_SAVE - 1):
         links, side = network.attach(strong(links, side), side), OTHER_SIDE[side]
-    return Network(network.attach(strong(links, side), side, to=links))
+    return network.part(network.attach(strong(links, side), side, to=links))
 
 
 def _degrees(network: Network, name: str) -> DataFrame:

@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from forgepulse.graph.network import OTHER, REPO, SHARED
@@ -46,17 +46,21 @@ def best_matches(masks: DataFrame, n: int) -> DataFrame:
         return pa.table(list(np.array(found, np.int64).reshape(-1, 3).T), ["mask", OTHER, SHARED])
 
     winners = (
-        _dealt(sought, ("mask_part", mask_parts), ("repo_part", repo_parts))
-        .cogroup(_dealt(offered, ("repo_part", repo_parts), ("mask_part", mask_parts)))
+        _by_task(sought, _one_of(mask_parts, "mask"), _each_of(repo_parts))
+        .cogroup(_by_task(offered, _each_of(mask_parts), _one_of(repo_parts, REPO)))
         .applyInArrow(search, f"mask bigint, {OTHER} bigint, {SHARED} bigint")
     )
     return top_n_per_group(winners, ["mask"], [F.desc(SHARED), OTHER], n).drop("rank_no")
 
 
-def _dealt(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> GroupedData:
-    """Each row in one of its `own` side's parts, copied for every part of the `other` side."""
-    return (
-        rows.withColumn(own[0], F.pmod(F.hash(*rows.columns), F.lit(own[1])))
-        .withColumn(other[0], F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))))
-        .groupBy("mask_part", "repo_part")
-    )
+def _by_task(rows: DataFrame, mask_part: Column, repo_part: Column) -> GroupedData:
+    parts = {"mask_part": mask_part, "repo_part": repo_part}
+    return rows.withColumns(parts).groupBy(*parts)
+
+
+def _one_of(parts: int, column: str) -> Column:
+    return F.pmod(F.hash(column), F.lit(parts))
+
+
+def _each_of(parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))

@@ -57,6 +57,12 @@ class Network:
         """
         return salted_join(self.links if to is None else to, values, side, self.hubs(side), how)
 
+    def part(self, links: DataFrame) -> Network:
+        """The network of some of these links. It can have no further hubs, so none are sought."""
+        smaller = Network(links)
+        smaller._hubs = {side: self.hubs(side) for side in OTHER_SIDE}
+        return smaller
+
     def discard(self) -> None:
         """Free the storage early."""
         self._table.discard()

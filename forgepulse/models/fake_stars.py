@@ -42,9 +42,9 @@ def score_fake_stars(events: DataFrame, min_stargazers: int = 5) -> DataFrame:
     no worse than usual, and for those with fewer than `min_stargazers`, which show too little.
     """
     repos = materialize(_signs(events), "star-signs")
-    judged = F.col("stargazers") >= min_stargazers
-    normal = repos.where(judged & (_score_against(repos.where(judged)) < OUTLIER_SCORE))
-    score = F.greatest(F.when(judged, _score_against(normal)), F.lit(0.0))
+    scorable = F.col("stargazers") >= min_stargazers
+    normal = repos.where(scorable & (_score_against(repos.where(scorable)) < OUTLIER_SCORE))
+    score = F.greatest(F.when(scorable, _score_against(normal)), F.lit(0.0))
     return repos.withColumn("fake_score", score)
 
 

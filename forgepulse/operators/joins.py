@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.session import full_width
+
 # Session settings, with their defaults: the most rows of one key that a single task should join,
 # and the most rows, each a few ids, dates or a file name, that may be broadcast.
 HOT_KEY_SETTING = "spark.forgepulse.hotKeyRows"
@@ -100,8 +102,8 @@ def fan_out_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Salts) -> Da
 
     Spark sizes tasks by what they read, and so would leave such a join to too few of them.
     """
-    salts, cores = _salts_of(key, hot), rows.sparkSession.sparkContext.defaultParallelism
-    spread = _scattered(rows, salts).repartition(cores, key, "salt")
+    salts = _salts_of(key, hot)
+    spread = _scattered(rows, salts).repartition(full_width(rows.sparkSession), key, "salt")
     return spread.join(_copied(lookup, salts), [key, "salt"]).drop("salt")
 
 

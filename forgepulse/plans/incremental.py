@@ -12,21 +12,22 @@ from forgepulse.functions.aggregates import sums
 from forgepulse.operators.joins import null_safe_join
 from forgepulse.plans.rollups import COUNTERPART, Rollup
 from forgepulse.sources.batch_log import BatchLog
-from forgepulse.sources.stored_table import StoredTable
+from forgepulse.sources.stored_table import StoredTable, read_or_empty
 
 
 class IncrementalRollup:
     """A rollup stored by date in `ROOT/NAME`.
 
-    Daily distinct counts can't be added across batches, so the rollup's partials are kept beside
-    it. Any row can be recomputed from them without going back to the raw events, which also makes
-    every step safe to repeat.
+    Daily distinct counts can't be added across batches, so the rollup's partials are kept in
+    `NAME_partials`. Any row can be recomputed from them without going back to the raw events,
+    which also makes every step safe to repeat. What each upsert changed is kept in `NAME_changes`,
+    for tables downstream to follow.
     """
 
     def __init__(self, spark: SparkSession, root: str, rollup: Rollup) -> None:
         self.rollup = rollup
         self.table = StoredTable(spark, f"{root}/{rollup.name}", rollup.schema)
-        self._partials = BatchLog(spark, f"{root}/{rollup.name}_partials", rollup.partials_schema)
+        self._partials = BatchLog(spark, f"{self.table.path}_partials", rollup.partials_schema)
 
     def remember(self, shares: DataFrame, number: int) -> None:
         """Store a batch, given as the rollup's `shares` of its events."""
@@ -36,8 +37,9 @@ class IncrementalRollup:
         """Insert and update the rows that remembered batches change."""
         if batches.start == 0:
             self.rebuild(batches)
-        else:
-            self.table.upsert(self.changes(batches).drop("change_kind"), self.rollup.keys)
+            return
+        self._compare(batches).write.mode("overwrite").parquet(self._changes_path(batches))
+        self.table.apply(self.changes(batches).drop("change_kind"), self.rollup.keys)
 
     def rebuild(self, batches: range) -> None:
         """Replace the dates on which remembered batches have events."""
@@ -46,7 +48,24 @@ class IncrementalRollup:
         self.table.overwrite_dates(self.rollup.finish(merged))
 
     def changes(self, batches: range) -> DataFrame:
-        """The rows that those batches changed, as `change_kind` 'inserted' or 'updated'."""
+        """The rows that the upsert of those batches 'inserted' or 'updated', by `change_kind`."""
+        if batches.start == 0:
+            return self._compare(batches)
+        schema = f"{self.rollup.schema}, change_kind string"
+        return read_or_empty(self.table.spark, self._changes_path(batches), schema)
+
+    def read_with_change_kind(self, batches: range) -> DataFrame:
+        """The stored table, each row 'inserted', 'updated' or left 'unchanged' by that upsert."""
+        kinds = self.changes(batches).select(*self.rollup.keys, "change_kind")
+        labelled = null_safe_join(self.table.read(), kinds, self.rollup.keys, "left")
+        return labelled.fillna({"change_kind": "unchanged"})
+
+    def read_with_rebuilt(self, batches: range) -> DataFrame:
+        """The stored table, with `rebuilt` true on the dates that those batches touched."""
+        return self.table.read().withColumn("rebuilt", self._partials.touched_by(batches))
+
+    def _compare(self, batches: range) -> DataFrame:
+        """The rows that are new or different with those batches, from one pass over both states."""
         keys, metrics = self.rollup.keys, self.rollup.metrics
         earlier = F.col("batch") < batches.start
         earlier_activity = reduce(operator.add, (metric.merged(earlier) for metric in metrics))
@@ -71,12 +90,5 @@ class IncrementalRollup:
             .where(F.col("change_kind").isNotNull())
         )
 
-    def read_with_change_kind(self, batches: range) -> DataFrame:
-        """The stored table, each row 'inserted', 'updated' or left 'unchanged' by those batches."""
-        kinds = self.changes(batches).select(*self.rollup.keys, "change_kind")
-        labelled = null_safe_join(self.table.read(), kinds, self.rollup.keys, "left")
-        return labelled.fillna({"change_kind": "unchanged"})
-
-    def read_with_rebuilt(self, batches: range) -> DataFrame:
-        """The stored table, with `rebuilt` true on the dates that those batches touched."""
-        return self.table.read().withColumn("rebuilt", self._partials.touched_by(batches))
+    def _changes_path(self, batches: range) -> str:
+        return f"{self.table.path}_changes/from_batch={batches.start}"

@@ -36,8 +36,8 @@ def rejected(lines: DataFrame) -> DataFrame:
         .when(event["type"].isNull(), "no_type")
         .when(written_date(event["created_at"]).isNull(), "bad_date")
     )
-    judged = parse_lines(lines).select(*lines.columns, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    labelled = parse_lines(lines).select(*lines.columns, reason.alias("reason"))
+    return labelled.where(F.col("reason").isNotNull())
 
 
 def quarantine(lines: DataFrame, path: str) -> DataFrame:

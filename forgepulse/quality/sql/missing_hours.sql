@@ -1,5 +1,5 @@
 -- uses: january_hours
-WITH judged AS (
+WITH labelled AS (
     SELECT
         january_hours.*,
         CASE
@@ -11,7 +11,7 @@ WITH judged AS (
 ),
 numbered AS (
     SELECT *, count(*) FILTER (reason IS NULL) OVER (ORDER BY date, hour_of_day) AS good_hours
-    FROM judged
+    FROM labelled
 )
 SELECT * EXCLUDE (good_hours), (count(*) OVER (PARTITION BY good_hours))::INTEGER AS gap_hours
 FROM numbered

@@ -64,6 +64,12 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
+def full_width(spark: SparkSession) -> int:
+    """The tasks that keep the cluster busy: one per core, or per shuffle partition if set so."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", None) or 1
+    return max(spark.sparkContext.defaultParallelism, int(partitions))
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

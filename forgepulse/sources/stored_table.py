@@ -80,35 +80,33 @@ class StoredTable:
         self._write(rows, "dynamic")
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Let `changes` replace the stored rows with the same `keys`, null matching null.
-
-        A change whose optional column `deleted` is true removes the row instead. `changes` is
-        evaluated once, and applying it twice leaves the same table.
-        """
+        """Evaluate `changes` once and `apply` them; the first changes create the table."""
         self.recover()
         if not self.exists():
             self.overwrite(_without_deletions(changes))
             return
-        with ScratchTable(changes, "changes") as changed:
-            dates = dates_in(changed) if self.by_date else []
-            stored = self.read_dates(dates) if self.by_date else self.read()
-            kept = null_safe_join(stored, changed.select(*keys), keys, "left_anti")
-            may_empty = dates if DELETED in changed.columns else []
-            self.rewrite(kept.unionByName(_without_deletions(changed)), may_empty)
+        with ScratchTable(changes, "changes") as stored_changes:
+            self.apply(stored_changes, keys)
 
-    def rewrite(self, rows: DataFrame, may_empty: Sequence[str] = ()) -> None:
-        """Replace dates, or all of a table that isn't by date, by rows derived from the table.
+    def apply(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Let stored `changes` replace the rows with the same `keys`, null matching null.
 
-        The dates replaced are those of `rows`, and those in `may_empty`.
+        A change whose optional column `deleted` is true removes the row instead. Applying the
+        same changes twice leaves the same table.
         """
+        self.recover()
+        dates = dates_in(changes) if self.by_date else []
+        before = self.read_dates(dates) if self.by_date else self.read()
+        kept = null_safe_join(before, changes.select(*keys), keys, "left_anti")
         aside = OwnFolder(self.spark, self._journal, "rows")
-        rows.write.mode("append").parquet(aside.path)
-        self._pending.write_text(json.dumps({"rows": aside.path, "may_empty": list(may_empty)}))
+        kept.unionByName(_without_deletions(changes)).write.mode("append").parquet(aside.path)
+        may_empty = dates if DELETED in changes.columns else []
+        self._pending.write_text(json.dumps({"rows": aside.path, "may_empty": may_empty}))
         self.recover()
         aside.remove()
 
     def recover(self) -> None:
-        """Finish a rewrite that was interrupted, if there is one."""
+        """Move in the rows that an update has set aside, if there are any."""
         entry = self._pending.read_text()
         if not entry.endswith("}"):
             return

@@ -1,5 +1,5 @@
 -- uses: clean_events
-WITH judged AS (
+WITH labelled AS (
     SELECT
         *,
         coalesce(
@@ -17,7 +17,7 @@ per_repo AS (
         count(DISTINCT user_id) FILTER (counted = 'ForkEvent') AS num_forks,
         count(*) FILTER (counted = 'IssuesEvent' AND action = 'opened') AS num_issues_created,
         count(*) FILTER (counted = 'PullRequestEvent' AND action = 'opened') AS num_prs_created
-    FROM judged
+    FROM labelled
     GROUP BY date, repo_id, repo_name
 )
 SELECT

@@ -55,7 +55,8 @@ def test_refreshing_skips_landed_files_and_changes_nothing_the_second_time(spark
 
 def test_a_merge_counts_a_repeated_star_once_and_labels_the_rows(spark, tmp_path):
     job = LateFileUpdate(spark, str(tmp_path), REPO_DAILY)
-    job.merge(raw_frame(spark, FIRST))
+    first = job.merge(raw_frame(spark, FIRST))
+    assert rows(job.stored.changes(first).select("change_kind")) == [("inserted",)] * 3
     late = job.merge(raw_frame(spark, FIRST + LATE))
     merged = data_files(job.stored.table.path)
     nothing = job.merge(raw_frame(spark, LATE))
