@@ -43,6 +43,7 @@ class DeliveryLog:
         if owed:
             publish(owed)
             self._mark("published", owed[-1])
+            log.info("applied the new files, as delivery %d of %s", owed[-1], self.path)
         return owed
 
     def unseen(self, rows: DataFrame) -> DataFrame:
