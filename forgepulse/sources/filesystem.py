@@ -35,6 +35,10 @@ class Location:
         files = (entry for entry in self._entries() if entry.isFile())
         return {entry.getPath().getName(): entry.getLen() for entry in files}
 
+    def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
+        self._store.mkdirs(self._path)
+
     def read_text(self) -> str:
         """The content of a small file; empty if it is missing."""
         if not self.exists():
@@ -62,7 +66,7 @@ class OwnFolder(Location):
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
-        self._store.mkdirs(self._path)
+        self.make_folder()
 
     def remove(self) -> None:
         """Remove the folder and what was written into it."""
