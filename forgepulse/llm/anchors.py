@@ -24,7 +24,8 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 def cut_pieces(texts: pa.Array, window: int, slack: int) -> Iterator[dict[str, np.ndarray]]:
     """The pieces of `texts`: their `row`, `start`, `size`, `anchor`, and a `digest` of the bytes.
 
-    No piece has more than `slack` + 1 windows, however repetitive the text.
+    No piece has more than `slack` + 1 windows, however repetitive the text. Two windows of one
+    piece can be equal only if it is marked `periodic`.
     """
     data, offsets = flat_bytes(texts)
     rows, firsts, counts = _chop(offsets[:-1], np.diff(offsets) - window + 1, STRETCH)
@@ -39,14 +40,16 @@ def cut_pieces(texts: pa.Array, window: int, slack: int) -> Iterator[dict[str, n
         within_text = edges[:-1] < stops[stretch]
         run, first, windows = _chop(edges[:-1], np.diff(edges) * within_text, slack + 1)
         row, sizes, raw = rows[at + stretch[run]], windows + window - 1, section.tobytes()
-        spans = zip(first.tolist(), (first + sizes).tolist())
-        digests = np.array([xxh3_64_intdigest(raw[a:b]) for a, b in spans], np.uint64)
+        pieces = [raw[a:b] for a, b in zip(first.tolist(), (first + sizes).tolist())]
+        # The bytes that all windows of a piece cover recur further on if two of them are equal.
+        periodic = [piece.rfind(piece[-window:window]) > len(piece) - window for piece in pieces]
         yield {
             "row": row,
             "start": (begin + first - offsets[row]).astype(np.int32),
             "size": sizes.astype(np.int32),
             "anchor": anchors[first].view(np.int64),
-            "digest": digests.view(np.int64),
+            "digest": np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64).view(np.int64),
+            "periodic": np.array(periodic),
         }
 
 

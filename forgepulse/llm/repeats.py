@@ -4,9 +4,9 @@ One suffix array of a whole corpus would fit no machine. So texts are cut into p
 which puts equal windows into the same bucket, and each bucket gets a suffix array of its own, in
 which equal windows are neighbours.
 
-Only hashes are shuffled at first. Pieces that are alone in their bucket end there, and identical
-pieces become one variant with a number of copies. A bucket that is still crowded, such as the edge
-of a passage that many documents share, is cut again by longer anchors, at last into single windows.
+Only hashes are shuffled at first. Pieces that can match nothing end there, and identical pieces
+become one variant. A bucket that is still crowded, such as the edge of a passage that many
+documents share, is cut again by longer anchors, at last into single windows.
 """
 
 from __future__ import annotations
@@ -92,7 +92,10 @@ def repeated_windows(pieces: pa.Array, buckets: np.ndarray, window: int) -> tupl
 def _repeated_spans(texts: DataFrame, window: int, slack: int, bucket_pieces: int) -> DataFrame:
     """The `key`, `start` and `end` of runs of repeated windows in texts given as `key`, `data`."""
     with settle(_pieces(texts, window, slack), "pieces") as pieces:
-        with settle(pieces.groupBy("anchor").count().where("count > 1"), "anchors") as anchors:
+        buckets = pieces.groupBy("anchor").agg(
+            F.count("*").alias("count"), F.bool_or("periodic").alias("periodic")
+        )
+        with settle(buckets.where("count > 1 OR periodic"), "anchors") as anchors:
             hot = salts_for(anchors, "anchor")
             shared = settle(salted_join(pieces, anchors, "anchor", hot, "left_semi"), "shared")
 
@@ -139,7 +142,8 @@ def _pieces(texts: DataFrame, window: int, slack: int) -> DataFrame:
                 yield pieces.set_column(0, "key", batch["key"].take(pieces["row"]))
 
     key = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(cut, f"key {key}, start int, size int, anchor long, digest long")
+    columns = "start int, size int, anchor long, digest long, periodic boolean"
+    return texts.mapInArrow(cut, f"key {key}, {columns}")
 
 
 def _with_bytes(variants: DataFrame, texts: DataFrame) -> DataFrame:
