@@ -95,29 +95,24 @@ def format_parts(
     before. A span, `start` from 0 and `length` in code points, covers one text of `loss_roles`.
 
     A null text or role is empty. Rows without a `turn` come last, and rows that share one, also
-    repeated rows, are all kept, in the order of role and text. The rows without a `conv_id` are
-    one conversation. Other columns are ignored, and an empty table gives no rows.
+    repeated rows, are all kept, in the order of their role and a hash of their text. The rows
+    without a `conv_id` are one conversation. An empty table gives no rows.
     """
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    rows = turns.select(
-        "conv_id",
-        F.call_function("div", turn, F.lit(turns_per_part)).alias("part"),
-        turn.alias("turn"),
-        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
-    )
-    parts = rows.groupBy("conv_id", "part")
-    collected = parts.agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    parts = _in_parts(turns, turns_per_part).groupBy("conversation", "part")
+    in_turn = F.sort_array(F.collect_list(F.struct("turn", "role", "tie", "text")))
+    collected = parts.agg(in_turn.alias("turns"))
 
     # What a part must know of its neighbours is worked out without the texts.
-    in_order = Window.partitionBy("conv_id").orderBy("part")
+    in_order = Window.partitionBy("conversation").orderBy("part")
     borders = parts.agg(F.max(F.struct("turn", "role")).alias("last")).select(
-        F.struct("conv_id", "part").alias("place"),
+        "conversation",
+        "part",
         F.lag("last.role").over(in_order).alias("open_role"),
         F.lead("part").over(in_order).isNull().alias("is_last"),
     )
-    placed = collected.withColumn("place", F.struct("conv_id", "part")).join(borders, "place")
-    formatted = F.array(_fold(template, list(loss_roles)))
-    return placed.select("conv_id", "part", F.inline(formatted), "open_role")
+    formatted = F.inline(F.array(_fold(template, list(loss_roles))))
+    placed = collected.join(borders, ["conversation", "part"])
+    return placed.select("conversation.conv_id", "part", formatted, "open_role")
 
 
 def join_parts(parts: DataFrame) -> DataFrame:
@@ -136,6 +131,32 @@ def join_parts(parts: DataFrame) -> DataFrame:
     return joined.select("conv_id", "whole.*")
 
 
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The turns with their `conversation` and a `part` that sorts as they do.
+
+    A part is a block of turn numbers. If ties crowd a block, it is cut by turn, role and tie.
+    """
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    rows = turns.select(
+        F.struct("conv_id").alias("conversation"),
+        F.call_function("div", turn, F.lit(turns_per_part)).alias("block"),
+        turn.alias("turn"),
+        role,
+        F.shiftrightunsigned(F.xxhash64(text), 32).alias("tie"),
+        text,
+    )
+    keys = ["conversation", "block"]
+    crowded = rows.groupBy(*keys).count().where(F.col("count") > 2 * turns_per_part)
+    if crowded.isEmpty():
+        counted = rows.withColumn("count", F.lit(0))
+    else:
+        counted = rows.join(crowded, keys, "left")
+    tie_range = F.floor(F.col("tie") / 2**32 * F.col("count") / turns_per_part).alias("ties")
+    cut = F.when(F.col("count") > 0, F.struct("turn", "role", tie_range))
+    return counted.withColumn("part", F.struct("block", cut.alias("cut")))
+
+
 def _fold(template: ChatTemplate, loss_roles: list[str]) -> Column:
     """The `text` and `loss_spans` of a part, from its `turns`, `open_role` and `is_last`."""
 
