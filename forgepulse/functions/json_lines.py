@@ -2,12 +2,15 @@
 
 Left alone, Spark's parser takes the first value on a line and ignores the rest, and it salvages
 fields from around a syntax error, so two events run together or a mangled one would pass as
-sound. The line is therefore parsed inside a small frame whose last field is only reached if the
-line ends where its object does.
+sound. The line is therefore parsed as the first element of an array, whose second element is only
+reached if the line ends where its object does. The array's key and that element are random, so
+no line can close the frame itself.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -17,6 +20,7 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "complaint",
 }
+_ARRAY, _SENTINEL = (f"k{secrets.token_hex(8)}" for _ in range(2))
 
 
 def is_blank(line: Column) -> Column:
@@ -28,7 +32,8 @@ def is_json_object(line: Column) -> Column:
     """True if the line is exactly one valid JSON object, else false."""
 
     def flawless(parsed: Column) -> Column:
-        return parsed["complaint"].isNull() & _sole_object(parsed).isNotNull()
+        has_object = F.get(parsed[_ARRAY], 0).isNotNull()
+        return parsed["complaint"].isNull() & _is_closed(parsed) & has_object
 
     return F.exists(_parse_framed(line, StructType()), flawless)
 
@@ -42,23 +47,19 @@ def parse_json_object(line: Column, schema: StructType) -> Column:
     """
 
     def checked(parsed: Column) -> Column:
-        return F.when(parsed["complaint"].isNull() | is_json_object(line), _sole_object(parsed))
+        sound = _is_closed(parsed) & (parsed["complaint"].isNull() | is_json_object(line))
+        return F.when(sound, F.get(parsed[_ARRAY], 0).dropFields(_SENTINEL))
 
     return F.transform(_parse_framed(line, schema), checked)[0]
 
 
 def _parse_framed(line: Column, schema: StructType) -> Column:
     """The parsed frame in a one-element array, so that a lambda can use it without reparsing."""
-    frame = (
-        StructType()
-        .add("values", ArrayType(schema))
-        .add("closed", "boolean")
-        .add("complaint", "string")
-    )
-    framed = F.concat(F.lit('{"values":['), line, F.lit('],"closed":true}'))
+    element = StructType([*schema, *StructType().add(_SENTINEL, "boolean")])
+    frame = StructType().add(_ARRAY, ArrayType(element)).add("complaint", "string")
+    framed = F.concat(F.lit(f'{{"{_ARRAY}":['), line, F.lit(f',{{"{_SENTINEL}":true}}]}}'))
     return F.array(F.from_json(framed, frame, _STANDARD_JSON))
 
 
-def _sole_object(parsed: Column) -> Column:
-    values = parsed["values"]
-    return F.when(parsed["closed"] & (F.size(values) == 1), F.get(values, 0))
+def _is_closed(parsed: Column) -> Column:
+    return F.get(parsed[_ARRAY], 1)[_SENTINEL].isNotNull()
