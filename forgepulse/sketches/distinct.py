@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forgepulse.functions.aggregates import sums
 from forgepulse.operators.links import star_events
 from forgepulse.periods import Period
+from forgepulse.sketches.merging import merger
 from forgepulse.sources.stored_table import StoredTable
 
 # 2**14 registers: a standard error of 0.8%, and at most 16 KB per sketch.
@@ -16,11 +17,14 @@ PRECISION = 14
 
 def daily_active(events: DataFrame) -> DataFrame:
     """Events and estimated users and repositories per date, and overall under a null date."""
-    days = events.groupBy("date").agg(
+    mergers = events.withColumn("merger", merger(events.sparkSession)).groupBy("date", "merger")
+    parts = mergers.agg(
         F.count("*").alias("event_count"),
         F.hll_sketch_agg("user_id", PRECISION).alias("users"),
         F.hll_sketch_agg("repo_id", PRECISION).alias("repos"),
     )
+    unions = (F.hll_union_agg(name).alias(name) for name in ("users", "repos"))
+    days = parts.groupBy("date").agg(*sums(["event_count"]), *unions)
     each_day = days.select(
         "date",
         "event_count",

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgepulse.sketches.merging import merger
+
 PER_MILLES = (500, 900, 990, 999)
 ENTITY_IDS = {"repo": "repo_id", "user": "user_id"}
 
@@ -50,18 +52,22 @@ def heavy_hitters(events: DataFrame, share: float = 0.005, tolerance: float = 0.
         raise ValueError("tolerance must lie between 0.001 and share")
     cutoff = share - tolerance / 2
 
-    def summary(kind: str, column: str) -> Column:
-        sketch = f"approx_top_k({column}, {math.ceil(1 / cutoff)}, {TRACKED_IDS})"
-        return F.struct(
-            F.lit(kind).alias("entity_kind"),
-            F.expr(f"{sketch} FILTER (WHERE {column} IS NOT NULL)").alias("leaders"),
-            F.count(column).alias("total_events"),
-        )
+    def filled(kind: str, column: str) -> Column:
+        sketch = f"approx_top_k_accumulate({column}, {TRACKED_IDS}) FILTER (WHERE isnotnull({column}))"
+        return F.expr(f"struct('{kind}' AS entity_kind, {sketch} AS sketch, count({column}) AS count)")
 
-    summaries = F.array(*(summary(kind, column) for kind, column in ENTITY_IDS.items()))
-    leader = F.inline("leaders").alias("entity_id", "event_estimate")
+    sketches = F.array(*(filled(kind, column) for kind, column in ENTITY_IDS.items()))
+    leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(1 / cutoff)})")
     return (
-        events.select(F.inline(summaries))
-        .select("entity_kind", leader, "total_events")
+        events.withColumn("merger", merger(events.sparkSession))
+        .groupBy("merger")
+        .agg(sketches.alias("sketches"))
+        .select(F.inline("sketches"))
+        .groupBy("entity_kind")
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {TRACKED_IDS})").alias("sketch"),
+            F.sum("count").alias("total_events"),
+        )
+        .select("entity_kind", F.inline(leaders).alias("entity_id", "event_estimate"), "total_events")
         .where(F.col("event_estimate") >= cutoff * F.col("total_events"))
     )
