@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import atexit
 import tempfile
-from functools import cached_property
+from functools import cache, cached_property
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,12 +62,16 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    return _one_process_root()
+
+
+@cache
+def _one_process_root() -> str:
     local = tempfile.TemporaryDirectory(prefix="forgepulse-", ignore_cleanup_errors=True)
     atexit.register(local.cleanup)
-    context.setCheckpointDir(Path(local.name).as_uri())
-    return context.getCheckpointDir()
+    return Path(local.name).as_uri()
 
 
 def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:

@@ -54,16 +54,23 @@ def nothing_broadcast(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def dataset(name: str) -> str:
+    """The path of one of the given datasets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small() -> str:
     """A dataset of 3,000 events."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium() -> str:
     """A dataset of 30,000 events, enough to judge models and estimates by."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
