@@ -2,14 +2,15 @@
 
 Items fall into classes by their number of words. For each class a window of nearly that size slides
 over every document, in strides short enough that one lies wholly inside any copy of an item. The
-SimHash of its words is looked up, by Hamming blocks, among those of the items' windows at every
-offset. A hit aligns the item with a passage of the document, and an exact comparison decides.
+SimHash of its words, two by two, is looked up by Hamming blocks among those of the items' windows
+at every offset. A hit aligns the item with a passage, and an exact comparison decides.
 
 The corpus is only scanned: the index is broadcast, and nothing but candidate passages is shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,7 @@ from forgepulse.llm.expressions import (
     whole_text,
 )
 from forgepulse.llm.window_simhash import (
+    BLOCK_BITS,
     BLOCKS,
     MAX_WIDTH,
     block_errors,
@@ -133,7 +135,7 @@ def _candidates(
 ) -> DataFrame:
     """The `key`, `item` and aligned `passage` wherever two windows are within `radius`."""
     offsets = F.sequence(F.lit(0), F.size("hashes") - F.col("width"))
-    index = _with_blocks(items.select("item", "hashes", "width", F.explode(offsets).alias("start")))
+    index = _with_blocks(_with_features(items).withColumn("start", F.explode(offsets)))
     flipped = F.transform(F.lit(block_errors(radius)), lambda bits: F.col("block").bitwiseXOR(bits))
     index = index.select(
         F.explode(flipped).alias("block"),
@@ -144,9 +146,9 @@ def _candidates(
     )
 
     shapes = ", ".join(f"struct({width} AS width, {stride} AS stride)" for width, stride in classes)
-    sized = texts.selectExpr("*", f"inline(array({shapes}))").where("width <= size(hashes)")
+    sized = _with_features(texts).selectExpr("*", f"inline(array({shapes}))")
     starts = F.sequence(F.lit(0), F.size("hashes") - F.col("width"), "stride")
-    windows = _with_blocks(sized.select("key", "hashes", "width", F.explode(starts).alias("start")))
+    windows = _with_blocks(sized.where("width <= size(hashes)").withColumn("start", F.explode(starts)))
 
     hits = windows.join(F.broadcast(index), "block").where(
         f"bit_count(simhash ^ item_simhash) <= {radius}"
@@ -158,10 +160,19 @@ def _candidates(
     return hits.select("key", "item", passage.alias("passage")).distinct()
 
 
+def _with_features(texts: DataFrame) -> DataFrame:
+    """Add a hash of each word with the next. Common words alone would make windows look alike."""
+    following = F.slice("hashes", 2, F.size("hashes"))
+    pairs = F.zip_with("hashes", following, lambda word, then: F.xxhash64(word, then))
+    return texts.withColumn("features", once(pairs))
+
+
 def _with_blocks(windows: DataFrame) -> DataFrame:
     """One row per Hamming `block` of each window; only windows of one width share blocks."""
-    keyed = with_window_simhash(windows).withColumn("block", F.explode(block_keys(F.col("simhash"))))
-    return keyed.withColumn("block", F.col("block") * (MAX_WIDTH + 1) + F.col("width"))
+    features = F.slice("features", F.col("start") + 1, F.col("width"))
+    blocks = F.explode(block_keys(F.col("simhash")))
+    keyed = with_window_simhash(windows, features, step=2).withColumn("block", blocks)
+    return keyed.withColumn("block", F.col("block") + F.col("width") * (BLOCKS << BLOCK_BITS))
 
 
 def _word_hashes() -> Column:
@@ -171,13 +182,14 @@ def _word_hashes() -> Column:
 def _class_of(hashes: str) -> Column:
     """The `width` and `stride` for an item, as an array of one struct.
 
-    Each class starts a quarter above the last. A copy of its shortest item holds exactly one window.
+    Each class starts a third above the last. A window is whole pairs of words, about three quarters
+    of the class's shortest item, and the stride is the longest that leaves one inside that item.
     """
-    shapes, least = [], 1
-    while not shapes or shapes[-1][1] < MAX_WIDTH:
-        stride = max(least // 5, 1)
-        shapes.append((least, min(least - stride + 1, MAX_WIDTH), stride))
-        least += max(least // 4, 1)
+    shapes, least = [(1, 1, 1)], 2
+    while shapes[-1][1] < 2 * MAX_WIDTH:
+        width = 2 * min(math.ceil(3 * least / 8), least // 2, MAX_WIDTH)
+        shapes.append((least, width, least - width + 1))
+        least += max(least // 3, 1)
     cases = (
         f"WHEN size({hashes}) >= {least} THEN array(struct({width} AS width, {stride} AS stride))"
         for least, width, stride in reversed(shapes)

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 # Thai, Lao, kana and Chinese characters: scripts that put no spaces between words.
 UNSPACED_SCRIPTS = r"\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF"
 
-_FOLDED_WORD = rf"[{UNSPACED_SCRIPTS}]|[\p{{L}}\p{{N}}\p{{M}}&&[^{UNSPACED_SCRIPTS}]]+"
-
 
 def whole_text() -> Column:
     """The column `text`, with null as the empty text."""
@@ -43,12 +41,17 @@ def indices(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def spaced(text: Column) -> Column:
+    """The text with each character of an unspaced script as a word of its own."""
+    return F.regexp_replace(text, f"[{UNSPACED_SCRIPTS}]", " $0 ")
+
+
 def folded_words(text: Column) -> Column:
     """The runs of letters and digits, and each character of an unspaced script, in upper case.
 
     Upper case also folds letters such as ß, which change in length when a text is capitalised.
     """
-    return F.regexp_extract_all(F.upper(text), F.lit(_FOLDED_WORD), 0)
+    return F.regexp_extract_all(F.upper(spaced(text)), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
 
 
 def shingle_hashes(words: Column, size: int) -> Column:

@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.llm.expressions import (
-    UNSPACED_SCRIPTS,
     count_below,
     document_id,
     indices,
     let,
     shingle_hashes,
+    spaced,
 )
 
 KMER_WORDS = 2
@@ -27,7 +27,7 @@ TUPLE_SIZE = 2
 SLOTS = 64
 SLOT_DIGITS = 8
 
-_WORD = rf"[^\x20\x09-\x0D{UNSPACED_SCRIPTS}]+|[{UNSPACED_SCRIPTS}]"
+_WORD = r"[^\x20\x09-\x0D]+"
 
 # An element is one number, a hash above its position in the text, so that plain sorting orders it.
 _POSITION = (1 << 30) - 1
@@ -56,7 +56,7 @@ def fingerprint(
         starts = F.lit(rotations).cast("array<long>")
         return let(_ring(kmers), lambda ring: F.transform(starts, lambda r: slot_hash(kmers, ring, r)))
 
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
+    words = F.regexp_extract_all(spaced(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
     return F.lower(F.array_join(let(shingle_hashes(words, kmer_words), slot_hashes), ""))
 
 

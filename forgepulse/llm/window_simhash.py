@@ -14,19 +14,20 @@ from pyspark.sql import functions as F
 from forgepulse.llm.expressions import once
 
 # One less than a power of two, so that the highest bit of a count says whether it is a majority.
-MAX_WIDTH = 63
+# Any wider, and the generated method would be too long for the JVM to compile.
+MAX_WIDTH = 31
 
 BLOCKS = 4
 BLOCK_BITS = 64 // BLOCKS
 
 
-def with_window_simhash(windows: DataFrame) -> DataFrame:
-    """Add `simhash`: the bits set in more than half of the `width` of `hashes` from `start`."""
+def with_window_simhash(windows: DataFrame, hashes: Column, step: int) -> DataFrame:
+    """Add `simhash`: the bits set in most of every `step`th of `hashes`, `MAX_WIDTH` at most."""
     kept, names = windows.columns, (f"votes_{number}" for number in count())
+    windows = windows.withColumn("voters", once(hashes))
 
     # Places beyond the window vote for and against in turns, so a tie is lost.
-    padding = [-(place % 2) for place in range(MAX_WIDTH)]
-    terms = [(1, f"IF({i} < width, hashes[start + {i}], {pad}L)") for i, pad in enumerate(padding)]
+    terms = [(1, f"nvl(get(voters, {n * step}), {-(n % 2)}L)") for n in range(MAX_WIDTH)]
     majority = (MAX_WIDTH + 1) // 2
     while True:
         columns = [(weight, next(names), term) for weight, term in terms]

@@ -23,11 +23,10 @@ def benchmark(spark, items):
 def test_a_windows_simhash_is_the_majority_of_each_bit(spark):
     draw = random.Random(1)
     hashes = [draw.randrange(-(2**63), 2**63) for _ in range(70)]
-    cases = [(hashes, width % 7, width) for width in range(1, 64)]
-    frame = spark.createDataFrame(cases, "hashes array<long>, start int, width int")
-    for _, start, width, simhash in with_window_simhash(frame).collect():
-        votes = (sum(h >> bit & 1 for h in hashes[start : start + width]) for bit in range(64))
-        assert simhash % 2**64 == sum((2 * n > width) << bit for bit, n in enumerate(votes))
+    frame = spark.createDataFrame([(hashes[-n:],) for n in range(1, 63)], "hashes array<long>")
+    for window, simhash in with_window_simhash(frame, F.col("hashes"), step=2).collect():
+        votes = (sum(1 if h >> bit & 1 else -1 for h in window[::2]) for bit in range(64))
+        assert simhash % 2**64 == sum((n > 0) << bit for bit, n in enumerate(votes))
 
 
 @pytest.mark.parametrize("radius", [3, 7])
