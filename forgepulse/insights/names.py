@@ -26,7 +26,9 @@ def name_history(timed: DataFrame, id_column: str, name_column: str) -> DataFram
     steady = ids.where("names = 1").select("entity_id", F.lit(1), "name", "since", F.lit(None))
     renamed = ids.where("names > 1")
     busy = salts_for(renamed, "entity_id")
-    changing = salted_join(sightings, renamed.select("entity_id"), "entity_id", busy, "left_semi")
+    # Copies of one event would all get the same salt, so they are merged first.
+    instants = sightings.groupBy("entity_id", "since").agg(F.max("name").alias("name"))
+    changing = salted_join(instants, renamed.select("entity_id"), "entity_id", busy, "left_semi")
     history = _runs(changing).union(steady)
     return history.toDF(id_column, "version_no", name_column, "valid_from", "valid_to")
 
@@ -42,12 +44,12 @@ def _per_id(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _runs(sightings: DataFrame) -> DataFrame:
+def _runs(instants: DataFrame) -> DataFrame:
     """Runs are found within each day, and the days then stitched together by one row each.
 
     So even an id whose name flips with every event is never sorted in one task.
     """
-    runs = materialize(_runs_within_days(sightings), "name-runs")
+    runs = materialize(_runs_within_days(instants), "name-runs")
     place = F.col("place")
     return (
         runs.join(_day_seams(runs), ["entity_id", "day"])
@@ -62,13 +64,11 @@ def _runs(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _runs_within_days(sightings: DataFrame) -> DataFrame:
+def _runs_within_days(instants: DataFrame) -> DataFrame:
     """Each day's runs, numbered by `place`; the day's last one has no `until`."""
     in_day = Window.partitionBy("entity_id", "day").orderBy("since")
     return (
-        sightings.groupBy("entity_id", "since")
-        .agg(F.max("name").alias("name"))
-        .withColumn("day", utc_date(F.col("since")))
+        instants.withColumn("day", utc_date(F.col("since")))
         .withColumn("previous", F.lag("name").over(in_day))
         .where(~F.col("name").eqNullSafe(F.col("previous")))
         .withColumns({"place": F.row_number().over(in_day), "until": F.lead("since").over(in_day)})

@@ -6,13 +6,14 @@ retried after losing its executor sends every row where its first attempt did.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.functions.aggregates import bit
 from forgepulse.session import full_width
+from forgepulse.sources.scratch import ScratchTable
 
 # Session settings, with their defaults: the most rows of one key that a single task should join,
 # and the most rows, each a few ids, dates or a file name, that may be broadcast.
@@ -20,12 +21,11 @@ HOT_KEY_SETTING = "spark.forgepulse.hotKeyRows"
 BROADCAST_SETTING = "spark.forgepulse.broadcastRows"
 DEFAULTS = {HOT_KEY_SETTING: 100_000, BROADCAST_SETTING: 500_000}
 
-MAX_HOT_KEYS = 1_000
-MAX_SALTS = 10_000
+LISTED_HOT_KEYS = 1_000
 LOOKUP_SALTS = 256
 
-# The number of salts for each hot id.
-Salts = Mapping[int, int]
+# The number of salts for each hot id: listed in the plan if they are few, and else stored.
+Salts = Mapping[int, int] | ScratchTable
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -36,13 +36,20 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose `keys` occur in `wanted` if that is small enough to broadcast, else all.
+    """The rows whose `keys` occur in `wanted`, null matching null, without shuffling the others.
 
-    This saves later steps work without ever costing a shuffle. They must not depend on it.
+    If the distinct keys are too many to broadcast, a bitmap of their hashes is broadcast instead,
+    and only the rows that pass it are shuffled.
     """
-    if wanted.count() > _limit(rows, BROADCAST_SETTING):
-        return rows
-    return null_safe_join(rows, F.broadcast(wanted.select(*keys)), keys, "left_semi")
+    distinct, limit = wanted.select(*keys).distinct(), _limit(rows, BROADCAST_SETTING)
+    if distinct.count() <= limit:
+        return null_safe_join(rows, F.broadcast(distinct), keys, "left_semi")
+    word = F.pmod(F.shiftright(F.xxhash64(*keys), 6), F.lit(max(limit, 1)))
+    flag = bit(F.xxhash64(*keys).bitwiseAND(63).cast("int"))
+    bitmap = distinct.groupBy(word.alias("bitmap_word")).agg(F.bit_or(flag).alias("bitmap"))
+    is_marked = (word == F.col("bitmap_word")) & (F.col("bitmap").bitwiseAND(flag) != 0)
+    likely = rows.join(F.broadcast(bitmap), is_marked, "left_semi")
+    return null_safe_join(likely, distinct, keys, "left_semi")
 
 
 def lookup_join(
@@ -54,20 +61,17 @@ def lookup_join(
     """
     if lookup_size <= _limit(rows, BROADCAST_SETTING):
         return rows.join(F.broadcast(lookup), key, how)
-    salts = F.lit(LOOKUP_SALTS)
-    return _scattered(rows, salts).join(_copied(lookup, salts), [key, "salt"], how).drop("salt")
+    rows, lookup = (side.withColumn("salts", F.lit(LOOKUP_SALTS)) for side in (rows, lookup))
+    return _scattered(rows).join(_copied(lookup), [key, "salt"], how).drop("salt")
 
 
 def salts_for(counts: DataFrame, key: str, more_than: int | None = None) -> Salts:
-    """The ids whose `count` is `more_than` a task should take, highest first, with enough salts.
-
-    At most `MAX_HOT_KEYS` are returned; an id left out for that reason holds less than
-    1 / `MAX_HOT_KEYS` of the rows, and is joined in full like any other.
-    """
+    """The ids whose `count` is `more_than` a task should take, each with enough salts."""
     limit = _limit(counts, HOT_KEY_SETTING) if more_than is None else more_than
-    crowded = counts.select(key, "count").where(f"{key} IS NOT NULL AND count > {limit}")
-    hottest = crowded.orderBy(F.desc("count"), key).take(MAX_HOT_KEYS)
-    return {value: min(math.ceil(count / max(limit, 1)), MAX_SALTS) for value, count in hottest}
+    crowded = counts.where(f"{key} IS NOT NULL AND count > {limit}")
+    salts = crowded.select(key, F.ceil(F.col("count") / max(limit, 1)).cast("int").alias("needed"))
+    listed = salts.orderBy(key).take(LISTED_HOT_KEYS + 1)
+    return dict(listed) if len(listed) <= LISTED_HOT_KEYS else ScratchTable(salts, "salts")
 
 
 def common_keys(rows: DataFrame, key: str, more_than: int) -> Salts:
@@ -93,8 +97,8 @@ def salted_join(
     """
     if not hot:
         return rows.join(lookup, key, how)
-    salts = _salts_of(key, hot)
-    return _scattered(rows, salts).join(_copied(lookup, salts), [key, "salt"], how).drop("salt")
+    rows, lookup = (_with_salts(side, key, hot) for side in (rows, lookup))
+    return _scattered(rows).join(_copied(lookup), [key, "salt"], how).drop("salt")
 
 
 def fan_out_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Salts) -> DataFrame:
@@ -102,25 +106,29 @@ def fan_out_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Salts) -> Da
 
     Spark sizes tasks by what they read, and so would leave such a join to too few of them.
     """
-    salts = _salts_of(key, hot)
-    spread = _scattered(rows, salts).repartition(full_width(rows.sparkSession), key, "salt")
-    return spread.join(_copied(lookup, salts), [key, "salt"]).drop("salt")
+    rows, lookup = (_with_salts(side, key, hot) for side in (rows, lookup))
+    spread = _scattered(rows).repartition(full_width(rows.sparkSession), key, "salt")
+    return spread.join(_copied(lookup), [key, "salt"]).drop("salt")
 
 
-def _salts_of(key: str, hot: Salts) -> Column:
-    if not hot:
-        return F.lit(1)
+def _with_salts(rows: DataFrame, key: str, hot: Salts) -> DataFrame:
+    """Add the number of `salts` of each row's key."""
+    if isinstance(hot, ScratchTable):
+        found = lookup_join(rows, hot.rows.toDF(key, "needed"), key, hot.size, "left")
+        return found.withColumn("salts", F.coalesce("needed", F.lit(1))).drop("needed")
     ids = ", ".join(f"{value}L" for value in hot)
     entries = ", ".join(f"{value}L, {salts}" for value, salts in hot.items())
-    return F.expr(f"IF({key} IN ({ids}), map({entries})[{key}], 1)")
+    listed = f"IF({key} IN ({ids}), map({entries})[{key}], 1)"
+    return rows.withColumn("salts", F.expr(listed) if hot else F.lit(1))
 
 
-def _scattered(rows: DataFrame, salts: Column) -> DataFrame:
-    return rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
+def _scattered(rows: DataFrame) -> DataFrame:
+    salt = F.pmod(F.xxhash64(*rows.columns), "salts").cast("int")
+    return rows.withColumn("salt", salt).drop("salts")
 
 
-def _copied(lookup: DataFrame, salts: Column) -> DataFrame:
-    return lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+def _copied(lookup: DataFrame) -> DataFrame:
+    return lookup.withColumn("salt", F.expr("explode(sequence(0, salts - 1))")).drop("salts")
 
 
 def _limit(rows: DataFrame, setting: str) -> int:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from forgepulse.operators import joins
 from forgepulse.operators.joins import fan_out_join, hot_keys, lookup_join, narrow_to, salted_join
 from forgepulse.operators.ranking import places, top_n
 from forgepulse.session import temporary_settings
 from tests.support import rows
+from tests.work import work_of
 
 LEAST_ID = -(2**63)
 
@@ -59,9 +61,25 @@ def test_narrowing_keeps_the_wanted_keys_null_included(spark, facts):
     assert rows(narrow_to(facts, wanted, ["key"]).groupBy("key").count()) == [(None, 70), (200, 1)]
 
 
-@pytest.mark.usefixtures("nothing_broadcast")
-def test_narrowing_never_costs_a_shuffle(facts, lookup):
-    assert narrow_to(facts, lookup, ["key"]) is facts
+def test_narrowing_to_more_keys_than_can_be_broadcast_shuffles_few_other_rows(spark):
+    history, wanted = spark.range(100_000).toDF("key"), spark.range(0, 100_000, 500).toDF("key")
+
+    def narrow() -> None:
+        assert rows(narrow_to(history, wanted.union(wanted), ["key"])) == rows(wanted)
+
+    settings = {joins.BROADCAST_SETTING: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, settings):
+        assert work_of(spark, narrow)["shuffled"] < 10_000
+
+
+@pytest.mark.usefixtures("hot_keys_everywhere")
+def test_more_hot_keys_than_a_plan_can_list_are_salted_from_a_table(facts, lookup, monkeypatch):
+    monkeypatch.setattr(joins, "LISTED_HOT_KEYS", 1)
+    hot = hot_keys(facts, "key", 300)
+    assert rows(hot.rows) == [(LEAST_ID, 10), (0, 34)]
+    assert rows(salted_join(facts, lookup, "key", hot, "left")) == rows(
+        facts.join(lookup, "key", "left")
+    )
 
 
 def test_a_top_list_is_numbered_in_order_across_tasks(spark):
