@@ -55,6 +55,7 @@ def score_bots(raw: DataFrame, folds: int = 3) -> DataFrame:
     def fold_score(fold: int) -> Column:
         seen = {row.marked_bot for row in labels if row.fold != fold}
         if len(seen) < 2:
+            # With one label or none to learn from, that label is the best prediction there is.
             return F.lit(float(True in seen))
         training = users.where(F.col("fold") != fold).select(
             array_to_vector(F.col("features")).alias("features"),
@@ -70,7 +71,7 @@ def score_bots(raw: DataFrame, folds: int = 3) -> DataFrame:
 
 
 def _behaviour(raw: DataFrame, folds: int) -> DataFrame:
-    """One row per user. The fold follows from the behaviour, so the user's id decides nothing."""
+    """One row per user. The fold is a hash of the id, so that a fleet of like bots is spread."""
     hour = F.pmod(time_slot(instant(F.col("created_at")), SECONDS_PER_HOUR), F.lit(24)).cast("int")
     angle = F.col("hour") * (2 * math.pi / 24)
     events = F.count("*")
@@ -79,7 +80,6 @@ def _behaviour(raw: DataFrame, folds: int) -> DataFrame:
     daily_rhythm = F.hypot(*clock_face) / _PARTS / events
     counts = (
         events,
-        _variety(F.pmod(F.hash("repo_id"), F.lit(64))),
         F.datediff(F.max("date"), F.min("date")),
         _variety(F.col("hour")),
         F.count_if(STAR.matches() | FORK.matches()),
@@ -87,19 +87,16 @@ def _behaviour(raw: DataFrame, folds: int) -> DataFrame:
     traits = F.weekday("date") >= 5, *(kind.matches() for kind in KINDS)
     shares = (F.count_if(trait) / events for trait in traits)
     features = F.array(*map(F.log1p, counts), *shares, F.nvl(daily_rhythm, F.lit(1)))
-    return (
-        clean_events(raw, hour.alias("hour"))
-        .where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(
-            events.alias("event_count"),
-            F.bool_or(has_bot_login()).alias("marked_bot"),
-            features.alias("features"),
-            F.sum(F.unix_date("date")).alias("timing"),
-        )
-        .withColumn("fold", F.pmod(F.hash("features", "timing"), F.lit(folds)))
-        .drop("timing")
+    acts = clean_events(raw, hour.alias("hour")).where(F.col("user_id").isNotNull())
+    repos = acts.groupBy("user_id").agg(F.log1p(F.count_distinct("repo_id")).alias("repos"))
+    users = acts.groupBy("user_id").agg(
+        events.alias("event_count"),
+        F.bool_or(has_bot_login()).alias("marked_bot"),
+        features.alias("features"),
+        F.pmod(F.xxhash64("user_id"), F.lit(folds)).cast("int").alias("fold"),
     )
+    with_repos = F.array_append("features", F.col("repos"))
+    return users.join(repos, "user_id").withColumn("features", with_repos).drop("repos")
 
 
 def _variety(number: Column) -> Column:

@@ -35,17 +35,15 @@ MIN_DEVIATION = 0.05
 OUTLIER_SCORE = 1.5
 
 
-def score_fake_stars(events: DataFrame, min_stargazers: int = 5) -> DataFrame:
+def score_fake_stars(events: DataFrame) -> DataFrame:
     """Per starred repository: `stargazers`, the share of them with each sign, and `fake_score`.
 
     The score is in standard deviations, and 3 or more deserves a look. It is 0 for repositories
-    no worse than usual, and for those with fewer than `min_stargazers`, which show too little.
+    no worse than usual. Every repository is scored; the fewer its stargazers, the wider the norm.
     """
     repos = materialize(_signs(events), "star-signs")
-    scorable = F.col("stargazers") >= min_stargazers
-    normal = repos.where(scorable & (_score_against(repos.where(scorable)) < OUTLIER_SCORE))
-    score = F.greatest(F.when(scorable, _score_against(normal)), F.lit(0.0))
-    return repos.withColumn("fake_score", score)
+    normal = repos.where(_score_against(repos) < OUTLIER_SCORE)
+    return repos.withColumn("fake_score", F.greatest(_score_against(normal), F.lit(0.0)))
 
 
 def _score_against(normal: DataFrame) -> Column:

@@ -11,7 +11,7 @@ from forgepulse.graph.network import Network
 from forgepulse.models.bots import score_bots
 from forgepulse.models.fake_stars import score_fake_stars
 from forgepulse.models.forecast import forecast_activity
-from forgepulse.models.recommend import recommend
+from forgepulse.models.recommend import MIN_SHARED, NEIGHBOURS, recommend
 from forgepulse.models.segments import segment_users
 from forgepulse.periods import DEFAULT_WEEK, Period
 from forgepulse.plans.rollups import REPO_DAILY, USER_DAILY
@@ -19,11 +19,15 @@ from forgepulse.sources.dataset import read_clean_events, read_table
 
 
 def repo_recommendations(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_WEEK.start
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_WEEK.start,
+    neighbours: int = NEIGHBOURS,
+    min_shared: int = MIN_SHARED,
 ) -> DataFrame:
     """Ten repositories for each user to star next, learned from the stars before `as_of`."""
     known = read_clean_events(spark, data_dir).where(F.col("date") < as_of)
-    return recommend(Network.of_stars(known))
+    return recommend(Network.of_stars(known), neighbours=neighbours, min_shared=min_shared)
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:

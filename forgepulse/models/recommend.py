@@ -16,6 +16,8 @@ from forgepulse.operators.joins import fan_out_join, hot_keys
 from forgepulse.operators.ranking import places, top_n_per_group
 from forgepulse.sources.scratch import materialize
 
+NEIGHBOURS = 20
+MIN_SHARED = 2
 # Imagined further stargazers who starred nothing else, which temper small repositories' chances.
 SHRINKAGE = 2
 # Chances are added as whole numbers of this many parts, so that order can't change a sum.
@@ -23,11 +25,18 @@ _PARTS = 10**9
 _PAGES_PER_ROW = 10_000
 
 
-def recommend(stars: Network, n: int = 10, neighbours: int = 20) -> DataFrame:
-    """For each user, the `n` best repositories of the network that the user has not starred."""
+def recommend(
+    stars: Network, n: int = 10, neighbours: int = NEIGHBOURS, min_shared: int = MIN_SHARED
+) -> DataFrame:
+    """For each user, the `n` best repositories of the network that the user has not starred.
+
+    The model keeps each repository's closest `neighbours` among those that share at least
+    `min_shared` stargazers with it. Both shape the scores: more neighbours cost more work for each
+    star, and a lower minimum lets chance meetings in.
+    """
     popularity = stars.degrees(REPO, "stargazers")
     scores = (
-        _from_neighbours(stars, popularity, neighbours)
+        _from_neighbours(stars, popularity, co_starred(stars, neighbours, min_shared))
         .unionByName(_from_popularity(stars, popularity, n))
         .groupBy(USER, REPO)
         .agg((F.sum("chance") / _PARTS).alias("score"))
@@ -36,9 +45,9 @@ def recommend(stars: Network, n: int = 10, neighbours: int = 20) -> DataFrame:
     return top_n_per_group(scores, [USER], [F.desc("score"), REPO], n)
 
 
-def _from_neighbours(stars: Network, popularity: DataFrame, neighbours: int) -> DataFrame:
+def _from_neighbours(stars: Network, popularity: DataFrame, neighbours: DataFrame) -> DataFrame:
     chance = _in_parts(F.col(SHARED) / (F.col("stargazers") + SHRINKAGE))
-    model = co_starred(stars, neighbours).join(popularity, REPO).select(REPO, OTHER, chance)
+    model = neighbours.join(popularity, REPO).select(REPO, OTHER, chance)
     suggested = fan_out_join(stars.links, materialize(model, "neighbours"), REPO, stars.hubs(REPO))
     return suggested.select(USER, F.col(OTHER).alias(REPO), "chance")
 

@@ -126,12 +126,29 @@ def test_marked_bots_outscore_people(spark, medium):
     assert (bots[:, None] > people).mean() > 0.95
 
 
-def test_a_users_own_label_and_id_do_not_affect_their_score(spark):
-    def scores(login: str, first_id: int) -> list[float]:
+def test_a_fleet_of_bots_on_one_schedule_outscores_people(spark):
+    rng, at = random.Random(1), "2024-01-{:02}T{:02}:00:00Z".format
+    bots = [
+        event("push", user, user, at(day, hour), login=f"fleet{user}[bot]")
+        for user in range(25)
+        for day in range(1, 6)
+        for hour in range(0, 24, 6)
+    ]
+    people = [
+        event(rng.choice(["push", "star", "pr"]), user, rng.randrange(50), at(day, rng.randrange(24)))
+        for user in range(100, 300)
+        for day in rng.choices(range(1, 29), k=rng.randint(1, 25))
+    ]
+    scores = np.array([row[3] for row in rows(score_bots(raw_frame(spark, bots + people)))])
+    assert (scores[:25, None] > scores[25:]).mean() > 0.99
+
+
+def test_a_users_own_label_does_not_affect_their_score(spark):
+    def scores(login: str) -> list[float]:
         events = [
             event(
                 "push" if user % 3 else "star",
-                first_id + user,
+                user,
                 n % 3,
                 f"2024-01-{1 + user % 28:02}T{n:02}:00:00Z",
                 login=login if user == 0 else f"u{user}" + "[bot]" * (user % 3 == 1),
@@ -141,7 +158,7 @@ def test_a_users_own_label_and_id_do_not_affect_their_score(spark):
         ]
         return [row[3] for row in rows(score_bots(raw_frame(spark, events)))]
 
-    unmarked, marked = scores("someone", 0), scores("someone[bot]", 5_000)
+    unmarked, marked = scores("someone"), scores("someone[bot]")
     assert marked[0] == pytest.approx(unmarked[0], rel=1e-6)
     assert marked != pytest.approx(unmarked, rel=1e-6)
 
@@ -169,3 +186,17 @@ def test_rings_score_high_however_common_and_a_genuine_wave_does_not(spark, ring
     assert len(scores) == 151 + len(bought)
     assert all(math.isfinite(score) and score >= 0 for score in scores.values())
     assert {repo for repo, score in scores.items() if score >= 3} == set(bought)
+
+
+def test_a_ring_of_four_outscores_every_ordinary_repository_however_small(spark):
+    rng = random.Random(4)
+    ordinary = [
+        event("star", user, repo, f"2024-01-{rng.randint(1, 31)}")
+        for repo in range(300)
+        for user in rng.sample(range(500), rng.choice([1, 1, 2, 3, 4, 8, 30]))
+    ]
+    work = [event("push", user, 0) for user in range(450)]
+    ring = [event("star", 900 + user, repo) for user in range(4) for repo in (600, 601, 602)]
+    found = score_fake_stars(clean_frame(spark, ordinary + work + ring))
+    scores = [score for _, score in rows(found.select("repo_id", "fake_score"))]
+    assert min(scores[-3:]) > max(3, *scores[:-3])
