@@ -8,32 +8,36 @@ ever travel along links, so repositories without a path between them never share
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.graph.network import OTHER_SIDE, REPO, USER, Network
+from forgepulse.graph.network import DEGREE, OTHER_SIDE, REPO, USER, Network
 from forgepulse.operators.joins import hot_keys, salted_join
 from forgepulse.sources.scratch import materialize
 
-_DEGREE = {USER: "user_degree", REPO: "repo_degree"}
+# A sweep that adds less modularity than this has converged.
+TOLERANCE = 1e-3
 
 
-def communities(stars: Network, sweeps: int = 4) -> DataFrame:
+def communities(stars: Network, tolerance: float = TOLERANCE) -> DataFrame:
     """Each starred repository's community, with the size of both.
 
-    `community_id` is the community's most starred repository, the lowest id among equals.
+    Sweeps go on until one raises modularity by no more than `tolerance`, and the best labelling is
+    kept. `community_id` is the community's most starred repository, the lowest id among equals.
     """
-    links = stars.links
-    for side, name in _DEGREE.items():
-        links = stars.attach(stars.degrees(side, name), side, to=links)
-    network = Network(links)
-
-    alone = {"label": F.col(REPO), "volume": F.col(_DEGREE[REPO])}
+    network = stars.with_degrees()
+    alone = {"label": F.col(REPO), "volume": F.col(DEGREE[REPO])}
     users = _choose(network, network.links.withColumns(alone), USER)
     repos = _follow(network, users, USER)
-    for _ in range(sweeps - 1):
+    best, rise = _modularity(network, repos), math.inf
+    while rise > tolerance:
         users = _follow(network, _merge(network, users, repos), REPO)
-        repos = _follow(network, users, USER)
+        swept = _follow(network, users, USER)
+        rise = _modularity(network, swept) - best
+        if rise > 0:
+            best, repos = best + rise, swept
 
     described = repos.groupBy("label").agg(
         _best(REPO, by=F.col("degree")).alias("community_id"),
@@ -45,20 +49,25 @@ def communities(stars: Network, sweeps: int = 4) -> DataFrame:
     )
 
 
+def _modularity(network: Network, members: DataFrame) -> float:
+    """The share of links within communities beyond chance, after one side's `members` chose."""
+    return (members.agg(F.sum("gain")).first()[0] or 0.0) / max(network.size, 1)
+
+
 def _follow(network: Network, members: DataFrame, side: str) -> DataFrame:
     """Let the other side choose among the communities of one side's `members`."""
-    offers = _by_label(network, members, _volumes(members)).drop("degree")
+    offers = _by_label(network, members, _volumes(members)).drop("degree", "gain")
     return _choose(network, network.attach(offers, side), OTHER_SIDE[side])
 
 
 def _choose(network: Network, offers: DataFrame, side: str) -> DataFrame:
-    """Each node's best `label`, given its links with the far end's `label` and its `volume`."""
-    by_chance = F.col("degree") * (F.col("volume") / network.size)
+    """Each node's best `label` and its `gain`, given the `label` and `volume` of its far ends."""
+    gain = F.col("count") - F.col("degree") * (F.col("volume") / network.size)
     chosen = (
-        offers.groupBy(side, F.col(_DEGREE[side]).alias("degree"), "label", "volume")
+        offers.groupBy(side, F.col(DEGREE[side]).alias("degree"), "label", "volume")
         .count()
         .groupBy(side, "degree")
-        .agg(_best("label", by=F.col("count") - by_chance).alias("label"))
+        .agg(_best("label", by=gain).alias("label"), F.max(gain).alias("gain"))
     )
     return materialize(chosen, "community-members")
 

@@ -1,14 +1,24 @@
-"""The k-core of a network: what remains when weakly linked nodes are peeled off."""
+"""The k-core of a network: what remains when weakly linked nodes are peeled off.
+
+While peeling removes a good share of the links, the survivors are simply stored again. After that,
+only the frontier is followed: a pass subtracts the links of the nodes that just fell, and neither
+shuffles nor rewrites the rest.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.graph.network import OTHER_SIDE, REPO, USER, Network
+from forgepulse.functions.aggregates import sums
+from forgepulse.graph.network import DEGREE, OTHER_SIDE, REPO, USER, Network
+from forgepulse.operators.joins import lookup_join
+from forgepulse.sources.scratch import ScratchTable
 
 # Peels, alternating between the sides, before the surviving links are stored again.
 PEELS_PER_SAVE = 4
+# Storing the survivors pays as long as it leaves at most this share of the links.
+WORTH_SAVING = 0.8
 
 
 def dense_core(network: Network, min_links: int = 5) -> DataFrame:
@@ -16,9 +26,10 @@ def dense_core(network: Network, min_links: int = 5) -> DataFrame:
 
     `core_stars` counts a member's links within the core, `all_stars` those in the whole network.
     """
-    core = _peel(network, min_links)
+    size_before, core = network.size, _peel(network, min_links)
     while not _degrees(core, "links").where(F.col("links") < min_links).isEmpty():
-        previous, core = core, _peel(core, min_links)
+        peel = _peel if core.size <= WORTH_SAVING * size_before else _follow_frontier
+        previous, size_before, core = core, core.size, peel(core, min_links)
         previous.discard()
     return _degrees(core, "core_stars").join(
         _degrees(network, "all_stars"), ["entity_kind", "entity_id"]
@@ -37,6 +48,34 @@ def _peel(network: Network, min_links: int) -> Network:
     return network.part(network.attach(strong(links, side), side, to=links))
 
 
+def _follow_frontier(network: Network, min_links: int) -> Network:
+    """Peel to the end, keeping a table of only the nodes that have `lost` links or are weak."""
+
+    def node(side: str) -> Column:
+        degree = F.col(DEGREE[side]).alias("degree")
+        return F.struct(F.lit(side).alias("side"), F.col(side).alias("id"), degree)
+
+    annotated = network.with_degrees()
+    both_ways = (F.struct(node(a).alias("node"), node(b).alias("far")) for a, b in OTHER_SIDE.items())
+    links = annotated.links.select(F.inline(F.array(*both_ways)))
+    weak = F.col("node.degree") - F.col("lost") < min_links
+    unscathed = links.selectExpr("node", "0L AS lost", "false AS subtracted")
+    touched = ScratchTable(unscathed.where(weak).distinct(), "touched-nodes")
+    while fallen := (frontier := touched.rows.where(weak & ~F.col("subtracted"))).count():
+        cut = lookup_join(links, frontier.select("node"), "node", fallen)
+        losses = touched.rows.withColumn("subtracted", weak).union(cut.selectExpr("far", "1", "false"))
+        summed = losses.groupBy("node").agg(*sums(["lost"]), F.max("subtracted").alias("subtracted"))
+        previous, touched = touched, ScratchTable(summed, "touched-nodes")
+        previous.discard()
+    annotated.discard()
+
+    survivors = network.links
+    for side in OTHER_SIDE:
+        gone = touched.rows.where(weak & (F.col("node.side") == side)).select("node.id").toDF(side)
+        survivors = network.attach(gone, side, "left_anti", to=survivors)
+    return network.part(survivors)
+
+
 def _degrees(network: Network, name: str) -> DataFrame:
     users, repos = (
         network.degrees(side, name).select(

@@ -11,6 +11,7 @@ from forgepulse.sources.scratch import ScratchTable
 
 USER, REPO = "user_id", "repo_id"
 OTHER_SIDE = {USER: REPO, REPO: USER}
+DEGREE = {USER: "user_degree", REPO: "repo_degree"}
 
 # The further columns of a pair of repositories.
 OTHER, SHARED = "other_repo_id", "shared_users"
@@ -63,6 +64,13 @@ class Network:
         smaller._hubs = {side: self.hubs(side) for side in OTHER_SIDE}
         return smaller
 
+    def with_degrees(self) -> Network:
+        """The same network, each link carrying the `DEGREE` of both its ends."""
+        links = self.links
+        for side, name in DEGREE.items():
+            links = self.attach(self.degrees(side, name), side, to=links)
+        return self.part(links)
+
     def discard(self) -> None:
         """Free the storage early."""
         self._table.discard()
