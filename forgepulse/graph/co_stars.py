@@ -1,26 +1,24 @@
 """For each repository, the others with the most stargazers in common. Counts are exact.
 
 A user with n stars links n**2 pairs, so one account that stars everything would swamp a plain
-self-join. The heaviest users therefore never produce pairs of repositories. Each gets a bit,
-each repository the mask of the heavy users who star it, and what they add to a pair is the
-number of bits that two masks share. A pair without an ordinary user in common depends on its
-masks alone, so the best of those pairs are searched for once per distinct mask.
+self-join. Only ordinary users therefore produce pairs. The heavy users, however many, are added to
+the pairs that they could still lift into a ranking, and searched on their own only for
+repositories whose ranking they could still change.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.functions.aggregates import bit
-from forgepulse.graph.masks import best_matches
+from forgepulse.functions.aggregates import sums
+from forgepulse.graph.heavy_users import HeavyUsers
 from forgepulse.graph.network import OTHER, REPO, SHARED, USER, Network
-from forgepulse.operators.joins import Salts, common_keys, fan_out_join, hot_keys, salted_join
+from forgepulse.operators.joins import fan_out_join, hot_keys, salted_join, salts_for
 from forgepulse.operators.ranking import top_n_per_group
-from forgepulse.sources.scratch import materialize
+from forgepulse.sources.scratch import ScratchTable, materialize
 
 HEAVY_USER_STARS = 1_000
-MASK_BITS = 63
 
 
 def co_starred(
@@ -29,53 +27,64 @@ def co_starred(
     """Each repository's first `n` others by `shared_users`, ties going to the lower id.
 
     Users with more than `heavy_stars` stars are heavy, which affects the cost but not the result.
-    Should there be more of them than a mask has bits, the rest are each split over many tasks.
     """
-    heavy = common_keys(network.links, USER, heavy_stars)
-    if not heavy:
-        unmasked = network.links.withColumn("mask", F.lit(0))
-        return _best(_through_ordinary_users(unmasked, heavy, min_shared), n)
-
-    masked = list(heavy)[:MASK_BITS]
-    is_masked = F.col(USER).isin(masked)
-    place = (F.array_position(F.lit(masked), F.col(USER)) - 1).cast("int")
-    masks = network.links.where(is_masked).groupBy(REPO).agg(F.bit_or(bit(place)).alias("mask"))
-    masks = materialize(masks, "heavy-user-masks")
-    ordinary = network.attach(masks, REPO, "left", to=network.links.where(~is_masked))
-    exact = _best(_through_ordinary_users(ordinary.fillna({"mask": 0}), heavy, min_shared), n)
-    if len(masked) < min_shared:
-        return exact
-    # A pair found by masks is undercounted if it has ordinary users in common too. Then it is
-    # either among the exact leaders as well, or behind all of them even when counted in full.
-    by_masks = _through_heavy_users(masks, n, min_shared, network.size)
-    either = exact.drop("rank_no").unionByName(by_masks)
-    return _best(either.groupBy(REPO, OTHER).agg(F.max(SHARED).alias(SHARED)), n)
+    busiest = network.degrees(USER, "count").where(F.col("count") > heavy_stars)
+    salts = salts_for(busiest, USER, heavy_stars)
+    if not salts:
+        return _best(_both_ways(_pairs(network.links).where(F.col(SHARED) >= min_shared)), n)
 
+    ordinary, heavy_links = (
+        network.attach(busiest.select(USER), USER, how) for how in ("left_anti", "left_semi")
+    )
+    heavy = HeavyUsers(heavy_links, salts)
+    counted = _with_ordinary_users(ordinary, heavy, n, min_shared)
+    leaders = materialize(_best(_both_ways(counted), n), "co-star-leaders")
 
-def _through_ordinary_users(stars: DataFrame, heavy: Salts, min_shared: int) -> DataFrame:
-    """Full counts for pairs with an ordinary user in common; counted once, returned both ways."""
-    others = stars.select(USER, F.col(REPO).alias(OTHER), F.col("mask").alias("other_mask"))
-    heavy_users = F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
-    directions = F.struct(REPO, OTHER), F.struct(F.col(OTHER).alias(REPO), F.col(REPO).alias(OTHER))
-    return (
-        fan_out_join(stars, others, USER, heavy)
-        .where(F.col(REPO) < F.col(OTHER))
-        .groupBy(REPO, OTHER)
-        .agg((F.count("*") + F.max(heavy_users)).alias(SHARED))
-        .where(F.col(SHARED) >= min_shared)
-        .select(F.inline(F.array(*directions)), SHARED)
+    last_places = leaders.where(F.col("rank_no") == n).select(REPO, SHARED)
+    seekers = heavy.audiences.join(last_places, REPO, "left").where(
+        F.col("heavy_users") >= F.coalesce(SHARED, F.lit(min_shared))
     )
+    # A pair found by heavy users is undercounted if it has ordinary users in common too. Then it
+    # is either among the leaders as well, or behind all of them even when counted in full.
+    by_heavy_users = heavy.best_others(seekers.drop(SHARED), n, min_shared)
+    either = leaders.drop("rank_no").unionByName(by_heavy_users)
+    return _best(either.groupBy(REPO, OTHER).agg(F.max(SHARED).alias(SHARED)), n)
 
 
-def _through_heavy_users(masks: DataFrame, n: int, min_shared: int, row_count: int) -> DataFrame:
-    """Each repository's best others when only heavy users count; one extra covers itself."""
-    eligible = masks.where(F.bit_count("mask") >= min_shared)
-    leaders = best_matches(eligible, n + 1).where(F.col(SHARED) >= min_shared)
-    return (
-        salted_join(eligible, leaders, "mask", hot_keys(eligible, "mask", row_count))
-        .where(F.col(REPO) != F.col(OTHER))
-        .select(REPO, OTHER, SHARED)
-    )
+def _with_ordinary_users(
+    ordinary: DataFrame, heavy: HeavyUsers, n: int, min_shared: int
+) -> DataFrame:
+    """Full counts for the pairs with an ordinary user in common that can still be in a ranking."""
+    pairs = ScratchTable(_pairs(ordinary), "ordinary-pairs")
+    floors = _best(_both_ways(pairs.rows), n).where(F.col("rank_no") == n)
+    facts = heavy.audiences.join(floors, REPO, "full").select(REPO, "voices", "heavy_users", SHARED)
+    known = pairs.rows
+    for end, prefix in ((REPO, "own"), (OTHER, "their")):
+        named = facts.toDF(end, f"{prefix}_voices", f"{prefix}_heavy", f"{prefix}_floor")
+        known = salted_join(known, named, end, hot_keys(pairs.rows, end, pairs.size), "left")
+
+    at_most = F.col(SHARED) + F.least("own_heavy", "their_heavy")
+    needed = F.greatest(F.least("own_floor", "their_floor"), F.lit(min_shared))
+    fewer_voices_first = F.get(_directions(), (F.col("own_voices") > F.col("their_voices")).cast("int"))
+    hopeful = known.fillna(0).where(at_most >= needed).withColumn("pair", fewer_voices_first)
+    hopeful = materialize(hopeful.select("pair.*", SHARED), "hopeful-pairs")
+    pairs.discard()
+    full = hopeful.unionByName(heavy.shared_by(hopeful)).groupBy(REPO, OTHER).agg(*sums([SHARED]))
+    return full.where(F.col(SHARED) >= min_shared)
+
+
+def _pairs(stars: DataFrame) -> DataFrame:
+    """Each pair of repositories with a user in common, once."""
+    met = fan_out_join(stars, stars.select(USER, F.col(REPO).alias(OTHER)), USER, {})
+    return met.where(F.col(REPO) < F.col(OTHER)).groupBy(REPO, OTHER).agg(F.count("*").alias(SHARED))
+
+
+def _directions() -> Column:
+    return F.array(F.struct(REPO, OTHER), F.struct(F.col(OTHER).alias(REPO), F.col(REPO).alias(OTHER)))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.inline(_directions()), SHARED)
 
 
 def _best(pairs: DataFrame, n: int) -> DataFrame:

@@ -1,16 +1,14 @@
 """Repositories with nearly the same stargazers, by prefix filtering.
 
 Two similar sets must meet among their rarest members (Chaudhuri, Ganti and Kaushik, 2006; Wang,
-Li and Feng, 2012). Each repository therefore sets its busiest stargazers aside and is matched
-only through the others. The accounts that star everything, which would tie all repositories to
-each other and crowd the buckets of a MinHash index, are the first to be set aside. Every pair
-that reaches the threshold is found.
+Li and Feng, 2012). With users ordered from quiet to busy, a user is a join key of a repository only
+if that user and the busier ones could still supply the overlap it needs. The accounts that star
+everything come last, so however many there are, they pair up only repositories that they alone
+make similar. Every pair that reaches the threshold is found.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +19,6 @@ from forgepulse.sources.scratch import materialize
 
 # Users are ordered by the logarithm of their stars, which gives at most a few hundred levels.
 LEVELS_PER_DOUBLING = 4
-# The part of the overlap a repository needs that it may set aside. The rest has to show up in
-# the matching, which rules out most chance meetings before they are counted in full.
-SET_ASIDE = 0.8
 # Keeps floating-point error from making a bound too strict.
 _SLACK = 1e-6
 
@@ -35,10 +30,10 @@ def similar_repos(network: Network, threshold: float = 0.5, min_stargazers: int
     levels = network.degrees(USER, "stars").select(USER, level)
     stars = materialize(network.attach(levels, USER, to=network.attach(sizes, REPO)), "stars")
 
-    cuts = _cuts(stars, threshold, min_stargazers)
-    prefixes = network.attach(cuts, REPO, to=stars).where(F.col("level") <= F.col("last_level"))
-    prefixes = materialize(prefixes.select(USER, REPO, "size", "aside"), "prefixes")
-    candidates = _candidates(prefixes, threshold)
+    placed = network.attach(_standings(stars), REPO, to=stars).withColumn(
+        "standing", F.col("standings")[F.col("level")]
+    )
+    candidates = _candidates(placed.select(USER, REPO, "size", "standing.*"), threshold)
 
     shared = F.col(SHARED)
     return (
@@ -56,36 +51,40 @@ def similar_repos(network: Network, threshold: float = 0.5, min_stargazers: int
     )
 
 
-def _cuts(stars: DataFrame, threshold: float, min_stargazers: int) -> DataFrame:
-    """Per repository: the `last_level` it is matched through, and how many users are `aside`."""
-    least_overlap = math.ceil(_overlap_share(threshold) * 2 * min_stargazers - _SLACK)
-    allowance = F.greatest(F.lit(least_overlap - 1), F.floor(SET_ASIDE * threshold * F.col("size")))
-    this_busy = F.sum("count").over(Window.partitionBy(REPO).orderBy(F.desc("level")))
+def _standings(stars: DataFrame) -> DataFrame:
+    """Per repository, a map from each level to its stargazers `remaining` from there and `busier`."""
+    remaining = F.sum("count").over(Window.partitionBy(REPO).orderBy(F.desc("level")))
+    counts = F.struct("remaining", (F.col("remaining") - F.col("count")).alias("busier"))
     return (
-        stars.groupBy(REPO, "size", "level")
+        stars.groupBy(REPO, "level")
         .count()
-        .withColumn("this_busy", this_busy)
-        .where(F.col("this_busy") > allowance)
+        .withColumn("remaining", remaining)
         .groupBy(REPO)
-        .agg(
-            F.max("level").alias("last_level"),
-            F.min(F.col("this_busy") - F.col("count")).alias("aside"),
-        )
+        .agg(F.map_from_entries(F.collect_list(F.struct("level", counts))).alias("standings"))
     )
 
 
-def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs, the smaller repository first, that the users set aside could lift to the threshold."""
-    others = prefixes.toDF(USER, OTHER, "other_size", "other_aside")
+def _meetings(stars: DataFrame, threshold: float) -> DataFrame:
+    """The join of the prefixes: a repository as the smaller of a pair, an `other` as the larger."""
+    remaining, size = F.col("remaining"), F.col("size")
+    as_larger = materialize(stars.where(remaining >= threshold * size - _SLACK), "prefixes")
+    as_smaller = as_larger.where(remaining >= _overlap_share(threshold) * 2 * size - _SLACK)
+    others = as_larger.toDF(USER, OTHER, "other_size", "other_remaining", "other_busier")
+    return fan_out_join(others, as_smaller, USER, common_keys(as_larger, USER, HEAVY_USER_STARS))
+
+
+def _candidates(stars: DataFrame, threshold: float) -> DataFrame:
+    """Pairs, the smaller repository first, that their busier users could lift to the threshold."""
     smaller = (F.col("size") < F.col("other_size")) | (
         (F.col("size") == F.col("other_size")) & (F.col(REPO) < F.col(OTHER))
     )
     needed = _overlap_share(threshold) * F.col("both_sizes") - _SLACK
     return (
-        fan_out_join(prefixes, others, USER, common_keys(prefixes, USER, HEAVY_USER_STARS))
-        .where(smaller & (F.col("size") >= threshold * F.col("other_size") - _SLACK))
-        .groupBy(REPO, OTHER, (F.col("size") + F.col("other_size")).alias("both_sizes"))
-        .agg((F.count("*") + F.max(F.greatest("aside", "other_aside"))).alias("at_most"))
+        _meetings(stars, threshold)
+        .withColumn("both_sizes", F.col("size") + F.col("other_size"))
+        .where(smaller & (F.least("remaining", "other_remaining") >= needed))
+        .groupBy(REPO, OTHER, "both_sizes")
+        .agg((F.count("*") + F.min(F.least("busier", "other_busier"))).alias("at_most"))
         .where(F.col("at_most") >= needed)
         .drop("at_most")
     )

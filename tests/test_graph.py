@@ -10,13 +10,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from forgepulse.graph import co_stars, components, masks, queries, similarity
+from forgepulse.graph import co_stars, components, heavy_users, queries, similarity
 from forgepulse.graph.communities import communities
 from forgepulse.graph.core import dense_core
 from forgepulse.graph.influence import influence
 from forgepulse.graph.network import Network
 from forgepulse.session import temporary_settings
 from tests.support import defined_rows, in_order, rows
+from tests.work import work_of
 
 
 def network(spark, links) -> Network:
@@ -40,15 +41,14 @@ def stargazers(links) -> dict[int, set[int]]:
 
 @pytest.mark.usefixtures("hot_keys_everywhere")
 @pytest.mark.parametrize(
-    "heavy_stars, mask_bits, min_shared", [(1_000, 63, 2), (10, 63, 2), (10, 3, 1), (0, 63, 3)]
+    "heavy_stars, few_voices, min_shared", [(1_000, 12, 2), (10, 12, 2), (10, 3, 1), (0, 6, 3)]
 )
 def test_co_stars_are_exact_whoever_is_heavy(
-    spark, monkeypatch, heavy_stars, mask_bits, min_shared
+    spark, monkeypatch, heavy_stars, few_voices, min_shared
 ):
-    monkeypatch.setattr(co_stars, "MASK_BITS", mask_bits)
-    for name, few in {"MASKS_PER_TASK": 7, "REPOS_PER_TASK": 40, "FIRST_LOOK": 1}.items():
-        monkeypatch.setattr(masks, name, few)
+    monkeypatch.setattr(heavy_users, "FEW_VOICES", few_voices)
     links = with_heavy_users(seed=heavy_stars)
+    links |= {(-1, repo) for user, repo in links if user == 1}
     users, others = stargazers(links), defaultdict(list)
     for a, b in permutations(users, 2):
         if len(users[a] & users[b]) >= min_shared:
@@ -104,6 +104,27 @@ def test_three_users_who_star_everything_make_no_candidates(spark):
     assert rows(similarity.similar_repos(Network(links))) == []
 
 
+@pytest.mark.parametrize("everywhere", [4, 64, 200])
+def test_pair_work_only_doubles_with_the_repositories_however_many_star_all(spark, everywhere):
+    def work(repos: int) -> tuple[int, int]:
+        # Each repository has just enough stargazers of its own to be similar to no other.
+        size = everywhere + everywhere // 2 + 1
+        user = f"IF(id % {size} < {everywhere}, -(id % {size}), id) AS user_id"
+        stars = Network(spark.range(repos * size).selectExpr(user, f"id DIV {size} AS repo_id"))
+
+        def co_starring() -> None:
+            found = co_stars.co_starred(stars, n=1, heavy_stars=100)
+            counts = rows(found.groupBy("other_repo_id", "shared_users").count())
+            assert counts == [(0, everywhere, repos - 1), (1, everywhere, 1)]
+
+        def similar_pairs() -> None:
+            assert rows(similarity.similar_repos(stars)) == []
+
+        return work_of(spark, co_starring)["made"], work_of(spark, similar_pairs)["made"]
+
+    assert all(0 < double < 2.3 * single for single, double in zip(work(500), work(1_000)))
+
+
 @pytest.fixture
 def few_edges_at_once(spark, monkeypatch):
     """Let a task see little of the graph, as in a huge one, so that it takes many steps."""
@@ -130,6 +151,21 @@ def test_peeling_follows_a_tail_to_its_end(spark):
     ]
 
 
+def test_a_longer_tail_does_not_rewrite_the_core_more_often(spark):
+    block = list(product(range(-200, 2), range(-100, 2)))
+
+    def written(length: int) -> int:
+        tail = [(user, repo) for user in range(2, length) for repo in (user - 1, user)]
+        stars = network(spark, block + tail)
+
+        def peel() -> None:
+            assert dense_core(stars, min_links=2).count() == 202 + 102
+
+        return work_of(spark, peel)["written"]
+
+    assert written(12) - written(6) < len(block) / 10
+
+
 def test_a_choosy_users_star_weighs_more(spark):
     scores = influence(network(spark, [(1, 1), (2, 2), (2, 3)]), iterations=1)
     assert rows(scores) == [(1, 1, 1.0), (2, 1, 0.575), (3, 1, 0.575)]
