@@ -15,21 +15,25 @@ from pyspark.sql import SparkSession
 from forgepulse.catalog import QUERIES, configured
 from forgepulse.dashboard.panels import DEFAULT_TOP_N
 from forgepulse.dashboard.report import TOP_N_CHOICES, Report
+from forgepulse.jobs.current import DeliveredRollups
 from forgepulse.jobs.daily_rollup import run_daily_rollup
 from forgepulse.jobs.fetch import download_month
-from forgepulse.jobs.late_files import FullRefresh, LateFileUpdate, new_events
+from forgepulse.jobs.late_files import FullRefresh, new_events
 from forgepulse.jobs.publish import RollupUnavailable
 from forgepulse.periods import DEFAULT_MONTH, Period
-from forgepulse.plans.rollups import REPO_DAILY, ROLLUPS, USER_DAILY
+from forgepulse.plans.rollups import REPO_DAILY, USER_DAILY
 from forgepulse.quality.lines import quarantine
 from forgepulse.session import session_scope
 from forgepulse.sources.dataset import write_dataset
-from forgepulse.sources.raw_folder import RawFolder
+from forgepulse.sources.formats import ALL_FORMATS
+from forgepulse.sources.raw_folder import RawFolder, without_broken_files
 from forgepulse.streaming.events import IngestEvents, UniqueEvents
-from forgepulse.streaming.rollups import DayClose, LiveRollup, LiveStarRanking
+from forgepulse.streaming.rollups import DayClose, LiveDashboard, LiveRollup, LiveStarRanking
 from forgepulse.streaming.sessions import UserSessions
 from forgepulse.streaming.windows import HourlyTrend, StarBursts
 
+# The stream that keeps the dashboard current. The others keep tables of their own.
+DASHBOARD_STREAM = "rollups"
 STREAMS = {
     "ingest": IngestEvents,
     "dedup": UniqueEvents,
@@ -71,11 +75,12 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _rollup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild both daily rollups from the raw folder, as CSV, Parquet and Delta."""
-    run_daily_rollup(args.raw_dir, args.output_dir, spark, salvage_broken_files=args.salvage)
+    roots = {f.name: vars(args)[f"{f.name}_dir"] or f.folder(args.output_dir) for f in ALL_FORMATS}
+    run_daily_rollup(args.raw_dir, roots, spark, broken_list=args.broken_list)
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the totals, rankings and trend of the published rollups, or save them as Parquet."""
+    """Print the totals, rankings and trend of the current rollups, or save them as Parquet."""
     report = Report(spark, args.output_dir, args.start, args.end, args.top)
     if args.save:
         report.cells().write.parquet(args.save)
@@ -85,42 +90,45 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the raw folder's new files, then rebuild both rollups from all that has landed."""
-    folder = RawFolder(spark, args.raw_dir, args.salvage)
+    folder = RawFolder(spark, args.raw_dir)
     if folder.has_input():
         job = FullRefresh(spark, args.output_dir)
-        job.refresh(new_events(folder, job.deliveries))
+        job.refresh(new_events(folder, job.deliveries, args.broken_list))
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the raw folder's new files into both rollups, stored by date."""
-    folder = RawFolder(spark, args.raw_dir, args.salvage)
+    folder = RawFolder(spark, args.raw_dir)
     if folder.has_input():
-        repos, users = (LateFileUpdate(spark, args.output_dir, rollup) for rollup in ROLLUPS)
-        raw = new_events(folder, repos.deliveries, users.deliveries)
-        repos.merge(raw)
-        users.backfill(raw)
+        job = DeliveredRollups(spark, args.output_dir)
+        job.merge(new_events(folder, job.deliveries, args.broken_list))
 
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the raw folder's lines that yield no event, and count them by reason."""
-    folder = RawFolder(spark, args.raw_dir, args.salvage)
+    folder = RawFolder(spark, args.raw_dir)
     if folder.has_input():
-        quarantine(folder.lines(), f"{args.output_dir}/quarantine").groupBy("reason").count().show()
+        sound, _ = without_broken_files(folder, args.broken_list)
+        quarantine(sound.lines(), f"{args.output_dir}/quarantine").groupBy("reason").count().show()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over the raw folder, resuming where it last stopped."""
-    folder = RawFolder(spark, args.raw_dir, args.salvage)
+    folder = RawFolder(spark, args.raw_dir)
     if folder.has_input() or args.every:
-        job = STREAMS[args.job](spark, f"{args.output_dir}/streams/{args.job}")
-        job.run(folder.event_stream(args.files_per_batch), args.every)
+        jobs = STREAMS | {DASHBOARD_STREAM: partial(LiveDashboard, output_root=args.output_dir)}
+        job = jobs[args.job](spark, f"{args.output_dir}/streams/{args.job}")
+        aliases = f"{job.folder}/hidden_files"
+        raw = folder.event_stream(aliases, args.files_per_batch)
+        job.run(raw, args.every, chore=partial(folder.copy_hidden, aliases))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Parse the raw folder once into a new dataset folder, for the queries to read."""
-    folder = RawFolder(spark, args.raw_dir, args.salvage)
+    folder = RawFolder(spark, args.raw_dir)
     if folder.has_input():
-        write_dataset(folder, args.data_dir, args.with_lines)
+        sound, _ = without_broken_files(folder, args.broken_list)
+        write_dataset(sound, args.data_dir, args.with_lines)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -150,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     raw, read, output, data, save = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     raw.add_argument("--raw-dir", default="data/raw", help="folder of hourly .json.gz files")
     read.add_argument(
-        "--salvage", action="store_true", help="keep what can be read of a broken gzip file"
+        "--broken-list", metavar="PATH", help="leave out broken gzip files, and name them here"
     )
     output.add_argument("--output-dir", default="data/output", help="root of the stored tables")
     data.add_argument("--data-dir", default="data/tables", help="dataset folder of Parquet tables")
@@ -170,7 +178,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--connections", type=int, default=8, help="downloads at a time (default: %(default)s)")
     option("--runs", type=int, default=1, help="how often to try a file (default: %(default)s)")
 
-    command("rollup", _rollup, raw, read, output)
+    option = command("rollup", _rollup, raw, read, output)
+    for name in (form.name for form in ALL_FORMATS):
+        option(f"--{name}-dir", help=f"folder of the {name} copies (default: OUTPUT_DIR/{name})")
 
     option = command("dashboard", _dashboard, output, save)
     option("--start", type=date.fromisoformat, help="first day; needs --end")
@@ -181,8 +191,8 @@ def _parser() -> argparse.ArgumentParser:
     command("merge", _merge, raw, read, output)
     command("quarantine", _quarantine, raw, read, output)
 
-    option = command("stream", _stream, raw, read, output)
-    option("job", choices=STREAMS)
+    option = command("stream", _stream, raw, output)
+    option("job", choices=[DASHBOARD_STREAM, *STREAMS])
     option("--every", help="keep running, and look for files this often, e.g. '5 minutes'")
     option("--files-per-batch", type=int, help="most files in one batch (default: all new ones)")
 

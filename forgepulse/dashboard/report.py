@@ -1,4 +1,4 @@
-"""Everything the dashboard shows, computed from the published rollups."""
+"""Everything the dashboard shows, computed from the current rollups."""
 
 from __future__ import annotations
 
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from forgepulse.dashboard import display, panels
 from forgepulse.dashboard.display import REPO_CAPTIONS, SUMMARY_CAPTIONS, USER_CAPTIONS
-from forgepulse.jobs.publish import require_published
+from forgepulse.jobs.current import read_current
 from forgepulse.operators.ranking import numbered
 from forgepulse.plans.rollups import ROLLUPS
 from forgepulse.session import concurrently
+from forgepulse.sources.scratch import materialize
 
 TOP_N_CHOICES = range(5, 51, 5)
 
@@ -35,7 +36,7 @@ class Report:
     ) -> None:
         if top_n not in TOP_N_CHOICES:
             raise ValueError(f"top_n must be 5 to 50 in steps of 5, not {top_n}")
-        repos, users = (require_published(spark, output_root, rollup) for rollup in ROLLUPS)
+        repos, users = (read_current(spark, output_root, rollup) for rollup in ROLLUPS)
         bounds = (start, end) if start and end else panels.first_and_last_date(repos)
         chosen = F.col("date").between(*bounds)
         self.repos, self.users, self.top_n = repos.where(chosen), users.where(chosen), top_n
@@ -47,13 +48,15 @@ class Report:
         return reduce(DataFrame.unionByName, parts).withColumn("shown", shown)
 
     def tables(self) -> dict[str, DataFrame]:
-        """Each panel as a table of its own, by title."""
-        tables = {"Summary": display.summary(panels.totals(self.repos))}
+        """Each panel as a table of its own, by title, from two scans of the repository rollup."""
+        scans = panels.day_totals(self.repos), panels.top_repos_by_every_metric(self.repos, self.top_n)
+        days, leaders = concurrently(self.repos.sparkSession, lambda t: materialize(t, "panel"), scans)
+        tables = {"Summary": display.summary(panels.totals(days))}
         for metric, caption in REPO_CAPTIONS.items():
-            ranking = panels.top_repos(self.repos, metric, self.top_n)
+            ranking = leaders.where(F.col("metric") == metric).withColumnRenamed("amount", metric)
             tables[f"Top repositories: {caption}"] = display.repo_ranking(ranking, metric)
         tables["Top users"] = display.user_ranking(panels.top_users(self.users, self.top_n))
-        tables["Daily trend"] = display.trend(panels.day_totals(self.repos))
+        tables["Daily trend"] = display.trend(days)
         return tables
 
     def render(self) -> str:

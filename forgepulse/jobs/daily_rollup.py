@@ -12,18 +12,19 @@ from forgepulse.jobs.publish import publish
 from forgepulse.operators.cleaning import clean_events
 from forgepulse.plans.rollups import computed_together
 from forgepulse.session import session_scope
-from forgepulse.sources.formats import ALL_FORMATS, OutputFormat
-from forgepulse.sources.raw_folder import RawFolder
+from forgepulse.sources.formats import ALL_FORMATS, OutputFormat, Roots
+from forgepulse.sources.raw_folder import RawFolder, without_broken_files
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a run found and which formats it wrote."""
+    """How many files a run read, which formats it wrote, and which files it had to leave out."""
 
     input_files: int
     formats: tuple[str, ...] = ()
+    broken_files: tuple[str, ...] = ()
 
     @property
     def status(self) -> str:
@@ -33,10 +34,10 @@ class RunReport:
 
 def run_daily_rollup(
     raw_dir: str,
-    output_root: str,
+    output_root: Roots,
     spark: SparkSession | None = None,
     formats: Sequence[OutputFormat] = ALL_FORMATS,
-    salvage_broken_files: bool = False,
+    broken_list: str | None = None,
 ) -> RunReport:
     """Rebuild both rollups from the input files in `raw_dir`.
 
@@ -44,12 +45,18 @@ def run_daily_rollup(
     then replaced in full, so a run that stopped is repaired by starting it again. Without input
     files nothing is written, which keeps a scheduled run from wiping good output. A session
     passed in is left running; one started here is stopped.
+
+    `output_root` is one folder or a folder per format. A broken gzip file fails the run, unless
+    there is a `broken_list` to name it in; then none of its lines count until a whole copy lands.
     """
     with session_scope(spark) as session:
-        folder = RawFolder(session, raw_dir, salvage_broken_files)
+        folder = RawFolder(session, raw_dir)
         if not folder.has_input():
             return RunReport(input_files=0)
+        folder, broken = without_broken_files(folder, broken_list)
+        if not folder.input_files:
+            return RunReport(input_files=0, broken_files=broken)
         log.info("rolling up %d files from %s", len(folder.input_files), raw_dir)
         with computed_together(clean_events(folder.events())) as tables:
             written = publish(tables, output_root, formats)
-        return RunReport(len(folder.input_files), tuple(form.name for form in written))
+        return RunReport(len(folder.input_files), tuple(form.name for form in written), broken)

@@ -16,7 +16,7 @@ from forgepulse.plans.incremental import IncrementalRollup
 from forgepulse.plans.rollups import Rollup, compute_each
 from forgepulse.sources.delivery_log import DeliveryLog
 from forgepulse.sources.formats import ALL_FORMATS, OutputFormat
-from forgepulse.sources.raw_folder import RawFolder
+from forgepulse.sources.raw_folder import RawFolder, without_broken_files
 from forgepulse.sources.scratch import materialize
 from forgepulse.sources.stored_table import read_or_empty
 
@@ -64,8 +64,15 @@ class LateFileUpdate:
         self.stored.remember(self.stored.rollup.shares(clean_events(raw)), number)
 
 
-def new_events(folder: RawFolder, *logs: DeliveryLog) -> DataFrame:
-    """The raw events of the files that some log lacks, parsed once. No other file is opened."""
-    listing = folder.listing()
-    names = {row.file_name for log in logs for row in log.unseen(listing).collect()}
-    return materialize(folder.events().where(F.col("file_name").isin(names)), "new-events")
+def unseen_files(folder: RawFolder, log: DeliveryLog) -> RawFolder:
+    """The folder with only the files that the log lacks."""
+    return folder.just({row.file_name for row in log.unseen(folder.listing()).collect()})
+
+
+def new_events(folder: RawFolder, log: DeliveryLog, broken_list: str | None = None) -> DataFrame:
+    """The raw events of the files that the log lacks, parsed once. No other file is opened.
+
+    With a `broken_list`, broken files are named there and left for a later run.
+    """
+    fresh, _ = without_broken_files(unseen_files(folder, log), broken_list)
+    return materialize(fresh.events(), "new-events")

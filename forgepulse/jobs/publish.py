@@ -1,9 +1,10 @@
-"""Writing the rollups to `ROOT/FORMAT/NAME`, and reading them back."""
+"""Publishing the rollups in every format, and reading them back."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from datetime import datetime, timezone
 from functools import reduce
 from itertools import product
 
@@ -16,11 +17,14 @@ from forgepulse.functions.aggregates import sums
 from forgepulse.functions.event_kinds import ISSUE_OPENED, PR_OPENED, STAR
 from forgepulse.plans.rollups import REPO_DAILY, ROLLUPS, Rollup
 from forgepulse.session import concurrently
-from forgepulse.sources.formats import ALL_FORMATS, PARQUET, OutputFormat
+from forgepulse.sources.filesystem import Location, OwnFolder
+from forgepulse.sources.formats import ALL_FORMATS, PARQUET, OutputFormat, Roots
 from forgepulse.sources.stored_table import read_or_empty
 
 log = logging.getLogger(__name__)
 
+REPLACED = "_replaced"
+
 _AUDITED_KINDS = {"stars": STAR, "issues": ISSUE_OPENED, "prs": PR_OPENED}
 
 
@@ -29,12 +33,14 @@ class RollupUnavailable(RuntimeError):
 
 
 def publish(
-    tables: Mapping[Rollup, DataFrame], root: str, formats: Sequence[OutputFormat] = ALL_FORMATS
+    tables: Mapping[Rollup, DataFrame], root: Roots, formats: Sequence[OutputFormat] = ALL_FORMATS
 ) -> list[OutputFormat]:
     """Replace every copy of the rollups and return the formats written.
 
+    All copies are written beside the published ones, and take their places only when every one is
+    complete, so a failed write changes nothing. The copies that give way are kept in `_replaced`.
     Each table is evaluated once, for the first format; the other formats are copied from that.
-    A format that the session lacks is reported and skipped.
+    A format that the session lacks is reported before anything is written, and skipped.
     """
     spark = next(iter(tables.values())).sparkSession
     available = [form for form in formats if form.is_available(spark)]
@@ -42,24 +48,47 @@ def publish(
         if form not in available:
             log.warning("%s is unavailable in this session; its copies are skipped", form.name)
 
-    def write_copies(rollup: Rollup) -> None:
-        # In this order, readers of one period or one id can skip most of each file.
-        rows = tables[rollup].sortWithinPartitions("date", rollup.id_column)
-        for form in available:
-            form.write(rows, root, rollup.name)
-            log.info("wrote %s", form.path(root, rollup.name))
-            rows = available[0].read(spark, root, rollup.name, rollup.schema)
+    plain = [form for form in available if not form.transactional]
+    staging = {form.name: OwnFolder(spark, form.folder(root), "_staging") for form in plain}
+    staged = {name: folder.path for name, folder in staging.items()}
+
+    def stage(rollup: Rollup) -> DataFrame:
+        # Clustered like this, readers of one period or one id can skip nearly all of the data.
+        rows = tables[rollup].hint("rebalance", "date").sortWithinPartitions(*rollup.keys[:2])
+        for form in plain:
+            form.write(rows, staged, rollup.name)
+            rows = plain[0].read(spark, staged, rollup.name, rollup.schema)
+        return rows
 
-    concurrently(spark, write_copies, tables)
+    try:
+        finished = dict(zip(tables, concurrently(spark, stage, tables)))
+        for form, rollup in product(available, tables):
+            if form.transactional:
+                form.write(finished[rollup], root, rollup.name)
+        version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ")
+        for form, rollup in product(plain, tables):
+            published = Location(spark, form.path(root, rollup.name))
+            if published.exists():
+                published.move_to(Location(spark, form.path(root, f"{REPLACED}/{version}/{rollup.name}")))
+            Location(spark, form.path(staged, rollup.name)).move_to(published)
+    finally:
+        for folder in staging.values():
+            folder.remove()
+    log.info("published in %s", ", ".join(form.folder(root) for form in available))
     return available
 
 
-def read_published(spark: SparkSession, root: str, rollup: Rollup) -> DataFrame:
+def delivered_mark(spark: SparkSession, root: Roots) -> Location:
+    """The mark that deliveries have overtaken the published copies. It gives way with them."""
+    return Location(spark, f"{PARQUET.path(root, REPO_DAILY.name)}/_SUPERSEDED")
+
+
+def read_published(spark: SparkSession, root: Roots, rollup: Rollup) -> DataFrame:
     """A rollup's Parquet copy; no rows if it was never written."""
     return read_or_empty(spark, PARQUET.path(root, rollup.name), rollup.schema)
 
 
-def require_published(spark: SparkSession, root: str, rollup: Rollup) -> DataFrame:
+def require_published(spark: SparkSession, root: Roots, rollup: Rollup) -> DataFrame:
     """A rollup's Parquet copy, after checking that it is there and has the rollup's columns."""
     path = PARQUET.path(root, rollup.name)
     try:
@@ -68,10 +97,15 @@ def require_published(spark: SparkSession, root: str, rollup: Rollup) -> DataFra
         raise RollupUnavailable(f"cannot read {path}; run the rollup job first") from error
 
 
-def read_both_published(spark: SparkSession, root: str) -> DataFrame:
+def read_both_published(spark: SparkSession, root: Roots) -> DataFrame:
+    """The Parquet copies of both rollups, `as_one_table`."""
+    return as_one_table({rollup: read_published(spark, root, rollup) for rollup in ROLLUPS})
+
+
+def as_one_table(tables: Mapping[Rollup, DataFrame]) -> DataFrame:
     """Both rollups in one table. A user's `num_stars` are those given, and `num_forks` is null."""
     repos, users = (
-        read_published(spark, root, rollup)
+        tables[rollup]
         .select(F.lit(rollup.name).alias("rollup_name"), "*")
         .withColumnsRenamed({rollup.id_column: "entity_id", rollup.name_column: "entity_name"})
         for rollup in ROLLUPS
@@ -80,12 +114,12 @@ def read_both_published(spark: SparkSession, root: str) -> DataFrame:
     return repos.unionByName(users, allowMissingColumns=True)
 
 
-def published_row_counts(spark: SparkSession, root: str) -> tuple[int, ...]:
+def published_row_counts(spark: SparkSession, root: Roots) -> tuple[int, ...]:
     """The number of stored rows in the repository rollup and in the user rollup."""
     return tuple(concurrently(spark, lambda r: read_published(spark, root, r).count(), ROLLUPS))
 
 
-def published_day_totals(spark: SparkSession, root: str) -> DataFrame:
+def published_day_totals(spark: SparkSession, root: Roots) -> DataFrame:
     """Per date, the row counts and sums of the two published rollups."""
     repos, users = (read_published(spark, root, rollup).groupBy("date") for rollup in ROLLUPS)
     starred = "num_starred_projects"
@@ -96,13 +130,13 @@ def published_day_totals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def audit_copies(spark: SparkSession, root: str) -> DataFrame:
+def audit_copies(spark: SparkSession, root: Roots) -> DataFrame:
     """Control totals of each copy as read back; all formats of a rollup should agree."""
     audits = (_audit(spark, root, *copy) for copy in product(ROLLUPS, ALL_FORMATS))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), audits)
 
 
-def _audit(spark: SparkSession, root: str, rollup: Rollup, form: OutputFormat) -> DataFrame:
+def _audit(spark: SparkSession, root: Roots, rollup: Rollup, form: OutputFormat) -> DataFrame:
     labels = F.lit(rollup.name).alias("rollup_name"), F.lit(form.name).alias("file_format")
     if not form.is_available(spark):
         return spark.range(1, numPartitions=1).select(*labels, F.lit("skipped").alias("status"))

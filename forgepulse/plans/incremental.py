@@ -10,9 +10,25 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.aggregates import sums
 from forgepulse.operators.joins import null_safe_join
+from forgepulse.periods import dates_in
 from forgepulse.plans.rollups import COUNTERPART, Rollup
 from forgepulse.sources.batch_log import BatchLog
-from forgepulse.sources.stored_table import StoredTable, read_or_empty
+from forgepulse.sources.filesystem import Location
+from forgepulse.sources.revised_table import RevisedTable
+from forgepulse.sources.stored_table import StoredTable, read_or_empty, with_changes
+
+
+def gains(rollup: Rollup, partials: BatchLog, batches: range) -> DataFrame:
+    """What those batches of `partials` add to the rollup, per key and counterpart.
+
+    Of the earlier batches, only the rows with the same key and counterpart are shuffled.
+    """
+    if batches == range(1):
+        return partials.read(batches).drop("batch")
+    earlier = F.col("batch") < batches.start
+    added = ((m.merged() - m.merged(earlier)).alias(m.name) for m in rollup.metrics)
+    history = partials.history(batches, *rollup.entity, COUNTERPART)
+    return history.groupBy(*rollup.keys, COUNTERPART).agg(*added)
 
 
 class IncrementalRollup:
@@ -27,22 +43,49 @@ class IncrementalRollup:
     def __init__(self, spark: SparkSession, root: str, rollup: Rollup) -> None:
         self.rollup = rollup
         self.table = StoredTable(spark, f"{root}/{rollup.name}", rollup.schema)
+        self._revised = RevisedTable(self.table, rollup.keys)
         self._partials = BatchLog(spark, f"{self.table.path}_partials", rollup.partials_schema)
 
+    def read(self) -> DataFrame:
+        """The current rows, with the revisions that have not been folded into `table` yet."""
+        return self._revised.read()
+
     def remember(self, shares: DataFrame, number: int) -> None:
         """Store a batch, given as the rollup's `shares` of its events."""
         self._partials.write(self.rollup.merge(shares), number)
 
+    def revise(self, batches: range) -> None:
+        """Append the rows that remembered batches change. This suits many small batches."""
+        if batches.start == 0 or self._begun(batches).exists():
+            self.rebuild(batches)
+            return
+        self._revised.fold(before=batches.start)
+        rollup, partials = self.rollup, self._partials
+        touched = partials.touched_by(batches), partials.read(batches)
+        stored = self._revised.look_up(*touched, by=rollup.keys, before=batches.start)
+        added = gains(rollup, partials, batches).withColumn("gain", rollup.activity())
+        revised = (
+            added.unionByName(stored, allowMissingColumns=True)
+            .groupBy(*rollup.keys)
+            .agg(*sums([*rollup.metric_names, "gain"]), F.every(F.isnotnull("gain")).alias("new"))
+        )
+        self._revised.revise(revised.where("new OR gain > 0").drop("new", "gain"), batches.start)
+
     def upsert(self, batches: range) -> None:
-        """Insert and update the rows that remembered batches change."""
-        if batches.start == 0:
+        """Insert and update the rows that remembered batches change, writing each date once."""
+        if batches.start:
+            self._compare(batches).write.mode("overwrite").parquet(self._changes_path(batches))
+        if batches.start == 0 or self._begun(batches).exists():
             self.rebuild(batches)
             return
-        self._compare(batches).write.mode("overwrite").parquet(self._changes_path(batches))
-        self.table.apply(self.changes(batches).drop("change_kind"), self.rollup.keys)
+        self._begin(batches)
+        changes = self.changes(batches).drop("change_kind")
+        before = self.table.read_dates(dates_in(changes))
+        self.table.overwrite_dates(with_changes(before, changes, self.rollup.keys))
 
     def rebuild(self, batches: range) -> None:
         """Replace the dates on which remembered batches have events."""
+        self._begin(batches)
         partials = self._partials.history(batches)
         merged = self.rollup.merge(partials) if batches.stop > 1 else partials
         self.table.overwrite_dates(self.rollup.finish(merged))
@@ -57,12 +100,12 @@ class IncrementalRollup:
     def read_with_change_kind(self, batches: range) -> DataFrame:
         """The stored table, each row 'inserted', 'updated' or left 'unchanged' by that upsert."""
         kinds = self.changes(batches).select(*self.rollup.keys, "change_kind")
-        labelled = null_safe_join(self.table.read(), kinds, self.rollup.keys, "left")
+        labelled = null_safe_join(self.read(), kinds, self.rollup.keys, "left")
         return labelled.fillna({"change_kind": "unchanged"})
 
     def read_with_rebuilt(self, batches: range) -> DataFrame:
         """The stored table, with `rebuilt` true on the dates that those batches touched."""
-        return self.table.read().withColumn("rebuilt", self._partials.touched_by(batches))
+        return self.read().withColumn("rebuilt", self._partials.touched_by(batches))
 
     def _compare(self, batches: range) -> DataFrame:
         """The rows that are new or different with those batches, from one pass over both states."""
@@ -90,5 +133,13 @@ class IncrementalRollup:
             .where(F.col("change_kind").isNotNull())
         )
 
+    def _begin(self, batches: range) -> None:
+        self._begun(batches).write_text("")
+        self._revised.fold(at_least=1)
+
+    def _begun(self, batches: range) -> Location:
+        """The mark of an attempt that may have lost dates, which its rerun must then rebuild."""
+        return Location(self.table.spark, f"{self.table.path}_begun/{batches.start}")
+
     def _changes_path(self, batches: range) -> str:
         return f"{self.table.path}_changes/from_batch={batches.start}"

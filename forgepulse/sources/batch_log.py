@@ -30,9 +30,9 @@ class BatchLog:
         self.path = path
         self._schema = f"{schema}, batch bigint"
 
-    def write(self, rows: DataFrame, number: int) -> None:
-        """Store a batch in the place of whatever an earlier attempt at it left."""
-        in_order = rows.sortWithinPartitions("date")
+    def write(self, rows: DataFrame, number: int, *then_by: str) -> None:
+        """Store a batch in order of date, in the place of whatever an earlier attempt left."""
+        in_order = rows.sortWithinPartitions("date", *then_by)
         in_order.write.mode("overwrite").parquet(f"{self.path}/batch={number}")
         dates = self.read([number]).select("date").distinct()
         dates.write.mode("overwrite").parquet(f"{self.path}_dates/batch={number}")
@@ -53,15 +53,12 @@ class BatchLog:
         holders = self._index().where(dates & (F.col("batch") < before)).select("batch").distinct()
         return self.read(number for (number,) in holders.collect()).where(dates)
 
-    def history(self, batches: range, id_column: str | None = None) -> DataFrame:
-        """The rows of those batches, and the earlier rows of the same dates.
-
-        With an `id_column`, ids that the batches didn't touch on a date may be left out of it.
-        """
+    def history(self, batches: range, *keys: str) -> DataFrame:
+        """The rows of those batches, and the earlier rows that share a date and `keys` with one."""
         if batches.start == 0:
             return self.read(batches)
         rows = self.look_back(self.touched_by(batches), before=batches.stop)
-        return narrow_to(rows, self.read(batches), ["date", id_column]) if id_column else rows
+        return narrow_to(rows, self.read(batches), ["date", *keys]) if keys else rows
 
     def _index(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.path}_dates", "date date, batch bigint")

@@ -15,7 +15,8 @@ class Location:
         self.path = str(path)
         self._jvm = spark._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._store = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._store = self._path.getFileSystem(self._settings)
 
     def exists(self) -> bool:
         """Whether anything lies here."""
@@ -39,6 +40,17 @@ class Location:
         """Create this folder and its parents, unless they exist."""
         self._store.mkdirs(self._path)
 
+    def copy_to(self, target: Location) -> None:
+        """Copy this file, also to another store."""
+        copy = self._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(self._store, self._path, target._store, target._path, False, self._settings)
+
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder a new place on its store, where nothing may lie yet."""
+        self._store.mkdirs(target._path.getParent())
+        if target.exists() or not self._store.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
     def read_text(self) -> str:
         """The content of a small file; empty if it is missing."""
         if not self.exists():

@@ -1,34 +1,47 @@
-"""The formats that tables are published in, each under `ROOT/FORMAT/NAME`."""
+"""The formats that tables are published in, under one root or a root each."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.session import DELTA_SETTINGS
 
+# One folder that holds `FORMAT/NAME`, or for each format's name a folder that holds `NAME`.
+Roots = str | Mapping[str, str]
+
 
 class OutputFormat:
     """A Spark data source together with the options that make it lossless."""
 
+    # Whether readers keep seeing the old rows while a copy is overwritten.
+    transactional = False
+
     def __init__(self, name: str) -> None:
         self.name = name
 
-    def path(self, root: str, table: str) -> str:
+    def folder(self, root: Roots) -> str:
+        """Where this format's copies lie."""
+        return root[self.name] if isinstance(root, Mapping) else f"{root}/{self.name}"
+
+    def path(self, root: Roots, table: str) -> str:
         """Where this format's copy of `table` lies."""
-        return f"{root}/{self.name}/{table}"
+        return f"{self.folder(root)}/{table}"
 
     def is_available(self, spark: SparkSession) -> bool:
         """Whether the session can write this format."""
         return True
 
-    def write(self, rows: DataFrame, root: str, table: str) -> None:
+    def write(self, rows: DataFrame, root: Roots, table: str) -> None:
         """Replace the copy, along with anything an unfinished run left in its folder."""
         writer = rows.write.format(self.name).mode("overwrite").options(**self._write_options())
         writer.save(self.path(root, table))
 
-    def read(self, spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
+    def read(self, spark: SparkSession, root: Roots, table: str, schema: str) -> DataFrame:
         """The copy's rows, typed by `schema`."""
         reader = spark.read.format(self.name).schema(schema).options(**self._read_options())
         return reader.load(self.path(root, table))
@@ -57,11 +70,18 @@ class _Csv(OutputFormat):
 class _Delta(OutputFormat):
     """A Delta Lake table, for sessions that were started with the connector."""
 
+    transactional = True
+
     def is_available(self, spark: SparkSession) -> bool:
+        sources = spark._jvm.org.apache.spark.sql.execution.datasources.DataSource
+        try:
+            sources.lookupDataSource(self.name, spark._jsparkSession.sessionState().conf())
+        except (Py4JJavaError, PySparkException):
+            return False
         setting = "spark.sql.extensions"
         return DELTA_SETTINGS[setting] in (spark.conf.get(setting, None) or "")
 
-    def read(self, spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
+    def read(self, spark: SparkSession, root: Roots, table: str, schema: str) -> DataFrame:
         return spark.read.format(self.name).load(self.path(root, table))
 
 

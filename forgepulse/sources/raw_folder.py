@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import logging
-from functools import cached_property
+from collections.abc import Collection
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forgepulse.functions.file_names import INPUT_SUFFIX
+from forgepulse.functions.file_names import INPUT_SUFFIX, is_input_file
 from forgepulse.functions.json_lines import is_blank, parse_json_object
 from forgepulse.sources.filesystem import Location
+from forgepulse.sources.gzip_check import broken_gzip_files
 from forgepulse.sources.schemas import EVENT, RAW_EVENTS, TABLES
+from forgepulse.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -20,35 +23,45 @@ log = logging.getLogger(__name__)
 SPREAD_NEVER_BYTES = 1 << 20
 SPREAD_ALWAYS_BYTES = 2 << 30
 
+# Spark reads no file whose name starts like this, so such a file is read from a copy with a prefix.
+_HIDDEN = (".", "_")
+_ALIAS_PREFIX = "copy-of-"
+
+# A recursive lookup stops Spark from mistaking a `key=value` subfolder for the data; files in
+# subfolders are then pruned by their path before any is opened.
+_OPTIONS = {
+    "pathGlobFilter": f"*{INPUT_SUFFIX}",
+    "recursiveFileLookup": True,
+    "lineSep": "\n",
+    "ignoreCorruptFiles": False,
+}
+
 
 class RawFolder:
-    """The `.json.gz` files lying directly in `path`; subfolders and other files are ignored.
+    """The `.json.gz` files lying directly in `path`, or `only` the named ones among them.
 
-    A damaged line never fails a read. A gzip file that is cut short does, unless
-    `salvage_broken_files` is set, which keeps the lines before the break.
+    Subfolders and other files are ignored. A damaged line never fails a read. A gzip file that is
+    cut short does, unless it was left out after `broken_files` named it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, salvage_broken_files: bool = False) -> None:
+    def __init__(self, spark: SparkSession, path: str, only: Collection[str] | None = None) -> None:
         self.spark = spark
         self._location = Location(spark, path)
-        # A recursive lookup stops Spark from mistaking a `key=value` subfolder for the data;
-        # files in subfolders are then pruned by their path before any is opened.
-        self._options = {
-            "pathGlobFilter": f"*{INPUT_SUFFIX}",
-            "recursiveFileLookup": True,
-            "lineSep": "\n",
-            "ignoreCorruptFiles": salvage_broken_files,
-        }
+        self._only = None if only is None else set(only)
 
     @cached_property
     def input_files(self) -> dict[str, int]:
         """The size of each input file by name; empty if the folder is missing."""
-        sizes = self._location.file_sizes()
-        names = {name for name in sizes if name.endswith(INPUT_SUFFIX)}
-        hidden = {name for name in names if name.startswith((".", "_"))}
-        for name in sorted(hidden):
-            log.warning("Spark does not read hidden files; rename %s to include it", name)
-        return {name: sizes[name] for name in names - hidden}
+        return self._list_input()
+
+    def just(self, names: Collection[str]) -> RawFolder:
+        """The same folder, of which no file but these is opened."""
+        return RawFolder(self.spark, self._location.path, names)
+
+    def broken_files(self) -> DataFrame:
+        """The `file_name` and `problem` of each input file that can't be unpacked to its end."""
+        names = self.listing().where(is_input_file(F.col("file_name")) & self._is_chosen())
+        return broken_gzip_files(names, self._location.uri())
 
     def has_input(self) -> bool:
         """Whether there is anything to read; if not, a warning says so."""
@@ -68,28 +81,62 @@ class RawFolder:
         A gzip file can only be unpacked by one task, but parsing costs several times as much. The
         lines of a file above one core's fair share are therefore dealt out to many tasks.
         """
-        text = self.spark.read.options(**self._options).text(self._location.path)
-        limit, tasks = self._spread()
-        if not tasks:
-            return self._top_level(text)
-        oversized = F.col("_metadata.file_size") > limit
-        spread = self._top_level(text.where(oversized)).repartition(tasks)
-        return self._top_level(text.where(~oversized)).unionByName(spread)
+        reader, (limit, tasks) = self.spark.read.options(**_OPTIONS), self._spread()
+        parts = []
+        for location, prefix in self._batch_sources:
+            text, oversized = reader.text(location.path), F.col("_metadata.file_size") > limit
+            if tasks:
+                parts.append(self._named(text.where(oversized), location, prefix).repartition(tasks))
+            parts.append(self._named(text.where(~oversized) if tasks else text, location, prefix))
+        return reduce(DataFrame.unionByName, parts)
 
     def events(self) -> DataFrame:
         """One raw event per line that isn't blank; all null but `file_name` if unreadable."""
         return _raw_events(self.lines())
 
-    def event_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of `events` as a stream that takes each file once, however old it is."""
-        reader = self.spark.readStream.options(**self._options, maxFileAge="36500d")
+    def event_stream(self, alias_dir: str, files_per_batch: int | None = None) -> DataFrame:
+        """The rows of `events` as a stream that takes each file once, however old it is.
+
+        `alias_dir` holds the copies of hidden files, and must be the same whenever the stream is
+        resumed. While it runs, `copy_hidden` brings in those that have landed since.
+        """
+        reader = self.spark.readStream.options(**_OPTIONS, maxFileAge="36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        lines = self._top_level(reader.text(self._location.path))
+        aliases = self.copy_hidden(alias_dir)
+        visible = self._named(reader.text(self._location.path), self._location, "")
+        lines = visible.union(self._named(reader.text(aliases.path), aliases, _ALIAS_PREFIX))
         # A checkpoint fixes the number of scans, so either all lines are dealt out or none.
         _, tasks = self._spread()
         return _raw_events(lines.repartition(tasks) if tasks else lines)
 
+    def copy_hidden(self, alias_dir: str) -> Location:
+        """Give each hidden input file a visible copy in `alias_dir`, unless it has one."""
+        aliases = Location(self.spark, alias_dir)
+        aliases.make_folder()
+        for name in filter(_is_hidden, self._list_input()):
+            alias = Location(self.spark, f"{alias_dir}/{_ALIAS_PREFIX}{name}")
+            if not alias.exists():
+                unfinished = Location(self.spark, f"{alias.path}.part")
+                Location(self.spark, f"{self._location.path}/{name}").copy_to(unfinished)
+                unfinished.move_to(alias)
+        return aliases
+
+    @cached_property
+    def _batch_sources(self) -> list[tuple[Location, str]]:
+        """The folders to scan, each with the prefix that its names have been given."""
+        if not any(map(_is_hidden, self.input_files)):
+            return [(self._location, "")]
+        aliases = self.copy_hidden(scratch_folder(self.spark, "hidden-files"))
+        return [(self._location, ""), (aliases, _ALIAS_PREFIX)]
+
+    def _list_input(self) -> dict[str, int]:
+        return {
+            name: size
+            for name, size in self._location.file_sizes().items()
+            if name.endswith(INPUT_SUFFIX) and (self._only is None or name in self._only)
+        }
+
     def _spread(self) -> tuple[int, int]:
         """The size above which a file is oversized, and how many tasks such files call for."""
         sizes = self.input_files.values()
@@ -98,12 +145,35 @@ class RawFolder:
         oversized_bytes = sum(size for size in sizes if size > limit)
         return limit, max(cores, 4 * oversized_bytes // limit) if oversized_bytes else 0
 
-    def _top_level(self, text: DataFrame) -> DataFrame:
+    def _named(self, text: DataFrame, location: Location, prefix: str) -> DataFrame:
+        """The lines of the chosen files directly in `location`, with their own `file_name`."""
         name = F.col("_metadata.file_name")
-        folder = F.lit(self._location.uri().rstrip("/") + "/")
-        return text.where(F.col("_metadata.file_path") == F.concat(folder, name)).select(
-            _unescaped(name).alias("file_name"), F.col("value").alias("line")
+        folder = F.lit(location.uri().rstrip("/") + "/")
+        own_name = F.substr(name, F.lit(len(prefix) + 1)) if prefix else name
+        lines = text.where(F.col("_metadata.file_path") == F.concat(folder, name)).select(
+            _unescaped(own_name).alias("file_name"), F.col("value").alias("line")
         )
+        return lines.where(self._is_chosen())
+
+    def _is_chosen(self) -> Column:
+        return F.lit(True) if self._only is None else F.col("file_name").isin(self._only)
+
+
+def without_broken_files(
+    folder: RawFolder, broken_list: str | None
+) -> tuple[RawFolder, tuple[str, ...]]:
+    """The folder less its broken files, and their names, which replace the table `broken_list`.
+
+    Checking unpacks every file once more, so without a `broken_list` nothing is checked.
+    """
+    if broken_list is None:
+        return folder, ()
+    folder.broken_files().write.mode("overwrite").parquet(broken_list)
+    broken = dict(folder.spark.read.parquet(broken_list).collect())
+    for name, problem in sorted(broken.items()):
+        log.warning("%s is left out until a whole copy lands: %s", name, problem)
+    sound = folder.just(folder.input_files.keys() - broken.keys()) if broken else folder
+    return sound, tuple(sorted(broken))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -122,6 +192,10 @@ def _raw_events(lines: DataFrame) -> DataFrame:
     )
 
 
+def _is_hidden(name: str) -> bool:
+    return name.startswith(_HIDDEN)
+
+
 def _unescaped(name: Column) -> Column:
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return F.when(name.contains("%"), decoded).otherwise(name)

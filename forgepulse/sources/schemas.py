@@ -22,6 +22,7 @@ RAW_EVENTS = StructType(
 TABLES = {
     "raw_events": RAW_EVENTS,
     "backfill_events": RAW_EVENTS,
+    "refetched_events": StructType([*RAW_EVENTS, *StructType().add("delivery_no", "integer")]),
     "archive_lines": "line_id bigint, file_name string, line string",
     "landed_files": "file_name string, size_bytes bigint",
     "fetch_responses": (

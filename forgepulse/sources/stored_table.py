@@ -37,6 +37,12 @@ def read_folders(spark: SparkSession, path: str, schema: str, folders: Sequence[
     return reader.parquet(*(f"{path}/{folder}" for folder in folders)).select(*fields.names)
 
 
+def with_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`rows`, of which `changes` replace or delete those with the same `keys`."""
+    kept = null_safe_join(rows, changes.select(*keys), keys, "left_anti")
+    return kept.unionByName(_without_deletions(changes))
+
+
 class StoredTable:
     """A Parquet table with one folder per `date`, or a single folder if not `by_date`.
 
@@ -97,9 +103,8 @@ class StoredTable:
         self.recover()
         dates = dates_in(changes) if self.by_date else []
         before = self.read_dates(dates) if self.by_date else self.read()
-        kept = null_safe_join(before, changes.select(*keys), keys, "left_anti")
         aside = OwnFolder(self.spark, self._journal, "rows")
-        kept.unionByName(_without_deletions(changes)).write.mode("append").parquet(aside.path)
+        with_changes(before, changes, keys).write.mode("append").parquet(aside.path)
         may_empty = dates if DELETED in changes.columns else []
         self._pending.write_text(json.dumps({"rows": aside.path, "may_empty": may_empty}))
         self.recover()

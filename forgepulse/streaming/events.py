@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from forgepulse.operators.cleaning import CLEAN_SCHEMA, clean_events, drop_repeats
@@ -50,6 +49,6 @@ class UniqueEvents(StreamJob):
             return
         with ScratchTable(events, "arrived-events") as arrived:
             earlier = self._passed.look_back(on_dates(dates_in(arrived)), before=number)
-            seen = narrow_to(earlier.where(F.col("event_id").isNotNull()), arrived, ["event_id"])
+            seen = narrow_to(earlier.where("event_id IS NOT NULL"), arrived, arrived.columns)
             fresh = null_safe_join(drop_repeats(arrived), seen, arrived.columns, "left_anti")
             self._passed.write(fresh, number)

@@ -3,13 +3,15 @@
 Files of the archive can arrive weeks late and every event must still count, so no job sets a
 watermark and nothing that a job remembers ever expires. Spark's state store therefore holds only
 what the calendar bounds. Whatever grows with the events is kept in a `BatchLog` on shared
-storage, of which a batch reads only the dates it touches.
+storage. A batch scans only the dates it touches, shuffles only the rows that share a key with its
+own, and writes only what it changes.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -44,6 +46,14 @@ class StreamJob(ABC):
         """One of the job's tables that isn't split by date."""
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, by_date=False)
 
+    def carried_over(self, name: str, schema: str, number: int) -> tuple[DataFrame, StoredTable]:
+        """A small table as the batch before `number` left it, and the place for its new rows.
+
+        Two folders take turns, so that a replay starts from the same rows as the first attempt.
+        """
+        before, after = (self.single_folder_table(f"{name}_{n % 2}", schema) for n in (number - 1, number))
+        return before.read(), after
+
     def start(self, raw: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Look for new events every `interval`, or take those that have arrived and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -55,12 +65,20 @@ class StreamJob(ABC):
                 for name, writer in self.writers(raw).items()
             ]
 
-    def run(self, raw: DataFrame, interval: str | None = None) -> None:
-        """Start the job and wait for it to end. If one of its queries fails, all are stopped."""
+    def run(
+        self, raw: DataFrame, interval: str | None = None, chore: Callable[[], object] | None = None
+    ) -> None:
+        """Start the job and wait for it to end. If one of its queries fails, all are stopped.
+
+        `chore` is called about once a minute in the meantime.
+        """
         queries = self.start(raw, interval)
         try:
-            while not all([query.awaitTermination(timeout=1) for query in queries]):
-                continue
+            for seconds in count(1):
+                if all([query.awaitTermination(timeout=1) for query in queries]):
+                    break
+                if chore and seconds % 60 == 0:
+                    chore()
         finally:
             for query in queries:
                 query.stop()

@@ -12,14 +12,19 @@ from forgepulse.dashboard.panels import DEFAULT_TOP_N
 from forgepulse.functions.aggregates import sums
 from forgepulse.functions.event_kinds import EventKind
 from forgepulse.functions.file_names import leading_date
+from forgepulse.jobs.current import DeliveredRollups, read_current
 from forgepulse.operators.cleaning import CLEAN_SCHEMA, clean_events
 from forgepulse.operators.ranking import top_n
-from forgepulse.plans.incremental import IncrementalRollup
-from forgepulse.plans.rollups import COUNTERPART, REPO_DAILY, Metric, Rollup
+from forgepulse.plans.incremental import IncrementalRollup, gains
+from forgepulse.plans.rollups import REPO_DAILY, Metric, Rollup
 from forgepulse.sources.batch_log import BatchLog, just
+from forgepulse.sources.revised_table import RevisedTable
+from forgepulse.sources.scratch import ScratchTable
 from forgepulse.sources.stored_table import read_or_empty
 from forgepulse.streaming.job import StreamJob, append_to, for_each_batch
 
+_REPO = REPO_DAILY.entity
+_STAR_TOTALS = "repo_id bigint, repo_name string, num_stars bigint"
 _DAILY_STARS = REPO_DAILY.only("num_stars")
 _ON_TIME = EventKind("NOT late")
 _ON_TIME_DAILY = replace(
@@ -44,27 +49,43 @@ class LiveRollup(StreamJob):
         return {rollup.name: for_each_batch(rollup.shares(clean_events(raw)), self._upsert)}
 
     def result(self) -> DataFrame:
-        return self._stored.table.read()
+        return self._stored.read()
 
     def _upsert(self, shares: DataFrame, number: int) -> None:
         self._stored.remember(shares, number)
-        self._stored.upsert(just(number))
+        self._stored.revise(just(number))
+
+
+class LiveDashboard(StreamJob):
+    """Keep both rollups under an output root current, skipping files that other jobs applied."""
+
+    def __init__(self, spark: SparkSession, folder: str, output_root: str) -> None:
+        super().__init__(spark, folder)
+        self.output_root = output_root
+
+    def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"rollups": for_each_batch(raw, self._deliver)}
+
+    def result(self) -> DataFrame:
+        return read_current(self.spark, self.output_root, REPO_DAILY)
+
+    def _deliver(self, raw: DataFrame, _: int) -> None:
+        with ScratchTable(raw, "arrived-events") as arrived:
+            DeliveredRollups(raw.sparkSession, self.output_root).revise(arrived)
 
 
 class LiveStarRanking(StreamJob):
     """Keep the all-time ranking of repositories by summed daily stars current.
 
-    A batch adds the stars that are new for their day to each repository's running total. It reads
-    the totals from one of two tables and writes them to the other, so that a replay starts from
-    the same totals as the first attempt.
+    A batch adds the stars that are new for their day to the totals of the repositories it touches.
+    Totals only rise, so the new leaders are among those repositories and the old leaders.
     """
 
     def __init__(self, spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N) -> None:
         super().__init__(spark, folder)
         self.n = n
-        totals = "repo_id bigint, repo_name string, num_stars bigint"
-        self.table = self.single_folder_table("ranking", f"rank_no int, {totals}")
-        self._totals = [self.single_folder_table(f"totals_{turn}", totals) for turn in range(2)]
+        self.table = self.single_folder_table("ranking", f"rank_no int, {_STAR_TOTALS}")
+        self._totals = RevisedTable(self.single_folder_table("totals", _STAR_TOTALS), _REPO)
         self._partials = BatchLog(spark, f"{folder}/partials", _DAILY_STARS.partials_schema)
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
@@ -76,12 +97,18 @@ class LiveStarRanking(StreamJob):
 
     def _rank(self, shares: DataFrame, number: int) -> None:
         self._partials.write(_DAILY_STARS.merge(shares), number)
-        stars = self._partials.history(just(number), "repo_id")
-        before, after = self._totals[(number - 1) % 2], self._totals[number % 2]
+        self._totals.fold(before=number)
+        stars = gains(_DAILY_STARS, self._partials, just(number)).select(*_REPO, "num_stars")
         if number:
-            stars = _new_in(stars, number).unionByName(before.read())
-        after.overwrite(stars.groupBy(*REPO_DAILY.entity).agg(*sums(["num_stars"])))
-        self.table.overwrite(top_n(after.read(), "num_stars", REPO_DAILY.entity, self.n))
+            touched = self._partials.read([number])
+            stars = stars.union(self._totals.look_up(F.lit(True), touched, _REPO, before=number))
+        old_leaders, leaders = self.carried_over("leaders", self.table.schema, number)
+        with ScratchTable(stars.groupBy(*_REPO).agg(*sums(["num_stars"])), "star-totals") as totals:
+            self._totals.revise(totals, number)
+            climbers = top_n(totals, "num_stars", _REPO, self.n)
+            either = climbers.union(old_leaders).groupBy(*_REPO).max("num_stars")
+            leaders.overwrite(top_n(either.toDF(*totals.columns), "num_stars", _REPO, self.n))
+        self.table.overwrite(leaders.read())
 
 
 class DayClose(StreamJob):
@@ -117,16 +144,7 @@ class DayClose(StreamJob):
 
     def _total(self, shares: DataFrame, number: int) -> None:
         self._partials.write(_ON_TIME_DAILY.merge(shares), number)
-        partials = self._partials.history(just(number))
-        merged = _ON_TIME_DAILY.merge(partials) if number else partials
-        self.table.upsert(merged.groupBy("date").agg(*sums(_ON_TIME_DAILY.metric_names)), ["date"])
-
-
-def _new_in(partials: DataFrame, batch: int) -> DataFrame:
-    """The star partials that no earlier batch had, without their date and user."""
-    return (
-        partials.groupBy(*_DAILY_STARS.keys, COUNTERPART, "num_stars")
-        .agg(F.min("batch").alias("first_batch"))
-        .where(F.col("first_batch") == batch)
-        .select(*_DAILY_STARS.entity, "num_stars")
-    )
+        before, after = self.carried_over("running_totals", self.table.schema, number)
+        added = gains(_ON_TIME_DAILY, self._partials, just(number)).select(*before.columns)
+        after.overwrite(added.union(before).groupBy("date").agg(*sums(_ON_TIME_DAILY.metric_names)))
+        self.table.overwrite(after.read())

@@ -8,7 +8,7 @@ which even the busiest bot has 48 a day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,13 +16,19 @@ from forgepulse.functions.aggregates import sums
 from forgepulse.functions.dates import time_slot, utc_date
 from forgepulse.operators.cleaning import timed_events
 from forgepulse.operators.joins import narrow_to
+from forgepulse.operators.ranking import top_n_per_group
+from forgepulse.periods import on_dates
 from forgepulse.sources.batch_log import BatchLog
+from forgepulse.sources.revised_table import RevisedTable
 from forgepulse.sources.scratch import ScratchTable
 from forgepulse.sources.stored_table import DELETED, StoredTable
 from forgepulse.streaming.job import StreamJob, for_each_batch
 
 GAP_SECONDS = 30 * 60
 
+# If at most this many users need the visits of a date, the scan is limited to their ids.
+FEW_USERS = 100
+
 _VISIT_SCHEMA = (
     "user_id bigint, slot bigint, repo_id bigint, first_seen timestamp_ltz, "
     "last_seen timestamp_ltz, event_count bigint, date date"
@@ -36,13 +42,15 @@ _SESSION_SCHEMA = (
 class UserSessions(StreamJob):
     """Keep every user's sessions, open ones included, stored by the UTC date on which they end.
 
-    A batch reopens only those sessions of its users that its events could reach or precede, and
-    works them out again from the stored visits. That lets a late event join two sessions.
+    A batch extends the stored sessions that its events reach. Earlier visits are consulted only
+    to learn whether a repository is new to a session, and when a late event joins two sessions,
+    only the repositories of the smaller are looked up in the larger.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = StoredTable(spark, f"{folder}/sessions", _SESSION_SCHEMA)
+        sessions = StoredTable(spark, f"{folder}/sessions", _SESSION_SCHEMA)
+        self.table = RevisedTable(sessions, ["date", "user_id", "session_start"])
         self._visits = BatchLog(spark, f"{folder}/visits", _VISIT_SCHEMA)
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
@@ -53,31 +61,54 @@ class UserSessions(StreamJob):
         return self.table.read().drop("date")
 
     def _apply(self, timed: DataFrame, number: int) -> None:
-        self._visits.write(_visits(timed), number)
+        self._visits.write(_visits(timed), number, "user_id")
         arrived = self._visits.read([number])
         if number == 0:
-            self.table.overwrite(_sessions(arrived, _slots(arrived)))
-        elif not arrived.isEmpty():
-            self._revise(arrived.select("user_id", F.col("first_seen").alias("since")), number)
-
-    def _revise(self, arrivals: DataFrame, number: int) -> None:
-        self.table.recover()
-        gap_earlier = F.timestamp_seconds(F.unix_seconds("since") - GAP_SECONDS)
-        reach = _earliest(arrivals).withColumn("since", gap_earlier)
-        first_reached = _first_date(reach)
-        reachable = (
-            self.table.read_dates(day for day in self.table.dates() if day >= first_reached)
-            .join(reach, "user_id")
-            .where(F.col("session_end") >= F.col("since"))
+            self.table.revise(_sessions(arrived, _slots(arrived)), number)
+            return
+        self.table.fold(before=number)
+        (earliest,) = arrived.agg(F.min(F.unix_seconds("first_seen"))).first()
+        if earliest is None:
+            return
+        in_reach = F.col("date") >= utc_date(F.timestamp_seconds(F.lit(earliest - GAP_SECONDS)))
+        stored = self.table.look_up(in_reach, arrived, ["user_id"], before=number)
+        with ScratchTable(_pieces(stored, _slots(arrived)), "session-pieces") as pieces:
+            extended = self._extended(pieces, arrived, number).withColumn(DELETED, F.lit(False))
+            replaced = pieces.where("slot IS NULL").withColumn(DELETED, F.lit(True))
+            versions = extended.unionByName(replaced.select(*extended.columns))
+            changes = top_n_per_group(versions, self.table.keys, [DELETED], 1).drop("rank_no")
+            self.table.revise(changes, number)
+
+    def _extended(self, pieces: DataFrame, arrived: DataFrame, number: int) -> DataFrame:
+        """The sessions that `pieces` form."""
+        session = ["user_id", "opened"]
+        new = arrived.join(pieces.select(*session, "slot"), ["user_id", "slot"])
+        minor = pieces.where("slot IS NULL AND NOT largest")
+        absorbed = self._visited(minor, minor, ["user_id"], number)
+        with_repos = new.select(*absorbed.columns).union(absorbed).where("repo_id IS NOT NULL")
+        known = self._visited(pieces.where("largest"), with_repos, ["user_id", "repo_id"], number)
+        further = with_repos.subtract(known).select(*session, F.lit(1).alias("repo_count"))
+
+        counted = pieces.withColumn("repo_count", F.when(F.col("largest"), F.col("repo_count")))
+        return (
+            counted.unionByName(further, allowMissingColumns=True)
+            .groupBy("user_id", F.col("opened").alias("session_start"))
+            .agg(F.max("session_end").alias("session_end"), *sums(["event_count", "repo_count"]))
+            .withColumn("date", utc_date(F.col("session_end")))
         )
-        with ScratchTable(reachable.drop("since"), "reopened-sessions") as reopened:
-            starts = reopened.select("user_id", F.col("session_start").alias("since"))
-            resume = _earliest(arrivals.unionByName(starts))
-            recent = self._visits.look_back(F.col("date") >= _first_date(resume), number + 1)
-            visits = narrow_to(recent, resume, ["user_id"])
-            slots = _slots(visits).join(resume, "user_id").where("first_seen >= since")
-            changes = _difference(reopened, _sessions(visits, slots))
-            self.table.upsert(changes, ["user_id", "session_start"])
+
+    def _visited(self, stored: DataFrame, wanted: DataFrame, by: list[str], before: int) -> DataFrame:
+        """The `user_id`, `opened` and `repo_id` of the `wanted` visits within `stored` sessions."""
+        spanned = F.explode(F.sequence(utc_date(F.col("session_start")), "date"))
+        days = stored.withColumn("date", spanned)
+        some = top_n_per_group(days.select("date", "user_id"), ["date"], ["user_id"], FEW_USERS + 1)
+        users = dict(some.groupBy(F.col("date").cast("string")).agg(F.collect_list("user_id")).collect())
+        crowded = [day for day, ids in users.items() if len(ids) > FEW_USERS]
+        few = {user for ids in users.values() if len(ids) <= FEW_USERS for user in ids}
+        visits = self._visits.look_back(on_dates(users), before)
+        visits = narrow_to(visits.where(on_dates(crowded) | F.col("user_id").isin(few)), wanted, by)
+        within = F.col("first_seen").between(F.col("session_start"), F.col("session_end"))
+        return visits.join(days, ["user_id", "date"]).where(within).select("user_id", "opened", "repo_id")
 
 
 def _visits(timed: DataFrame) -> DataFrame:
@@ -92,18 +123,16 @@ def _visits(timed: DataFrame) -> DataFrame:
 
 def _slots(visits: DataFrame) -> DataFrame:
     return visits.groupBy("user_id", "slot").agg(
-        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        *sums(["event_count"]),
     )
 
 
 def _sessions(visits: DataFrame, slots: DataFrame) -> DataFrame:
     """The sessions that `slots` form, with the figures of the visits in them."""
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    pause = F.unix_seconds("first_seen") - F.unix_seconds(F.lag("last_seen").over(in_order))
-    opens = F.when(pause <= GAP_SECONDS, None).otherwise(F.col("first_seen"))
-    labelled = slots.withColumn("opens", opens).select(
-        "user_id", "slot", F.max("opens").over(in_order).alias("session_start")
-    )
+    opening = _opening("first_seen", "last_seen")
+    labelled = slots.select("user_id", "slot", opening.alias("session_start"))
     return (
         visits.join(labelled, ["user_id", "slot"])
         .groupBy("user_id", "session_start")
@@ -116,16 +145,27 @@ def _sessions(visits: DataFrame, slots: DataFrame) -> DataFrame:
     )
 
 
-def _earliest(moments: DataFrame) -> DataFrame:
-    return moments.groupBy("user_id").agg(F.min("since").alias("since"))
-
+def _pieces(stored: DataFrame, slots: DataFrame) -> DataFrame:
+    """The new `slots` and the `stored` sessions that they reach, which have no `slot`.
 
-def _first_date(moments: DataFrame) -> str:
-    return moments.agg(utc_date(F.min("since")).cast("string")).first()[0]
+    `opened` is the start of the session that a piece now belongs to, and `largest` marks that
+    session's stored piece with the most repositories.
+    """
+    spans = slots.withColumnsRenamed({"first_seen": "session_start", "last_seen": "session_end"})
+    session = Window.partitionBy("user_id", "opened")
+    by_size = session.orderBy(F.desc_nulls_last("repo_count"), "session_start")
+    return (
+        stored.unionByName(spans, allowMissingColumns=True)
+        .withColumn("opened", _opening("session_start", "session_end"))
+        .withColumn("largest", (F.row_number().over(by_size) == 1) & F.isnull("slot"))
+        .withColumn("new_slots", F.count("slot").over(session))
+        .where("new_slots > 0")
+    )
 
 
-def _difference(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows in only one of two duplicate-free tables; those only in `old` are `deleted`."""
-    both = old.withColumn("side", F.lit(-1)).unionByName(new.withColumn("side", F.lit(1)))
-    balance = both.groupBy(*old.columns).agg(*sums(["side"])).where(F.col("side") != 0)
-    return balance.select(*old.columns, (F.col("side") < 0).alias(DELETED))
+def _opening(start: str, end: str) -> Column:
+    """The start of the session that holds each of a user's spans of time, which may overlap."""
+    in_order = Window.partitionBy("user_id").orderBy(start)
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_seconds(start) - F.unix_seconds(reached)
+    return F.max(F.when(pause <= GAP_SECONDS, None).otherwise(F.col(start))).over(in_order)

@@ -11,6 +11,7 @@ from forgepulse.functions.event_kinds import FORK, ISSUE_OPENED, PR_OPENED, STAR
 from forgepulse.operators.cleaning import timed_events
 from forgepulse.operators.links import star_events
 from forgepulse.sources.batch_log import BatchLog, just
+from forgepulse.sources.revised_table import RevisedTable
 from forgepulse.sources.stored_table import StoredTable
 from forgepulse.streaming.job import StreamJob, for_each_batch
 
@@ -57,8 +58,8 @@ class StarBursts(StreamJob):
     """Keep one alert per repository and sliding hour in which `min_stargazers` users star it.
 
     Windows start at every UTC quarter hour, and an alert's count rises as further stars arrive.
-    A star is remembered under each date on which one of its windows starts, so that a date's
-    alerts can be worked out from that date alone.
+    A star is remembered under each hour in which one of its windows starts, so that a
+    repository's alerts of an hour can be worked out from its stars of that hour alone.
     """
 
     SCHEMA = "repo_id bigint, window_start timestamp_ltz, stargazers bigint, date date"
@@ -66,21 +67,23 @@ class StarBursts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, min_stargazers: int = 5) -> None:
         super().__init__(spark, folder)
         self.min_stargazers = min_stargazers
-        self.table = StoredTable(spark, f"{folder}/alerts", self.SCHEMA)
-        star_schema = "repo_id bigint, user_id bigint, step_start bigint, date date"
+        alerts = StoredTable(spark, f"{folder}/alerts", self.SCHEMA)
+        self.table = RevisedTable(alerts, ["date", "repo_id", "window_start"])
+        star_schema = "repo_id bigint, user_id bigint, step_start bigint, hour bigint, date date"
         self._stars = BatchLog(spark, f"{folder}/stars", star_schema)
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
         last_start = time_slot(F.col("event_time"), BURST_STEP_SECONDS) * BURST_STEP_SECONDS
         first_start = last_start - (BURST_SECONDS - BURST_STEP_SECONDS)
-        dates = (utc_date(F.timestamp_seconds(start)) for start in (first_start, last_start))
+        hours = (F.floor(start / SECONDS_PER_HOUR) for start in (first_start, last_start))
         stars = star_events(timed_events(raw)).select(
             "repo_id",
             "user_id",
             last_start.alias("step_start"),
-            F.explode(F.array_distinct(F.array(*dates))).alias("date"),
+            F.explode(F.array_distinct(F.array(*hours))).alias("hour"),
         )
-        return {"alerts": for_each_batch(stars, self._alert)}
+        day = utc_date(F.timestamp_seconds(F.col("hour") * SECONDS_PER_HOUR))
+        return {"alerts": for_each_batch(stars.withColumn("date", day), self._alert)}
 
     def result(self) -> DataFrame:
         return self.table.read().drop("date")
@@ -90,11 +93,12 @@ class StarBursts(StreamJob):
         length, step = f"{BURST_SECONDS} seconds", f"{BURST_STEP_SECONDS} seconds"
         window = F.window(F.timestamp_seconds("step_start"), length, step)
         alerts = (
-            self._stars.history(just(number), "repo_id")
+            self._stars.history(just(number), "repo_id", "hour")
             .withColumn("window_start", window["start"])
-            .where(utc_date(F.col("window_start")) == F.col("date"))
+            .where(time_slot(F.col("window_start"), SECONDS_PER_HOUR) == F.col("hour"))
             .groupBy("date", "repo_id", "window_start")
             .agg(F.count_distinct("user_id").alias("stargazers"))
             .where(F.col("stargazers") >= self.min_stargazers)
         )
-        self.table.upsert(alerts, ["repo_id", "window_start"])
+        self.table.fold(before=number)
+        self.table.revise(alerts, number)

@@ -31,6 +31,7 @@ RAW_SCHEMA = pa.schema(
 SCHEMAS = {
     "raw_events": RAW_SCHEMA,
     "backfill_events": RAW_SCHEMA,
+    "refetched_events": RAW_SCHEMA.append(pa.field("delivery_no", pa.int32())),
     "archive_lines": pa.schema({"line_id": _ID, "file_name": _TEXT, "line": _TEXT}),
     "landed_files": pa.schema({"file_name": _TEXT, "size_bytes": _ID}),
     "fetch_responses": pa.schema(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from forgepulse.catalog import QUERIES, configured
-from forgepulse.cli import main
+from forgepulse.cli import STREAMS, main
 from tests.support import event, rows, write_raw_files
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -34,23 +34,40 @@ def test_fetch_then_rollup_then_dashboard(tmp_path, capsys):
     assert {"org/repo10 1", "user2 0 0 1 1", "2024-01-05 1 0 0 1"} <= set(lines)
 
 
-@pytest.mark.parametrize(
-    "command, table",
-    [
-        (["refresh"], "parquet/repo_aggregates"),
-        (["merge"], "repo_aggregates"),
-        (["stream", "repo-daily"], "streams/repo-daily/repo_aggregates"),
-    ],
-)
-def test_updating_commands_pick_up_a_late_file(spark, tmp_path, folders, command, table):
-    assert main([*command, *folders]) == 0
+def shown_totals(folders: list[str], capsys) -> str:
+    capsys.readouterr()
+    assert main(["dashboard", *folders[2:]]) == 0
+    return " ".join(capsys.readouterr().out.splitlines()[2].split())
+
+
+def test_the_dashboard_follows_whichever_command_took_in_the_last_file(tmp_path, folders, capsys):
+    commands = ["rollup", "merge", "stream rollups", "merge", "refresh", "refresh"]
+    for number, command in enumerate(commands):
+        late = [event("star", 1, 10), event("star", 10 + number, 10)]
+        write_raw_files(tmp_path / "raw", {f"2024-01-05-{number}.json.gz": late})
+        assert main([*command.split(), *folders]) == 0
+        assert shown_totals(folders, capsys) == f"{2 + number} 0 0 1"
+
+
+def test_a_stream_of_its_own_resumes_with_a_late_file(spark, tmp_path, folders):
+    assert main(["stream", "repo-daily", *folders]) == 0
     late = [event("star", 1, 10), event("star", 3, 10)]
     write_raw_files(tmp_path / "raw", {"2024-01-05-9.json.gz": late})
-    assert main([*command, *folders]) == 0
-    stored = spark.read.parquet(f"{tmp_path}/out/{table}")
+    assert main(["stream", "repo-daily", *folders]) == 0
+    stored = STREAMS["repo-daily"](spark, f"{tmp_path}/out/streams/repo-daily").result()
     assert rows(stored.select("repo_id", "num_stars", "num_prs_created")) == [(10, 2, 1)]
 
 
+def test_a_broken_file_is_merged_once_a_whole_copy_has_landed(tmp_path, folders, capsys):
+    command = ["merge", *folders, "--broken-list", f"{tmp_path}/broken"]
+    # A deliberately corrupted file.
+    (tmp_path / "raw/2024-01-05-9.json.gz").write_text("not gzip at all")
+    assert main(command) == 0
+    write_raw_files(tmp_path / "raw", {"2024-01-05-9.json.gz": [event("fork", 3, 10)]})
+    assert main(command) == 0
+    assert shown_totals(folders, capsys) == "1 1 0 1"
+
+
 def test_quarantine_counts_the_reasons(folders, capsys):
     assert main(["quarantine", *folders]) == 0
     assert "not_object" in capsys.readouterr().out

@@ -7,13 +7,15 @@ from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from forgepulse import session
 from forgepulse.jobs.daily_rollup import run_daily_rollup
-from forgepulse.jobs.publish import published_row_counts, read_both_published
-from forgepulse.plans.rollups import ROLLUPS
+from forgepulse.jobs.publish import publish, published_row_counts, read_both_published
+from forgepulse.plans.rollups import REPO_DAILY, ROLLUPS, USER_DAILY, compute_each
 from forgepulse.sources.formats import CSV, DELTA, PARQUET
-from tests.support import data_files, event, rows, write_raw_files
+from tests.support import clean_frame, data_files, event, rows, write_raw_files
 
 DAY = date(2024, 1, 5)
 FILES = {
@@ -44,7 +46,7 @@ def test_the_job_publishes_both_rollups_over_what_a_stopped_run_left(spark, raw_
     for rollup in ROLLUPS:
         copy = spark, str(root), rollup.name, rollup.schema
         assert rows(CSV.read(*copy)) == rows(PARQUET.read(*copy))
-    assert not list(root.rglob("_temporary"))
+    assert not list(root.glob("*/*_aggregates/_temporary"))
 
 
 def test_a_run_without_input_warns_and_touches_nothing(spark, raw_dir, tmp_path, caplog):
@@ -72,6 +74,53 @@ def test_a_run_that_cannot_read_its_input_leaves_the_old_output(spark, raw_dir,
     assert data_files(root) == published
 
 
+def test_a_publish_that_fails_while_writing_leaves_every_copy_as_it_was(spark, tmp_path):
+    roots = {"parquet": f"{tmp_path}/lake", "csv": f"{tmp_path}/exports/daily"}
+    old, new = (compute_each(clean_frame(spark, [event("star", 1, repo)])) for repo in (10, 20))
+    publish(old, roots, [PARQUET, CSV])
+    published = data_files(tmp_path)
+    failing = new[USER_DAILY].where("assert_true(user_id < 0) IS NULL")
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        publish(new | {USER_DAILY: failing}, roots, [PARQUET, CSV])
+    assert data_files(tmp_path) == published
+
+    publish(new, roots, [PARQUET, CSV])
+    exported = spark.read.csv(f"{tmp_path}/exports/daily/repo_aggregates", header=True)
+    assert rows(exported.select("repo_id")) == [("20",)]
+    assert rows(spark.read.parquet(f"{tmp_path}/lake/repo_aggregates")) == rows(new[REPO_DAILY])
+
+
+def test_delta_is_unavailable_without_its_connector_whatever_the_settings_claim(spark, monkeypatch):
+    claiming = Mock(_jvm=spark._jvm, _jsparkSession=spark._jsparkSession, conf=session.DELTA_SETTINGS)
+    monkeypatch.setattr(DELTA, "name", "no_such_connector")
+    assert not DELTA.is_available(claiming)
+    # A source that every installation has stands in for the connector.
+    monkeypatch.setattr(DELTA, "name", "orc")
+    assert DELTA.is_available(claiming)
+
+
+def test_delta_tables_are_overwritten_in_place_by_their_connector(spark, tmp_path, monkeypatch):
+    # A source that every installation has stands in for the connector.
+    choose = DataFrameWriter.format
+    monkeypatch.setattr(DataFrameWriter, "format", lambda w, f: choose(w, f.replace("delta", "orc")))
+    monkeypatch.setattr(DELTA, "is_available", lambda _: True)
+    for repo in (10, 20):
+        tables = compute_each(clean_frame(spark, [event("star", 1, repo)]))
+        assert publish(tables, str(tmp_path)) == [PARQUET, CSV, DELTA]
+    assert sorted(path.name for path in (tmp_path / "delta").iterdir()) == [r.name for r in ROLLUPS]
+    for rollup in ROLLUPS:
+        assert rows(spark.read.orc(f"{tmp_path}/delta/{rollup.name}")) == rows(tables[rollup])
+
+
+def test_published_files_are_clustered_by_date(spark, tmp_path):
+    events = clean_frame(spark, [event("star", n, n, f"2024-01-{1 + n % 9}") for n in range(90)])
+    with session.temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        publish(compute_each(events), str(tmp_path), [PARQUET])
+    stored = spark.read.parquet(f"{tmp_path}/parquet/repo_aggregates")
+    dates_and_files = rows(stored.select("date", "_metadata.file_name").distinct())
+    assert len(dates_and_files) == 9 and len({name for _, name in dates_and_files}) > 1
+
+
 def test_a_small_rollup_is_not_split_over_every_shuffle_partition(spark, tmp_path):
     raw_dir = write_raw_files(tmp_path, {"a.json.gz": [event("star", n, n) for n in range(500)]})
     with session.temporary_settings(spark, {"spark.sql.shuffle.partitions": "200"}):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forgepulse.operators.cleaning import clean_events, flatten
 from forgepulse.quality.lines import field_profile, quarantine
 from forgepulse.sources import raw_folder
-from forgepulse.sources.raw_folder import RawFolder
+from forgepulse.sources.raw_folder import RawFolder, without_broken_files
 from tests.awkward import DAMAGED_LINES
 from tests.support import event, in_order, rows, write_raw_files
 
@@ -25,6 +25,10 @@ NOT_ONE_OBJECT = [
     '{"type":"A"} x',
     '{"type":"A"},{"type":"B"}',
     '{"type":"A"},"repo":{"id":1}',
+    '{"type":"A"}],"x":[1',
+    '{"type":"A"}],"closed":true} junk',
+    '{"type":"A"},{"closed":true}]} junk',
+    '{"type":"A"},{"x":[1',
     "{'type':'A'}",
     '{"type":"A","size":NaN}',
     '{"type":"A","payload":{"action":"x",},"created_at":"2024"}',
@@ -47,9 +51,13 @@ def test_only_gzip_json_directly_in_the_folder_is_read(spark, tmp_path):
     assert rows(folder.events().select("file_name")) == [(name,) for name in inputs]
 
 
-def test_a_hidden_input_file_is_reported(spark, tmp_path, caplog):
-    assert not RawFolder(spark, write_raw_files(tmp_path, {"_a.json.gz": ["{}"]})).input_files
-    assert "_a.json.gz" in caplog.text
+def test_files_whose_names_spark_would_hide_are_read_too(spark, tmp_path):
+    inputs = [".a.json.gz", "_a b%.json.gz", "copy-of-_a b%.json.gz"]
+    files = {name: ["{}"] for name in [*inputs, "_old/a.json.gz", "_notes.txt"]}
+    folder = RawFolder(spark, write_raw_files(tmp_path, files))
+    assert sorted(folder.input_files) == inputs
+    assert rows(folder.events().select("file_name")) == [(name,) for name in inputs]
+    assert rows(folder.just(inputs[1:2]).events().select("file_name")) == [(inputs[1],)]
 
 
 def test_a_line_that_is_not_one_object_gives_nulls_and_a_blank_one_nothing(spark, tmp_path):
@@ -89,13 +97,18 @@ def test_an_oversized_file_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch)
     assert small[1:] == (1, 1)
 
 
-def test_a_file_cut_short_fails_the_read_unless_salvaged(spark, tmp_path):
+def test_a_broken_file_fails_the_read_unless_it_is_listed_and_left_out(spark, tmp_path):
     whole = gzip.compress("\n".join(json.dumps(event("star", n, n)) for n in range(9_000)).encode())
-    (tmp_path / "cut.json.gz").write_bytes(whole[: len(whole) // 2])
-    (tmp_path / "empty.json.gz").touch()
+    broken = {"cut": whole[: len(whole) // 2], "empty": b"", "no end": whole[:-1], "text": b"{}"}
+    for name, content in (broken | {"whole": whole}).items():
+        (tmp_path / f"{name}.json.gz").write_bytes(content)
     with pytest.raises(Py4JJavaError, match="cut.json.gz"):
-        RawFolder(spark, str(tmp_path)).events().count()
-    assert 0 < RawFolder(spark, str(tmp_path), salvage_broken_files=True).events().count() < 9_000
+        RawFolder(spark, str(tmp_path), only=["cut.json.gz"]).events().count()
+
+    sound, names = without_broken_files(RawFolder(spark, str(tmp_path)), f"{tmp_path}/broken")
+    assert names == tuple(f"{name}.json.gz" for name in broken)
+    assert [row[0] for row in rows(spark.read.parquet(f"{tmp_path}/broken"))] == list(names)
+    assert rows(sound.events().groupBy("file_name").count()) == [("whole.json.gz", 9_000)]
 
 
 def test_every_line_is_either_quarantined_with_its_text_or_an_event(spark, tmp_path):

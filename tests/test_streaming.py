@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -13,7 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from forgepulse.cli import STREAMS
-from forgepulse.sources import raw_folder
+from forgepulse.sources import raw_folder, revised_table
 from forgepulse.sources.raw_folder import RawFolder
 from forgepulse.streaming.events import IngestEvents
 from forgepulse.streaming.rollups import DayClose, LiveStarRanking
@@ -21,6 +21,7 @@ from forgepulse.streaming.sessions import UserSessions
 from forgepulse.streaming.windows import StarBursts
 from tests.awkward import awkward_tables
 from tests.support import RAW_SCHEMA, defined_rows, event, rows, write_raw_files
+from tests.work import work_of
 
 DEFINITIONS = {
     "repo-daily": "repo_daily",
@@ -71,8 +72,9 @@ def test_batches_restarts_and_replays_change_nothing(spark, awkward, deliver, tm
 @pytest.mark.usefixtures("nothing_broadcast")
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_a_job_can_begin_with_no_events_and_go_on_with_large_batches(
-    spark, awkward, deliver, tmp_path, name
+    spark, awkward, deliver, tmp_path, monkeypatch, name
 ):
+    monkeypatch.setattr(revised_table, "FOLD_EVERY", 1)
     tables = awkward_tables()
     events = tables["raw_events"] + (tables["backfill_events"] if name == "dedup" else [])
     job = STREAMS[name](spark, str(tmp_path / "job"))
@@ -81,6 +83,23 @@ def test_a_job_can_begin_with_no_events_and_go_on_with_large_batches(
     assert rows(job.catch_up(deliver(events[1::2]))) == defined_rows(awkward, DEFINITIONS[name])
 
 
+@pytest.mark.parametrize("name", sorted(DEFINITIONS.keys() - {"hourly-trend"}))
+def test_a_batch_shuffles_and_writes_only_what_it_brings(spark, deliver, tmp_path, name):
+    def at(second: int) -> str:
+        return f"{datetime(2024, 1, 4) + timedelta(seconds=second):%Y-%m-%dT%H:%M:%SZ}"
+
+    # For two days, a bot never pauses and one repository is starred without end.
+    moments = range(0, 170_000, 20)
+    history = [event("star", 1, second, at(second), event_id=second) for second in moments]
+    history += [event("star", second, 1, at(second), event_id=-second) for second in moments[:-400]]
+    batch = [event("star", user, 1, at(170_000), event_id=user) for user in range(1, 11)]
+    job = STREAMS[name](spark, str(tmp_path / "job"))
+    job.run(deliver(history))
+    stream = deliver(batch)
+    work = work_of(spark, lambda: job.run(stream))
+    assert 0 < work["written"] < 150 and work["shuffled"] < 400
+
+
 def test_a_burst_across_midnight_is_completed_by_the_next_days_stars(spark, deliver, tmp_path):
     job = StarBursts(spark, str(tmp_path / "job"), min_stargazers=2)
     assert rows(job.catch_up(deliver([event("star", 1, 10, "2024-01-05T23:45:00Z")]))) == []
@@ -92,13 +111,17 @@ def test_ingest_takes_each_input_file_once(spark, tmp_path):
     def ingest(files: dict) -> list[tuple]:
         folder = RawFolder(spark, write_raw_files(tmp_path / "raw", files))
         job = IngestEvents(spark, str(tmp_path / "job"))
-        stored = job.catch_up(folder.event_stream(files_per_batch=1))
+        stored = job.catch_up(folder.event_stream(f"{job.folder}/aliases", files_per_batch=1))
         return rows(stored.select("file_name", "user_id"))
 
     twice = [event("star", 1, 10)] * 2
     assert ingest({"b.json.gz": [*twice, "{cut"], "old/c.json.gz": twice}) == [("b.json.gz", 1)] * 2
     forget_last_commit(tmp_path / "job")
+    hidden = dict.fromkeys([".a.json.gz", "_a.json.gz"], twice[:1])
+    assert len(ingest(hidden)) == 4
     assert ingest({"a.json.gz": [event("star", 2, 10, "2023-01-01")], "d.json": twice}) == [
+        (".a.json.gz", 1),
+        ("_a.json.gz", 1),
         ("a.json.gz", 2),
         ("b.json.gz", 1),
         ("b.json.gz", 1),
@@ -112,7 +135,7 @@ def test_ingest_resumes_although_its_files_no_longer_count_as_oversized(
         monkeypatch.setattr(raw_folder, "SPREAD_ALWAYS_BYTES", spread_above_bytes)
         path = write_raw_files(tmp_path / "raw", {name: [event("star", n, 1) for n in range(50)]})
         job = IngestEvents(spark, str(tmp_path / "job"))
-        stored = job.catch_up(RawFolder(spark, path).event_stream())
+        stored = job.catch_up(RawFolder(spark, path).event_stream(f"{job.folder}/aliases"))
         return rows(stored.groupBy("file_name").count())
 
     assert ingest("a.json.gz", 10) == [("a.json.gz", 50)]
