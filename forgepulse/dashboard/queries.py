@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.dashboard import display, panels, requests
 from forgepulse.dashboard.panels import DEFAULT_TOP_N
 from forgepulse.dashboard.report import Report
+from forgepulse.jobs.current import DeliveredRollups
 from forgepulse.jobs.publish import publish
 from forgepulse.periods import DEFAULT_PERIOD, Period, dates_in
 from forgepulse.plans.rollups import REPO_DAILY, USER_DAILY, compute_each
-from forgepulse.sources.dataset import read_clean_events, read_table
+from forgepulse.sources.dataset import read_clean_events, read_table, stream_tables
 from forgepulse.sources.formats import PARQUET
-from forgepulse.sources.scratch import scratch_folder
+from forgepulse.sources.scratch import materialize, scratch_folder
+from forgepulse.streaming.rollups import LiveDashboard
 
 
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +97,29 @@ def top_repos_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.ranking_per_request(stars.compute(events), stars, settings, dates_in(events))
 
 
+def dashboard_current_rollups(
+    spark: SparkSession, data_dir: str, merged_before: str = "2024-01-16"
+) -> DataFrame:
+    """The report after each of three jobs on one output root: a batch, a merge and a stream.
+
+    The merge takes the late files whose names sort before `merged_before`, the stream the rest.
+    """
+    root = scratch_folder(spark, "current-rollups")
+    rollups, live = DeliveredRollups(spark, root), LiveDashboard(spark, f"{root}/stream", root)
+    late = read_table(spark, data_dir, "backfill_events")
+    stages = {
+        "batch": (rollups.load, read_table(spark, data_dir, "raw_events")),
+        "merge": (rollups.merge, late.where(late["file_name"] < merged_before)),
+        "stream": (live.run, stream_tables(spark, data_dir, "backfill_events")),
+    }
+    reports = []
+    for stage, (update, raw) in stages.items():
+        update(raw)
+        cells = Report(spark, root).cells().selectExpr(f"'{stage}' AS stage", "*")
+        reports.append(materialize(cells, "report"))
+    return reduce(DataFrame.union, reports)
+
+
 def kpi_totals_display(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:

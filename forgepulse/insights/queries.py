@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgepulse.functions.file_names import is_input_file
 from forgepulse.insights import funnel, names, stars, upkeep, users
 from forgepulse.operators.cleaning import clean_events, drop_repeats
 from forgepulse.periods import DEFAULT_MONTH, DEFAULT_WEEK, Period
@@ -86,3 +87,9 @@ def event_mix_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _events_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_repeats(clean_events(read_table(spark, data_dir, "raw_events"), "event_id"))
+
+
+def time_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each opened issue and pull request stayed open."""
+    lines = read_table(spark, data_dir, "archive_lines")
+    return upkeep.closing_times(lines.where(is_input_file(lines["file_name"])))

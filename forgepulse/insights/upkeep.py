@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from forgepulse.functions.dates import instant
 from forgepulse.functions.event_kinds import PR_OPENED, has_bot_login
+from forgepulse.functions.json_lines import parse_json_object
 from forgepulse.operators.links import linking_events
 
 # The feed's event type for each kind of work item, and its actions that open and close one.
@@ -13,6 +16,12 @@ ITEM_TYPES = {"IssuesEvent": "issue", "PullRequestEvent": "pull_request"}
 OPENING_ACTIONS = ["opened", "reopened"]
 CLOSING_ACTION = "closed"
 
+# The fields of the feed's JSON that say what happened to which item, and when.
+_ITEM_EVENT = (
+    "type string, repo struct<id: bigint>, created_at string, "
+    "payload struct<action: string, number: bigint, issue: struct<number: bigint>>"
+)
+
 
 def backlog(events: DataFrame) -> DataFrame:
     """Per repository, `item_kind` and date: items `opened` (or reopened) and `closed`.
@@ -32,6 +41,37 @@ def backlog(events: DataFrame) -> DataFrame:
     )
 
 
+def closing_times(lines: DataFrame) -> DataFrame:
+    """When each issue and pull request in the feed's `lines` was first opened, and next closed.
+
+    Reopening changes nothing, and an item that was not closed since has nulls. Events are reduced
+    to one row per item and second first, so that repeats never pile up in a task.
+    """
+    parsed = parse_json_object(F.col("line"), StructType.fromDDL(_ITEM_EVENT))
+    is_issue, action = F.col("type") == "IssuesEvent", F.col("payload.action")
+    item = {
+        "repo_id": F.col("repo.id"),
+        "item_kind": F.col("type"),
+        "item_no": F.when(is_issue, F.col("payload.issue.number")).otherwise(F.col("payload.number")),
+    }
+    opened_at = F.min(F.when(F.col("opens"), F.col("at"))).over(Window.partitionBy(*item))
+    closes = F.col("closes") & (F.col("at") >= F.col("opened_at"))
+    return (
+        lines.select(F.inline(F.array(parsed)))
+        .where(F.col("type").isin(*ITEM_TYPES) & action.isin("opened", CLOSING_ACTION))
+        .withColumns(item | {"at": instant(F.col("created_at"))})
+        .dropna(subset=[*item, "at"])
+        .groupBy(*item, "at")
+        .agg(F.some(action == "opened").alias("opens"), F.some(action != "opened").alias("closes"))
+        .withColumn("opened_at", opened_at)
+        .where("opened_at IS NOT NULL")
+        .groupBy(*item, "opened_at")
+        .agg(F.min(F.when(closes, F.col("at"))).alias("closed_at"))
+        .withColumn("seconds_to_close", F.unix_seconds("closed_at") - F.unix_seconds("opened_at"))
+        .replace(ITEM_TYPES, subset=["item_kind"])
+    )
+
+
 def bus_factor(events: DataFrame) -> DataFrame:
     """Per repository, the fewest people who together opened more than half of its pull requests.
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.jobs.fetch import recorded_run, resume_fetch
 from forgepulse.jobs.late_files import FullRefresh, LateFileUpdate
-from forgepulse.jobs.publish import audit_copies, publish, published_day_totals
+from forgepulse.jobs.publish import as_one_table, audit_copies, publish, published_day_totals
+from forgepulse.jobs.resent_files import ReplaceableRollups
 from forgepulse.periods import DEFAULT_MONTH, DEFAULT_PERIOD, Period
 from forgepulse.plans.rollups import REPO_DAILY, USER_DAILY, Rollup, compute_each
 from forgepulse.sources.dataset import read_clean_events, read_table
@@ -48,6 +49,14 @@ def user_rollup_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.stored.read_with_rebuilt(late)
 
 
+def replace_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both stored rollups, after fuller copies of files have replaced those that were cut short."""
+    job = ReplaceableRollups(spark, scratch_folder(spark, "resent-files"))
+    job.apply(read_table(spark, data_dir, "raw_events"))
+    job.apply(read_table(spark, data_dir, "refetched_events"))
+    return as_one_table(job.read())
+
+
 def rollup_format_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both rollups in every format and return each copy's control totals."""
     root = scratch_folder(spark, "format-fanout")

@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 
 class DeliveryLog:
-    """Deliveries of raw events, numbered from 0, each stored as the names of its files.
+    """Deliveries of raw events, numbered from 0, each stored as its files' names and sizes.
 
     A delivery counts only once its mark is written, which happens last; the next attempt takes
     over the number of an unmarked one. A second mark says up to which delivery the job's output
@@ -48,15 +48,18 @@ class DeliveryLog:
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose `file_name` is in no recorded delivery."""
-        recorded = self._marked("recorded")
-        if not recorded:
+        if not self._marked("recorded"):
             return rows
-        seen = self._files().where(F.col("delivery") < recorded).select("file_name")
+        seen = self.recorded().select("file_name")
         return lookup_join(rows, seen, "file_name", seen.count(), "left_anti")
 
+    def recorded(self) -> DataFrame:
+        """Each recorded `file_name` with its `count` of rows and its `delivery`."""
+        return self._files().where(F.col("delivery") < self._marked("recorded"))
+
     def _record(self, fresh: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
         number = self._marked("recorded")
-        names = fresh.select("file_name").distinct()
+        names = fresh.groupBy("file_name").count()
         names.write.mode("overwrite").parquet(f"{self.path}/files/delivery={number}")
         if self._files().where(F.col("delivery") == number).isEmpty():
             log.info("every file was applied before; nothing to record")
@@ -65,7 +68,8 @@ class DeliveryLog:
         self._mark("recorded", number)
 
     def _files(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.path}/files", "file_name string, delivery int")
+        schema = "file_name string, count bigint, delivery int"
+        return read_or_empty(self.spark, f"{self.path}/files", schema)
 
     def _mark(self, kind: str, number: int) -> None:
         Location(self.spark, f"{self.path}/{kind}/{number}").write_text("")

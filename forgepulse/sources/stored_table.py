@@ -6,7 +6,7 @@ Dates are handled as the `yyyy-MM-dd` text that names their folders.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +85,13 @@ class StoredTable:
         """Replace the dates that occur in `rows`, which must not be read from the table."""
         self._write(rows, "dynamic")
 
+    def replace_dates(self, rows: DataFrame, dates: Collection[str]) -> None:
+        """`overwrite_dates`, and empty those of `dates` on which there are no `rows`."""
+        self.overwrite_dates(rows)
+        for emptied in set(dates) - set(dates_in(rows)) if dates else ():
+            no_rows = rows.drop("date").limit(0)
+            no_rows.write.mode("overwrite").parquet(f"{self.path}/date={emptied}")
+
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Evaluate `changes` once and `apply` them; the first changes create the table."""
         self.recover()
@@ -117,11 +124,7 @@ class StoredTable:
             return
         pending = json.loads(entry)
         rows = self.spark.read.schema(self.schema).parquet(pending["rows"])
-        self.overwrite_dates(rows)
-        if pending["may_empty"]:
-            for emptied in set(pending["may_empty"]) - set(dates_in(rows)):
-                no_rows = rows.drop("date").limit(0)
-                no_rows.write.mode("overwrite").parquet(f"{self.path}/date={emptied}")
+        self.replace_dates(rows, pending["may_empty"])
         self._pending.write_text("")
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:

@@ -76,8 +76,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     lines = [(row["file_name"], json.dumps(row)) for row in _events(rng, 200, hours=[0])]
     lines += [("2024-01-05-0.json.gz", line) for line in DAMAGED_LINES * 2]
     names = sorted({row["file_name"] for row in raw} | {"2024-01-09-9.json.gz", *ODD_FILES})
+    lines += [("2024-01-05-0.json.gz", json.dumps(row)) for row in _item_events(random.Random(seed))]
     return {
         "raw_events": raw,
+        "refetched_events": _refetched(random.Random(seed), raw),
         "backfill_events": _events(rng, 60, hours=[2], days=DAYS[3:5]) + resent,
         "archive_lines": [
             {"line_id": number, "file_name": name, "line": line}
@@ -128,6 +130,23 @@ def _events(rng: random.Random, count: int, hours: list[int], days: list = DAYS)
     return events
 
 
+def _refetched(rng: random.Random, raw: list[dict]) -> list[dict]:
+    """Three more copies of most files, each with about as many rows as the first but other ones."""
+    return [row | {"delivery_no": n} for n in (1, 2, 3) for row in rng.choices(raw, k=len(raw))]
+
+
+def _item_events(rng: random.Random) -> list[dict]:
+    """Openings and closings of a few items, whose numbers are not always integers."""
+    events = []
+    for _ in range(150):
+        at = f"2024-01-05T{rng.randrange(10, 14)}:00:00{rng.choice(['Z', '-01:00', ''])}"
+        row = event(rng.choice(["issue", "issue closed", "pr", "pr closed"]), 1, rng.randrange(2), at)
+        own, nested = rng.choices([1, 2, 3, 4, 5, None, "1", 1.5, 2**63], k=2)
+        row["payload"] |= {"number": own, "issue": {"number": nested}}
+        events.append(row)
+    return events
+
+
 def _response(rng: random.Random) -> dict:
     name = f"2024-01-{rng.choice(['02', '05'])}-{rng.randrange(25)}.json.gz"
     return {

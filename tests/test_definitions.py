@@ -6,7 +6,8 @@ import pytest
 
 from forgepulse.catalog import QUERIES
 from forgepulse.definitions import definition
-from tests.support import rows, run_sql
+from tests.awkward import awkward_tables
+from tests.support import defined_rows, rows, run_sql, write_dataset
 
 # Queries whose definition has another name.
 DEFINED_AS = {
@@ -37,7 +38,7 @@ NOT_EXACT = {
 
 
 @pytest.mark.parametrize("dataset", ["small", "awkward", "empty"])
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - NOT_EXACT))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - NOT_EXACT - {"dashboard_current_rollups"}))
 def test_query_equals_its_definition(spark, request, name, dataset):
     data_dir = request.getfixturevalue(dataset)
     result = QUERIES[name](spark, data_dir)
@@ -46,6 +47,18 @@ def test_query_equals_its_definition(spark, request, name, dataset):
     assert rows(result) == expected
 
 
+def test_the_report_after_each_stage_is_that_of_all_rows_applied_so_far(spark, awkward, tmp_path):
+    tables, expected = awkward_tables(), []
+    known = {row["file_name"] for row in tables["raw_events"]}
+    late = [row for row in tables["backfill_events"] if row["file_name"] not in known]
+    middle = sorted(row["file_name"] for row in late)[len(late) // 2]
+    merged = [row for row in late if row["file_name"] < middle]
+    for stage, added in {"batch": [], "merge": merged, "stream": late}.items():
+        so_far = write_dataset(tmp_path / stage, raw_events=tables["raw_events"] + added)
+        expected += [(stage, *row) for row in defined_rows(so_far, "dashboard_report")]
+    assert merged and rows(QUERIES["dashboard_current_rollups"](spark, awkward, middle)) == expected
+
+
 @pytest.mark.parametrize("name", sorted(NOT_EXACT - {"approx_daily_active"}))
 def test_estimates_and_models_give_no_rows_without_events(spark, empty, name):
     assert rows(QUERIES[name](spark, empty)) == []

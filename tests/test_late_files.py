@@ -10,6 +10,7 @@ import pytest
 from forgepulse.jobs import queries
 from forgepulse.jobs.late_files import FullRefresh, LateFileUpdate, new_events
 from forgepulse.jobs.publish import published_day_totals
+from forgepulse.jobs.resent_files import ReplaceableRollups
 from forgepulse.plans.rollups import REPO_DAILY, USER_DAILY
 from forgepulse.sources.delivery_log import DeliveryLog
 from forgepulse.sources.formats import PARQUET
@@ -129,3 +130,16 @@ def test_files_that_were_applied_are_not_opened_again(spark, tmp_path):
     write_raw_files(tmp_path / "raw", {"b 1.json.gz": [event("star", 2, 10)]})
     fresh = new_events(RawFolder(spark, raw_dir), job.deliveries)
     assert rows(fresh.select("file_name", "actor.id")) == [("b 1.json.gz", 2)]
+
+
+def test_a_fuller_copy_withdraws_the_old_ones_events_even_after_a_stop(spark, tmp_path):
+    job, stopping = (ReplaceableRollups(spark, str(tmp_path)) for _ in range(2))
+    stopping.tables[USER_DAILY].overwrite_dates = Mock(side_effect=InterruptedError)
+    fuller = [event("star", 1, 10, file_name="b"), event("fork", 4, 10, file_name="b")]
+    just_as_long = [event("push", 9, 90, file_name="a")] * 3
+    job.apply(raw_frame(spark, FIRST))
+    with pytest.raises(InterruptedError):
+        stopping.apply(raw_frame(spark, fuller + just_as_long))
+    job.apply(raw_frame(spark, fuller + just_as_long))
+    for rollup, stored in job.read().items():
+        assert rows(stored) == rows(rollup.compute(clean_frame(spark, FIRST[:3] + fuller)))

@@ -10,9 +10,11 @@ from types import SimpleNamespace
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from forgepulse.sources.batch_log import BatchLog, just
 from forgepulse.sources.formats import CSV, DELTA
+from forgepulse.sources.revised_table import RevisedTable
 from forgepulse.sources.scratch import ScratchTable, scratch_folder, shared_root
 from forgepulse.sources.stored_table import StoredTable
 from tests.support import data_files, rows
@@ -87,6 +89,20 @@ def test_an_upsert_that_lost_a_date_midway_is_finished_by_the_next(spark, table,
     assert rows(restarted.read()) == [(D1, None, 1), (D1, 5, 2), (D2, 5, 3)]
 
 
+def test_revisions_are_seen_at_once_and_folded_in_only_when_they_are_final(spark, table):
+    revised, files = RevisedTable(table, ["date", "key"]), data_files(table.path)
+    schema = f"{KEYED}, deleted boolean"
+    revised.revise(spark.createDataFrame([(D1, None, 2, False), (D3, 5, 2, False)], schema), 1)
+    revised.revise(spark.createDataFrame([(D1, None, 3, False), (D2, 5, 1, True)], schema), 2)
+    current = [(D1, None, 3), (D1, 5, 1), (D3, 5, 2)]
+    revised.fold(before=2, at_least=1)
+    assert rows(revised.read()) == current and data_files(table.path) == files
+    replayed = revised.look_up(F.col("date") < D3, table.read(), ["key"], before=2)
+    assert rows(replayed) == [(D1, None, 2), (D1, 5, 1), (D2, 5, 1)]
+    revised.fold(before=3, at_least=2)
+    assert rows(table.read()) == rows(revised.read()) == current
+
+
 def test_a_batch_written_again_replaces_itself_and_history_stops_at_its_dates(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path / "log"), KEYED)
     log.write(spark.createDataFrame([(D1, 5, 0), (D1, 6, 0), (D2, 5, 0)], KEYED), 0)
