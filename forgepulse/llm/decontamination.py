@@ -20,6 +20,7 @@ from forgepulse.llm.expressions import (
     count_below,
     document_key,
     folded_words,
+    indices,
     let,
     once,
     shingle_hashes,
@@ -42,6 +43,9 @@ MIN_SIMILARITY = 0.8
 # The index rows broadcast at once, about 50 bytes each. A larger benchmark takes several scans.
 INDEX_ROWS = 1_000_000
 
+# The longest item that is indexed in one piece, so that no item can exceed that bound by much.
+SECTION_WORDS = 2_000
+
 
 def find_leaks(
     docs: DataFrame,
@@ -60,7 +64,8 @@ def find_leaks(
 
     Empty and null texts match nothing, on either side. An item shorter than a shingle would occur
     by chance, so it matches only a document with just its words. Items with the same words are
-    searched once, and named by the least of their ids.
+    searched once, and named by the least of their ids. An item of more than `SECTION_WORDS` is cut
+    into equal sections, any of which counts for it.
     """
     leaks = _leaks(docs, benchmark, min_similarity, shingle_words, radius, index_rows)
     return docs.select(document_key().alias("key")).join(leaks, "key", "left").select(
@@ -104,10 +109,10 @@ def _leaks(
     index_rows: int,
 ) -> DataFrame:
     """The `key`, `item_ids` and `similarity` of the contaminated documents."""
-    hashed = benchmark.select("item_id", once(_word_hashes()).alias("hashes"))
-    items = hashed.where("size(hashes) > 0").groupBy("hashes").agg(F.min("item_id").alias("item_id"))
+    hashed = benchmark.select("item_id", F.explode(let(_word_hashes(), _sections)).alias("hashes"))
+    items = hashed.groupBy("hashes").agg(F.min("item_id").alias("item_id"))
     items = items.select("*", F.xxhash64("hashes").alias("item"), F.inline(_class_of("hashes")))
-    n_rows = (F.size("hashes") - F.col("width") + 1).cast("long") * BLOCKS * len(block_errors(radius))
+    n_rows = (F.size("hashes") - F.col("width") + 1) * BLOCKS * len(block_errors(radius))
     items = sums_before(items, [], ["width", "item"], rows_before=n_rows)
     items = settle(items.withColumn("scan", F.expr(f"rows_before DIV {index_rows}")), "items").rows
 
@@ -148,7 +153,8 @@ def _candidates(
     shapes = ", ".join(f"struct({width} AS width, {stride} AS stride)" for width, stride in classes)
     sized = _with_features(texts).selectExpr("*", f"inline(array({shapes}))")
     starts = F.sequence(F.lit(0), F.size("hashes") - F.col("width"), "stride")
-    windows = _with_blocks(sized.where("width <= size(hashes)").withColumn("start", F.explode(starts)))
+    long_enough = sized.where("width <= size(hashes)")
+    windows = _with_blocks(long_enough.withColumn("start", F.explode(starts)))
 
     hits = windows.join(F.broadcast(index), "block").where(
         f"bit_count(simhash ^ item_simhash) <= {radius}"
@@ -179,6 +185,15 @@ def _word_hashes() -> Column:
     return F.transform(folded_words(whole_text()), lambda word: F.xxhash64(word))
 
 
+def _sections(words: Column) -> Column:
+    count = F.ceil(F.size(words) / SECTION_WORDS).cast("int")
+    length = F.ceil(F.size(words) / count).cast("int")
+    last_start = F.size(words) - length
+    return F.transform(
+        indices(count), lambda n: F.slice(words, F.least(n * length, last_start) + 1, length)
+    )
+
+
 def _class_of(hashes: str) -> Column:
     """The `width` and `stride` for an item, as an array of one struct.
 

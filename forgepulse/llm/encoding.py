@@ -49,7 +49,8 @@ class Encoder:
         known = len(self._known)
         coded = pa.concat_arrays([self._known, pretokens]).dictionary_encode()
         self._known = coded.dictionary
-        self._known_ids = pa.concat_arrays([self._known_ids, self._ask_library(self._known[known:])])
+        new_ids = self._ask_library(self._known[known:])
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
         return self._known_ids.take(coded.indices[known:])
 
     def _forget(self) -> None:
@@ -63,4 +64,5 @@ class Encoder:
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoded.ids, np.uint32))
             counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        return pa.LargeListArray.from_arrays(offsets_of(np.concatenate(counts)), np.concatenate(ids))
+        offsets = offsets_of(np.concatenate(counts))
+        return pa.LargeListArray.from_arrays(offsets, np.concatenate(ids))

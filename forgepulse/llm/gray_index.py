@@ -45,7 +45,8 @@ class GrayIndex:
         for height, (patterns, masks) in reversed(list(enumerate(self._levels))):
             queries, differences = queries.repeat(2), differences.repeat(2)
             nodes = (2 * nodes[:, None] + (0, 1)).ravel()
-            ahead = (nodes >= (queries + 1) >> height) & (nodes << height < self._bucket_ends[queries])
+            in_bucket = nodes << height < self._bucket_ends[queries]
+            ahead = in_bucket & (nodes >= (queries + 1) >> height)
             queries, nodes, differences = queries[ahead], nodes[ahead], differences[ahead]
 
             differing = (self.fingerprints[queries] ^ patterns[nodes]) & masks[nodes]
@@ -59,7 +60,8 @@ class GrayIndex:
         positions = np.arange(len(self.fingerprints))
         leader = positions.copy()
         for first in range(0, len(positions), QUERIES_AT_ONCE):
-            ends = np.stack(self.later_neighbours(positions[first : first + QUERIES_AT_ONCE], radius))
+            queries = positions[first : first + QUERIES_AT_ONCE]
+            ends = np.stack(self.later_neighbours(queries, radius))
             while (ends := leader[ends[:, leader[ends[0]] != leader[ends[1]]]]).size:
                 np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
                 while (leader[leader] != leader).any():

@@ -1,4 +1,4 @@
-"""Order MinHash: fingerprints that follow edit distance (Marçais, DeBlasio, Pandey, Kingsford 2019).
+"""Order MinHash: fingerprints that follow edit distance (Marçais and others, 2019).
 
 Each k-mer of words is numbered by its occurrence, so that repeats are distinct elements. Every slot
 of the fingerprint takes the least few elements under its own random order, puts them back into
@@ -54,7 +54,9 @@ def fingerprint(
 
     def slot_hashes(kmers: Column) -> Column:
         starts = F.lit(rotations).cast("array<long>")
-        return let(_ring(kmers), lambda ring: F.transform(starts, lambda r: slot_hash(kmers, ring, r)))
+        return let(
+            _ring(kmers), lambda ring: F.transform(starts, lambda at: slot_hash(kmers, ring, at))
+        )
 
     words = F.regexp_extract_all(spaced(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
     return F.lower(F.array_join(let(shingle_hashes(words, kmer_words), slot_hashes), ""))

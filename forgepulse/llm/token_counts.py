@@ -49,7 +49,9 @@ def count_tokens(
                 "over_limit": n_tokens > limit,
                 "chars_within_limit": fitting,
             }
-            yield pa.record_batch(report | ({"prefix_counts": tables} if keep_prefix_counts else {}))
+            if keep_prefix_counts:
+                report["prefix_counts"] = tables
+            yield pa.record_batch(report)
 
     schema = f"{_REPORT}, prefix_counts array<int>" if keep_prefix_counts else _REPORT
     return docs.select(document_id(), whole_text().alias("text")).mapInArrow(count, schema)

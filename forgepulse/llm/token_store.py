@@ -100,7 +100,8 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
             yield from _documents(Shard(f"{address}/{entry['shard']}"), entry["start"])
 
     shards = read_manifest(spark, folder).repartition(full_width(spark), "shard")
-    return shards.mapInArrow(read_shards, "doc_id long, start long, n_tokens long, token_ids binary")
+    columns = "doc_id long, start long, n_tokens long, token_ids binary"
+    return shards.mapInArrow(read_shards, columns)
 
 
 def _documents(shard: Shard, shard_start: int) -> Iterator[pa.RecordBatch]:

@@ -27,7 +27,8 @@ _DOCUMENTS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "s
 def prose(seed: int, words: int, lang: str = "aa") -> str:
     """Invented words; different seeds share no passage."""
     draw = random.Random(f"{lang}{seed}")
-    return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(2, 4))) for _ in range(words))
+    spelled = (draw.choices(SYLLABLES[lang], k=draw.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

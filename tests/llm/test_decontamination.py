@@ -67,12 +67,14 @@ def test_near_copies_are_caught_and_look_alikes_are_not(spark):
         "edited": (" ".join([*words[:90], "new", *words[91:]]), [1]),
         "cut short at both ends": (" ".join(words[4:-4]), [1]),
         "two items, far in": (f"{prose(3, 15_000)} {other}\n{item}", [1, 2]),
+        "the second half of a very long item": (prose(7, 3001).split(" ", 1400)[-1], [7]),
         "just a short item": ("Yes, it is", [3]),
         "a short item in passing": (f"{prose(4, 30)} yes it is", []),
         "same words in reverse": (" ".join(words[::-1]), []),
         "a brief quote": (f"{prose(5, 200)} {' '.join(words[:15])} {prose(6, 200)}", []),
     }
     items = [(1, item), (9, item), (2, other), (3, "Yes it is."), (4, None), (5, "..."), (None, "")]
+    items += [(7, prose(7, 3001))]
     docs = enumerate(text for text, _ in leaks.values())
     found = rows(find_leaks(documents(spark, docs), benchmark(spark, items)))
     assert {name: row[2] for name, row in zip(leaks, found)} == {n: v[1] for n, v in leaks.items()}
@@ -82,7 +84,8 @@ def test_near_copies_are_caught_and_look_alikes_are_not(spark):
 def test_the_filter_drops_only_the_leaking_rows_among_odd_ones(spark):
     item = prose(1, 30)
     leaking = [(None, item), (1007, f"{item} more"), (5, item), (5, item)]
-    kept = drop_contaminated(documents(spark, odd_rows() + leaking), benchmark(spark, [(None, item)]))
+    docs = documents(spark, odd_rows() + leaking)
+    kept = drop_contaminated(docs, benchmark(spark, [(None, item)]))
     assert rows(kept) == rows(documents(spark, odd_rows()))
 
 

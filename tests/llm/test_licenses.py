@@ -28,7 +28,7 @@ def brute_force(doc_id: int | None, text: str | None) -> tuple:
     for passage in {text, *re.split(r"\n[^\w\n]*\n", text), *re.split(r"\n|(?<=[.!?])\s", text)}:
         own = bigrams(passage)
         theirs = ((name, bigrams(template)) for name, template in TEMPLATES)
-        closest = min((-2 * len(own & t) / (len(own) + len(t)), -len(t), name) for name, t in theirs)
+        closest = min((-2 * len(own & t) / (len(own) + len(t)), -len(t), n) for n, t in theirs)
         matches += [closest] * (closest[0] <= -0.8)
     dice, _, best = min(matches, default=(0.0, 0, None))
     return doc_id, best, abs(dice), sorted({name for _, _, name in matches})

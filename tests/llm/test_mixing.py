@@ -58,7 +58,8 @@ def test_caps_are_reshared_and_every_source_comes_near_its_target(
 
 
 def test_chances_follow_quality_and_named_weights_are_kept(spark):
-    docs = documents(spark, [(n, "one two", None, "kept" if n < 3000 else None) for n in range(3100)])
+    sources = ["kept"] * 3000 + [None] * 100
+    docs = documents(spark, [(n, "one two", None, source) for n, source in enumerate(sources)])
     quality = F.lit([4.0, 1.0, None])[F.col("doc_id") % 3]
     plan = plan_mix(docs, {"kept": 1, "absent": 9}, quality=quality, share=0.1)
     taken = [row.doc_id for row in plan.where("copies > 0").collect()]

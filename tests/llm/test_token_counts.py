@@ -50,7 +50,8 @@ def test_every_prefix_has_the_librarys_count(counter, library_ids, texts):
 def test_many_words_advance_together_and_long_ones_finish_alone(counter, library_ids):
     texts = [prose(n, 12, lang) for n in range(30) for lang in ("aa", "bb", "cc")]
     texts += [letter * n for letter in "a=." for n in range(1, 30)] + ["ab" * 200, "=" * 300]
-    assert counter.tables(pa.array(texts)).to_pylist() == [every_prefix(t, library_ids) for t in texts]
+    tables = counter.tables(pa.array(texts))
+    assert tables.to_pylist() == [every_prefix(text, library_ids) for text in texts]
 
 
 @given(texts=st.lists(TEXT, max_size=5))
