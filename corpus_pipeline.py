@@ -7,6 +7,8 @@ the empty text, rows may repeat or lack an id, and an empty table gives an empty
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.llm.decontamination import drop_contaminated
@@ -15,6 +17,7 @@ from forgepulse.llm.mixing import mix_sources
 from forgepulse.llm.queries import SOURCE_WEIGHTS, read_corpus_table, stored_token_checksums
 from forgepulse.llm.simhash import drop_near_duplicates
 from forgepulse.llm.working import settle
+from forgepulse.session import session_scope
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +72,18 @@ def run(spark: SparkSession, sf_dir: str, store_dir: str | None = None) -> DataF
             previous.discard()
         docs, previous = stored.rows, stored
     return encoding(spark, docs, sf_dir, store_dir)
+
+
+def main() -> None:
+    """Prepare a dataset folder's documents as a token store, and print its size."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("store_dir", help="new folder for the token store")
+    args = parser.parse_args()
+    with session_scope() as spark:
+        stored = run(spark, args.data_dir, args.store_dir)
+        stored.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
