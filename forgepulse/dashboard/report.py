@@ -49,8 +49,9 @@ class Report:
 
     def tables(self) -> dict[str, DataFrame]:
         """Each panel as a table of its own, by title, from two scans of the repository rollup."""
-        scans = panels.day_totals(self.repos), panels.top_repos_by_every_metric(self.repos, self.top_n)
-        days, leaders = concurrently(self.repos.sparkSession, lambda t: materialize(t, "panel"), scans)
+        rankings = panels.top_repos_by_every_metric(self.repos, self.top_n)
+        scans, spark = (panels.day_totals(self.repos), rankings), self.repos.sparkSession
+        days, leaders = concurrently(spark, lambda scan: materialize(scan, "panel"), scans)
         tables = {"Summary": display.summary(panels.totals(days))}
         for metric, caption in REPO_CAPTIONS.items():
             ranking = leaders.where(F.col("metric") == metric).withColumnRenamed("amount", metric)

@@ -65,7 +65,7 @@ def _with_ordinary_users(
 
     at_most = F.col(SHARED) + F.least("own_heavy", "their_heavy")
     needed = F.greatest(F.least("own_floor", "their_floor"), F.lit(min_shared))
-    fewer_voices_first = F.get(_directions(), (F.col("own_voices") > F.col("their_voices")).cast("int"))
+    fewer_voices_first = _directions()[(F.col("own_voices") > F.col("their_voices")).cast("int")]
     hopeful = known.fillna(0).where(at_most >= needed).withColumn("pair", fewer_voices_first)
     hopeful = materialize(hopeful.select("pair.*", SHARED), "hopeful-pairs")
     pairs.discard()
@@ -76,11 +76,13 @@ def _with_ordinary_users(
 def _pairs(stars: DataFrame) -> DataFrame:
     """Each pair of repositories with a user in common, once."""
     met = fan_out_join(stars, stars.select(USER, F.col(REPO).alias(OTHER)), USER, {})
-    return met.where(F.col(REPO) < F.col(OTHER)).groupBy(REPO, OTHER).agg(F.count("*").alias(SHARED))
+    pairs = met.where(F.col(REPO) < F.col(OTHER)).groupBy(REPO, OTHER)
+    return pairs.agg(F.count("*").alias(SHARED))
 
 
 def _directions() -> Column:
-    return F.array(F.struct(REPO, OTHER), F.struct(F.col(OTHER).alias(REPO), F.col(REPO).alias(OTHER)))
+    backwards = F.struct(F.col(OTHER).alias(REPO), F.col(REPO).alias(OTHER))
+    return F.array(F.struct(REPO, OTHER), backwards)
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:

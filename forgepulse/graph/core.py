@@ -56,15 +56,19 @@ def _follow_frontier(network: Network, min_links: int) -> Network:
         return F.struct(F.lit(side).alias("side"), F.col(side).alias("id"), degree)
 
     annotated = network.with_degrees()
-    both_ways = (F.struct(node(a).alias("node"), node(b).alias("far")) for a, b in OTHER_SIDE.items())
+    both_ways = (
+        F.struct(node(near).alias("node"), node(far).alias("far"))
+        for near, far in OTHER_SIDE.items()
+    )
     links = annotated.links.select(F.inline(F.array(*both_ways)))
     weak = F.col("node.degree") - F.col("lost") < min_links
     unscathed = links.selectExpr("node", "0L AS lost", "false AS subtracted")
     touched = ScratchTable(unscathed.where(weak).distinct(), "touched-nodes")
     while fallen := (frontier := touched.rows.where(weak & ~F.col("subtracted"))).count():
         cut = lookup_join(links, frontier.select("node"), "node", fallen)
-        losses = touched.rows.withColumn("subtracted", weak).union(cut.selectExpr("far", "1", "false"))
-        summed = losses.groupBy("node").agg(*sums(["lost"]), F.max("subtracted").alias("subtracted"))
+        further = cut.selectExpr("far AS node", "1L AS lost", "false AS subtracted")
+        losses = touched.rows.withColumn("subtracted", weak).union(further).groupBy("node")
+        summed = losses.agg(*sums(["lost"]), F.max("subtracted").alias("subtracted"))
         previous, touched = touched, ScratchTable(summed, "touched-nodes")
         previous.discard()
     annotated.discard()

@@ -53,13 +53,13 @@ class HeavyUsers:
         return shared.groupBy(REPO, OTHER).agg(F.sum("weight").alias(SHARED))
 
     def best_others(self, seekers: DataFrame, n: int, min_shared: int) -> DataFrame:
-        """At least the first `n` others of the `seekers`, some `audiences`, by heavy users alone."""
+        """The first `n` others of the `seekers`, some `audiences`, by heavy users alone."""
         eligible = self.audiences.where(F.col("heavy_users") >= min_shared)
         # One more than n is kept, since a repository may find itself.
         contenders = top_n_per_group(eligible, ["audience"], [REPO], n + 1)
         sought = contenders.where("rank_no = 1").join(seekers, "audience", "left_semi")
         asking, offered = (
-            materialize(self._voices.attach(repos.select(REPO, "audience", "voices"), REPO), "voices")
+            materialize(self._voices.attach(repos.drop("rank_no"), REPO), "voices")
             for repos in (sought, contenders)
         )
 
@@ -106,11 +106,12 @@ def _subsets(links: DataFrame, min_shared: int) -> DataFrame:
     """The hash and the weight of every subset of each repository's voices."""
 
     def subset(halves: Iterable[Column], weight: Column) -> Column:
-        return F.struct(*(half.alias(name) for half, name in zip(halves, _HALVES)), weight.alias(SHARED))
+        return F.struct(*_named(halves), weight.alias(SHARED))
 
     def with_and_without(subsets: Column, voice: Column) -> Column:
         def joined(old: Column) -> Column:
-            return subset((old[h].bitwiseXOR(voice[h]) for h in _HALVES), old[SHARED] + voice[SHARED])
+            halves = (old[half].bitwiseXOR(voice[half]) for half in _HALVES)
+            return subset(halves, old[SHARED] + voice[SHARED])
 
         return F.concat(subsets, F.transform(subsets, joined))
 
@@ -128,8 +129,12 @@ def _subsets(links: DataFrame, min_shared: int) -> DataFrame:
 
 def _set_hash(column: str) -> Column:
     """A 128-bit hash of a group's distinct values."""
-    return F.struct(*(F.bit_xor(half).alias(name) for half, name in zip(_hash_halves(column), _HALVES)))
+    return F.struct(*_named(map(F.bit_xor, _hash_halves(column))))
 
 
 def _hash_halves(column: str) -> list[Column]:
     return [F.xxhash64(F.lit(name), column) for name in _HALVES]
+
+
+def _named(halves: Iterable[Column]) -> list[Column]:
+    return [half.alias(name) for half, name in zip(halves, _HALVES)]

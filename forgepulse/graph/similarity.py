@@ -52,7 +52,7 @@ def similar_repos(network: Network, threshold: float = 0.5, min_stargazers: int
 
 
 def _standings(stars: DataFrame) -> DataFrame:
-    """Per repository, a map from each level to its stargazers `remaining` from there and `busier`."""
+    """Per repository, each level's stargazers: `remaining` from there on, and `busier`."""
     remaining = F.sum("count").over(Window.partitionBy(REPO).orderBy(F.desc("level")))
     counts = F.struct("remaining", (F.col("remaining") - F.col("count")).alias("busier"))
     return (

@@ -48,11 +48,11 @@ def closing_times(lines: DataFrame) -> DataFrame:
     to one row per item and second first, so that repeats never pile up in a task.
     """
     parsed = parse_json_object(F.col("line"), StructType.fromDDL(_ITEM_EVENT))
-    is_issue, action = F.col("type") == "IssuesEvent", F.col("payload.action")
+    action = F.col("payload.action")
     item = {
         "repo_id": F.col("repo.id"),
         "item_kind": F.col("type"),
-        "item_no": F.when(is_issue, F.col("payload.issue.number")).otherwise(F.col("payload.number")),
+        "item_no": F.expr("IF(type = 'IssuesEvent', payload.issue.number, payload.number)"),
     }
     opened_at = F.min(F.when(F.col("opens"), F.col("at"))).over(Window.partitionBy(*item))
     closes = F.col("closes") & (F.col("at") >= F.col("opened_at"))

@@ -69,7 +69,8 @@ def publish(
         for form, rollup in product(plain, tables):
             published = Location(spark, form.path(root, rollup.name))
             if published.exists():
-                published.move_to(Location(spark, form.path(root, f"{REPLACED}/{version}/{rollup.name}")))
+                kept = form.path(root, f"{REPLACED}/{version}/{rollup.name}")
+                published.move_to(Location(spark, kept))
             Location(spark, form.path(staged, rollup.name)).move_to(published)
     finally:
         for folder in staging.values():

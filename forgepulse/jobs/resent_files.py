@@ -20,7 +20,7 @@ class _CopyLog(DeliveryLog):
     """Takes a file again whenever a copy has more rows than the one held."""
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """The rows of each file's first fullest copy by `delivery_no`, if that beats the held one."""
+        """The rows of each file's earliest fullest copy, if that beats the one held."""
         held = self.recorded().groupBy("file_name").agg(F.max("count").alias("held_rows"))
         fullest = F.min_by("delivery_no", F.struct(-F.col("count"), "delivery_no"))
         fuller = (
@@ -32,7 +32,8 @@ class _CopyLog(DeliveryLog):
             .where(F.col("most_rows") > F.zeroifnull("held_rows"))
         )
         chosen = ScratchTable(fuller.select("file_name", "fullest"), "fuller-copies")
-        return lookup_join(rows, chosen.rows, "file_name", chosen.size).where("delivery_no = fullest")
+        marked = lookup_join(rows, chosen.rows, "file_name", chosen.size)
+        return marked.where("delivery_no = fullest")
 
 
 class ReplaceableRollups:
@@ -74,4 +75,5 @@ class ReplaceableRollups:
         copies = self._events.look_back(on_dates(dates), before=owed.stop)
         held = held.withColumn("batch", F.col("batch").cast("long"))
         with computed_together(narrow_to(copies, held, ["file_name", "batch"])) as rows:
-            concurrently(self.spark, lambda r: self.tables[r].replace_dates(rows[r], dates), ROLLUPS)
+            tables = self.tables
+            concurrently(self.spark, lambda r: tables[r].replace_dates(rows[r], dates), ROLLUPS)

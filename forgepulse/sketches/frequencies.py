@@ -53,11 +53,16 @@ def heavy_hitters(events: DataFrame, share: float = 0.005, tolerance: float = 0.
     cutoff = share - tolerance / 2
 
     def filled(kind: str, column: str) -> Column:
-        sketch = f"approx_top_k_accumulate({column}, {TRACKED_IDS}) FILTER (WHERE isnotnull({column}))"
-        return F.expr(f"struct('{kind}' AS entity_kind, {sketch} AS sketch, count({column}) AS count)")
+        sketch = f"approx_top_k_accumulate({column}, {TRACKED_IDS})"
+        return F.struct(
+            F.lit(kind).alias("entity_kind"),
+            F.expr(f"{sketch} FILTER (WHERE {column} IS NOT NULL)").alias("sketch"),
+            F.count(column).alias("count"),
+        )
 
     sketches = F.array(*(filled(kind, column) for kind, column in ENTITY_IDS.items()))
     leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(1 / cutoff)})")
+    leader = F.inline(leaders).alias("entity_id", "event_estimate")
     return (
         events.withColumn("merger", merger(events.sparkSession))
         .groupBy("merger")
@@ -68,6 +73,6 @@ def heavy_hitters(events: DataFrame, share: float = 0.005, tolerance: float = 0.
             F.expr(f"approx_top_k_combine(sketch, {TRACKED_IDS})").alias("sketch"),
             F.sum("count").alias("total_events"),
         )
-        .select("entity_kind", F.inline(leaders).alias("entity_id", "event_estimate"), "total_events")
+        .select("entity_kind", leader, "total_events")
         .where(F.col("event_estimate") >= cutoff * F.col("total_events"))
     )

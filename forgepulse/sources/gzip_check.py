@@ -35,7 +35,8 @@ def broken_gzip_files(files: DataFrame, folder_uri: str) -> DataFrame:
     def check_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, folder = FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
         for batch in batches:
-            yield batch.assign(problem=[problem(store, f"{folder}/{n}") for n in batch["file_name"]])
+            paths = (f"{folder}/{name}" for name in batch["file_name"])
+            yield batch.assign(problem=[problem(store, path) for path in paths])
 
     names = files.select("file_name").repartition(full_width(files.sparkSession), "file_name")
     return names.mapInPandas(check_all, "file_name string, problem string").dropna()

@@ -86,7 +86,8 @@ class RawFolder:
         for location, prefix in self._batch_sources:
             text, oversized = reader.text(location.path), F.col("_metadata.file_size") > limit
             if tasks:
-                parts.append(self._named(text.where(oversized), location, prefix).repartition(tasks))
+                large = self._named(text.where(oversized), location, prefix)
+                parts.append(large.repartition(tasks))
             parts.append(self._named(text.where(~oversized) if tasks else text, location, prefix))
         return reduce(DataFrame.unionByName, parts)
 

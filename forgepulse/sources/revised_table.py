@@ -33,7 +33,9 @@ class RevisedTable:
             return self.base.read()
         return with_changes(self.base.read(), self._latest(self._revisions()), self.keys)
 
-    def look_up(self, where: Column, wanted: DataFrame, by: Sequence[str], before: int) -> DataFrame:
+    def look_up(
+        self, where: Column, wanted: DataFrame, by: Sequence[str], before: int
+    ) -> DataFrame:
         """The rows as they were `before` a revision, that meet `where` and match `wanted`."""
         original = self.base.read().withColumns({DELETED: F.lit(False), "revision": F.lit(0)})
         versions = original.unionByName(self._revisions(before)).where(where)
@@ -73,7 +75,8 @@ class RevisedTable:
         return [*map(int, Location(self.base.spark, f"{self._folder()}/_written").children())]
 
     def _folder(self) -> str:
-        return f"{self.base.path}_revisions/after_{max(map(int, self._folds().children()), default=0)}"
+        last_folded = max(map(int, self._folds().children()), default=0)
+        return f"{self.base.path}_revisions/after_{last_folded}"
 
     def _folds(self) -> Location:
         return Location(self.base.spark, f"{self.base.path}_revisions/_folded")

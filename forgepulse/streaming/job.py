@@ -51,7 +51,8 @@ class StreamJob(ABC):
 
         Two folders take turns, so that a replay starts from the same rows as the first attempt.
         """
-        before, after = (self.single_folder_table(f"{name}_{n % 2}", schema) for n in (number - 1, number))
+        slots = [self.single_folder_table(f"{name}_{turn}", schema) for turn in range(2)]
+        before, after = slots[(number - 1) % 2], slots[number % 2]
         return before.read(), after
 
     def start(self, raw: DataFrame, interval: str | None = None) -> list[StreamingQuery]:

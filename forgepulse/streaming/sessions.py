@@ -97,18 +97,22 @@ class UserSessions(StreamJob):
             .withColumn("date", utc_date(F.col("session_end")))
         )
 
-    def _visited(self, stored: DataFrame, wanted: DataFrame, by: list[str], before: int) -> DataFrame:
+    def _visited(
+        self, stored: DataFrame, wanted: DataFrame, by: list[str], before: int
+    ) -> DataFrame:
         """The `user_id`, `opened` and `repo_id` of the `wanted` visits within `stored` sessions."""
         spanned = F.explode(F.sequence(utc_date(F.col("session_start")), "date"))
         days = stored.withColumn("date", spanned)
         some = top_n_per_group(days.select("date", "user_id"), ["date"], ["user_id"], FEW_USERS + 1)
-        users = dict(some.groupBy(F.col("date").cast("string")).agg(F.collect_list("user_id")).collect())
+        listed = some.groupBy(F.col("date").cast("string")).agg(F.collect_list("user_id"))
+        users = dict(listed.collect())
         crowded = [day for day, ids in users.items() if len(ids) > FEW_USERS]
         few = {user for ids in users.values() if len(ids) <= FEW_USERS for user in ids}
         visits = self._visits.look_back(on_dates(users), before)
         visits = narrow_to(visits.where(on_dates(crowded) | F.col("user_id").isin(few)), wanted, by)
         within = F.col("first_seen").between(F.col("session_start"), F.col("session_end"))
-        return visits.join(days, ["user_id", "date"]).where(within).select("user_id", "opened", "repo_id")
+        placed = visits.join(days, ["user_id", "date"]).where(within)
+        return placed.select("user_id", "opened", "repo_id")
 
 
 def _visits(timed: DataFrame) -> DataFrame:

@@ -76,7 +76,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     lines = [(row["file_name"], json.dumps(row)) for row in _events(rng, 200, hours=[0])]
     lines += [("2024-01-05-0.json.gz", line) for line in DAMAGED_LINES * 2]
     names = sorted({row["file_name"] for row in raw} | {"2024-01-09-9.json.gz", *ODD_FILES})
-    lines += [("2024-01-05-0.json.gz", json.dumps(row)) for row in _item_events(random.Random(seed))]
+    items = _item_events(random.Random(seed))
+    lines += [("2024-01-05-0.json.gz", json.dumps(row)) for row in items]
     return {
         "raw_events": raw,
         "refetched_events": _refetched(random.Random(seed), raw),
@@ -140,7 +141,8 @@ def _item_events(rng: random.Random) -> list[dict]:
     events = []
     for _ in range(150):
         at = f"2024-01-05T{rng.randrange(10, 14)}:00:00{rng.choice(['Z', '-01:00', ''])}"
-        row = event(rng.choice(["issue", "issue closed", "pr", "pr closed"]), 1, rng.randrange(2), at)
+        kind = rng.choice(["issue", "issue closed", "pr", "pr closed"])
+        row = event(kind, 1, rng.randrange(2), at)
         own, nested = rng.choices([1, 2, 3, 4, 5, None, "1", 1.5, 2**63], k=2)
         row["payload"] |= {"number": own, "issue": {"number": nested}}
         events.append(row)

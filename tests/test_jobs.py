@@ -91,7 +91,8 @@ def test_a_publish_that_fails_while_writing_leaves_every_copy_as_it_was(spark, t
 
 
 def test_delta_is_unavailable_without_its_connector_whatever_the_settings_claim(spark, monkeypatch):
-    claiming = Mock(_jvm=spark._jvm, _jsparkSession=spark._jsparkSession, conf=session.DELTA_SETTINGS)
+    claiming = Mock(_jvm=spark._jvm, _jsparkSession=spark._jsparkSession)
+    claiming.conf = session.DELTA_SETTINGS
     monkeypatch.setattr(DELTA, "name", "no_such_connector")
     assert not DELTA.is_available(claiming)
     # A source that every installation has stands in for the connector.
@@ -102,7 +103,9 @@ def test_delta_is_unavailable_without_its_connector_whatever_the_settings_claim(
 def test_delta_tables_are_overwritten_in_place_by_their_connector(spark, tmp_path, monkeypatch):
     # A source that every installation has stands in for the connector.
     choose = DataFrameWriter.format
-    monkeypatch.setattr(DataFrameWriter, "format", lambda w, f: choose(w, f.replace("delta", "orc")))
+    monkeypatch.setattr(
+        DataFrameWriter, "format", lambda writer, name: choose(writer, name.replace("delta", "orc"))
+    )
     monkeypatch.setattr(DELTA, "is_available", lambda _: True)
     for repo in (10, 20):
         tables = compute_each(clean_frame(spark, [event("star", 1, repo)]))
@@ -114,7 +117,8 @@ def test_delta_tables_are_overwritten_in_place_by_their_connector(spark, tmp_pat
 
 def test_published_files_are_clustered_by_date(spark, tmp_path):
     events = clean_frame(spark, [event("star", n, n, f"2024-01-{1 + n % 9}") for n in range(90)])
-    with session.temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    as_if_large = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session.temporary_settings(spark, as_if_large):
         publish(compute_each(events), str(tmp_path), [PARQUET])
     stored = spark.read.parquet(f"{tmp_path}/parquet/repo_aggregates")
     dates_and_files = rows(stored.select("date", "_metadata.file_name").distinct())

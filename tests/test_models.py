@@ -135,9 +135,9 @@ def test_a_fleet_of_bots_on_one_schedule_outscores_people(spark):
         for hour in range(0, 24, 6)
     ]
     people = [
-        event(rng.choice(["push", "star", "pr"]), user, rng.randrange(50), at(day, rng.randrange(24)))
+        event(kind, user, rng.randrange(50), at(rng.randint(1, 28), rng.randrange(24)))
         for user in range(100, 300)
-        for day in rng.choices(range(1, 29), k=rng.randint(1, 25))
+        for kind in rng.choices(["push", "star", "pr"], k=rng.randint(1, 25))
     ]
     scores = np.array([row[3] for row in rows(score_bots(raw_frame(spark, bots + people)))])
     assert (scores[:25, None] > scores[25:]).mean() > 0.99

@@ -122,7 +122,8 @@ REQUESTS = [
     {"request_id": 2, "start_date": day(3), "end_date": day(3), "top_n": None},
     {"request_id": 3, "start_date": day(3), "end_date": day(2), "top_n": 5},
 ]
-REQUESTED = [*stars(7, 2, [1, 2]), *stars(8, 3, [1]), *stars(None, 3, [1]), event("pr", 1, 6, on(3))]
+REQUESTED = stars(7, 2, [1, 2]) + stars(8, 3, [1]) + stars(None, 3, [1])
+REQUESTED += [event("pr", 1, 6, on(3))]
 
 
 def test_a_request_without_both_dates_gets_the_whole_range(run):
@@ -202,7 +203,8 @@ def test_growth_counts_each_stargazer_on_their_first_day(run):
 def test_a_spike_is_three_times_the_mean_of_the_week_before(run):
     just_enough = stars(1, 1, range(14)) + stars(1, 8, range(6))
     just_short = stars(2, 1, range(15)) + stars(2, 8, range(6))
-    assert run("star_spikes", just_enough + just_short + stars(3, 9, range(4))) == [(1, day(8), 6, 14)]
+    too_few = stars(3, 9, range(4))
+    assert run("star_spikes", just_enough + just_short + too_few) == [(1, day(8), 6, 14)]
 
 
 def test_the_funnel_takes_steps_at_the_same_instant_but_not_earlier_ones(run):

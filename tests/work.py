@@ -39,5 +39,6 @@ def work_of(spark: SparkSession, action: Callable[[], object]) -> Counter:
             work["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             work["written"] += metrics["Output Metrics"]["Records Written"]
         counters = task["Task Info"]["Accumulables"]
-        work["made"] += sum(int(c["Update"]) for c in counters if c["Name"] == "number of output rows")
+        outputs = (counter for counter in counters if counter["Name"] == "number of output rows")
+        work["made"] += sum(int(counter["Update"]) for counter in outputs)
     return work
