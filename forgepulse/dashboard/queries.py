@@ -33,7 +33,8 @@ def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_totals(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Total stars, forks, opened issues and opened pull requests in the period."""
-    return panels.totals(REPO_DAILY.partials(_events(spark, data_dir, period), grouped_by=[]))
+    counted = _events(spark, data_dir, period).where(REPO_DAILY.counts_event())
+    return panels.totals(REPO_DAILY.partials(counted, grouped_by=[]))
 
 
 def daily_trend(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

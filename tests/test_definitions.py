@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from forgepulse.catalog import QUERIES
@@ -37,14 +40,29 @@ NOT_EXACT = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The columns and rows of the selected queries. Several run at once, as they mostly plan."""
+
+    def run(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+        result = QUERIES[name](spark.newSession(), data_dir)
+        return result.columns, rows(result)
+
+    test = test_query_equals_its_definition
+    cases = [item.callspec.params for item in request.session.items if item.function is test]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, dataset): pool.submit(run, name, request.getfixturevalue(dataset))
+        for name, dataset in ((case["name"], case["dataset"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("dataset", ["small", "awkward", "empty"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - NOT_EXACT - {"dashboard_current_rollups"}))
-def test_query_equals_its_definition(spark, request, name, dataset):
-    data_dir = request.getfixturevalue(dataset)
-    result = QUERIES[name](spark, data_dir)
-    columns, expected = run_sql(data_dir, definition(DEFINED_AS.get(name, name)))
-    assert result.columns == columns
-    assert rows(result) == expected
+def test_query_equals_its_definition(results, request, name, dataset):
+    expected = run_sql(request.getfixturevalue(dataset), definition(DEFINED_AS.get(name, name)))
+    assert results[name, dataset].result() == expected
 
 
 def test_the_report_after_each_stage_is_that_of_all_rows_applied_so_far(spark, awkward, tmp_path):
