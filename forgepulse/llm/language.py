@@ -28,6 +28,9 @@ COMPRESSION_LEVEL = 7
 PASSAGE_CHARS = 1024
 
 _VERDICT = "lang_pred string, score double, rejected boolean"
+# A block that gains too little is stored as it is, which would give a short text the same size in
+# every language. This filler always gains enough.
+_FILLER = bytes(32)
 _BLANKS = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 _NOISE = (string.digits + string.punctuation).encode()
 
@@ -94,11 +97,12 @@ def _verdict(dictionaries: Mapping[str, bytes], min_margin: float) -> Column:
     def judge(text: str, compressors: list[zstandard.ZstdCompressor]) -> dict:
         if not languages or not any(map(str.isalpha, text)):
             return {"lang_pred": UNDETERMINED, "score": 0.0, "rejected": True}
-        data = memoryview(_normalised(text))
+        data = memoryview(_normalised(text) + _FILLER)
         blocks = [data[at : at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]
         sizes = [sum(map(len, map(compressor.compress, blocks))) for compressor in compressors]
         best = min(range(len(languages)), key=sizes.__getitem__)
-        margin = max(1 - sizes.pop(best) / min(sizes), 0.0)
+        # Sizes are rounded to bytes, so the first byte saved may be chance.
+        margin = max(1 - (sizes.pop(best) + 1) / min(sizes), 0.0)
         return {"lang_pred": languages[best], "score": margin, "rejected": margin < min_margin}
 
     def judge_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -38,6 +38,13 @@ def test_unseen_texts_get_their_language_whatever_their_case_and_label(spark, di
     assert all(0.1 < score <= 1 and not rejected for _, _, score, rejected in found)
 
 
+def test_two_words_are_enough(spark, dictionaries):
+    langs = [*SYLLABLES] * 10
+    docs = [(n, prose(200 + n, 2, lang)) for n, lang in enumerate(langs)]
+    found = rows(identify_languages(documents(spark, docs), dictionaries).drop("score"))
+    assert found == [(n, lang, False) for n, lang in enumerate(langs)]
+
+
 def test_the_whole_text_decides(spark, dictionaries):
     docs = [(1, f"{prose(50, 3000, 'aa')} {prose(51, 9000, 'cc')}")]
     assert identify_languages(documents(spark, docs), dictionaries).first().lang_pred == "cc"
