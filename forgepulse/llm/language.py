@@ -27,7 +27,7 @@ BLOCK_BYTES = 2048
 COMPRESSION_LEVEL = 7
 PASSAGE_CHARS = 1024
 
-_VERDICT = "lang_pred string, score double, rejected boolean"
+_PREDICTION = "lang_pred string, score double, rejected boolean"
 # A block that gains too little is stored as it is, which would give a short text the same size in
 # every language. This filler always gains enough.
 _FILLER = bytes(32)
@@ -79,22 +79,22 @@ def identify_languages(
     score of 0. A score under `min_margin` rejects the document. A text without a letter, and any
     text if there are no dictionaries, is `und`, scores 0 and is rejected.
     """
-    verdicts = docs.select(document_id(), _verdict(dictionaries, min_margin).alias("verdict"))
-    return verdicts.select("doc_id", "verdict.*")
+    found = docs.select(document_id(), _predict(dictionaries, min_margin).alias("prediction"))
+    return found.select("doc_id", "prediction.*")
 
 
 def drop_unidentified(
     docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN
 ) -> DataFrame:
     """The rows of `docs` that `identify_languages` does not reject."""
-    return docs.where(~_verdict(dictionaries, min_margin)["rejected"])
+    return docs.where(~_predict(dictionaries, min_margin)["rejected"])
 
 
-def _verdict(dictionaries: Mapping[str, bytes], min_margin: float) -> Column:
+def _predict(dictionaries: Mapping[str, bytes], min_margin: float) -> Column:
     languages = sorted(dictionaries)
     contents = [dictionaries[lang] for lang in languages] + [b""] * (len(languages) == 1)
 
-    def judge(text: str, compressors: list[zstandard.ZstdCompressor]) -> dict:
+    def classify(text: str, compressors: list[zstandard.ZstdCompressor]) -> dict:
         if not languages or not any(map(str.isalpha, text)):
             return {"lang_pred": UNDETERMINED, "score": 0.0, "rejected": True}
         data = memoryview(_normalised(text) + _FILLER)
@@ -105,12 +105,12 @@ def _verdict(dictionaries: Mapping[str, bytes], min_margin: float) -> Column:
         margin = max(1 - (sizes.pop(best) + 1) / min(sizes), 0.0)
         return {"lang_pred": languages[best], "score": margin, "rejected": margin < min_margin}
 
-    def judge_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def classify_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compressors = [_compressor(content) for content in contents]
         for texts in batches:
-            yield pa.array([judge(text.as_py(), compressors) for text in texts])
+            yield pa.array([classify(text.as_py(), compressors) for text in texts])
 
-    return F.arrow_udf(judge_all, _VERDICT)(whole_text())
+    return F.arrow_udf(classify_all, _PREDICTION)(whole_text())
 
 
 def _normalised(text: str) -> bytes:

@@ -18,7 +18,7 @@ SYLLABLES = {
 # Names that the operators use for their own columns, to be given to input columns as well.
 CLASHING = (
     "key row data size count start end range turn first label fingerprint hashes width block spans"
-    " copies payload target score rejected verdict bigrams dice license similarity item part rank"
+    " copies payload target score rejected prediction bigrams dice license similarity item part"
 ).split()
 
 _DOCUMENTS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
