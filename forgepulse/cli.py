@@ -25,7 +25,7 @@ from forgepulse.plans.rollups import REPO_DAILY, USER_DAILY
 from forgepulse.quality.lines import quarantine
 from forgepulse.session import session_scope
 from forgepulse.sources.dataset import write_dataset
-from forgepulse.sources.formats import ALL_FORMATS
+from forgepulse.sources.formats import ALL_FORMATS, PARQUET
 from forgepulse.sources.raw_folder import RawFolder, without_broken_files
 from forgepulse.streaming.events import IngestEvents, UniqueEvents
 from forgepulse.streaming.rollups import DayClose, LiveDashboard, LiveRollup, LiveStarRanking
@@ -81,7 +81,8 @@ def _rollup(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the totals, rankings and trend of the current rollups, or save them as Parquet."""
-    report = Report(spark, args.output_dir, args.start, args.end, args.top)
+    root = {PARQUET.name: args.parquet_dir} if args.parquet_dir else args.output_dir
+    report = Report(spark, root, args.start, args.end, args.top)
     if args.save:
         report.cells().write.parquet(args.save)
     else:
@@ -183,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
         option(f"--{name}-dir", help=f"folder of the {name} copies (default: OUTPUT_DIR/{name})")
 
     option = command("dashboard", _dashboard, output, save)
+    option("--parquet-dir", help="folder of the Parquet copies, if they have one of their own")
     option("--start", type=date.fromisoformat, help="first day; needs --end")
     option("--end", type=date.fromisoformat, help="last day; needs --start")
     option("--top", type=int, choices=TOP_N_CHOICES, default=DEFAULT_TOP_N, help="ranking length")

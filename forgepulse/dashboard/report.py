@@ -14,6 +14,7 @@ from forgepulse.jobs.current import read_current
 from forgepulse.operators.ranking import numbered
 from forgepulse.plans.rollups import ROLLUPS
 from forgepulse.session import concurrently
+from forgepulse.sources.formats import Roots
 from forgepulse.sources.scratch import materialize
 
 TOP_N_CHOICES = range(5, 51, 5)
@@ -29,7 +30,7 @@ class Report:
     def __init__(
         self,
         spark: SparkSession,
-        output_root: str,
+        output_root: Roots,
         start: date | None = None,
         end: date | None = None,
         top_n: int = panels.DEFAULT_TOP_N,

@@ -16,6 +16,7 @@ from forgepulse.plans.incremental import IncrementalRollup
 from forgepulse.plans.rollups import ROLLUPS, Rollup
 from forgepulse.session import concurrently
 from forgepulse.sources.delivery_log import DeliveryLog
+from forgepulse.sources.formats import Roots
 
 
 class DeliveredRollups:
@@ -57,8 +58,8 @@ class DeliveredRollups:
         concurrently(self.spark, action, self._stored)
 
 
-def read_current(spark: SparkSession, root: str, rollup: Rollup) -> DataFrame:
+def read_current(spark: SparkSession, root: Roots, rollup: Rollup) -> DataFrame:
     """A rollup as the last job on `root` left it; `RollupUnavailable` if none has run."""
-    if delivered_mark(spark, root).exists():
+    if isinstance(root, str) and delivered_mark(spark, root).exists():
         return IncrementalRollup(spark, root, rollup).read()
     return require_published(spark, root, rollup)

@@ -49,6 +49,13 @@ def test_the_dashboard_follows_whichever_command_took_in_the_last_file(tmp_path,
         assert shown_totals(folders, capsys) == f"{2 + number} 0 0 1"
 
 
+def test_a_format_can_have_a_root_of_its_own(tmp_path, folders, capsys):
+    folders += ["--parquet-dir", f"{tmp_path}/lake"]
+    assert main(["rollup", *folders]) == 0
+    assert (tmp_path / "out/csv").exists() and not (tmp_path / "out/parquet").exists()
+    assert shown_totals(folders, capsys) == "1 0 0 1"
+
+
 def test_a_stream_of_its_own_resumes_with_a_late_file(spark, tmp_path, folders):
     assert main(["stream", "repo-daily", *folders]) == 0
     late = [event("star", 1, 10), event("star", 3, 10)]
