@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
+import codecs
 import json
+from array import array
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from forgepulse.llm.batches import offsets_of
-from forgepulse.llm.pretokens import Splitter, is_byte_level
+from forgepulse.llm.pretokens import Splitter, byte_spellings, is_byte_level
 
 # The memory for remembered pre-tokens and their ids; beyond it they are forgotten.
 MEMORY_BYTES = 16 << 20
 
-# The strings given to the library in one call, whose results are many times their size.
-STRINGS_PER_CALL = 2048
-
 
 class Encoder:
     """Encodes as the library does without added tokens, truncation or padding.
 
-    With a byte-level tokenizer, the library sees each distinct pre-token once instead of at every
-    occurrence, which gives the same ids several times faster.
+    With a byte-level tokenizer, the library's model sees each distinct pre-token once instead of at
+    every occurrence, which gives the same ids several times faster.
     """
 
     def __init__(self, definition: str) -> None:
@@ -31,12 +30,14 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._added = {token["content"].encode(): token["id"] for token in config["added_tokens"]}
+        self._tokenize, self._spellings = self._tokenizer.model.tokenize, byte_spellings()
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` in a row, and the offsets of each text's ids."""
         if self._splitter is None:
-            ids = self._ask_library(texts)
+            ids = _id_lists(map(self._text_ids, texts.to_pylist()))
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         split = self._splitter.split(texts)
         ids = self._recall(split.between(split.edges))
@@ -49,7 +50,8 @@ class Encoder:
         known = len(self._known)
         coded = pa.concat_arrays([self._known, pretokens]).dictionary_encode()
         self._known = coded.dictionary
-        new_ids = self._ask_library(self._known[known:])
+        new = self._known[known:].cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        new_ids = _id_lists(map(self._pretoken_ids, new))
         self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
         return self._known_ids.take(coded.indices[known:])
 
@@ -57,12 +59,19 @@ class Encoder:
         self._known = pa.array([], pa.large_string())
         self._known_ids = pa.array([], pa.large_list(pa.uint32()))
 
-    def _ask_library(self, strings: pa.Array) -> pa.LargeListArray:
-        ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-        for first in range(0, len(strings), STRINGS_PER_CALL):
-            some = strings[first : first + STRINGS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        offsets = offsets_of(np.concatenate(counts))
-        return pa.LargeListArray.from_arrays(offsets, np.concatenate(ids))
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _pretoken_ids(self, pretoken: bytes) -> list[int]:
+        if pretoken in self._added:
+            return [self._added[pretoken]]
+        spelled, _ = codecs.charmap_decode(pretoken, None, self._spellings)
+        return [token.id for token in self._tokenize(spelled)]
+
+
+def _id_lists(lists: Iterable[list[int]]) -> pa.LargeListArray:
+    ids, offsets = array("I"), array("q", [0])
+    for some in lists:
+        ids.fromlist(some)
+        offsets.append(len(ids))
+    return pa.LargeListArray.from_arrays(np.array(offsets, np.int64), np.array(ids, np.uint32))

@@ -10,10 +10,9 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from tokenizers.pre_tokenizers import ByteLevel
 
 from forgepulse.llm.batches import flat_bytes, offsets_of, ranges
-from forgepulse.llm.pretokens import Splitter, SplitTexts, is_byte_level
+from forgepulse.llm.pretokens import Splitter, SplitTexts, byte_spellings, is_byte_level
 
 _NONE = -1
 _BYTES = 256
@@ -34,7 +33,7 @@ class PrefixCounter:
         if not is_byte_level(config) or model["type"] != "BPE" or any(map(model.get, variants)):
             raise ValueError("prefix counts need a plain byte-level BPE tokenizer")
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        spellings = _byte_spellings() + [left + right for left, right in merges]
+        spellings = list(byte_spellings()) + [left + right for left, right in merges]
         number = {spelling: token for token, spelling in enumerate(spellings)}
         parts = np.array([[number[part] for part in pair] for pair in merges], int).reshape(-1, 2)
         made = np.arange(_BYTES, len(spellings))
@@ -136,10 +135,3 @@ class PrefixCounter:
                     left, deadline = right_parts[left], left
             last[end] = token
             counts[end] = counts[end - lengths[token]] + 1 if lengths[token] <= end else 1
-
-
-def _byte_spellings() -> list[str]:
-    """How a vocabulary writes each byte: as itself if printable, else as the next stand-in."""
-    alphabet = sorted(ByteLevel.alphabet())
-    stand_ins = (letter for letter in alphabet if ord(letter) >= _BYTES)
-    return [chr(byte) if chr(byte) in alphabet else next(stand_ins) for byte in range(_BYTES)]

@@ -34,6 +34,13 @@ def is_byte_level(config: dict) -> bool:
     )
 
 
+def byte_spellings() -> str:
+    """How a vocabulary writes each byte: as itself if printable, else as the next stand-in."""
+    alphabet = sorted(ByteLevel.alphabet())
+    stand_ins = (letter for letter in alphabet if ord(letter) >= 256)
+    return "".join(chr(byte) if chr(byte) in alphabet else next(stand_ins) for byte in range(256))
+
+
 @dataclass(frozen=True)
 class SplitTexts:
     """Texts laid end to end and cut into pre-tokens. Positions count code points."""
