@@ -73,13 +73,15 @@ class _Delta(OutputFormat):
     transactional = True
 
     def is_available(self, spark: SparkSession) -> bool:
+        setting = "spark.sql.extensions"
+        if DELTA_SETTINGS[setting] not in (spark.conf.get(setting, None) or ""):
+            return False
         sources = spark._jvm.org.apache.spark.sql.execution.datasources.DataSource
         try:
             sources.lookupDataSource(self.name, spark._jsparkSession.sessionState().conf())
         except (Py4JJavaError, PySparkException):
             return False
-        setting = "spark.sql.extensions"
-        return DELTA_SETTINGS[setting] in (spark.conf.get(setting, None) or "")
+        return True
 
     def read(self, spark: SparkSession, root: Roots, table: str, schema: str) -> DataFrame:
         return spark.read.format(self.name).load(self.path(root, table))
