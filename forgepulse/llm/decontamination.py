@@ -5,6 +5,9 @@ over every document, in strides short enough that one lies wholly inside any cop
 SimHash of its words, two by two, is looked up by Hamming blocks among those of the items' windows
 at every offset. A hit aligns the item with a passage, and an exact comparison decides.
 
+One inserted word can move a window's SimHash beyond any useful radius. An item is therefore also
+indexed in the class of the longest run of words that its edited copies are sure to leave intact.
+
 The corpus is only scanned: the index is broadcast, and nothing but candidate passages is shuffled.
 """
 
@@ -58,9 +61,11 @@ def find_leaks(
     """Whether each document is `contaminated`, by which `item_ids`, and the best `similarity`.
 
     `benchmark` has `item_id` and `text`. Case, punctuation and spacing are ignored. The similarity
-    of an item and a passage of its size is the Jaccard index of their shingles, each weighted by
-    how often it occurs. A passage is compared if one of its windows is within `radius` bits of one
-    of the item's, which always holds for a whole copy. A clean document has the similarity 0.
+    of an item and a passage is the Jaccard index of their shingles, each weighted by how often it
+    occurs. A place is examined if a window there is within `radius` bits of one of the item's. That
+    always holds for a whole copy, and for one that still reaches `min_similarity` with words
+    replaced, inserted or left out. The better of two passages counts: that of the item's size, and
+    the shorter or longer one that fits best. A clean document has the similarity 0.
 
     Empty and null texts match nothing, on either side. An item shorter than a shingle would occur
     by chance, so it matches only a document with just its words. Items with the same words are
@@ -109,9 +114,13 @@ def _leaks(
     index_rows: int,
 ) -> DataFrame:
     """The `key`, `item_ids` and `similarity` of the contaminated documents."""
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
     hashed = benchmark.select("item_id", F.explode(let(_word_hashes(), _sections)).alias("hashes"))
     items = hashed.groupBy("hashes").agg(F.min("item_id").alias("item_id"))
-    items = items.select("*", F.xxhash64("hashes").alias("item"), F.inline(_class_of("hashes")))
+    intact = _intact_words(F.size("hashes"), min_similarity, shingle_words)
+    items = items.withColumns({"item": F.xxhash64("hashes"), "intact": intact})
+    items = items.select("*", F.inline(F.array_union(*map(_class_of, ("size(hashes)", "intact")))))
     n_rows = (F.size("hashes") - F.col("width") + 1) * BLOCKS * len(block_errors(radius))
     items = sums_before(items, [], ["width", "item"], rows_before=n_rows)
     items = settle(items.withColumn("scan", F.expr(f"rows_before DIV {index_rows}")), "items").rows
@@ -121,11 +130,9 @@ def _leaks(
     compared = []
     for scan, classes in scans or [(0, [(1, 1)])]:
         some = items.where(F.col("scan") == scan)
-        candidates = _candidates(texts, some, classes, radius, shingle_words)
-        shingles = (shingle_hashes(F.col(side), shingle_words) for side in ("passage", "hashes"))
-        paired = candidates.join(F.broadcast(some.select("item", "item_id", "hashes")), "item")
-        similarity = once(weighted_jaccard(*shingles)).alias("similarity")
-        compared.append(paired.select("key", "item_id", similarity))
+        candidates = _passages(_hits(texts, some, classes, radius, shingle_words), min_similarity)
+        originals = F.broadcast(some.select("item", "item_id", "hashes").distinct())
+        compared.append(_compare(candidates.join(originals, "item"), min_similarity, shingle_words))
 
     verified = reduce(DataFrame.union, compared).where(F.col("similarity") >= min_similarity)
     leaks = verified.groupBy("key").agg(
@@ -135,10 +142,10 @@ def _leaks(
     return settle(leaks, "leaks").rows
 
 
-def _candidates(
+def _hits(
     texts: DataFrame, items: DataFrame, classes: list, radius: int, shingle_words: int
 ) -> DataFrame:
-    """The `key`, `item` and aligned `passage` wherever two windows are within `radius`."""
+    """Each window of a text, at `start`, with the items' windows, at `offset`, within `radius`."""
     offsets = F.sequence(F.lit(0), F.size("hashes") - F.col("width"))
     index = _with_blocks(_with_features(items).withColumn("start", F.explode(offsets)))
     flipped = F.transform(F.lit(block_errors(radius)), lambda bits: F.col("block").bitwiseXOR(bits))
@@ -156,14 +163,59 @@ def _candidates(
     long_enough = sized.where("width <= size(hashes)")
     windows = _with_blocks(long_enough.withColumn("start", F.explode(starts)))
 
-    hits = windows.join(F.broadcast(index), "block").where(
+    return windows.join(F.broadcast(index), "block").where(
         f"bit_count(simhash ^ item_simhash) <= {radius}"
         f" AND (item_size >= {shingle_words} OR item_size = size(hashes))"
     )
-    begin = F.col("start") - F.col("offset")
-    first = F.greatest(begin, F.lit(0))
-    passage = F.slice("hashes", first + 1, begin + F.col("item_size") - first)
-    return hits.select("key", "item", passage.alias("passage")).distinct()
+
+
+def _passages(hits: DataFrame, min_similarity: float) -> DataFrame:
+    """The `passage` that a hit aligns with its `item`, and all `around` that a copy could fill."""
+
+    def words(margin: Column) -> Column:
+        begin = F.col("start") - F.col("offset")
+        first = F.greatest(begin - margin, F.lit(0))
+        return F.slice("hashes", first + 1, begin + F.col("item_size") + margin - first)
+
+    insertions = F.ceil(F.col("item_size") * (1 / min_similarity - 1)).cast("int")
+    passage, around = words(F.lit(0)).alias("passage"), words(insertions).alias("around")
+    return hits.select("key", "item", passage, around).distinct()
+
+
+def _compare(paired: DataFrame, min_similarity: float, shingle_words: int) -> DataFrame:
+    """The exact `similarity` of each item's `hashes` with the better of its two passages."""
+    for side in ("hashes", "passage", "around"):
+        paired = paired.withColumn(side, once(shingle_hashes(F.col(side), shingle_words)))
+    item = F.col("hashes")
+    fitted = let(F.sort_array(item), lambda own: _best_stretch("around", own, min_similarity))
+    passages = F.array("passage", fitted)
+    best = F.array_max(F.transform(passages, lambda passage: weighted_jaccard(passage, item)))
+    return paired.select("key", "item_id", once(best).alias("similarity"))
+
+
+def _best_stretch(shingles: str, wanted: Column, min_similarity: float) -> Column:
+    """The stretch of `shingles` that clears `min_similarity` with the sorted `wanted` by the most.
+
+    A wanted shingle gains 1 and any other loses `min_similarity`, so this is the stretch with the
+    greatest sum, which one pass finds (Kadane's algorithm).
+    """
+
+    def stretch(gain: Column, start: Column, length: Column) -> Column:
+        return F.struct(gain.alias("gain"), start.alias("start"), length.alias("length"))
+
+    def state(last: Column, best: Column) -> Column:
+        return F.struct(last.alias("last"), F.greatest(last, best).alias("best"))
+
+    def extend(before: Column, shingle: Column) -> Column:
+        is_wanted = F.get(wanted, count_below(wanted, shingle)) == shingle
+        gain, last = F.when(is_wanted, 1.0).otherwise(-min_similarity), before.last
+        longer = stretch(last.gain + gain, last.start, last.length + 1)
+        afresh = stretch(gain, last.start + last.length, F.lit(1))
+        return let(F.when(last.gain > 0, longer).otherwise(afresh), lambda s: state(s, before.best))
+
+    nothing = stretch(F.lit(0.0), F.lit(1), F.lit(0))
+    best = F.aggregate(shingles, state(nothing, nothing), extend).best
+    return let(best, lambda found: F.slice(shingles, found.start, found.length))
 
 
 def _with_features(texts: DataFrame) -> DataFrame:
@@ -194,8 +246,21 @@ def _sections(words: Column) -> Column:
     )
 
 
-def _class_of(hashes: str) -> Column:
-    """The `width` and `stride` for an item, as an array of one struct.
+def _intact_words(n_words: Column, min_similarity: float, shingle_words: int) -> Column:
+    """How many of an item's words stand unchanged in a row in any copy that is similar enough.
+
+    A break in the copy spoils the shingles across it on both sides, which bounds the number of
+    breaks. The longest run between them has at least an even share of the common shingles.
+    """
+    spoiled, n_shingles = max(shingle_words - 1, 1), n_words - shingle_words + 1
+    # The small terms keep rounding errors on the safe side.
+    breaks = F.floor(n_shingles * ((1 - min_similarity) / (1 + min_similarity) / spoiled) + 1e-9)
+    run = F.ceil(min_similarity * (n_shingles + spoiled * breaks) / (breaks + 1) - 1e-9)
+    return F.when(n_shingles > 0, F.greatest(run, F.lit(1)) + shingle_words - 1).otherwise(n_words)
+
+
+def _class_of(n_words: str) -> Column:
+    """The `width` and `stride` for so many words of an item, as an array of one struct.
 
     Each class starts a third above the last. A window is whole pairs of words, about three quarters
     of the class's shortest item, and the stride is the longest that leaves one inside that item.
@@ -206,7 +271,7 @@ def _class_of(hashes: str) -> Column:
         shapes.append((least, width, least - width + 1))
         least += max(least // 3, 1)
     cases = (
-        f"WHEN size({hashes}) >= {least} THEN array(struct({width} AS width, {stride} AS stride))"
+        f"WHEN {n_words} >= {least} THEN array(struct({width} AS width, {stride} AS stride))"
         for least, width, stride in reversed(shapes)
     )
     return F.expr(f"CASE {' '.join(cases)} END")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,6 +82,40 @@ def test_near_copies_are_caught_and_look_alikes_are_not(spark):
     assert found[1][3] == pytest.approx(111 / 121)
 
 
+def edited(words: list[str], draw: random.Random) -> list[str]:
+    """The words with a few replaced, inserted or left out, and perhaps cut at an end."""
+    words, (old, new) = words.copy(), draw.choice([(1, ["new"]), (0, ["new"]), (1, [])])
+    for _ in range(draw.randint(0, 1 + len(words) // 60)):
+        at = draw.randrange(len(words))
+        words[at : at + old] = new
+    cut = draw.randint(0, len(words) // 5)
+    before, after = (prose(draw.randrange(10**6), draw.randrange(30)).split() for _ in "ab")
+    head, tail = words[: len(words) - cut], words[cut:]
+    return draw.choice([before + words + after, tail + after, before + head, before + head + after])
+
+
+def best_similarity(item: list[str], words: list[str]) -> float:
+    """The item's best similarity with a passage of any length that splits no common run."""
+    wanted, present = ([*zip(*(side[skip:] for skip in range(5)))] for side in (item, words))
+    own = Counter(wanted)
+    common = [False, *(shingle in own for shingle in present), False]
+    edges = [at for at, (before, after) in enumerate(pairwise(common)) if before != after]
+    passages = (Counter(present[start:end]) for start, end in combinations(edges, 2))
+    return max(((own & some).total() / (own | some).total() for some in passages), default=0)
+
+
+def test_edited_copies_are_found_just_as_by_brute_force(spark):
+    draw = random.Random(1)
+    items = {size: prose(size, size, "bb").split() for size in [*range(9, 70), 100, 150, 220]}
+    copies = [(item, edited(item, draw)) for item in items.values() for _ in range(25)]
+    expected = {n for n, copy in enumerate(copies) if best_similarity(*copy) >= 0.8}
+    docs = documents(spark, enumerate(" ".join(words) for _, words in copies))
+    found = find_leaks(docs, benchmark(spark, ((n, " ".join(item)) for n, item in items.items())))
+    flagged = {row[0] for row in rows(found.where("contaminated"))}
+    assert (len(flagged), flagged) == (len(expected), expected)
+    assert 500 < len(expected) < len(copies) - 300
+
+
 def test_the_filter_drops_only_the_leaking_rows_among_odd_ones(spark):
     item = prose(1, 30)
     leaking = [(None, item), (1007, f"{item} more"), (5, item), (5, item)]
