@@ -91,8 +91,9 @@ def format_parts(
 ) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `text`, in parts of `turns_per_part` numbers.
 
-    Returns `conv_id`, `part`, `text`, `loss_spans` and `open_role`, the last role of the part
-    before. A span, `start` from 0 and `length` in code points, covers one text of `loss_roles`.
+    Returns `conv_id`, `part`, `text`, `loss_spans`, `open_role`, the last role of the part before,
+    and `is_whole`, whether the conversation has no other part. A span, `start` from 0 and `length`
+    in code points, covers one text of `loss_roles`.
 
     A null text or role is empty. Rows without a `turn` come last, and rows that share one, also
     repeated rows, are all kept, in the order of their role and a hash of their text. The rows
@@ -112,7 +113,8 @@ def format_parts(
     )
     formatted = F.inline(F.array(_fold(template, list(loss_roles))))
     placed = collected.join(borders, ["conversation", "part"])
-    return placed.select("conversation.conv_id", "part", formatted, "open_role")
+    is_whole = (F.col("open_role").isNull() & F.col("is_last")).alias("is_whole")
+    return placed.select("conversation.conv_id", "part", formatted, "open_role", is_whole)
 
 
 def join_parts(parts: DataFrame) -> DataFrame:

@@ -88,6 +88,12 @@ def test_a_huge_conversation_comes_in_parts_that_read_back_on_their_own(spark, n
     assert rows(parts.select(F.inline(said))) == [turn[2:] for turn in turns]
 
 
+def test_a_part_says_whether_it_is_the_whole_conversation(spark):
+    turns = [(n_turns, n, None, "hi") for n_turns in (2, 5) for n in range(n_turns)]
+    parts = format_parts(conversations(spark, turns), turns_per_part=2)
+    assert rows(parts.select("conv_id", "is_whole")) == [(2, True), *[(5, False)] * 3]
+
+
 @pytest.mark.parametrize("end", ["<|im_start|>x", "<<end>>", "\\end", "#"])
 def test_ambiguous_control_strings_are_refused(end):
     with pytest.raises(ValueError):
