@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timezone
 from functools import reduce
 from itertools import product
 
@@ -17,7 +16,7 @@ from forgepulse.functions.aggregates import sums
 from forgepulse.functions.event_kinds import ISSUE_OPENED, PR_OPENED, STAR
 from forgepulse.plans.rollups import REPO_DAILY, ROLLUPS, Rollup
 from forgepulse.session import concurrently
-from forgepulse.sources.filesystem import Location, OwnFolder
+from forgepulse.sources.filesystem import Location, OwnFolder, time_name
 from forgepulse.sources.formats import ALL_FORMATS, PARQUET, OutputFormat, Roots
 from forgepulse.sources.stored_table import read_or_empty
 
@@ -65,7 +64,7 @@ def publish(
         for form, rollup in product(available, tables):
             if form.transactional:
                 form.write(finished[rollup], root, rollup.name)
-        version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ")
+        version = time_name()
         for form, rollup in product(plain, tables):
             published = Location(spark, form.path(root, rollup.name))
             if published.exists():

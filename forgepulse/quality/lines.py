@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from forgepulse.functions.dates import written_date
 from forgepulse.functions.json_lines import is_blank, is_json_object
+from forgepulse.sources.filesystem import run_folder
 from forgepulse.sources.raw_folder import parse_lines
 from forgepulse.sources.schemas import EVENT
 
@@ -41,10 +42,10 @@ def rejected(lines: DataFrame) -> DataFrame:
 
 
 def quarantine(lines: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at `path` by the rejected lines, text included, and return it."""
-    rows = rejected(lines)
-    rows.hint("rebalance").write.mode("overwrite").parquet(path)
-    return lines.sparkSession.read.schema(rows.schema).parquet(path)
+    """Store the rejected lines, text included, as a new run of the table `path`; return them."""
+    rows, report = rejected(lines), run_folder(path)
+    rows.hint("rebalance").write.parquet(report)
+    return lines.sparkSession.read.schema(rows.schema).parquet(report)
 
 
 def field_profile(lines: DataFrame) -> DataFrame:

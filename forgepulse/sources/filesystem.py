@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 
+def time_name() -> str:
+    """The present moment as a folder name; later ones sort after earlier ones."""
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ")
+
+
+def run_folder(table: str) -> str:
+    """A new partition `run=TIME` for a report, so that nothing in `table` is ever replaced."""
+    return f"{table}/run={time_name()}"
+
+
 class Location:
     """A file or folder, which need not exist."""
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from forgepulse.functions.file_names import INPUT_SUFFIX, is_input_file
 from forgepulse.functions.json_lines import is_blank, parse_json_object
-from forgepulse.sources.filesystem import Location
+from forgepulse.sources.filesystem import Location, run_folder
 from forgepulse.sources.gzip_check import broken_gzip_files
 from forgepulse.sources.schemas import EVENT, RAW_EVENTS, TABLES
 from forgepulse.sources.scratch import scratch_folder
@@ -163,14 +163,15 @@ class RawFolder:
 def without_broken_files(
     folder: RawFolder, broken_list: str | None
 ) -> tuple[RawFolder, tuple[str, ...]]:
-    """The folder less its broken files, and their names, which replace the table `broken_list`.
+    """The folder less its broken files, and their names, stored as a new run of `broken_list`.
 
     Checking unpacks every file once more, so without a `broken_list` nothing is checked.
     """
     if broken_list is None:
         return folder, ()
-    folder.broken_files().write.mode("overwrite").parquet(broken_list)
-    broken = dict(folder.spark.read.parquet(broken_list).collect())
+    report = run_folder(broken_list)
+    folder.broken_files().write.parquet(report)
+    broken = dict(folder.spark.read.parquet(report).collect())
     for name, problem in sorted(broken.items()):
         log.warning("%s is left out until a whole copy lands: %s", name, problem)
     sound = folder.just(folder.input_files.keys() - broken.keys()) if broken else folder

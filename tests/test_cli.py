@@ -75,6 +75,14 @@ def test_a_broken_file_is_merged_once_a_whole_copy_has_landed(tmp_path, folders,
     assert shown_totals(folders, capsys) == "1 1 0 1"
 
 
+def test_reports_leave_what_lies_in_their_folders(spark, tmp_path, folders):
+    before = set((tmp_path / "raw").iterdir())
+    for _ in range(2):
+        assert main(["quarantine", *folders, "--broken-list", f"{tmp_path}/raw"]) == 0
+    assert before < set((tmp_path / "raw").iterdir())
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine").select("run").distinct().count() == 2
+
+
 def test_quarantine_counts_the_reasons(folders, capsys):
     assert main(["quarantine", *folders]) == 0
     assert "not_object" in capsys.readouterr().out
