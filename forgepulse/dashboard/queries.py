@@ -13,7 +13,7 @@ from forgepulse.jobs.current import DeliveredRollups
 from forgepulse.jobs.publish import publish
 from forgepulse.periods import DEFAULT_PERIOD, Period, dates_in
 from forgepulse.plans.rollups import REPO_DAILY, USER_DAILY, compute_each
-from forgepulse.sources.dataset import read_clean_events, read_table, stream_tables
+from forgepulse.sources.dataset import read_clean_events, read_events_in, read_table, stream_tables
 from forgepulse.sources.formats import PARQUET
 from forgepulse.sources.scratch import materialize, scratch_folder
 from forgepulse.streaming.rollups import LiveDashboard
@@ -33,13 +33,13 @@ def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_totals(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Total stars, forks, opened issues and opened pull requests in the period."""
-    counted = _events(spark, data_dir, period).where(REPO_DAILY.counts_event())
+    counted = read_events_in(spark, data_dir, period).where(REPO_DAILY.counts_event())
     return panels.totals(REPO_DAILY.partials(counted, grouped_by=[]))
 
 
 def daily_trend(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The four site-wide metrics for each day of the period that has events, in date order."""
-    partials = REPO_DAILY.partials(_events(spark, data_dir, period), grouped_by=["date"])
+    partials = REPO_DAILY.partials(read_events_in(spark, data_dir, period), grouped_by=["date"])
     return panels.day_totals(partials).orderBy("date")
 
 
@@ -47,35 +47,35 @@ def top_repos_by_stars(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, n: int = DEFAULT_TOP_N
 ) -> DataFrame:
     """The repositories with the most stars in the period."""
-    return _top_repos(_events(spark, data_dir, period), "num_stars", n)
+    return _top_repos(read_events_in(spark, data_dir, period), "num_stars", n)
 
 
 def top_repos_by_forks(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, n: int = DEFAULT_TOP_N
 ) -> DataFrame:
     """The repositories with the most forks in the period."""
-    return _top_repos(_events(spark, data_dir, period), "num_forks", n)
+    return _top_repos(read_events_in(spark, data_dir, period), "num_forks", n)
 
 
 def top_repos_by_issues(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, n: int = DEFAULT_TOP_N
 ) -> DataFrame:
     """The repositories with the most opened issues in the period."""
-    return _top_repos(_events(spark, data_dir, period), "num_issues_created", n)
+    return _top_repos(read_events_in(spark, data_dir, period), "num_issues_created", n)
 
 
 def top_repos_by_prs(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, n: int = DEFAULT_TOP_N
 ) -> DataFrame:
     """The repositories with the most opened pull requests in the period."""
-    return _top_repos(_events(spark, data_dir, period), "num_prs_created", n)
+    return _top_repos(read_events_in(spark, data_dir, period), "num_prs_created", n)
 
 
 def top_users_by_activity(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, n: int = DEFAULT_TOP_N
 ) -> DataFrame:
     """The users with the most stars given, issues and pull requests opened in the period."""
-    events = _events(spark, data_dir, period).where(USER_DAILY.is_identified())
+    events = read_events_in(spark, data_dir, period).where(USER_DAILY.is_identified())
     return panels.top_users(USER_DAILY.partials(events, grouped_by=USER_DAILY.entity), n)
 
 
@@ -142,10 +142,6 @@ def daily_trend_display(
     return display.trend(daily_trend(spark, data_dir, period))
 
 
-def _events(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
-    return read_clean_events(spark, data_dir).where(period.holds())
-
-
 def _top_repos(events: DataFrame, metric: str, n: int) -> DataFrame:
     rollup = REPO_DAILY.only(metric)
     partials = rollup.partials(events.where(rollup.is_identified()), grouped_by=rollup.entity)

@@ -11,7 +11,12 @@ from forgepulse.insights import funnel, names, stars, upkeep, users
 from forgepulse.operators.cleaning import clean_events, drop_repeats
 from forgepulse.periods import DEFAULT_MONTH, DEFAULT_WEEK, Period
 from forgepulse.plans.rollups import REPO_DAILY, USER_DAILY
-from forgepulse.sources.dataset import read_clean_events, read_table, read_timed_events
+from forgepulse.sources.dataset import (
+    read_clean_events,
+    read_events_in,
+    read_table,
+    read_timed_events,
+)
 
 
 def trending_repos(
@@ -19,7 +24,8 @@ def trending_repos(
 ) -> DataFrame:
     """The repositories whose stars rose most from the week before to `week`."""
     rollup = REPO_DAILY.only("num_stars")
-    events = read_clean_events(spark, data_dir).where(rollup.counts_event())
+    both_weeks = Period(week.previous().start, week.end)
+    events = read_events_in(spark, data_dir, both_weeks).where(rollup.counts_event())
     return stars.trending(rollup.partials(events), week, n)
 
 

@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.periods import Period
 from forgepulse.plans import regroup
 from forgepulse.plans.rollups import REPO_DAILY, USER_DAILY
-from forgepulse.sources.dataset import read_clean_events
+from forgepulse.sources.dataset import read_clean_events, read_events_in
 
 
 def repo_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +26,9 @@ def user_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollup_point_lookup(
     spark: SparkSession, data_dir: str, day: date = date(2024, 1, 30), repo_id: int = 70001
 ) -> DataFrame:
-    """One repository's figures for one day, a row per name; the id is pushed to the scan."""
-    return repo_daily(spark, data_dir).where((F.col("repo_id") == repo_id) & (F.col("date") == day))
+    """One repository's figures for one day, a row per name; id and day are pushed to the scan."""
+    events = read_events_in(spark, data_dir, Period(day, day))
+    return REPO_DAILY.compute(events).where(F.col("repo_id") == repo_id)
 
 
 def repo_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from forgepulse.functions.dates import written_date
 from forgepulse.operators.cleaning import clean_events, timed_events
+from forgepulse.periods import Period
 from forgepulse.sources.raw_folder import RawFolder
 from forgepulse.sources.schemas import TABLES
 
 # A stream takes at most this much in one batch, which limits the work that a stop can cost.
 BATCH_BYTES = 1 << 40
 
+# The parsed date by which `write_dataset` clusters the events. Other tables need not have it.
+STORED_DATE = "stored_date"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the dataset, with its declared schema."""
@@ -30,14 +36,27 @@ def read_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_events(read_table(spark, data_dir, "raw_events"))
 
 
+def read_events_in(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    """The `read_clean_events` of a period. If dates are stored, the scan skips all other days."""
+    schema = StructType([*TABLES["raw_events"]]).add(STORED_DATE, "date")
+    raw = spark.read.schema(schema).parquet(f"{data_dir}/raw_events.parquet")
+    possible = raw.where(period.holds(STORED_DATE) | F.col(STORED_DATE).isNull())
+    return clean_events(possible).where(period.holds())
+
+
 def read_timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset's events that have a type and an exact time, flattened."""
     return timed_events(read_table(spark, data_dir, "raw_events"))
 
 
 def write_dataset(folder: RawFolder, data_dir: str, with_lines: bool = False) -> None:
-    """Store a raw folder's events, its listing and optionally its text, as new tables."""
-    tables = {"raw_events": folder.events(), "landed_files": folder.listing()}
+    """Store a raw folder's events, its listing and optionally its text, as new tables.
+
+    The events are clustered by date, and a crowded date is shared by several tasks.
+    """
+    dated = folder.events().withColumn(STORED_DATE, written_date(F.col("created_at")))
+    events = dated.hint("rebalance", STORED_DATE).sortWithinPartitions(STORED_DATE)
+    tables = {"raw_events": events, "landed_files": folder.listing()}
     if with_lines:
         line_id = F.monotonically_increasing_id()
         tables["archive_lines"] = folder.lines().withColumn("line_id", line_id)

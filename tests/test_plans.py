@@ -7,7 +7,12 @@ import re
 import pytest
 
 from forgepulse.catalog import QUERIES
+from forgepulse.periods import Period
 from forgepulse.session import temporary_settings
+from forgepulse.sources.dataset import write_dataset
+from forgepulse.sources.raw_folder import RawFolder
+from tests.support import event, rows, write_raw_files
+from tests.work import work_of
 
 
 @pytest.fixture
@@ -50,6 +55,20 @@ def test_a_date_range_skips_the_folders_of_other_dates(spark, small):
     assert folders == {f"date=2024-01-{day:02}" for day in range(5, 21)}
 
 
+def test_a_date_range_skips_the_other_days_of_a_loaded_dataset(spark, tmp_path):
+    times = [f"2024-01-{day:02}T10:00:00Z" for day in range(1, 31)]
+    stars = [event("star", user, 10, at) for user in range(20) for at in [*times, "never"]]
+    raw_dir = write_raw_files(tmp_path / "raw", {"2024-01-05-10.json.gz": stars})
+    # With small pages, Parquet's statistics tell days apart as they do in large files.
+    tiny_pages = {"parquet.page.row.count.limit": "20", "parquet.page.size.row.check.min": "1"}
+    with temporary_settings(spark, tiny_pages):
+        write_dataset(RawFolder(spark, raw_dir), str(tmp_path))
+
+    totals = QUERIES["kpi_totals"](spark, str(tmp_path), Period.parse("2024-01-05..2024-01-06"))
+    assert 40 <= work_of(spark, totals.collect)["read"] <= 100
+    assert rows(totals) == [(40, 0, 0, 0)]
+
+
 @pytest.mark.parametrize("name", ["top_repos_by_stars", "top_users_by_activity", "trending_repos"])
 def test_a_ranking_never_sorts_everything(plan, name):
     assert "TakeOrderedAndProject" in plan(name)

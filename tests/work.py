@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 
 def work_of(spark: SparkSession, action: Callable[[], object]) -> Counter:
-    """The rows `shuffled` and `written` by the tasks of `action`, and `made` by their operators."""
+    """The rows `read`, `shuffled` and `written` by `action`, and `made` by its operators."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf()
     for name in ("compress", "rolling.enabled"):
@@ -36,6 +36,7 @@ def work_of(spark: SparkSession, action: Callable[[], object]) -> Counter:
     work = Counter()
     for task in (json.loads(line) for line in lines if "SparkListenerTaskEnd" in line[:40]):
         if metrics := task.get("Task Metrics"):
+            work["read"] += metrics["Input Metrics"]["Records Read"]
             work["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             work["written"] += metrics["Output Metrics"]["Records Written"]
         counters = task["Task Info"]["Accumulables"]
