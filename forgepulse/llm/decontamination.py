@@ -7,6 +7,7 @@ at every offset. A hit aligns the item with a passage, and an exact comparison d
 
 One inserted word can move a window's SimHash beyond any useful radius. An item is therefore also
 indexed in the class of the longest run of words that its edited copies are sure to leave intact.
+Those windows recur exactly, so their blocks need no flipped variants and add little to the index.
 
 The corpus is only scanned: the index is broadcast, and nothing but candidate passages is shuffled.
 """
@@ -62,10 +63,10 @@ def find_leaks(
 
     `benchmark` has `item_id` and `text`. Case, punctuation and spacing are ignored. The similarity
     of an item and a passage is the Jaccard index of their shingles, each weighted by how often it
-    occurs. A place is examined if a window there is within `radius` bits of one of the item's. That
-    always holds for a whole copy, and for one that still reaches `min_similarity` with words
-    replaced, inserted or left out. The better of two passages counts: that of the item's size, and
-    the shorter or longer one that fits best. A clean document has the similarity 0.
+    occurs. Every place is examined where an item-sized window is within `radius` bits of one of the
+    item's, and so is every copy that still reaches `min_similarity` with words replaced, inserted
+    or left out. The better of two passages counts: that of the item's size, and the shorter or
+    longer one that fits best. A clean document has the similarity 0.
 
     Empty and null texts match nothing, on either side. An item shorter than a shingle would occur
     by chance, so it matches only a document with just its words. Items with the same words are
@@ -121,7 +122,10 @@ def _leaks(
     intact = _intact_words(F.size("hashes"), min_similarity, shingle_words)
     items = items.withColumns({"item": F.xxhash64("hashes"), "intact": intact})
     items = items.select("*", F.inline(F.array_union(*map(_class_of, ("size(hashes)", "intact")))))
-    n_rows = (F.size("hashes") - F.col("width") + 1) * BLOCKS * len(block_errors(radius))
+    item_sized = F.col("width") == _class_of("size(hashes)")[0].width
+    flips = F.when(item_sized, F.lit(block_errors(radius))).otherwise(F.lit([0]))
+    items = items.withColumn("flips", flips)
+    n_rows = (F.size("hashes") - F.col("width") + 1) * BLOCKS * F.size("flips")
     items = sums_before(items, [], ["width", "item"], rows_before=n_rows)
     items = settle(items.withColumn("scan", F.expr(f"rows_before DIV {index_rows}")), "items").rows
 
@@ -148,7 +152,7 @@ def _hits(
     """Each window of a text, at `start`, with the items' windows, at `offset`, within `radius`."""
     offsets = F.sequence(F.lit(0), F.size("hashes") - F.col("width"))
     index = _with_blocks(_with_features(items).withColumn("start", F.explode(offsets)))
-    flipped = F.transform(F.lit(block_errors(radius)), lambda bits: F.col("block").bitwiseXOR(bits))
+    flipped = F.transform("flips", lambda bits: F.col("block").bitwiseXOR(bits))
     index = index.select(
         F.explode(flipped).alias("block"),
         "item",
@@ -190,7 +194,8 @@ def _compare(paired: DataFrame, min_similarity: float, shingle_words: int) -> Da
     fitted = let(F.sort_array(item), lambda own: _best_stretch("around", own, min_similarity))
     passages = F.array("passage", fitted)
     best = F.array_max(F.transform(passages, lambda passage: weighted_jaccard(passage, item)))
-    return paired.select("key", "item_id", once(best).alias("similarity"))
+    similarity = F.when(F.col("passage") == item, 1.0).otherwise(best)
+    return paired.select("key", "item_id", once(similarity).alias("similarity"))
 
 
 def _best_stretch(shingles: str, wanted: Column, min_similarity: float) -> Column:
