@@ -12,7 +12,10 @@ from pyspark.sql import SparkSession
 
 
 def work_of(spark: SparkSession, action: Callable[[], object]) -> Counter:
-    """The rows `read`, `shuffled` and `written` by `action`, and `made` by its operators."""
+    """The rows `read`, `shuffled` and `written` by `action`, and `made` by its operators.
+
+    `shuffled_bytes` is the size of the shuffled rows.
+    """
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf()
     for name in ("compress", "rolling.enabled"):
@@ -38,6 +41,7 @@ def work_of(spark: SparkSession, action: Callable[[], object]) -> Counter:
         if metrics := task.get("Task Metrics"):
             work["read"] += metrics["Input Metrics"]["Records Read"]
             work["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             work["written"] += metrics["Output Metrics"]["Records Written"]
         counters = task["Task Info"]["Accumulables"]
         outputs = (counter for counter in counters if counter["Name"] == "number of output rows")
