@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 # Thai, Lao, kana and Chinese characters: scripts that put no spaces between words.
 UNSPACED_SCRIPTS = r"\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF"
 
+# The type of `document_key` once it has been stored. A join with stored keys casts to it, and so
+# shuffles rows again that were grouped by their key, unless they were cast beforehand.
+STORED_KEY = "struct<doc_id: long, text_hash: long>"
+
 
 def whole_text() -> Column:
     """The column `text`, with null as the empty text."""

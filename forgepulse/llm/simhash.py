@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 
 from forgepulse.graph.components import component_labels
 from forgepulse.llm.batches import by_group
-from forgepulse.llm.expressions import document_key, indices, let, whole_text
+from forgepulse.llm.expressions import STORED_KEY, document_key, indices, let, whole_text
 from forgepulse.llm.gray_index import GrayIndex
 from forgepulse.llm.working import settle
 from forgepulse.operators.joins import hot_keys, salted_join, salts_for
@@ -79,7 +79,7 @@ def drop_near_duplicates(
     """One row of each of the `near_duplicate_classes`: that with the least id, null ids last."""
     classified = _classified(docs, shingle_words, max_distance, BUCKET_SIZE)
     kept = classified.where(F.col("key") == F.col("first.key")).select("key")
-    keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    keyed = docs.select(document_key().cast(STORED_KEY).alias("key"), F.struct("*").alias("row"))
     # Rows with the same id and text are told apart by their other columns.
     others = F.to_json(F.col("row").dropFields("text"))
     turn = F.row_number().over(Window.partitionBy("key").orderBy(others))
