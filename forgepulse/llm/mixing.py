@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.llm.expressions import document_id, document_key, whole_text
+from forgepulse.llm.expressions import STORED_KEY, document_id, document_key, whole_text
 from forgepulse.llm.working import settle, sums_before
 from forgepulse.operators.joins import lookup_join
 
@@ -70,7 +70,8 @@ def mix_sources(
     seed: int = 0,
 ) -> DataFrame:
     """The rows of `docs`, each as often as `plan_mix` gives it `copies`."""
-    identity = F.struct(document_key(), F.xxhash64(F.to_json(F.struct("*").dropFields("text"))))
+    others = F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
+    identity = F.struct(document_key(), others).cast(f"struct<key: {STORED_KEY}, others: long>")
     planned = _planned(docs, identity, weights, size, quality, share, max_epochs, seed)
     rows = docs.select(identity.alias("payload"), F.struct("*").alias("row"))
     chosen = planned.where("copies > 0").select("payload", "copies")

@@ -15,6 +15,7 @@ from forgepulse.llm.token_store import read_token_store
 from forgepulse.sources.scratch import materialize
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import in_order, rows
+from tests.work import work_of
 
 ITEM = prose(500, 30)
 CLEAN = [(n, prose(n, 60, lang), lang, "wide") for n, lang in enumerate(["aa", "bb"] * 15)]
@@ -53,6 +54,16 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, dataset, library_id
     assert read_token_store(spark, f"{dataset}/tokens").count() == len(expected)
 
 
+@pytest.mark.parametrize("name", ["simhash_near_dedup", "source_mixing"])
+def test_a_stage_shuffles_the_texts_only_once(spark, dataset, nothing_broadcast, name):
+    # Made up for the test: random digits, which a shuffle can't compress.
+    texts = [np.random.default_rng(n).bytes(25_000).hex() for n in range(20)]
+    docs = materialize(documents(spark, list(enumerate(texts))), "texts")
+    stage = dict(corpus_pipeline.STAGES)[name]
+    work = work_of(spark, lambda: materialize(stage(spark, docs, dataset), name))
+    assert work["shuffled_bytes"] < 1.5 * sum(map(len, texts))
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_an_empty_table_stays_empty(spark, dataset, name):
     assert rows(dict(corpus_pipeline.STAGES)[name](spark, documents(spark, []), dataset)) == []
