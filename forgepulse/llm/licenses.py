@@ -1,8 +1,9 @@
 """Licence detection by the Dice coefficient of word bigrams.
 
-A licence can be a whole file, a header or one sentence, so a text is compared as a whole, by
-paragraph and by sentence. Sets of sizes a <= b share at most a bigrams, so they can reach a
-coefficient t only if a / b >= t / (2 - t); a passage meets only the templates within that bound.
+A licence can be a whole file, a header or one sentence, wrapped in any way. So a text is cut into
+pieces at the ends of its lines and sentences, and every run of consecutive pieces is a passage.
+Sets of sizes a <= b share at most a bigrams, so they can reach a coefficient t only if
+a / b >= t / (2 - t); a passage meets only the templates within that bound.
 """
 
 from __future__ import annotations
@@ -14,7 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.llm.expressions import document_key, folded_words, once, shingle_hashes, whole_text
+from forgepulse.llm.expressions import (
+    document_key,
+    folded_words,
+    let,
+    once,
+    shingle_hashes,
+    whole_text,
+)
 from forgepulse.llm.license_templates import default_templates
 
 MIN_DICE = 0.8
@@ -22,8 +30,10 @@ MIN_DICE = 0.8
 # The templates are broadcast, so together they may have at most this many characters.
 MAX_TEMPLATE_CHARS = 1 << 23
 
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
-_SENTENCE_BREAK = r"\n|(?<=[.!?])\s"
+_PIECE_BREAK = r"\n|(?<=[.!?])\s"
+
+_RUN = "struct<start: int, bigrams: array<long>, familiar: array<long>, grew: boolean>"
+_SWEEP = f"struct<n_words: int, runs: array<{_RUN}>, spans: array<struct<start: int, end: int>>>"
 
 
 def scan_licenses(
@@ -34,8 +44,15 @@ def scan_licenses(
     `templates` are pairs of a licence and a text, by default those of `license_templates`. Case,
     punctuation, spacing and the spelling "licence" are ignored. Each passage that reaches
     `min_dice` counts for its closest template only. Ties go to the longer template, then to the
-    first licence by name. Without a match, as for an empty or null text, `license` is null, `dice`
-    is 0 and `licenses` is empty.
+    first licence by name.
+
+    A passage weighs the bigrams that it shares with its template, less its other bigrams. Where
+    passages overlap, the heaviest counts, so the first clauses of a licence don't pass for a
+    shorter one. `license` is that of the heaviest of all, so "All rights reserved" doesn't hide
+    the licence below it, and `dice` is the highest that any passage reaches for that licence.
+
+    Without a match, as for an empty or null text, `license` is null, `dice` is 0 and `licenses` is
+    empty.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
@@ -45,27 +62,25 @@ def scan_licenses(
     # A passage has no more in common with a template than its text has with all of them.
     bigram_sets = [row.template for row in known.collect()]
     vocabulary = ", ".join(f"{bigram}L" for bigram in sorted({0}.union(*bigram_sets)))
-    n_familiar = F.expr(f"size(array_distinct(filter(bigrams, b -> b IN ({vocabulary}))))")
-    fewest = math.ceil(ratio * min(map(len, bigram_sets), default=1))
+    familiar = F.expr(f"transform(bigrams, b -> IF(b IN ({vocabulary}), b, NULL))")
+    sizes = [len(bigrams) for bigrams in bigram_sets]
+    most_shared = F.least(F.size(_distinct(F.col("familiar"))), F.lit(max(sizes, default=0)))
+    # A template of one word is not among the bigrams of a longer text.
+    fewest = 0 if 1 in sizes else math.ceil(ratio * min(sizes, default=1))
 
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
-    hopeful = texts.withColumn("bigrams", once(_bigrams("text"))).where(n_familiar >= fewest)
-    passages = (
-        hopeful.select("key", F.explode(_passages("text")).alias("passage"))
-        .select("key", once(F.array_distinct(_bigrams("passage"))).alias("bigrams"))
-        .where(n_familiar >= F.greatest(F.size("bigrams") * ratio, F.lit(fewest)))
+    hopeful = (
+        texts.withColumn("bigrams", once(_bigrams("text")))
+        .withColumn("familiar", once(familiar))
+        .withColumn("most_shared", once(most_shared))
+        .where(F.col("most_shared") >= fewest)
     )
-    matches = _matches(passages, known, ratio).where(F.col("dice") >= min_dice)
+    matches = _matches(_passages(hopeful, ratio), known, ratio).where(F.col("dice") >= min_dice)
 
-    closeness = F.struct(-F.col("dice"), -F.size("template"), "license", "dice")
-    closest = matches.groupBy("key", F.xxhash64("bigrams")).agg(F.min(closeness).alias("match"))
-    found = closest.groupBy("key").agg(
-        F.min("match").alias("best"), F.sort_array(F.collect_set("match.license")).alias("licenses")
-    )
-    return texts.join(found, "key", "left").select(
+    return texts.join(_stated(matches), "key", "left").select(
         "key.doc_id",
-        "best.license",
-        F.coalesce("best.dice", F.lit(0.0)).alias("dice"),
+        "license",
+        F.coalesce("dice", F.lit(0.0)).alias("dice"),
         F.coalesce("licenses", F.array()).alias("licenses"),
     )
 
@@ -87,19 +102,112 @@ def _matches(passages: DataFrame, templates: DataFrame, ratio: float) -> DataFra
     classes = F.sequence(_size_class(least), _size_class(most))
     by_class = F.broadcast(templates.withColumn("size_class", F.explode(classes)))
     pairs = passages.withColumn("size_class", _size_class(size)).join(by_class, "size_class")
-    dice = 2 * F.size(F.array_intersect("bigrams", "template")) / (size + template_size)
-    return pairs.where(size.between(least, most)).withColumn("dice", once(dice))
+    shared = F.size(F.array_intersect("bigrams", "template"))
+    compared = pairs.where(size.between(least, most)).withColumn("shared", once(shared))
+    return compared.withColumn("dice", 2 * F.col("shared") / (size + template_size))
 
 
 def _size_class(size: Column) -> Column:
     return F.floor(2 * F.log2(size))
 
 
-def _passages(text: str) -> Column:
-    paragraphs, sentences = F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK)
-    return F.array_distinct(F.concat(F.array(text), paragraphs, sentences))
+def _stated(matches: DataFrame) -> DataFrame:
+    """The `license`, `dice` and `licenses` of each `key`, with no word counted for two matches."""
+
+    def claim(taken: Column, match: Column) -> Column:
+        overlaps = F.exists(taken, lambda t: (t.start < match.end) & (match.start < t.end))
+        return F.when(overlaps, taken).otherwise(F.concat(taken, F.array(match)))
+
+    closeness = -F.col("dice"), -F.size("template"), F.col("license")
+    weight = 2 * F.col("shared") - F.size("bigrams")
+    # Of two equal matches, one that lies inside the other comes first.
+    rank = F.struct(-weight, *closeness, "end", -F.col("start"), "start", "dice")
+    ranked = matches.withColumn("pair", once(F.struct(*closeness, rank.alias("match"))))
+    closest = ranked.groupBy("key", "start", "end").agg(F.min("pair").match.alias("match"))
+    listed = closest.groupBy("key").agg(F.sort_array(F.collect_list("match")).alias("matches"))
+    counted = F.aggregate("matches", F.slice("matches", 1, 1), claim)
+    best = F.col("matches")[0].license
+    return listed.select(
+        "key",
+        best.alias("license"),
+        F.array_max(F.filter("matches", lambda match: match.license == best).dice).alias("dice"),
+        F.sort_array(F.array_distinct(counted.license)).alias("licenses"),
+    )
+
+
+def _passages(texts: DataFrame, ratio: float) -> DataFrame:
+    """The distinct `bigrams` of each passage that may match, from word `start` to before `end`."""
+    pieces = F.filter(F.transform(F.split("text", _PIECE_BREAK), _words), lambda p: F.size(p) > 0)
+    cut = texts.withColumn("pieces", once(pieces)).withColumn("words", F.flatten("pieces"))
+    # Spans that are a column of their own are unnested without a copy of the text for each.
+    spans = cut.withColumn("spans", once(_spans(ratio))).select("*", F.inline("spans"))
+    first, n_bigrams = F.col("start") + 1, F.col("end") - F.col("start") - 1
+    lone_word = F.array(F.xxhash64(F.slice("words", first, 1)))
+    bigrams = F.when(n_bigrams > 0, F.slice("bigrams", first, n_bigrams)).otherwise(lone_word)
+    return spans.select("key", "start", "end", once(F.array_distinct(bigrams)).alias("bigrams"))
+
+
+def _spans(ratio: float) -> Column:
+    """The runs of `pieces` with enough `familiar` ones among their `bigrams`, in one sweep.
+
+    Each piece extends the open runs and opens another. A match shares at least `ratio` of its
+    bigrams, so a run is closed once even `most_shared` of them couldn't make up for the others.
+    Runs that hold a shorter one with the same bigrams are left out, so repeated lines don't
+    multiply the passages.
+    """
+    most = F.col("most_shared")
+
+    def can_grow(run: Column) -> Column:
+        return F.size(run.bigrams) - F.least(F.size(run.familiar), most) <= most / ratio - most
+
+    def may_match(run: Column) -> Column:
+        return run.grew & (F.size(run.familiar) >= F.size(run.bigrams) * ratio)
+
+    def still_open(runs: Column) -> Column:
+        def differs(run: Column, at: Column) -> Column:
+            return ~F.size(run.bigrams).eqNullSafe(F.size(F.get(runs, at + 1).bigrams))
+
+        return F.filter(runs, lambda run, at: can_grow(run) & differs(run, at))
+
+    def advance(state: Column, piece: Column) -> Column:
+        start, n_words = state.n_words, F.size(piece)
+
+        def extended(run: Column) -> Column:
+            familiar = F.array_union(run.familiar, _distinct(F.slice("familiar", start, n_words)))
+            return let(
+                F.array_union(run.bigrams, F.slice("bigrams", start, n_words)),
+                lambda own: _run(run.start, own, familiar, F.size(own) > F.size(run.bigrams)),
+            )
+
+        def span(run: Column) -> Column:
+            return F.struct(run.start.alias("start"), (start + n_words).alias("end"))
+
+        def recorded(runs: Column) -> Column:
+            new = F.transform(F.filter(runs, may_match), span)
+            spans = F.when(F.size(new) > 0, F.concat(state.spans, new)).otherwise(state.spans)
+            return F.struct(start + n_words, runs, spans)
+
+        inside = (F.slice(name, start + 1, n_words - 1) for name in ("bigrams", "familiar"))
+        opened = F.array(_run(start, *map(_distinct, inside), F.lit(True)))
+        return let(let(F.concat(F.transform(state.runs, extended), opened), still_open), recorded)
+
+    initial = F.expr(f"CAST(struct(0, array(), array()) AS {_SWEEP})")
+    return F.aggregate("pieces", initial, advance, lambda state: state.spans)
+
+
+def _run(start: Column, bigrams: Column, familiar: Column, grew: Column) -> Column:
+    fields = {"start": start, "bigrams": bigrams, "familiar": familiar, "grew": grew}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _distinct(hashes: Column) -> Column:
+    """The distinct values of an array, null aside."""
+    return F.array_except(hashes, F.array(F.lit(None).cast("long")))
+
+
+def _words(text: Column) -> Column:
+    return folded_words(F.regexp_replace(text, "(?i)icence", "icense"))
 
 
 def _bigrams(text: str) -> Column:
-    respelled = F.regexp_replace(text, "(?i)icence", "icense")
-    return shingle_hashes(folded_words(respelled), 2)
+    return shingle_hashes(_words(F.col(text)), 2)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from functools import cache
+from itertools import combinations
 
 import pytest
 
@@ -13,6 +15,7 @@ from forgepulse.llm.licenses import scan_licenses
 from forgepulse.llm.queries import licenses, read_corpus_table
 from tests.llm.corpus import documents, odd_rows, prose, runs_python
 from tests.support import in_order, rows
+from tests.work import work_of
 
 TEMPLATES = default_templates()
 
@@ -23,15 +26,35 @@ def bigrams(text: str) -> set:
     return set(zip(words, words[1:])) or set(words)
 
 
-def brute_force(doc_id: int | None, text: str | None) -> tuple:
-    text, matches = text or "", []
-    for passage in {text, *re.split(r"\n[^\w\n]*\n", text), *re.split(r"\n|(?<=[.!?])\s", text)}:
-        own = bigrams(passage)
-        theirs = ((name, bigrams(template)) for name, template in TEMPLATES)
-        closest = min((-2 * len(own & t) / (len(own) + len(t)), -len(t), n) for n, t in theirs)
-        matches += [closest] * (closest[0] <= -0.8)
-    dice, _, best = min(matches, default=(0.0, 0, None))
-    return doc_id, best, abs(dice), sorted({name for _, _, name in matches})
+def brute_force(doc_id: int | None, text: str | None, templates: list = TEMPLATES) -> tuple:
+    pieces = [piece for piece in re.split(r"\n|(?<=[.!?])\s", text or "") if bigrams(piece)]
+    theirs, matches = [(name, bigrams(template)) for name, template in templates], []
+    for start, end in combinations(range(len(pieces) + 1), 2):
+        own = bigrams(" ".join(pieces[start:end]))
+        dice, size, name, shared = min(
+            (-2 * len(own & t) / (len(own) + len(t)), -len(t), n, len(own & t)) for n, t in theirs
+        )
+        matches += [(len(own) - 2 * shared, dice, size, name, end, -start)] * (dice <= -0.8)
+    names, taken = [], set()
+    for *_, name, end, start in sorted(matches):
+        if taken.isdisjoint(range(-start, end)):
+            names.append(name)
+            taken.update(range(-start, end))
+    best = names[0] if names else None
+    dice = max((-match[1] for match in matches if match[3] == best), default=0.0)
+    return doc_id, best, dice, sorted(set(names))
+
+
+def lines(seed: int, count: int) -> str:
+    return "\n".join(prose(1000 * seed + line, 8) for line in range(count))
+
+
+def bsd_header(name: str) -> str:
+    """The usual layout, with a paragraph for each clause. The owner is made up for the test."""
+    wording = "\n".join(WORDINGS[name]).replace("the copyright holder", "Acme")
+    paragraphs = ["Copyright 2020 Acme. All rights reserved.", *re.split(r"\n| (?=\d\.)", wording)]
+    comments = (textwrap.indent(textwrap.fill(paragraph), "# ") for paragraph in paragraphs)
+    return "\n#\n".join(comments)
 
 
 def test_files_headers_and_sentences_are_recognised(spark):
@@ -52,6 +75,40 @@ def test_files_headers_and_sentences_are_recognised(spark):
     assert not runs_python(found)
 
 
+def test_a_licence_over_several_lines_or_paragraphs_is_found_in_a_long_text(spark):
+    mit = textwrap.fill(" ".join(WORDINGS["MIT"]), 60)
+    stated = {
+        bsd_header("BSD-2-Clause"): ["BSD-2-Clause", PROPRIETARY],
+        bsd_header("BSD-3-Clause"): ["BSD-3-Clause", PROPRIETARY],
+        mit: ["MIT"],
+        mit.replace(" ", "\n\n"): ["MIT"],
+        f"Licensed under CC BY 4.0\n{mit}\n{WORDINGS['ISC'][0]}": ["MIT", "ISC", "CC-BY-4.0"],
+        "This file is licensed\nunder the Boost Software\nLicense, Version 1.0.": ["BSL-1.0"],
+    }
+    texts = (f"{lines(1, 300)}\n{text}\n{lines(2, 300)}" for text in stated)
+    found = rows(scan_licenses(documents(spark, enumerate(texts))))
+    assert [(row[1], row[3]) for row in found] == [(n[0], sorted(n)) for n in stated.values()]
+    assert [row[2] == 1.0 for row in found] == [True, False, True, True, True, True]
+
+
+def test_every_run_of_lines_is_compared_also_where_words_repeat(spark):
+    draw = random.Random(2)
+    templates = [(f"T{n}", " ".join(draw.choices("abcd", k=n))) for n in (1, 3, 5, 8, 12)]
+    words = [letter + gap for letter in "aabbccddx" for gap in (" ", " ", "\n", ". ", "\n\n")]
+    docs = [(n, "".join(draw.choices(words, k=draw.randrange(50)))) for n in range(200)]
+    expected = [brute_force(*doc, templates) for doc in docs]
+    assert {row[1] for row in expected} == {None, *dict(templates)}
+    assert rows(scan_licenses(documents(spark, docs), templates)) == in_order(expected)
+
+
+def test_work_only_doubles_with_the_repeats_of_a_line(spark):
+    def made(repeats: int) -> int:
+        found = scan_licenses(documents(spark, [(1, "All rights reserved.\n" * repeats)]))
+        return work_of(spark, found.collect)["made"]
+
+    assert made(800) < 2.2 * made(400)
+
+
 def test_pruning_by_size_loses_no_match(spark):
     draw, texts = random.Random(1), []
     long_ones = [template for template in TEMPLATES if len(template[1]) > 200]
