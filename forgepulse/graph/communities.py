@@ -4,17 +4,21 @@ Users and repositories take turns joining the community in which they have the m
 what chance would give them (Barber, 2007). That alone stalls in many small groups, so between
 sweeps whole communities merge where this too beats chance (Liu and Murata, 2010). Labels only
 ever travel along links, so repositories without a path between them never share a community.
+
+The links are partitioned once for each side and stay there. A turn shuffles one id and one label
+for each link, and merging reuses what the repositories counted in their turn.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.graph.network import DEGREE, OTHER_SIDE, REPO, USER, Network
-from forgepulse.operators.joins import hot_keys, salted_join
+from forgepulse.operators.joins import Join, fits_broadcast, hot_key_rows, hot_keys, salted_join
 from forgepulse.sources.scratch import materialize
 
 # A sweep that adds less modularity than this has converged.
@@ -28,86 +32,151 @@ def communities(stars: Network, tolerance: float = TOLERANCE) -> DataFrame:
     kept. `community_id` is the community's most starred repository, the lowest id among equals.
     """
     network = stars.with_degrees()
-    alone = {"label": F.col(REPO), "volume": F.col(DEGREE[REPO])}
-    users = _choose(network, network.links.withColumns(alone), USER)
-    repos = _follow(network, users, USER)
-    best, rise = _modularity(network, repos), math.inf
-    while rise > tolerance:
-        users = _follow(network, _merge(network, users, repos), REPO)
-        swept = _follow(network, users, USER)
-        rise = _modularity(network, swept) - best
-        if rise > 0:
-            best, repos = best + rise, swept
+    with network.attaching(USER) as to_users, network.attaching(REPO) as to_repos:
+        repos = _converge(network, {USER: to_users, REPO: to_repos}, tolerance)
 
     described = repos.groupBy("label").agg(
         _best(REPO, by=F.col("degree")).alias("community_id"),
         F.count("*").alias("community_repos"),
         F.sum("degree").alias("community_stars"),
     )
-    return _by_label(network, repos, described).select(
+    return _by_label(network, repos, materialize(described, "communities")).select(
         REPO, F.col("degree").alias("stargazers"), *described.drop("label").columns
     )
 
 
+def _converge(network: Network, attach: Mapping[str, Join], tolerance: float) -> DataFrame:
+    """The repositories' best labelling, starting with each in a community of its own."""
+    alone = {"label": F.col(REPO), "volume": F.col(DEGREE[REPO])}
+
+    def turns(user_votes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        users = materialize(_members(user_votes).drop("gain"), "community-members")
+        return users, materialize(_follow(network, attach, users, USER), "community-votes")
+
+    users, votes = turns(_choose(network, network.links.withColumns(alone), USER))
+    best, rise = _modularity(network, _members(votes)), math.inf
+    while rise > tolerance:
+        users, swept = turns(_follow(network, attach, _merge(network, users, votes), REPO))
+        rise = _modularity(network, _members(swept)) - best
+        if rise > 0:
+            best, votes = best + rise, swept
+    return _members(votes)
+
+
 def _modularity(network: Network, members: DataFrame) -> float:
     """The share of links within communities beyond chance, after one side's `members` chose."""
     return (members.agg(F.sum("gain")).first()[0] or 0.0) / max(network.size, 1)
 
 
-def _follow(network: Network, members: DataFrame, side: str) -> DataFrame:
-    """Let the other side choose among the communities of one side's `members`."""
-    offers = _by_label(network, members, _volumes(members)).drop("degree", "gain")
-    return _choose(network, network.attach(offers, side), OTHER_SIDE[side])
+def _follow(
+    network: Network, attach: Mapping[str, Join], members: DataFrame, side: str
+) -> DataFrame:
+    """Let the other side choose among the communities of one side's `members`.
 
+    Volumes travel along the links only while the communities are too many to broadcast.
+    """
+    labels, volumes = members.select(side, "label"), _volumes(members)
+    if _are_few(network, volumes):
+        return _choose(network, attach[side](labels), OTHER_SIDE[side], volumes)
+    return _choose(network, attach[side](_by_label(network, labels, volumes)), OTHER_SIDE[side])
 
-def _choose(network: Network, offers: DataFrame, side: str) -> DataFrame:
-    """Each node's best `label` and its `gain`, given the `label` and `volume` of its far ends."""
+
+def _choose(
+    network: Network, offers: DataFrame, side: str, volumes: DataFrame | None = None
+) -> DataFrame:
+    """Each node's votes: its `count` of links into each `offered` community, and its best `label`.
+
+    `offers` has the `label` of each link's far end, and its `volume` unless `volumes` are given.
+    Only the vote for the best label has a `gain`.
+    """
+    keys = [side, "label", *(["volume"] if volumes is None else [])]
     gain = F.col("count") - F.col("degree") * (F.col("volume") / network.size)
-    chosen = (
-        offers.groupBy(side, F.col(DEGREE[side]).alias("degree"), "label", "volume")
-        .count()
-        .groupBy(side, "degree")
-        .agg(_best("label", by=gain).alias("label"), F.max(gain).alias("gain"))
+    choice, node = F.min(F.struct(-gain, "offered")), Window.partitionBy(side)
+
+    def counted(some: DataFrame) -> DataFrame:
+        counts = some.groupBy(*some.columns).count()
+        counts = counts if volumes is None else counts.join(F.broadcast(volumes), "label")
+        return counts.withColumnRenamed("label", "offered")
+
+    is_hub = F.lit(bool(network.hubs(side))) & (F.col(DEGREE[side]) > hot_key_rows(offers))
+    votes = (
+        counted(offers.where(~is_hub).select(*keys).repartition(network.tasks, side))
+        .withColumn("degree", F.sum("count").over(node))
+        .withColumn("choice", choice.over(node))
     )
-    return materialize(chosen, "community-members")
+    if network.hubs(side):
+        # A hub has too many offers for one task, so they are counted before they are shuffled.
+        of_hubs = counted(offers.where(is_hub).select(*keys, F.col(DEGREE[side]).alias("degree")))
+        choices = of_hubs.groupBy(side).agg(choice.alias("choice"))
+        votes = votes.unionByName(of_hubs.join(F.broadcast(choices), side))
+    label = F.col("choice.offered")
+    won = F.when(F.col("offered") == label, gain).alias("gain")
+    return votes.select(side, "degree", label.alias("label"), won, "offered", "count")
 
 
-def _merge(network: Network, users: DataFrame, repos: DataFrame) -> DataFrame:
-    """Move each community's repositories to its closest other community, if that is larger."""
-    volumes = _volumes(users.drop(USER).unionByName(repos.drop(REPO)))
-    links = network.links.select(USER, REPO)
-    for side, members in ((USER, users), (REPO, repos)):
-        community = F.struct("volume", "label").alias(f"{side}_in")
-        placed = _by_label(network, members, volumes).select(side, community)
-        links = network.attach(placed, side, to=links)
+def _members(votes: DataFrame) -> DataFrame:
+    """Each node once, with its `degree`, `label` and `gain`."""
+    return votes.where(F.col("offered") == F.col("label")).drop("offered", "count")
+
 
-    a, b = F.col(f"{USER}_in"), F.col(f"{REPO}_in")
+def _merge(network: Network, users: DataFrame, votes: DataFrame) -> DataFrame:
+    """Move each community's repositories to its closest other community, if that is larger.
+
+    The repositories' `votes` on the labels of these `users` count the links between communities.
+    """
+    repos, ends = _members(votes).drop("gain"), ("label", "offered")
+    volumes = _volumes(users.drop(USER).unionByName(repos.drop(REPO)))
+    between = (
+        votes.where(F.col("offered") != F.col("label"))
+        .groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+        .agg(F.sum("count").alias("count"))
+    )
+    if not _are_few(network, volumes):
+        between = materialize(between, "community-links")
+    placed = between
+    for end in ("a", "b"):
+        named = volumes.select(F.col("label").alias(end), F.struct("volume", "label"))
+        placed = _by_label(network, between, named.toDF(end, f"{end}_in"), key=end, to=placed)
+
+    a, b = F.col("a_in"), F.col("b_in")
     both_ways = (F.struct(x.alias("own"), y.alias("other")) for x, y in ((a, b), (b, a)))
     gain = F.col("count") - F.col("own.volume") * (F.col("other.volume") / (2 * network.size))
     moves = (
-        links.where(a != b)
-        .select(F.inline(F.array(*both_ways)))
-        .groupBy("own", "other")
-        .count()
+        placed.select(F.inline(F.array(*both_ways)), "count")
         .where(gain > 0)
-        .groupBy("own")
+        .groupBy("own.label", "own.volume")
         .agg(_best("other", by=gain / F.sqrt("other.volume")).alias("other"))
-        .where(F.col("other") > F.col("own"))
-        .select("own.label", F.col("other.label").alias("target"))
+        .where(F.col("other") > F.struct("volume", "label"))
+        .select("label", F.col("other.label").alias("target"))
     )
-    moved = _by_label(network, repos, moves, "left")
+    moved = _by_label(network, repos, materialize(moves, "community-moves"), "left")
     merged = moved.select(REPO, "degree", F.coalesce("target", "label").alias("label"))
     return materialize(merged, "merged-communities")
 
 
 def _volumes(members: DataFrame) -> DataFrame:
-    return members.groupBy("label").agg(F.sum("degree").alias("volume"))
+    volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
+    return materialize(volumes, "community-volumes")
+
+
+def _are_few(network: Network, values: DataFrame) -> bool:
+    """Whether these stored `values` of communities may be broadcast."""
+    return fits_broadcast(values, network.size) or fits_broadcast(values, values.count())
 
 
 def _by_label(
-    network: Network, members: DataFrame, values: DataFrame, how: str = "inner"
+    network: Network,
+    rows: DataFrame,
+    values: DataFrame,
+    how: str = "inner",
+    key: str = "label",
+    to: DataFrame | None = None,
 ) -> DataFrame:
-    return salted_join(members, values, "label", hot_keys(members, "label", network.size), how)
+    """Join stored `values` of communities to stored `rows`, or `to` rows derived from those."""
+    to = rows if to is None else to
+    if _are_few(network, values):
+        return to.join(F.broadcast(values), key, how)
+    return salted_join(to, values, key, hot_keys(rows, key, network.size), how)
 
 
 def _best(column: str, by: Column) -> Column:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.operators.joins import Salts, hot_keys, salted_join
+from forgepulse.operators.joins import Join, Salts, hot_keys, repeated_join, salted_join
 from forgepulse.operators.links import star_events
+from forgepulse.session import tasks_for
 from forgepulse.sources.scratch import ScratchTable
 
 USER, REPO = "user_id", "repo_id"
@@ -39,6 +42,11 @@ class Network:
         """The number of links."""
         return self._table.size
 
+    @property
+    def tasks(self) -> int:
+        """The number of tasks that share a row for each link."""
+        return tasks_for(self.links.sparkSession, self.size)
+
     def degrees(self, side: str, name: str) -> DataFrame:
         """Each user's or repository's number of links, in the column `name`."""
         return self.links.groupBy(side).agg(F.count("*").alias(name))
@@ -58,6 +66,10 @@ class Network:
         """
         return salted_join(self.links if to is None else to, values, side, self.hubs(side), how)
 
+    def attaching(self, side: str) -> AbstractContextManager[Join]:
+        """A block in which to `attach` values to one side often, without moving the links again."""
+        return repeated_join(self.links, side, self.hubs(side), self.tasks)
+
     def part(self, links: DataFrame) -> Network:
         """The network of some of these links. It can have no further hubs, so none are sought."""
         smaller = Network(links)

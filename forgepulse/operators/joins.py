@@ -6,7 +6,8 @@ retried after losing its executor sends every row where its first attempt did.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ LOOKUP_SALTS = 256
 # The number of salts for each hot id: listed in the plan if they are few, and else stored.
 Salts = Mapping[int, int] | ScratchTable
 
+# Joins a lookup to rows that were given earlier.
+Join = Callable[[DataFrame], DataFrame]
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on `keys` with null matching null; the result has the left side's key columns."""
@@ -52,6 +56,11 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return null_safe_join(likely, distinct, keys, "left_semi")
 
 
+def fits_broadcast(lookup: DataFrame, size: int) -> bool:
+    """Whether a narrow table of `size` rows may be broadcast."""
+    return size <= _limit(lookup, BROADCAST_SETTING)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, lookup_size: int, how: str = "inner"
 ) -> DataFrame:
@@ -59,15 +68,20 @@ def lookup_join(
 
     A lookup of few rows is broadcast. With a larger one, every value is salted.
     """
-    if lookup_size <= _limit(rows, BROADCAST_SETTING):
+    if fits_broadcast(lookup, lookup_size):
         return rows.join(F.broadcast(lookup), key, how)
     rows, lookup = (side.withColumn("salts", F.lit(LOOKUP_SALTS)) for side in (rows, lookup))
     return _scattered(rows).join(_copied(lookup), [key, "salt"], how).drop("salt")
 
 
+def hot_key_rows(rows: DataFrame) -> int:
+    """The most `rows` of one key that a single task should take."""
+    return _limit(rows, HOT_KEY_SETTING)
+
+
 def salts_for(counts: DataFrame, key: str, more_than: int | None = None) -> Salts:
     """The ids whose `count` is `more_than` a task should take, each with enough salts."""
-    limit = _limit(counts, HOT_KEY_SETTING) if more_than is None else more_than
+    limit = hot_key_rows(counts) if more_than is None else more_than
     crowded = counts.where(f"{key} IS NOT NULL AND count > {limit}")
     salts = crowded.select(key, F.ceil(F.col("count") / max(limit, 1)).cast("int").alias("needed"))
     listed = salts.orderBy(key).take(LISTED_HOT_KEYS + 1)
@@ -84,10 +98,31 @@ def hot_keys(rows: DataFrame, key: str, row_count: int) -> Salts:
 
     `row_count` is an upper bound on the rows, which saves the search in a small table.
     """
-    threshold = _limit(rows, HOT_KEY_SETTING)
+    threshold = hot_key_rows(rows)
     return common_keys(rows, key, threshold) if row_count > threshold else {}
 
 
+@contextmanager
+def repeated_join(rows: DataFrame, key: str, hot: Salts, tasks: int) -> Iterator[Join]:
+    """An inner `salted_join` of the same `rows` to many lookups, which shuffles the rows once.
+
+    They stay cached in `tasks` sorted partitions until the block ends, so only the lookups move.
+    """
+    spread = _scattered(_with_salts(rows, key, hot)).repartition(tasks, key, "salt")
+    kept = spread.sortWithinPartitions(key, "salt").persist()
+
+    def join(lookup: DataFrame) -> DataFrame:
+        copies = _copied(_with_salts(lookup, key, hot))
+        return kept.join(copies.hint("merge"), [key, "salt"]).drop("salt")
+
+    try:
+        # The planner learns how a cache is partitioned only once it is filled.
+        kept.count()
+        yield join
+    finally:
+        kept.unpersist()
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, hot: Salts, how: str = "inner"
 ) -> DataFrame:

@@ -27,6 +27,9 @@ DELTA_SETTINGS = {
     "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
 }
 
+# The rows of a few ids each that one task groups or sorts comfortably in memory.
+ROWS_PER_TASK = 500_000
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -70,6 +73,11 @@ def full_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(partitions))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The tasks that share so many `rows` without spilling, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_TASK + 1)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, permutations, product
@@ -196,6 +197,33 @@ def test_planted_communities_are_recovered_despite_a_hub(spark):
     assert sorted(filter(None, groups.values()), key=min) == [*planted, {200}]
 
 
+def four_circles(users: int, repos: int) -> list[tuple[int, int]]:
+    rng = random.Random(2)
+    pairs = product(range(users), range(repos))
+    return [(u, r) for u, r in pairs if rng.random() < (0.6 if u % 4 == r % 4 else 0.02)]
+
+
+def test_a_sweep_shuffles_each_link_only_once_for_each_side(spark):
+    stars = network(spark, four_circles(400, 400))
+
+    def shuffled(tolerance: float) -> int:
+        with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            return work_of(spark, lambda: communities(stars, tolerance).collect())["shuffled"]
+
+    one_sweep, none = shuffled(tolerance=1), shuffled(tolerance=math.inf)
+    assert 0 < one_sweep - none < 2.5 * stars.size
+
+
+def test_communities_too_many_to_broadcast_are_the_same_and_leave_no_cache(spark, request):
+    links, cached = four_circles(60, 24), spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    expected = rows(communities(network(spark, links), tolerance=1))
+    request.getfixturevalue("nothing_broadcast")
+    request.getfixturevalue("hot_keys_everywhere")
+    assert rows(communities(network(spark, links), tolerance=1)) == expected
+    assert set(cached()) <= before
+
+
 def test_communities_of_the_star_network_are_far_better_than_chance(spark, medium):
     found = rows(queries.repo_communities(spark, medium))
     community = {repo: community_id for repo, _, community_id, _, _ in found}
