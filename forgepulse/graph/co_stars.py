@@ -4,6 +4,9 @@ A user with n stars links n**2 pairs, so one account that stars everything would
 self-join. Only ordinary users therefore produce pairs. The heavy users, however many, are added to
 the pairs that they could still lift into a ranking, and searched on their own only for
 repositories whose ranking they could still change.
+
+Most pairs have a single user in common and are of no use. So pairs are not shuffled to be counted:
+lists of ids go to the less starred repository of each pair, and are counted and sifted there.
 """
 
 from __future__ import annotations
@@ -14,11 +17,14 @@ from pyspark.sql import functions as F
 from forgepulse.functions.aggregates import sums
 from forgepulse.graph.heavy_users import HeavyUsers
 from forgepulse.graph.network import OTHER, REPO, SHARED, USER, Network
-from forgepulse.operators.joins import fan_out_join, hot_keys, salted_join, salts_for
+from forgepulse.operators.joins import hot_keys, salted_join, salts_for
 from forgepulse.operators.ranking import top_n_per_group
+from forgepulse.session import IDS_PER_ROW, tasks_for
 from forgepulse.sources.scratch import ScratchTable, materialize
 
 HEAVY_USER_STARS = 1_000
+# A repository with more stargazers than this is popular, and no one task counts its pairs.
+POPULAR_STARGAZERS = 10_000
 
 
 def co_starred(
@@ -30,15 +36,21 @@ def co_starred(
     """
     busiest = network.degrees(USER, "count").where(F.col("count") > heavy_stars)
     salts = salts_for(busiest, USER, heavy_stars)
+    repos = network.degrees(REPO, "stargazers").where(F.col("stargazers") >= min_shared)
     if not salts:
-        return _best(_both_ways(_pairs(network.links).where(F.col(SHARED) >= min_shared)), n)
+        pairs = _pairs(network, network.links, repos.withColumn("at_least", F.lit(min_shared)))
+        return _best(_both_ways(pairs), n)
 
     ordinary, heavy_links = (
         network.attach(busiest.select(USER), USER, how) for how in ("left_anti", "left_semi")
     )
     heavy = HeavyUsers(heavy_links, salts)
-    counted = _with_ordinary_users(ordinary, heavy, n, min_shared)
+    at_least = (min_shared - F.zeroifnull("heavy_users")).alias("at_least")
+    repos = repos.join(heavy.audiences, REPO, "left").select(REPO, "stargazers", at_least)
+    pairs = ScratchTable(_pairs(network, ordinary, repos), "ordinary-pairs")
+    counted = _with_ordinary_users(pairs, heavy, n, min_shared)
     leaders = materialize(_best(_both_ways(counted), n), "co-star-leaders")
+    pairs.discard()
 
     last_places = leaders.where(F.col("rank_no") == n).select(REPO, SHARED)
     seekers = heavy.audiences.join(last_places, REPO, "left").where(
@@ -48,14 +60,14 @@ def co_starred(
     # is either among the leaders as well, or behind all of them even when counted in full.
     by_heavy_users = heavy.best_others(seekers.drop(SHARED), n, min_shared)
     either = leaders.drop("rank_no").unionByName(by_heavy_users)
+    either = either.repartition(network.tasks, REPO)
     return _best(either.groupBy(REPO, OTHER).agg(F.max(SHARED).alias(SHARED)), n)
 
 
 def _with_ordinary_users(
-    ordinary: DataFrame, heavy: HeavyUsers, n: int, min_shared: int
+    pairs: ScratchTable, heavy: HeavyUsers, n: int, min_shared: int
 ) -> DataFrame:
     """Full counts for the pairs with an ordinary user in common that can still be in a ranking."""
-    pairs = ScratchTable(_pairs(ordinary), "ordinary-pairs")
     floors = _best(_both_ways(pairs.rows), n).where(F.col("rank_no") == n)
     facts = heavy.audiences.join(floors, REPO, "full").select(REPO, "voices", "heavy_users", SHARED)
     known = pairs.rows
@@ -68,16 +80,40 @@ def _with_ordinary_users(
     fewer_voices_first = _directions()[(F.col("own_voices") > F.col("their_voices")).cast("int")]
     hopeful = known.fillna(0).where(at_most >= needed).withColumn("pair", fewer_voices_first)
     hopeful = materialize(hopeful.select("pair.*", SHARED), "hopeful-pairs")
-    pairs.discard()
     full = hopeful.unionByName(heavy.shared_by(hopeful)).groupBy(REPO, OTHER).agg(*sums([SHARED]))
     return full.where(F.col(SHARED) >= min_shared)
 
 
-def _pairs(stars: DataFrame) -> DataFrame:
-    """Each pair of repositories with a user in common, once."""
-    met = fan_out_join(stars, stars.select(USER, F.col(REPO).alias(OTHER)), USER, {})
-    pairs = met.where(F.col(REPO) < F.col(OTHER)).groupBy(REPO, OTHER)
-    return pairs.agg(F.count("*").alias(SHARED))
+def _pairs(network: Network, stars: DataFrame, repos: DataFrame) -> DataFrame:
+    """Each pair of `repos` that shares users in these `stars` of the network, once.
+
+    A pair needs `at_least` as many users as its repository with fewer `stargazers` asks for.
+    """
+    spark, given = stars.sparkSession, F.col("count")
+    per_user = stars.groupBy(USER).count()
+    meetings = (per_user.agg(F.sum(given * (given - 1))).first()[0] or 0) // 2
+
+    rarest_first = F.sort_array(F.collect_list(F.struct("stargazers", REPO, "at_least")))
+    lists = (
+        network.attach(repos, REPO, to=stars)
+        .repartition(tasks_for(spark, network.size + meetings // IDS_PER_ROW), USER)
+        .groupBy(USER)
+        .agg(rarest_first.alias("starred"))
+        .select(F.col("starred")[REPO].alias("ids"), "starred")
+        .select("ids", F.posexplode("starred"))
+        .where(F.col("pos") + 1 < F.size("ids"))
+        .select("col.*", F.slice("ids", F.col("pos") + 2, F.size("ids")).alias("others"))
+    )
+
+    def counted(some: DataFrame) -> DataFrame:
+        met = some.select(REPO, "at_least", F.explode_outer("others").alias(OTHER))
+        pairs = met.groupBy(REPO, OTHER, "at_least").agg(F.count("*").alias(SHARED))
+        return pairs.where(F.col(SHARED) >= F.col("at_least")).drop("at_least")
+
+    # A popular repository's lists name only the few other popular ones, so they add up in place.
+    popular = F.col("stargazers") > POPULAR_STARGAZERS
+    gathered = lists.where(~popular).repartition(tasks_for(spark, meetings), REPO)
+    return counted(gathered).unionByName(counted(lists.where(popular)))
 
 
 def _directions() -> Column:

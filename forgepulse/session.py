@@ -29,6 +29,8 @@ DELTA_SETTINGS = {
 
 # The rows of a few ids each that one task groups or sorts comfortably in memory.
 ROWS_PER_TASK = 500_000
+# So many ids in an array take about the memory of one such row.
+IDS_PER_ROW = 10
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

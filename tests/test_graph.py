@@ -63,6 +63,27 @@ def test_co_stars_are_exact_whoever_is_heavy(
     assert rows(found) == in_order(expected)
 
 
+@pytest.mark.parametrize("heavy_stars", [1_000, 10])
+def test_co_stars_are_the_same_whichever_repositories_are_popular(spark, monkeypatch, heavy_stars):
+    stars = network(spark, with_heavy_users(seed=3))
+    expected = rows(co_stars.co_starred(stars))
+    monkeypatch.setattr(co_stars, "POPULAR_STARGAZERS", 6)
+    assert expected and rows(co_stars.co_starred(stars, heavy_stars=heavy_stars)) == expected
+
+
+@pytest.mark.parametrize("further_stars", [0, 1_001])
+def test_pairs_with_one_user_in_common_are_neither_shuffled_nor_stored(spark, further_stars):
+    audiences = [(0, 1), *combinations(range(120), 2)]
+    links = [(user, repo) for repo, users in enumerate(audiences) for user in users]
+    stars = network(spark, links + [(-1, -repo) for repo in range(further_stars)])
+
+    def co_starring() -> None:
+        assert rows(co_stars.co_starred(stars)) == [(0, 1, 1, 2), (1, 1, 0, 2)]
+
+    work, pairs = work_of(spark, co_starring), 120 * math.comb(119, 2)
+    assert work["shuffled"] + work["written"] < pairs / 4
+
+
 def test_two_users_who_star_everything_cause_no_quadratic_work(spark):
     everything = spark.range(200_000).selectExpr("id % 2 AS user_id", "id DIV 2 AS repo_id")
     found = co_stars.co_starred(Network(everything), n=2).groupBy("other_repo_id", "shared_users")
