@@ -3,6 +3,8 @@
 The model is each repository's nearest neighbours, with the chance that its stargazers star them
 too. A user's score for a repository adds those chances over the user's stars, plus the
 repository's general popularity. Users are never compared with every repository.
+
+Suggestions travel to their user once, as lists, and are added up and ranked where they arrive.
 """
 
 from __future__ import annotations
@@ -12,9 +14,10 @@ from pyspark.sql import functions as F
 
 from forgepulse.graph.co_stars import co_starred
 from forgepulse.graph.network import OTHER, REPO, SHARED, USER, Network
-from forgepulse.operators.joins import fan_out_join, hot_keys
+from forgepulse.operators.joins import fan_out_join, hot_key_rows, hot_keys, lookup_join
 from forgepulse.operators.ranking import places, top_n_per_group
-from forgepulse.sources.scratch import materialize
+from forgepulse.session import IDS_PER_ROW, tasks_for
+from forgepulse.sources.scratch import ScratchTable, materialize
 
 NEIGHBOURS = 20
 MIN_SHARED = 2
@@ -34,25 +37,55 @@ def recommend(
     `min_shared` stargazers with it. Both shape the scores: more neighbours cost more work for each
     star, and a lower minimum lets chance meetings in.
     """
-    popularity = stars.degrees(REPO, "stargazers")
-    scores = (
-        _from_neighbours(stars, popularity, co_starred(stars, neighbours, min_shared))
-        .unionByName(_from_popularity(stars, popularity, n))
-        .groupBy(USER, REPO)
-        .agg((F.sum("chance") / _PARTS).alias("score"))
-        .join(stars.links, [USER, REPO], "left_anti")
+    spark, users = stars.links.sparkSession, stars.degrees(USER, "count")
+    popularity, user_count = stars.degrees(REPO, "stargazers"), users.count()
+    # A star brings its neighbours, one more place of the popularity list, and itself.
+    per_star = neighbours + 2
+    at_most = stars.size * per_star + user_count * 2 * n
+    senders = tasks_for(spark, 2 * at_most // IDS_PER_ROW)
+    no_chance = F.array(F.lit(None).cast("long")).alias("chance")
+    lists = (
+        _from_neighbours(stars, popularity, co_starred(stars, neighbours, min_shared), senders)
+        .unionByName(_from_popularity(stars, popularity, user_count, n, senders))
+        .unionByName(stars.links.select(USER, F.array(REPO).alias(REPO), no_chance))
+    )
+
+    tasks = tasks_for(spark, at_most)
+    busy = ScratchTable(users.where(F.col("count") * per_star > hot_key_rows(users)), "busy-users")
+    if not busy.size:
+        return _best(_unpacked(lists.repartition(tasks, USER)), n)
+
+    # The suggestions of a busy user are too many for one task, and are spread by repository.
+    few, many = (
+        lookup_join(lists, busy.rows.select(USER), USER, busy.size, how)
+        for how in ("left_anti", "left_semi")
     )
-    return top_n_per_group(scores, [USER], [F.desc("score"), REPO], n)
+    busy_tasks = tasks_for(spark, busy.rows.agg(F.sum("count")).first()[0] * per_star)
+    spread = _unpacked(many).repartition(busy_tasks, USER, REPO)
+    return _best(_unpacked(few.repartition(tasks, USER)), n).unionByName(_best(spread, n))
+
+
+def _best(suggested: DataFrame, n: int) -> DataFrame:
+    """Rank by summed `chance`. A null one marks the user's own star, and rules the pair out."""
+    score = (F.sum("chance") / _PARTS).alias("score")
+    starred = F.bool_or(F.col("chance").isNull()).alias("starred")
+    scores = suggested.groupBy(USER, REPO).agg(score, starred).where("NOT starred")
+    return top_n_per_group(scores.drop("starred"), [USER], [F.desc("score"), REPO], n)
 
 
-def _from_neighbours(stars: Network, popularity: DataFrame, neighbours: DataFrame) -> DataFrame:
+def _from_neighbours(
+    stars: Network, popularity: DataFrame, neighbours: DataFrame, tasks: int
+) -> DataFrame:
     chance = _in_parts(F.col(SHARED) / (F.col("stargazers") + SHRINKAGE))
     model = neighbours.join(popularity, REPO).select(REPO, OTHER, chance)
-    suggested = fan_out_join(stars.links, materialize(model, "neighbours"), REPO, stars.hubs(REPO))
-    return suggested.select(USER, F.col(OTHER).alias(REPO), "chance")
+    model = materialize(_lists(model.toDF("source", REPO, "chance"), "source"), "neighbours")
+    links = stars.links.select(USER, F.col(REPO).alias("source"))
+    return fan_out_join(links, model, "source", stars.hubs(REPO), tasks).drop("source")
 
 
-def _from_popularity(stars: Network, popularity: DataFrame, n: int) -> DataFrame:
+def _from_popularity(
+    stars: Network, popularity: DataFrame, user_count: int, n: int, tasks: int
+) -> DataFrame:
     """The head of the popularity list, long enough for each user to hold `n` unstarred ones.
 
     The list is cut into pages of `n`, and a user reads one page more than their stars could fill.
@@ -61,7 +94,7 @@ def _from_popularity(stars: Network, popularity: DataFrame, n: int) -> DataFrame
     pages = places(popularity, "stargazers", REPO).select(
         F.floor(F.col("place") / n).alias("page"),
         REPO,
-        _in_parts(F.col("stargazers") / users.count()),
+        _in_parts(F.col("stargazers") / user_count),
     )
     first, last = F.col("first"), F.col("last")
     reads = (
@@ -71,7 +104,17 @@ def _from_popularity(stars: Network, popularity: DataFrame, n: int) -> DataFrame
         .select(USER, "page")
     )
     front_pages = hot_keys(reads, "page", stars.size)
-    return fan_out_join(reads, pages, "page", front_pages).drop("page")
+    return fan_out_join(reads, _lists(pages, "page"), "page", front_pages, tasks).drop("page")
+
+
+def _lists(suggested: DataFrame, key: str) -> DataFrame:
+    """One row per `key`, with its `repo_id` and `chance` as two arrays in the same order."""
+    both = suggested.groupBy(key).agg(F.collect_list(F.struct(REPO, "chance")).alias("both"))
+    return both.select(key, f"both.{REPO}", "both.chance")
+
+
+def _unpacked(lists: DataFrame) -> DataFrame:
+    return lists.select(USER, F.inline(F.arrays_zip(REPO, "chance")))
 
 
 def _in_parts(chance: Column) -> Column:

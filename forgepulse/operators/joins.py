@@ -136,13 +136,16 @@ def salted_join(
     return _scattered(rows).join(_copied(lookup), [key, "salt"], how).drop("salt")
 
 
-def fan_out_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Salts) -> DataFrame:
+def fan_out_join(
+    rows: DataFrame, lookup: DataFrame, key: str, hot: Salts, min_tasks: int = 1
+) -> DataFrame:
     """An inner `salted_join` in which each row finds many partners, run on every core.
 
     Spark sizes tasks by what they read, and so would leave such a join to too few of them.
     """
     rows, lookup = (_with_salts(side, key, hot) for side in (rows, lookup))
-    spread = _scattered(rows).repartition(full_width(rows.sparkSession), key, "salt")
+    tasks = max(full_width(rows.sparkSession), min_tasks)
+    spread = _scattered(rows).repartition(tasks, key, "salt")
     return spread.join(_copied(lookup), [key, "salt"]).drop("salt")
 
 

@@ -10,14 +10,18 @@ from datetime import date
 import numpy as np
 import pytest
 
+from forgepulse.graph.co_stars import co_starred
 from forgepulse.graph.network import Network
 from forgepulse.models import queries, segments
 from forgepulse.models.bots import score_bots
 from forgepulse.models.fake_stars import score_fake_stars
 from forgepulse.models.recommend import recommend
+from forgepulse.operators.joins import HOT_KEY_SETTING
 from forgepulse.plans.rollups import USER_DAILY
+from forgepulse.session import temporary_settings
 from tests.awkward import awkward_tables
 from tests.support import clean_frame, defined_rows, event, raw_frame, rows, write_dataset
+from tests.work import work_of
 
 CUTOFF = date(2024, 1, 25)
 
@@ -60,6 +64,26 @@ def test_a_user_who_starred_nearly_everything_is_offered_the_rest(spark):
     assert found[:3] == [(2, 92), (2, 93), (2, 94)]
 
 
+@pytest.fixture(scope="module")
+def random_stars(spark) -> Network:
+    """300 users who each star 10 to 50 of 1,000 repositories."""
+    rng = random.Random(1)
+    links = [(u, r) for u in range(300) for r in rng.sample(range(1_000), rng.randint(10, 50))]
+    return Network(spark.createDataFrame(links, "user_id long, repo_id long"))
+
+
+def test_suggestions_are_not_shuffled_one_by_one(spark, random_stars):
+    model = work_of(spark, lambda: co_starred(random_stars, 20).collect())
+    whole = work_of(spark, lambda: recommend(random_stars, neighbours=20).collect())
+    assert whole["shuffled"] - model["shuffled"] < 10 * random_stars.size
+
+
+def test_spreading_the_busy_users_changes_no_recommendation(spark, random_stars):
+    expected = rows(recommend(random_stars))
+    with temporary_settings(spark, {HOT_KEY_SETTING: "600"}):
+        assert len(expected) == 3_000 and rows(recommend(random_stars)) == expected
+
+
 @pytest.mark.parametrize("query", [queries.repo_recommendations, queries.repo_activity_forecast])
 def test_events_after_the_cutoff_affect_no_prediction(spark, awkward, other_future, query):
     before, after = (query(spark, data_dir).drop("actual") for data_dir in (awkward, other_future))
