@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgepulse.functions.aggregates import bit
+from forgepulse.functions.aggregates import bit, sums
 from forgepulse.functions.event_kinds import ISSUE_OPENED, PR_OPENED, has_bot_login
 from forgepulse.periods import Period
 
@@ -108,20 +108,32 @@ def bot_share(events: DataFrame) -> DataFrame:
 def event_mix(events: DataFrame) -> DataFrame:
     """Events and exact distinct users per day, type and action, with subtotals at each `grain`.
 
-    Each user's few rows are brought together first, so that the rows copied for the coarser
-    grains can be made distinct where they are, without being shuffled.
+    Each user's few rows are put in order, and the user is counted at the first row of each group.
+    Those counts add up, so only the small table of totals is copied for the coarser grains, and no
+    task keeps a set of users for each of them.
     """
     levels = GRAINS["action"]
+    in_order = Window.partitionBy("user_id").orderBy(*levels)
+
+    def new_users(grain: str) -> Column:
+        is_first = F.lag("event_count").over(in_order).isNull()
+        for name in GRAINS[grain]:
+            is_first |= ~F.lag(name).over(in_order).eqNullSafe(F.col(name))
+        return (is_first & F.col("user_id").isNotNull()).cast("int")
 
     def group_at(grain: str) -> Column:
         keys = (F.when(F.lit(name in GRAINS[grain]), F.col(name)).alias(name) for name in levels)
-        return F.struct(F.lit(grain).alias("grain"), *keys)
+        user_count = F.col(f"new_in_{grain}").alias("user_count")
+        return F.struct(F.lit(grain).alias("grain"), *keys, user_count)
 
+    firsts = {f"new_in_{grain}": new_users(grain) for grain in GRAINS}
     return (
         events.groupBy(*levels, "user_id")
-        .count()
-        .repartition("user_id")
-        .select(F.inline(F.array(*map(group_at, GRAINS))), "user_id", "count")
+        .agg(F.count("*").alias("event_count"))
+        .withColumns(firsts)
+        .groupBy(*levels)
+        .agg(*sums(["event_count", *firsts]))
+        .select(F.inline(F.array(*map(group_at, GRAINS))), "event_count")
         .groupBy("grain", *levels)
-        .agg(F.sum("count").alias("event_count"), F.count_distinct("user_id").alias("user_count"))
+        .agg(*sums(["event_count", "user_count"]))
     )

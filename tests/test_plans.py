@@ -7,6 +7,7 @@ import re
 import pytest
 
 from forgepulse.catalog import QUERIES
+from forgepulse.insights.users import event_mix
 from forgepulse.periods import Period
 from forgepulse.session import temporary_settings
 from forgepulse.sources.dataset import write_dataset
@@ -32,6 +33,16 @@ def test_a_rollup_takes_two_shuffles_and_multiplies_no_rows(plan, name):
     assert "Expand" not in text
 
 
+def test_the_event_mix_does_not_copy_each_user_for_every_grain(spark):
+    kind = ["DATE '2024-01-05' AS date", "'PushEvent' AS event_type", "string(NULL) AS action"]
+    mix = event_mix(spark.range(20_000).selectExpr("id AS user_id", *kind))
+
+    def totals() -> None:
+        assert [row[-2:] for row in rows(mix)] == [(20_000, 20_000)] * 4
+
+    assert work_of(spark, totals)["made"] < 4 * 20_000
+
+
 def test_the_repository_rollup_reads_no_logins_or_file_names(plan):
     read = re.search(r"ReadSchema: (.*)", plan("repo_daily")).group(1)
     assert "login" not in read and "file_name" not in read
